@@ -11,6 +11,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def every_column(rows: DataFrame) -> list[Column]:
+    """The columns of a table whose names may hold any character, dots included."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+
+
 def sort_order(*names: str) -> list[Column]:
     """Sort keys from column names, where a leading minus means descending. Nulls come last."""
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]

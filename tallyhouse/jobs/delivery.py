@@ -71,10 +71,14 @@ class Delivery:
             if feed.status != "ok"
         ]
 
-    def feeds(self) -> Feeds:
-        """The six feeds. Raises `FeedError`, naming all problems, unless the delivery is accepted."""
+    def check(self) -> None:
+        """Raise `FeedError`, naming all problems, unless the delivery is accepted."""
         if problems := self.problems():
             raise FeedError(f"Incomplete delivery in {self.folder}: {'; '.join(problems)}")
+
+    def feeds(self) -> Feeds:
+        """The six feeds, after `check`."""
+        self.check()
         return Feeds(**{feed.name: feed.lines() for feed in self.delivered})
 
     def report(self) -> DataFrame:

@@ -4,8 +4,10 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import in_parallel
+from tallyhouse.functions.columns import every_column
 from tallyhouse.functions.parsing import is_number, without_markers
 from tallyhouse.sources.catalog import register_table
 from tallyhouse.sources.csv_files import read_csv
@@ -22,12 +24,13 @@ def ingest_folder(spark: SparkSession, folder: str, namespace: str, storage: str
     """
     entries = csv_entries(spark, folder)
 
-    def load(table: str) -> None:
+    def load(table: str) -> StructType:
         rows = with_inferred_types(read_csv(spark, f"{folder}/{entries[table]}"))
         rows.write.mode("overwrite").parquet(f"{storage}/{table}")
-        register_table(spark, namespace, table, f"{storage}/{table}", rows.schema)
+        return rows.schema
 
-    in_parallel(spark, load, entries)
+    for table, schema in zip(entries, in_parallel(spark, load, entries)):
+        register_table(spark, namespace, table, f"{storage}/{table}", schema)
     return list(entries)
 
 
@@ -54,7 +57,7 @@ def with_inferred_types(fields: DataFrame) -> DataFrame:
         number = F.when(value.try_cast("bigint").isNotNull(), 0).otherwise(1)
         return F.max(F.when(is_number(value), number).when(value.isNotNull(), 2))
 
-    values = [without_markers(fields[position]) for position in range(len(fields.columns))]
+    values = [without_markers(column) for column in every_column(fields)]
     needed = fields.agg(*map(narrowest, values)).first()
     typed = [value.try_cast(INFERRED_TYPES[width or 0]) for value, width in zip(values, needed)]
     return fields.select(*typed).toDF(*fields.columns)

@@ -63,7 +63,8 @@ def busiest_brands(sales: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.count("*").alias("Lines"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant yields no row for no input, on which combining sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(Sketch, {TRACKED_BRANDS})").alias("Sketch"),
         F.sum("Lines").alias("TotalLines"),
     )

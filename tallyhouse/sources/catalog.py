@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import every_column
 from tallyhouse.operators.totals import stack
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.workspace import scratch_folder
@@ -36,7 +37,7 @@ def describe_tables(spark: SparkSession, namespace: str, names: Iterable[str]) -
     def described(name: str) -> DataFrame:
         table = spark.table(f"{namespace}.`{name}`")
         columns, types = zip(*table.dtypes)
-        filled = F.array(*[F.count(table[position]) for position in range(len(columns))])
+        filled = F.array(*map(F.count, every_column(table)))
         counts = table.agg(F.count("*").alias("RowCount"), filled.alias("Filled"))
         return counts.select("RowCount", F.posexplode("Filled").alias("Position", "NonNullCount")).select(
             F.lit(name).alias("TableName"),
