@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.audits import quality, reconciliation
 from tallyhouse.functions.columns import for_output
 from tallyhouse.operators.totals import stack
-from tallyhouse.plans.brands import reduce_feeds
+from tallyhouse.plans.ledger import NO_LABELS
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.sources.feeds import Feeds, read_feed, read_feeds
 
@@ -25,14 +25,13 @@ def repeated_line_audit(spark: SparkSession, folder: str) -> DataFrame:
 def totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Curated totals against the raw feeds, exposing unallocated freight and miscounted stock."""
     feeds = Feeds.from_parquet(spark, folder)
-    portfolio = Portfolio.from_feeds(feeds, labels=False)
-    return for_output(reconciliation.reconcile_totals(feeds, portfolio.brands, portfolio.vendors))
+    portfolio = Portfolio.from_feeds(feeds, NO_LABELS).materialized()
+    return for_output(reconciliation.reconcile_totals(feeds, portfolio.brands, portfolio.rollup))
 
 
 def stock_attribution_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stock that the scorecard misses or counts more than once, with the cause."""
-    totals = reduce_feeds(Feeds.from_parquet(spark, folder), labels=False)
-    return for_output(reconciliation.stock_attribution(totals.traded, totals.stock))
+    return for_output(reconciliation.stock_attribution(Feeds.from_parquet(spark, folder)))
 
 
 def invoice_order_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ from tallyhouse.functions.parsing import to_amount
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import combine_totals
 from tallyhouse.plans import ledger, measures
+from tallyhouse.plans.ledger import ORDER_KEY, SHELF_KEY, STOCK_KEY
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.workspace import materialize
 
 # The curated measures that each feed should add up to, and the columns they come from.
 MEASURE_SOURCES = {
@@ -52,15 +54,16 @@ def reconcile_totals(feeds: Feeds, brands: DataFrame, vendors: DataFrame) -> Dat
     return combine_totals(parts, ["Measure"]).withColumn("Status", status)
 
 
-def stock_attribution(traded: DataFrame, stock: DataFrame) -> DataFrame:
-    """The stock that the scorecard misses or counts more than once, and why.
-
-    Takes `traded_brands` and `inventory_snapshots`.
-    """
-    claims = traded.select("Brand", F.col("ListDescription").alias("Description"), F.lit(1).alias("TimesCounted"))
-    counts = stock.select(*ledger.STOCK_KEY, "EndingInventoryUnits", F.lit(1).alias("Stocked"))
-    miscounted = combine_totals([counts, claims], ledger.STOCK_KEY).where("Stocked > 0 AND TimesCounted != 1")
-    priced = traded.groupBy("Brand").agg(F.count("ListDescription").alias("PricedRows"))
+def stock_attribution(feeds: Feeds) -> DataFrame:
+    """The stock that the scorecard misses or counts more than once, and why."""
+    keys = ledger.trade_totals(feeds.purchases, feeds.retail_sales, ledger.NO_LABELS)
+    listed = ledger.price_totals(feeds.purchase_prices, ["Description"])
+    # Each traded row claims the stock under its price entry's description, which is null without an entry.
+    claims = materialize(lookup(keys, listed, ledger.BRAND_KEY).select(*STOCK_KEY, F.lit(1).alias("TimesCounted")))
+    stock = ledger.inventory_snapshots(feeds.begin_inventory, feeds.end_inventory)
+    counts = stock.select(*STOCK_KEY, "EndingInventoryUnits", F.lit(1).alias("Stocked"))
+    miscounted = combine_totals([counts, claims], STOCK_KEY).where("Stocked > 0 AND TimesCounted != 1")
+    priced = claims.groupBy("Brand").agg(F.count("Description").alias("PricedRows"))
     cause = (
         F.when(F.col("TimesCounted") > 1, "shared")
         .when(F.col("PricedRows").isNull(), "not_traded")
@@ -68,7 +71,7 @@ def stock_attribution(traded: DataFrame, stock: DataFrame) -> DataFrame:
         .otherwise("description_differs")
     )
     return lookup(miscounted, priced, ["Brand"]).select(
-        *ledger.STOCK_KEY,
+        *STOCK_KEY,
         "TimesCounted",
         cause.alias("Cause"),
         "EndingInventoryUnits",
@@ -78,11 +81,10 @@ def stock_attribution(traded: DataFrame, stock: DataFrame) -> DataFrame:
 
 def match_invoices(purchases: DataFrame, invoices: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """Per vendor and order, the goods received against the amounts billed, with a Status."""
-    order = ["VendorNumber", "PONumber"]
     dollars, line = to_amount("Dollars"), F.lit(1)
-    received = purchases.select(*order, line.alias("ReceivedLines"), dollars.alias("ReceivedDollars"))
+    received = purchases.select(*ORDER_KEY, line.alias("ReceivedLines"), dollars.alias("ReceivedDollars"))
     billed = invoices.select(
-        *order, line.alias("InvoiceLines"), dollars.alias("InvoicedDollars"), to_amount("Freight").alias("Freight")
+        *ORDER_KEY, line.alias("InvoiceLines"), dollars.alias("InvoicedDollars"), to_amount("Freight").alias("Freight")
     )
     excess = F.col("InvoicedDollars") - F.col("ReceivedDollars")
     status = (
@@ -93,7 +95,7 @@ def match_invoices(purchases: DataFrame, invoices: DataFrame, tolerance: Decimal
         .when(excess < -tolerance, "underbilled")
         .otherwise("matched")
     )
-    return combine_totals([received, billed], order).withColumn("Status", status)
+    return combine_totals([received, billed], ORDER_KEY).withColumn("Status", status)
 
 
 def unexplained_stock(feeds: Feeds) -> DataFrame:
@@ -101,12 +103,11 @@ def unexplained_stock(feeds: Feeds) -> DataFrame:
 
     Positive UnexplainedUnits mean that stock is missing.
     """
-    shelf = ["Store", "Brand"]
     flows = [
-        feeds.begin_inventory.select(*shelf, to_amount("onHand").alias("OpeningUnits")),
-        feeds.purchases.select(*shelf, to_amount("Quantity").alias("PurchasedUnits")),
-        feeds.retail_sales.select(*shelf, to_amount("SalesQuantity").alias("SoldUnits")),
-        feeds.end_inventory.select(*shelf, to_amount("onHand").alias("ClosingUnits")),
+        feeds.begin_inventory.select(*SHELF_KEY, to_amount("onHand").alias("OpeningUnits")),
+        feeds.purchases.select(*SHELF_KEY, to_amount("Quantity").alias("PurchasedUnits")),
+        feeds.retail_sales.select(*SHELF_KEY, to_amount("SalesQuantity").alias("SoldUnits")),
+        feeds.end_inventory.select(*SHELF_KEY, to_amount("onHand").alias("ClosingUnits")),
     ]
     gap = F.expr("OpeningUnits + PurchasedUnits - SoldUnits - ClosingUnits")
-    return combine_totals(flows, shelf).withColumn("UnexplainedUnits", gap).where("UnexplainedUnits != 0")
+    return combine_totals(flows, SHELF_KEY).withColumn("UnexplainedUnits", gap).where("UnexplainedUnits != 0")

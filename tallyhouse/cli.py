@@ -16,8 +16,9 @@ from tallyhouse.jobs.refresh import refresh
 from tallyhouse.reports import figures, packs
 from tallyhouse.session import build_session
 from tallyhouse.sources.curated import VENDOR_SUMMARY
-from tallyhouse.sources.feeds import FeedError, Feeds
+from tallyhouse.sources.feeds import BOOKING_DATES, FEED_COLUMNS, FeedError, Feeds, read_feed, read_feed_stream
 from tallyhouse.sources.publication import Publication
+from tallyhouse.streaming import controls, scorecard, totals
 
 QUERY_PACKAGES = ("plans", "reports", "audits", "sourcing", "inventory", "sketches", "models", "jobs")
 
@@ -29,6 +30,18 @@ PACKS = {
 }
 
 
+# Each streaming job, and the feeds it takes in order. Dated feeds arrive as streams; the others are static.
+STREAMS = {
+    "sales_totals": (totals.start_sales_totals, ["retail_sales"]),
+    "weekly_lead_time": (totals.start_weekly_lead_time, ["purchases"]),
+    "stock_levels": (totals.start_stock_levels, ["begin_inventory", "purchases", "retail_sales"]),
+    "overprice_alerts": (controls.start_overprice_alerts, ["purchases", "purchase_prices"]),
+    "invoice_match": (controls.start_invoice_match, ["purchases", "vendor_invoice"]),
+    "repeated_invoices": (controls.start_invoice_screening, ["vendor_invoice"]),
+    "vendor_scorecard": (lambda *feeds, **run: scorecard.start_vendor_scorecard(Feeds(*feeds), **run), FEED_COLUMNS),
+}
+
+
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every analysis that runs straight from a folder of Parquet feeds, by name."""
     modules = [importlib.import_module(f"tallyhouse.{package}.queries") for package in QUERY_PACKAGES]
@@ -47,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (FeedError, FileNotFoundError) as error:
+    except (FeedError, FileExistsError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -94,6 +107,14 @@ def _query(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in FEEDS/<feed>/."""
+    spark = build_session()
+    start, names = STREAMS[options.job]
+    feeds = [(read_feed_stream if name in BOOKING_DATES else read_feed)(spark, options.feeds, name) for name in names]
+    start(*feeds, folder=options.output, interval=options.interval).awaitTermination()
+
+
 def _list(_options: argparse.Namespace) -> None:
     """List the analyses that `query` can run."""
     for name, function in named_queries().items():
@@ -143,5 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("feeds", help="folder with the six feeds as Parquet")
     querying.add_argument("--output", help="new Parquet folder for the result; without it, a preview is shown")
 
+    streaming = command("stream", _stream)
+    streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("feeds", help="folder with a subfolder per arriving feed, and static feeds as Parquet")
+    streaming.add_argument("output", help="folder for the job's checkpoint and tables")
+    streaming.add_argument("--interval", help="keep running, e.g. '5 minutes'; without it, catch up and stop")
+
     command("list", _list)
     return parser

@@ -10,11 +10,27 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+JOBS_AT_ONCE = 8
 
 
-def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """The results of `job` for each item, in order. Jobs keep the caller's job group and tags."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+def in_parallel(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = JOBS_AT_ONCE
+) -> list[Result]:
+    """The results of `job` for each item, in order. Jobs keep the caller's job group and tags.
+
+    Once a job has failed no further one starts, and its error is raised when the running ones have ended.
+    """
+    failures: list[Exception] = []
+
+    def attempt(item: Item) -> Result:
+        if failures:
+            raise failures[0]
+        try:
+            return job(item)
+        except Exception as error:
+            failures.append(error)
+            raise
+
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
         return [future.result() for future in running]

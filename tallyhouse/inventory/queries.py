@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import for_output
 from tallyhouse.inventory import deliveries, replenishment, stock
+from tallyhouse.plans.ledger import NO_LABELS
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.rules import YEAR_END
 from tallyhouse.sources.feeds import Feeds, read_feed, read_feeds
@@ -29,5 +30,5 @@ def vendor_replenishment_profile(spark: SparkSession, folder: str) -> DataFrame:
 def replenishment_plan(spark: SparkSession, folder: str, as_of: dt.date = YEAR_END) -> DataFrame:
     """Order cycles and quantities per vendor and brand that cut inventory at risk by a tenth."""
     feeds = Feeds.from_parquet(spark, folder)
-    brands = Portfolio.from_feeds(feeds, labels=False).brands
+    brands = Portfolio.from_feeds(feeds, NO_LABELS).brands
     return replenishment.replenishment_plan(brands, feeds.purchases, feeds.retail_sales, as_of)

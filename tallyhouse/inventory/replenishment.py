@@ -21,7 +21,6 @@ from tallyhouse.functions.columns import for_output
 from tallyhouse.functions.parsing import to_amount, to_day
 from tallyhouse.operators.joins import lookup, with_figures
 from tallyhouse.operators.ordering import with_running_totals
-from tallyhouse.operators.totals import stack
 from tallyhouse.plans.measures import totals
 from tallyhouse.workspace import materialize
 
@@ -71,38 +70,46 @@ def replenishment_plan(
 
 def _positions(brands: DataFrame, purchases: DataFrame, sales: DataFrame, as_of: dt.date) -> DataFrame:
     """Per vendor and brand: stock, demand, lead time, and safe stock at the present and the halved cycle."""
-    stocked = brands.groupBy(*SUPPLY_KEY).agg(
-        *totals("InventoryAtRisk"),
-        F.greatest(F.sum("SalesQuantity"), F.lit(0)).alias("YearUnits"),
-        F.ceil(F.try_divide(F.sum("LeadDaySum"), F.sum("LeadDayCount") * 7)).alias("LeadWeeks"),
-        # Rows of several classes may each be credited with the same stock, so only the largest counts.
-        F.max(F.struct("InventoryAtRisk", "UnsoldQuantity")).alias("Largest"),
-    )
-    stock = {
-        "StockUnits": F.col("Largest.UnsoldQuantity"),
-        "UnitValue": ratio("Largest.InventoryAtRisk", "Largest.UnsoldQuantity"),
-    }
-    supplies = materialize(for_output(stocked.withColumns(stock).drop("Largest")))
-
+    supplies = materialize(_supplies(brands))
     receipts = _in_past_year(purchases, "ReceivingDate", "Quantity", as_of)
-    rhythm = receipts.groupBy(*SUPPLY_KEY).agg(F.count_distinct("Week").alias("OrderWeeks"))
-    sold = _in_past_year(sales, "SalesDate", "SalesQuantity", as_of)
-    weeks = sold.groupBy("Brand", "Week").agg(F.sum("Units").cast("double").alias("Units"))
-    # Vendors of one brand draw on the same shelf: demand is the brand's, and one vendor releases stock.
-    claims = supplies.dropna(subset=SUPPLY_KEY).selectExpr("Brand", "struct(InventoryAtRisk, VendorNumber) AS Claim")
-    shelves = stack([weeks, claims]).groupBy("Brand").agg(
-        F.sort_array(F.collect_list(F.when(F.col("Units") > 0, F.struct("Week", "Units")))).alias("Demand"),
-        F.max("Claim")["VendorNumber"].alias("MainVendor"),
-    )
+    weeks_with_receipts = F.expr("bit_count(bit_or(shiftleft(1L, Week)))")
+    rhythm = receipts.groupBy(*SUPPLY_KEY).agg(weeks_with_receipts.alias("OrderWeeks"))
+    shelves = _shelves(supplies, _in_past_year(sales, "SalesDate", "SalesQuantity", as_of))
 
     cycle = F.ceil(WEEKS / F.coalesce("OrderWeeks", F.lit(1)))
     return (
         lookup(lookup(supplies, rhythm, SUPPLY_KEY), shelves, ["Brand"])
-        .fillna({"LeadWeeks": DEFAULT_LEAD_WEEKS})
         .withColumns({"CycleWeeks": cycle, "HalfCycleWeeks": F.ceil(cycle / 2)})
         .withColumns({"SafeStock": _peak_demand("CycleWeeks"), "HalfSafeStock": _peak_demand("HalfCycleWeeks")})
-        .drop("Demand")
+        .drop("SoldSince")
+    )
+
+
+def _supplies(brands: DataFrame) -> DataFrame:
+    """The brand fact without its classes."""
+    lead_weeks = F.ceil(F.try_divide(F.sum("LeadDaySum"), F.sum("LeadDayCount") * 7))
+    # Rows of several classes may each be credited with the same stock, so only the largest counts.
+    largest = F.max(F.struct("InventoryAtRisk", "UnsoldQuantity"))
+    supplies = brands.groupBy(*SUPPLY_KEY).agg(
+        *totals("InventoryAtRisk"),
+        F.greatest(F.sum("SalesQuantity"), F.lit(0)).alias("YearUnits"),
+        F.coalesce(lead_weeks, F.lit(DEFAULT_LEAD_WEEKS)).alias("LeadWeeks"),
+        largest["UnsoldQuantity"].alias("StockUnits"),
+        ratio(largest["InventoryAtRisk"], largest["UnsoldQuantity"]).alias("UnitValue"),
     )
+    return for_output(supplies)
+
+
+def _shelves(supplies: DataFrame, sold: DataFrame) -> DataFrame:
+    """Vendors of a brand draw on one shelf, so demand is the brand's and only its MainVendor releases stock.
+
+    Element n of SoldSince is the units sold in the last n weeks.
+    """
+    weeks = for_output(sold.groupBy("Brand", "Week").agg(F.sum("Units").alias("Units")))
+    since = ", ".join(f"coalesce(sum(IF(Week < {count}, Units, NULL)), 0)" for count in range(WEEKS + 1))
+    demand = weeks.groupBy("Brand").agg(F.expr(f"array({since})").alias("SoldSince"))
+    claim = F.when(F.col("VendorNumber").isNotNull(), F.struct("InventoryAtRisk", "VendorNumber"))
+    return lookup(supplies.groupBy("Brand").agg(F.max(claim)["VendorNumber"].alias("MainVendor")), demand, ["Brand"])
 
 
 def _releases(positions: DataFrame, reduction_rate: float) -> DataFrame:
@@ -116,7 +123,7 @@ def _releases(positions: DataFrame, reduction_rate: float) -> DataFrame:
         F.struct(F.lit(True).alias("Halved"), (spare("HalfSafeStock") - spare("SafeStock")).alias("Units")),
     )
     offers = (
-        positions.where("VendorNumber = MainVendor AND UnitValue > 0 AND YearUnits > 0")
+        positions.where("VendorNumber = MainVendor AND Brand IS NOT NULL AND UnitValue > 0 AND YearUnits > 0")
         .select(*SUPPLY_KEY, "UnitValue", F.expr("StockUnits / YearUnits AS Cover"), F.inline(steps))
         .where("Units > 0")
         .withColumn("Value", (F.col("Units") * F.col("UnitValue")).cast(PRORATED))
@@ -129,18 +136,14 @@ def _releases(positions: DataFrame, reduction_rate: float) -> DataFrame:
 
 
 def _in_past_year(lines: DataFrame, date: str, quantity: str, as_of: dt.date) -> DataFrame:
-    """The lines that moved goods in the past year, with their Units and how many whole weeks ago."""
-    week = F.floor(F.datediff(F.lit(as_of), to_day(date)) / 7)
-    dated = lines.withColumns({"Week": week, "Units": to_amount(quantity)})
-    return dated.where(F.col("Week").isin(*range(WEEKS)) & (F.col("Units") > 0))
+    """Add a line's Units and, if it moved goods in the past year, how many whole weeks ago."""
+    aged = lines.withColumns({"Days": F.datediff(F.lit(as_of), to_day(date)), "Units": to_amount(quantity)})
+    counts = F.col("Days").between(0, 7 * WEEKS - 1) & (F.col("Units") > 0)
+    return aged.withColumn("Week", F.when(counts, F.floor(F.col("Days") / 7).cast("int")))
 
 
 def _peak_demand(cycle: str) -> Column:
-    """The most units sold in any span of a cycle plus the lead time. `Demand` has at most a row per week."""
-    span = F.col(cycle) + F.col("LeadWeeks")
-
-    def sold_from(first: Column) -> Column:
-        inside = F.filter("Demand", lambda other: (other["Week"] - first["Week"]).between(0, span - 1))
-        return F.aggregate(inside, F.lit(0.0), lambda total, other: total + other["Units"])
-
-    return F.coalesce(F.array_max(F.transform("Demand", sold_from)), F.lit(0.0))
+    """The most units sold in any span of a cycle plus the lead time."""
+    span = F.least(F.col(cycle) + F.col("LeadWeeks"), F.lit(WEEKS)).cast("int")
+    in_span = F.zip_with(F.slice("SoldSince", span + 1, WEEKS), "SoldSince", lambda longer, shorter: longer - shorter)
+    return F.coalesce(F.array_max(in_span), F.lit(0.0))

@@ -10,6 +10,7 @@ from tallyhouse.functions.parsing import to_amount, to_day, to_month
 from tallyhouse.operators.ordering import with_month_streak
 from tallyhouse.operators.totals import combine_totals
 from tallyhouse.plans.cleaning import with_vendor_number
+from tallyhouse.plans.ledger import SHELF_KEY
 
 
 def monthly_buildup(purchases: DataFrame, sales: DataFrame) -> DataFrame:
@@ -44,19 +45,18 @@ def stock_ageing(
     The oldest stock sells first, so what is left comes from the youngest receipts. The units up to an
     age are thus the lesser of the stock and the receipts up to that age: no receipt needs sorting.
     """
-    shelf = ["Store", "Brand"]
     bands = [*(f"UnitsTo{limit}Days" for limit in age_limits), f"UnitsOver{age_limits[-1]}Days"]
     age, units, stock = F.col("Age"), F.col("Units"), F.col("ClosingUnits")
     young_enough = [*(age.between(0, limit) for limit in age_limits), age >= 0]
 
     receipts = purchases.select(
-        *shelf,
+        *SHELF_KEY,
         F.datediff(F.lit(counted_on), to_day("ReceivingDate")).alias("Age"),
         F.greatest(to_amount("Quantity"), F.lit(0)).alias("Units"),
-    ).select(*shelf, *[F.when(test, units).alias(band) for band, test in zip(bands, young_enough)])
-    counts = closing.select(*shelf, to_amount("onHand").alias("ClosingUnits"))
-    stocked = combine_totals([counts, receipts], shelf).dropna(subset=shelf).where(stock > 0)
+    ).select(*SHELF_KEY, *[F.when(test, units).alias(band) for band, test in zip(bands, young_enough)])
+    counts = closing.select(*SHELF_KEY, to_amount("onHand").alias("ClosingUnits"))
+    stocked = combine_totals([counts, receipts], SHELF_KEY).dropna(subset=SHELF_KEY).where(stock > 0)
 
     covered = [F.lit(0), *(F.least(stock, F.col(band)) for band in bands), stock]
     steps = zip([*bands, "UnitsWithoutReceipt"], covered, covered[1:])
-    return stocked.select(*shelf, stock, *[(through - before).alias(name) for name, before, through in steps])
+    return stocked.select(*SHELF_KEY, stock, *[(through - before).alias(name) for name, before, through in steps])

@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import combine_totals
 from tallyhouse.plans import ledger
-from tallyhouse.plans.brands import FeedTotals, brand_performance, traded_brands
-from tallyhouse.plans.ledger import BRAND_KEY, LABELS
+from tallyhouse.plans.brands import FeedTotals, brand_performance, join_totals, listed_brands, vendor_freight
+from tallyhouse.plans.ledger import BRAND_KEY, ORDER_KEY
 from tallyhouse.sources.curated import BRAND_PERFORMANCE
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.workspace import materialize
 
-ORDER_KEY = ("VendorNumber", "PONumber")
-
 
 class PurchaseTotalsStore:
     """Purchase totals per vendor, brand and class, merged from numbered batches in any order."""
@@ -28,14 +26,13 @@ class PurchaseTotalsStore:
             return
         totals = combine_totals([ledger.purchase_entries(purchases)], BRAND_KEY)
         # Led by the batch number, the labels of the lowest batch win whenever it arrives.
-        labels = F.struct(F.lit(batch).cast("bigint").alias("Batch"), "PurchaseLabels.*")
-        stamped = totals.withColumns({"PurchaseLabels": labels, "BatchCount": F.lit(1)})
+        labels = F.struct(F.lit(batch).cast("bigint").alias("Batch"), "Labels.*")
+        stamped = totals.withColumns({"Labels": labels, "BatchCount": F.lit(1)})
         self.table.add_totals(materialize(stamped), batch)
 
     def read(self) -> DataFrame:
         """The totals so far, with the number of batches that had each key."""
-        totals = ledger.with_labels(self.table.read(), "PurchaseLabels")
-        return totals.select(*BRAND_KEY, *LABELS, *ledger.PURCHASE_MEASURES, "BatchCount")
+        return ledger.resolve_labels(self.table.read())
 
 
 class BrandFactStore:
@@ -46,21 +43,16 @@ class BrandFactStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.ledger = StoredTable(spark, f"{folder}/ledger", BRAND_KEY)
+        self.traded = StoredTable(spark, f"{folder}/trade_totals", BRAND_KEY)
         self.orders = StoredTable(spark, f"{folder}/invoiced_orders", ORDER_KEY)
-        self.stock = StoredTable(spark, f"{folder}/stock", ledger.STOCK_KEY)
+        self.listed = StoredTable(spark, f"{folder}/listed_brands", BRAND_KEY)
         self.fact = StoredTable(spark, f"{folder}/{BRAND_PERFORMANCE.name}", BRAND_KEY)
 
     def load(self, delivery: str, feeds: Feeds) -> None:
         """Start afresh from whole feeds. New price lists and stock counts come in this way only."""
-        entries = [
-            ledger.purchase_entries(feeds.purchases),
-            ledger.sales_entries(feeds.retail_sales),
-            ledger.price_entries(feeds.purchase_prices),
-        ]
-        self.ledger.replace(combine_totals(entries, BRAND_KEY), delivery)
+        self.traded.replace(ledger.trade_totals(feeds.purchases, feeds.retail_sales), delivery)
         self.orders.replace(_order_totals(feeds.vendor_invoice), delivery)
-        self.stock.replace(ledger.inventory_snapshots(feeds.begin_inventory, feeds.end_inventory), delivery)
+        self.listed.replace(listed_brands(feeds), delivery)
         stamp = {"ChangeKind": F.lit("inserted"), "Delivery": F.lit(delivery)}
         self.fact.replace(self._rebuilt(vendors=None).withColumns(stamp), delivery)
 
@@ -71,13 +63,12 @@ class BrandFactStore:
         """
         if self.fact.has(delivery):
             return
-        entries = [ledger.purchase_entries(purchases), ledger.sales_entries(sales)]
-        trades, bills = materialize(combine_totals(entries, BRAND_KEY)), materialize(_order_totals(invoices))
-        self.ledger.add_totals(trades, delivery)
+        trades, bills = materialize(ledger.trade_totals(purchases, sales)), materialize(_order_totals(invoices))
+        self.traded.add_totals(trades, delivery)
         self.orders.add_totals(bills, delivery)
 
         causes = [
-            trades.selectExpr("VendorNumber", "int(PurchaseLabels IS NOT NULL) AS FreightShifts"),
+            trades.selectExpr("VendorNumber", f"int(Labels.Feed = {ledger.PURCHASES}) AS FreightShifts"),
             bills.selectExpr("VendorNumber", "1 AS FreightShifts"),
         ]
         affected = materialize(combine_totals(causes, ["VendorNumber"]))
@@ -104,9 +95,10 @@ class BrandFactStore:
         return self.fact.read().withColumn("ChangeKind", change).drop("Delivery")
 
     def _rebuilt(self, vendors: DataFrame | None) -> DataFrame:
-        traded = traded_brands(self.ledger.read(vendors))
-        freight = ledger.freight_totals(self.orders.read(vendors))
-        return BRAND_PERFORMANCE.conform(brand_performance(FeedTotals(traded, freight, self.stock.read())))
+        traded = self.traded.read(vendors)
+        freight = vendor_freight(traded, ledger.freight_totals(self.orders.read(vendors)))
+        joined = join_totals(FeedTotals(traded, self.listed.read(vendors), freight))
+        return BRAND_PERFORMANCE.conform(brand_performance(joined))
 
 
 def _order_totals(invoices: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.functions.columns import every_column
 from tallyhouse.functions.parsing import is_number, without_markers
 from tallyhouse.sources.catalog import register_table
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.filesystem import Location, replacing
 
 # The types a column can be given, narrowest first.
 INFERRED_TYPES = ("bigint", "double", "string")
@@ -26,7 +26,7 @@ def ingest_folder(spark: SparkSession, folder: str, namespace: str, storage: str
 
     def load(table: str) -> StructType:
         rows = with_inferred_types(read_csv(spark, f"{folder}/{entries[table]}"))
-        rows.write.mode("overwrite").parquet(f"{storage}/{table}")
+        replacing(rows, f"{storage}/{table}").save(format="parquet")
         return rows.schema
 
     for table, schema in zip(entries, in_parallel(spark, load, entries)):

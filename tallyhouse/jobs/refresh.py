@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import JOBS_AT_ONCE
 from tallyhouse.functions.columns import for_output
 from tallyhouse.jobs.delivery import Delivery
 from tallyhouse.operators.joins import lookup
@@ -29,27 +30,25 @@ def refresh(
     feeds: Feeds,
     output: str,
     namespace: str | None = None,
+    *,
     rules: Rules = STANDARD_RULES,
     csv: bool = True,
     on_written: Progress = log_table,
+    tables_at_once: int = JOBS_AT_ONCE,
 ) -> Publication:
-    """Build the six curated tables and publish them in `output`, and in a SQL `namespace` if given.
+    """Build the six curated tables and `publish` them in `output`, and in a SQL `namespace` if given.
 
     A run that was interrupted needs no cleaning up: start it again.
     """
-    return publish(Portfolio.from_feeds(feeds, rules).tables(), output, namespace, csv, on_written)
+    tables = Portfolio.from_feeds(feeds, rules=rules).tables()
+    return publish(tables, output, namespace, csv=csv, on_written=on_written, tables_at_once=tables_at_once)
 
 
 def refresh_from_csv(
-    spark: SparkSession,
-    delivery: str,
-    output: str,
-    namespace: str | None = None,
-    rules: Rules = STANDARD_RULES,
-    on_written: Progress = log_table,
+    spark: SparkSession, delivery: str, output: str, namespace: str | None = None, rules: Rules = STANDARD_RULES
 ) -> Publication:
     """`refresh` from a folder of CSV feeds. A missing feed or column stops it before anything is written."""
-    return refresh(Delivery(spark, delivery).feeds(), output, namespace, rules, on_written=on_written)
+    return refresh(Delivery(spark, delivery).feeds(), output, namespace, rules=rules)
 
 
 def table_totals(published: Publication) -> DataFrame:

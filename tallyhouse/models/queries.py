@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import for_output
 from tallyhouse.models import demand, freight, lead_time, product_class, segments
 from tallyhouse.models.evaluation import accuracy_report, error_report
+from tallyhouse.plans.ledger import NO_LABELS
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.workspace import materialize
@@ -22,7 +23,7 @@ FORECAST_MONTH = dt.date(2025, 11, 1)
 
 def vendor_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Four vendor segments learned from the scored percentiles, beside each vendor's tier."""
-    return segments.segment_vendors(Portfolio.from_parquet(spark, folder, labels=False).ranks)
+    return segments.segment_vendors(Portfolio.from_parquet(spark, folder, NO_LABELS).ranks)
 
 
 def freight_cost_model(spark: SparkSession, folder: str) -> DataFrame:

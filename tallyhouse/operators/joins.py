@@ -18,6 +18,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def lookup_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A `lookup` of numbers, which are 0 for a row without a match.
+
+    `fillna` is of no use here: it passes decimals through doubles.
+    """
+    zeros = {name: F.expr(f"coalesce(`{name}`, 0)") for name in totals.columns if name not in keys}
+    return lookup(rows, totals, keys).withColumns(zeros)
+
+
 def with_figures(rows: DataFrame, figures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Put a group's figures, such as totals or thresholds, on each of its rows.
 

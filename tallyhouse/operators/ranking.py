@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 RANGES_PER_PARTITION = 4
-MAX_RANGES = 16_384
+MAX_RANGES = 8_192
 
 
 def with_rank_span(rows: DataFrame, value: str, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -105,7 +105,7 @@ def _with_cell(rows: DataFrame, value: str, keys: Sequence[str], within: Sequenc
     """Add `_cell`: the row's group, the number of its value's range, and its lane in that range."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
-    cuts = rows.approxQuantile(value, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
+    cuts = rows.approxQuantile(value, [step / ranges for step in range(1, ranges)], 0.5 / ranges)
 
     starts, lanes = [], [1]
     for cut, repeats in sorted(Counter(cuts or [0.0]).items()):

@@ -1,6 +1,7 @@
 """The brand fact: one row per traded vendor, brand and class, with profit and stock exposure.
 
-Amounts stay exact decimals here, so that rollups can add them up without noise.
+It is one lazy plan, so a query that uses few of its columns reads few columns of the feeds. Amounts
+stay exact decimals here, so that rollups can add them up without noise.
 """
 
 from collections.abc import Sequence
@@ -10,67 +11,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import PRORATED, prorated, ratio
-from tallyhouse.functions.parsing import to_label
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_totals
 from tallyhouse.operators.totals import combine_totals
 from tallyhouse.plans import ledger, measures
-from tallyhouse.plans.ledger import BRAND_KEY
+from tallyhouse.plans.ledger import ALL_LABELS, BRAND_KEY, NO_LABELS, STOCK_KEY
+from tallyhouse.sources.curated import BRAND_PERFORMANCE
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.workspace import materialize
 
 
 class FeedTotals(NamedTuple):
-    """What the brand fact is made from: `traded_brands`, `freight_totals` and `inventory_snapshots`."""
+    """What the brand fact is made from: `trade_totals`, `listed_brands` and `vendor_freight`."""
 
     traded: DataFrame
+    listed: DataFrame
     freight: DataFrame
-    stock: DataFrame
-
-
-def reduce_feeds(feeds: Feeds, labels: bool = True) -> FeedTotals:
-    """Reduce the six feeds in one pass. With `labels=False`, traded names and descriptions are skipped."""
-    purchases, sales = feeds.purchases, feeds.retail_sales
-    if not labels:
-        purchases, sales = ledger.without_labels(purchases), ledger.without_labels(sales)
-    entries = [
-        ledger.purchase_entries(purchases),
-        ledger.sales_entries(sales),
-        ledger.price_entries(feeds.purchase_prices),
-    ]
+
+
+def reduce_feeds(feeds: Feeds, labels: Sequence[str] = ALL_LABELS, within: Sequence[str] = ()) -> FeedTotals:
+    """Reduce the six feeds. `within` columns must be on the purchases, sales and invoices."""
+    # Two columns of the purchases give each vendor's spend, which is cheaper than storing the brand
+    # totals in order to read them twice.
+    spend = ledger.purchase_entries(feeds.purchases, NO_LABELS, within)
+    invoiced = ledger.freight_totals(ledger.invoice_entries(feeds.vendor_invoice, within), within)
     return FeedTotals(
-        traded_brands(combine_totals(entries, BRAND_KEY)),
-        ledger.freight_totals(ledger.invoice_entries(feeds.vendor_invoice)),
-        ledger.inventory_snapshots(feeds.begin_inventory, feeds.end_inventory),
+        ledger.trade_totals(feeds.purchases, feeds.retail_sales, labels, within),
+        listed_brands(feeds),
+        vendor_freight(spend, invoiced, within),
     )
 
 
-def traded_brands(totals: DataFrame) -> DataFrame:
-    """The ledger rows that were bought or sold, named as in purchases, or else as in sales.
+def listed_brands(feeds: Feeds) -> DataFrame:
+    """The price list's totals with the stock of each entry.
 
-    ListDescription is the price list's description, null without an entry. The result is materialized:
-    it ends the pass over the feed lines, and later steps read it more than once.
+    The scorecard finds stock by the price list's description, so a brand without an entry has none.
     """
-    listed = F.when(F.col("ListEntries") > 0, to_label("ListLabels.Description"))
-    traded = totals.where(F.col("LineCount") > 0).withColumn("ListDescription", listed)
-    named = ledger.with_labels(traded, F.coalesce("PurchaseLabels", "SalesLabels"))
-    return materialize(named.drop("PurchaseLabels", "SalesLabels", "ListLabels", "LineCount"))
+    stock = ledger.inventory_snapshots(feeds.begin_inventory, feeds.end_inventory)
+    return with_stock(ledger.price_totals(feeds.purchase_prices, ["Description"]), stock).drop("Description")
 
 
-def with_vendor_freight(brands: DataFrame, freight: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Put the vendor's `freight_totals` and its total VendorSpend on each of its brand rows."""
-    vendor = [*within, "VendorNumber"]
-    spend = brands.select(*vendor, F.col("PurchaseCost").alias("VendorSpend"))
-    return lookup(brands, combine_totals([spend, freight.drop("VendorName")], vendor), vendor)
+def with_stock(brands: DataFrame, stock: DataFrame) -> DataFrame:
+    """Attach `inventory_snapshots`. Stock counts name no vendor, so every matching row gets the full stock."""
+    return lookup_totals(brands, stock, STOCK_KEY)
 
 
-def with_stock(brands: DataFrame, stock: DataFrame, description: str = "ListDescription") -> DataFrame:
-    """Attach `inventory_snapshots` by brand and the given description column.
+def vendor_freight(spend: DataFrame, invoiced: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per vendor, the measures of `invoiced` and the VendorSpend summed from rows with a PurchaseCost."""
+    vendor = [*within, "VendorNumber"]
+    costs = spend.select(*vendor, F.col("PurchaseCost").alias("VendorSpend"))
+    return combine_totals([costs, invoiced.drop("VendorName")], vendor)
 
-    Stock counts name no vendor, so every row that matches gets the full stock. The standard scorecard
-    matches on the price list's description, which leaves a brand without a price entry without stock.
-    """
-    stocked = lookup(brands, stock.withColumnRenamed("Description", description), ["Brand", description])
-    return stocked.fillna(0, list(ledger.STOCK_MEASURES))
+
+def join_totals(totals: FeedTotals, within: Sequence[str] = ()) -> DataFrame:
+    """Give each traded brand its list prices, its stock and its vendor's totals, all 0 where there are none."""
+    priced = lookup_totals(ledger.resolve_labels(totals.traded), totals.listed, BRAND_KEY)
+    return lookup_totals(priced, totals.freight, [*within, "VendorNumber"]).withColumns(ledger.list_prices())
 
 
 def with_profit(brands: DataFrame) -> DataFrame:
@@ -116,23 +110,16 @@ def inventory_at_risk() -> dict[str, Column]:
     return {"InventoryAtRisk": prorated(cost, "UnsoldQuantity", units)}
 
 
-def brand_performance(
-    totals: FeedTotals, within: Sequence[str] = (), stock_description: str = "ListDescription"
-) -> DataFrame:
-    """The brand fact with all its measures."""
-    billed = with_vendor_freight(totals.traded, totals.freight, within)
-    joined = with_stock(billed, totals.stock, stock_description)
+def brand_performance(joined: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The brand fact from `join_totals`: all its measures, and whichever labels were carried."""
     ratios = measures.turnover_ratios() | measures.sell_through() | measures.weighted_lead_time()
-    return (
-        with_profit(ledger.with_list_prices(joined))
-        .withColumns(ratios | unit_economics() | inventory_position())
-        .withColumns(inventory_at_risk())
-    )
+    measured = with_profit(joined).withColumns(ratios | unit_economics() | inventory_position())
+    fact = measured.withColumns(inventory_at_risk())
+    return fact.drop(*set(fact.columns).difference(within, BRAND_PERFORMANCE.columns))
 
 
 def brand_profit(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
     """Just the money columns of the brand fact, for which three feeds suffice."""
-    bought = ledger.purchase_entries(ledger.without_labels(purchases)).select(*BRAND_KEY, "PurchaseCost")
-    sold = ledger.sales_entries(ledger.without_labels(sales)).select(*BRAND_KEY, "Revenue")
-    traded = materialize(combine_totals([bought, sold], BRAND_KEY))
-    return with_profit(with_vendor_freight(traded, ledger.freight_entries(invoices)))
+    invoiced = ledger.freight_totals(ledger.invoice_entries(invoices))
+    freight = vendor_freight(ledger.purchase_entries(purchases, NO_LABELS), invoiced)
+    return with_profit(lookup_totals(ledger.trade_totals(purchases, sales, NO_LABELS), freight, ["VendorNumber"]))

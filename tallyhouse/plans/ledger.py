@@ -1,11 +1,10 @@
 """Reducing the raw feeds to totals.
 
-Each feed is first turned into *entries*: rows with a key, additive measures and, in a struct led by
-`LineSeq`, the labels of their earliest line. `combine_totals` merges entries of any feeds, batches or
-months, so batch, incremental and streaming jobs share these definitions.
+Each feed is first turned into *entries*: rows with a key, additive measures and a `Labels` struct that
+sorts the label which should win first. `combine_totals` merges entries of any feeds, batches or months,
+so batch, incremental and streaming jobs share these definitions.
 
-The *ledger* is the combined entries of purchases, sales and the price list: one row per vendor, brand
-and class.
+Names and descriptions are the widest columns of a feed, so callers say which `labels` they need.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,80 +13,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import ratio
-from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.parsing import to_amount, to_class, to_label
 from tallyhouse.operators.totals import combine_totals
 from tallyhouse.plans.cleaning import coerce_numbers, with_lead_days, with_vendor_number
 
 BRAND_KEY = ("VendorNumber", "Brand", "Classification")
+ORDER_KEY = ("VendorNumber", "PONumber")
 STOCK_KEY = ("Brand", "Description")
-LABELS = ("VendorName", "Description")
+SHELF_KEY = ("Store", "Brand")
+
+ALL_LABELS = ("VendorName", "Description")
+NAME_ONLY = ("VendorName",)
+NO_LABELS = ()
+
+# A key that is in several feeds takes the labels of the first of them in this order.
+PURCHASES, SALES, PRICE_LIST, INVOICES = range(4)
 
 PURCHASE_MEASURES = ("PurchaseQuantity", "PurchaseCost", "PurchaseLineCount", "LeadDaySum", "LeadDayCount")
 SALES_MEASURES = ("SalesQuantity", "Revenue", "ExciseTax")
 PRICE_MEASURES = ("ReferenceRetailPrice", "ReferencePurchasePrice", "VolumeML")
 FREIGHT_MEASURES = ("FreightCost", "InvoiceValue", "InvoiceCount")
 STOCK_MEASURES = (
-    "BeginningInventoryUnits", "BeginningInventoryRetailValue",
-    "EndingInventoryUnits", "EndingInventoryRetailValue",
+    "BeginningInventoryUnits", "BeginningInventoryRetailValue", "EndingInventoryUnits", "EndingInventoryRetailValue",
 )
 
 
-def purchase_entries(purchases: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Ledger entries of purchase lines. PurchaseLineCount counts only lines with an order number."""
+def purchase_entries(purchases: DataFrame, labels: Sequence[str] = ALL_LABELS, within: Sequence[str] = ()) -> DataFrame:
+    """Entries of purchase lines by vendor, brand and class. PurchaseLineCount counts lines with an order number."""
     measures = {
         "PurchaseQuantity": to_amount("Quantity"),
         "PurchaseCost": to_amount("Dollars"),
         "PurchaseLineCount": F.col("PONumber").isNotNull().cast("bigint"),
         "LeadDaySum": F.col("LeadDays"),
         "LeadDayCount": F.col("LeadDayCount"),
-        "LineCount": F.lit(1),
     }
-    return _entries(with_lead_days(purchases), "PurchaseLabels", measures, within)
+    return _brand_entries(with_lead_days(purchases), PURCHASES, measures, labels, within)
 
 
-def sales_entries(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Ledger entries of sales lines."""
+def sales_entries(sales: DataFrame, labels: Sequence[str] = ALL_LABELS, within: Sequence[str] = ()) -> DataFrame:
+    """Entries of sales lines by vendor, brand and class."""
     measures = {
         "SalesQuantity": to_amount("SalesQuantity"),
         "Revenue": to_amount("SalesDollars"),
         "ExciseTax": to_amount("ExciseTax"),
-        "LineCount": F.lit(1),
+        "SalesLineCount": F.lit(1),
     }
-    return _entries(with_vendor_number(sales), "SalesLabels", measures, within)
-
-
-def price_entries(prices: DataFrame) -> DataFrame:
-    """Ledger entries of the price list. Means are carried as sums and a count, which stay exact."""
-    measures = {
-        "ListRetailSum": to_amount("Price"),
-        "ListCostSum": to_amount("PurchasePrice"),
-        "ListVolumeSum": to_amount("Volume"),
-        "ListEntries": F.lit(1),
-    }
-    return _entries(prices, "ListLabels", measures, within=())
+    return _brand_entries(with_vendor_number(sales), SALES, measures, labels, within)
 
 
 def invoice_entries(invoices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Entries of invoices, keyed by vendor and order."""
+    """Entries of invoices by vendor and order."""
     return invoices.select(
         *within,
-        "VendorNumber",
-        "PONumber",
-        F.struct("LineSeq", "VendorName").alias("InvoiceLabels"),
+        *ORDER_KEY,
+        _labels(INVOICES, NAME_ONLY),
         to_amount("Freight").alias("FreightCost"),
         to_amount("Dollars").alias("InvoiceValue"),
     )
 
 
-def freight_entries(invoices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Entries of invoices keyed by vendor alone: enough for profit and score, but InvoiceCount stays 0."""
-    freight = to_amount("Freight").alias("FreightCost")
-    return invoices.select(*within, "VendorNumber", freight, F.lit(0).alias("InvoiceCount"))
-
-
 def stock_entries(counts: DataFrame, moment: str) -> DataFrame:
-    """Entries of one stock count, keyed by brand and description. `moment` is Beginning or Ending."""
+    """Entries of one stock count by brand and description. `moment` is Beginning or Ending."""
     return coerce_numbers(counts).select(
         "Brand",
         to_label("Description").alias("Description"),
@@ -98,36 +84,56 @@ def stock_entries(counts: DataFrame, moment: str) -> DataFrame:
 
 def purchase_totals(purchases: DataFrame) -> DataFrame:
     """Quantity, cost, line count and lead-time totals per vendor, brand and class."""
-    totals = combine_totals([purchase_entries(purchases)], BRAND_KEY)
-    return with_labels(totals, "PurchaseLabels").select(*BRAND_KEY, *LABELS, *PURCHASE_MEASURES)
+    return resolve_labels(combine_totals([purchase_entries(purchases)], BRAND_KEY))
 
 
 def sales_totals(sales: DataFrame) -> DataFrame:
     """Units, revenue and excise tax per vendor, brand and class."""
-    totals = combine_totals([sales_entries(sales)], BRAND_KEY)
-    return with_labels(totals, "SalesLabels").select(*BRAND_KEY, *LABELS, *SALES_MEASURES)
+    return resolve_labels(combine_totals([sales_entries(sales)], BRAND_KEY)).drop("SalesLineCount")
 
 
-def price_reference(prices: DataFrame) -> DataFrame:
-    """Mean retail price, purchase price and volume per vendor, brand and class."""
-    totals = with_list_prices(combine_totals([price_entries(prices)], BRAND_KEY))
-    return with_labels(totals, "ListLabels").select(*BRAND_KEY, *LABELS, *PRICE_MEASURES)
+def trade_totals(
+    purchases: DataFrame, sales: DataFrame, labels: Sequence[str] = ALL_LABELS, within: Sequence[str] = ()
+) -> DataFrame:
+    """Purchases and sales side by side, for every vendor, brand and class in either. Labels are unresolved."""
+    entries = [purchase_entries(purchases, labels, within), sales_entries(sales, labels, within)]
+    return combine_totals(entries, [*within, *BRAND_KEY])
+
+
+def price_totals(prices: DataFrame, labels: Sequence[str] = ALL_LABELS) -> DataFrame:
+    """The price list per vendor, brand and class. Means are carried as sums and a count, which stay exact."""
+    measures = {
+        "ListRetailSum": to_amount("Price"),
+        "ListCostSum": to_amount("PurchasePrice"),
+        "ListVolumeSum": to_amount("Volume"),
+        "ListEntries": F.lit(1),
+    }
+    return resolve_labels(combine_totals([_brand_entries(prices, PRICE_LIST, measures, labels)], BRAND_KEY))
 
 
-def list_costs(prices: DataFrame) -> DataFrame:
-    """The mean purchase price per vendor, brand and class as a fraction: ListCostSum / ListEntries."""
-    entries = price_entries(without_labels(prices)).select(*BRAND_KEY, "ListCostSum", "ListEntries")
-    return combine_totals([entries], BRAND_KEY)
+def list_prices() -> dict[str, Column]:
+    """From `price_totals`: the means, 0 without an entry. An unreadable value counts as 0 in its mean."""
+    return {
+        "ReferenceRetailPrice": ratio("ListRetailSum", "ListEntries"),
+        "ReferencePurchasePrice": ratio("ListCostSum", "ListEntries"),
+        "VolumeML": ratio("ListVolumeSum", "ListEntries"),
+    }
+
+
+def price_reference(prices: DataFrame) -> DataFrame:
+    """Mean retail price, purchase price and volume per vendor, brand and class."""
+    return price_totals(prices).withColumns(list_prices()).select(*BRAND_KEY, *ALL_LABELS, *PRICE_MEASURES)
 
 
 def freight_totals(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Freight, invoiced value and number of invoiced orders per vendor, from `invoice_entries`."""
-    return entries.groupBy(*within, "VendorNumber").agg(
-        to_label(F.min("InvoiceLabels")["VendorName"]).alias("VendorName"),
+    totals = entries.groupBy(*within, "VendorNumber").agg(
+        F.min("Labels").alias("Labels"),
         F.sum("FreightCost").alias("FreightCost"),
         F.sum("InvoiceValue").alias("InvoiceValue"),
         F.count_distinct("PONumber").alias("InvoiceCount"),
     )
+    return resolve_labels(totals)
 
 
 def inventory_snapshots(opening: DataFrame, closing: DataFrame) -> DataFrame:
@@ -135,42 +141,29 @@ def inventory_snapshots(opening: DataFrame, closing: DataFrame) -> DataFrame:
     return combine_totals([stock_entries(opening, "Beginning"), stock_entries(closing, "Ending")], STOCK_KEY)
 
 
-def with_labels(totals: DataFrame, labels: ColumnOrName) -> DataFrame:
-    """Add the cleaned VendorName and Description held in a label struct."""
-    labels = as_column(labels)
-    return totals.withColumns({name: to_label(labels[name]) for name in LABELS})
-
-
-def without_labels(lines: DataFrame) -> DataFrame:
-    """Blank a feed's names and descriptions, so that a job which shows neither does not read them."""
-    return lines.withColumns(dict.fromkeys(LABELS, F.lit(None).cast("string")))
+def resolve_labels(totals: DataFrame) -> DataFrame:
+    """Replace the `Labels` struct, if there is one, by the cleaned labels in it."""
+    columns = totals.columns
+    if "Labels" in columns:
+        place, carried = columns.index("Labels"), totals.schema["Labels"].dataType.names
+        columns[place : place + 1] = [to_label(f"Labels.{name}").alias(name) for name in ALL_LABELS if name in carried]
+    return totals.select(*columns)
 
 
-def with_list_prices(totals: DataFrame) -> DataFrame:
-    """Add the price list's means, 0 without an entry. An unreadable value counts as 0 in its mean."""
-    return totals.withColumns(
-        {
-            "ReferenceRetailPrice": ratio("ListRetailSum", "ListEntries"),
-            "ReferencePurchasePrice": ratio("ListCostSum", "ListEntries"),
-            "VolumeML": ratio("ListVolumeSum", "ListEntries"),
-        }
-    )
+def _labels(feed: int, labels: Sequence[str]) -> Column:
+    return F.struct(F.lit(feed).alias("Feed"), "LineSeq", *labels).alias("Labels")
 
 
-def _entries(
-    lines: DataFrame, labels: str, measures: Mapping[str, Column], within: Sequence[str]
+def _brand_entries(
+    lines: DataFrame, feed: int, measures: Mapping[str, Column], labels: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     rows = lines.withColumns(dict(measures))
+    key = [*within, "VendorNumber", "Brand", to_class("Classification").alias("Classification")]
+    if not labels:
+        return rows.select(*key, *measures)
     # Choosing the earliest label makes Spark sort its input. Summing the lines of each spelling first
     # is a hash aggregation and leaves few rows to sort. A stream may aggregate only once.
     if not rows.isStreaming:
         sums = [F.sum(name).alias(name) for name in measures]
-        rows = rows.groupBy(*within, *BRAND_KEY, *LABELS).agg(F.min("LineSeq").alias("LineSeq"), *sums)
-    return rows.select(
-        *within,
-        "VendorNumber",
-        "Brand",
-        to_class("Classification").alias("Classification"),
-        F.struct("LineSeq", *LABELS).alias(labels),
-        *measures,
-    )
+        rows = rows.groupBy(*within, *BRAND_KEY, *labels).agg(F.min("LineSeq").alias("LineSeq"), *sums)
+    return rows.select(*key, _labels(feed, labels), *measures)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import risk, rollups, scoring
-from tallyhouse.plans.brands import brand_performance, reduce_feeds
+from tallyhouse.plans.brands import brand_performance, join_totals, reduce_feeds
+from tallyhouse.plans.ledger import ALL_LABELS
 from tallyhouse.rules import STANDARD_RULES, Rules
 from tallyhouse.sources import curated
 from tallyhouse.sources.curated import CURATED_TABLES, CuratedTable
@@ -18,8 +19,9 @@ from tallyhouse.workspace import materialize
 class Portfolio:
     """A supplier portfolio, from its brand fact up to scores and risk flags.
 
-    A stage is built when it is first asked for, and shared by all later ones. Asking runs Spark jobs
-    where a stage must be materialized, so ask for the earliest stage that has the columns you need.
+    A stage is built when it is first asked for, and shared by all later ones. `brands` and `rollup` are
+    lazy plans. From `vendors` on, stages compare each vendor with all others, and asking for one runs
+    Spark jobs, so ask for the earliest stage that has the columns you need.
     """
 
     def __init__(self, brands: DataFrame, rules: Rules = STANDARD_RULES, within: Sequence[str] = ()):
@@ -28,22 +30,30 @@ class Portfolio:
         self.within = tuple(within)
 
     @classmethod
-    def from_feeds(cls, feeds: Feeds, rules: Rules = STANDARD_RULES, labels: bool = True) -> "Portfolio":
-        """Reduce the six feeds. With `labels=False` names and descriptions are skipped and `Unknown`."""
-        return cls(brand_performance(reduce_feeds(feeds, labels)), rules)
+    def from_feeds(cls, feeds: Feeds, labels: Sequence[str] = ALL_LABELS, rules: Rules = STANDARD_RULES) -> "Portfolio":
+        """The portfolio of the six feeds, carrying only the given label columns."""
+        return cls(brand_performance(join_totals(reduce_feeds(feeds, labels))), rules)
 
     @classmethod
     def from_parquet(
-        cls, spark: SparkSession, folder: str, rules: Rules = STANDARD_RULES, labels: bool = True
+        cls, spark: SparkSession, folder: str, labels: Sequence[str] = ALL_LABELS, rules: Rules = STANDARD_RULES
     ) -> "Portfolio":
-        """Reduce the six Parquet feeds in a folder."""
-        return cls.from_feeds(Feeds.from_parquet(spark, folder), rules, labels)
+        """The portfolio of the six Parquet feeds in a folder."""
+        return cls.from_feeds(Feeds.from_parquet(spark, folder), labels, rules)
+
+    def materialized(self) -> "Portfolio":
+        """The same portfolio on a stored copy of its brand fact, for work that reads the fact more than once."""
+        return Portfolio(materialize(self.brands), self.rules, self.within)
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        """One row per vendor with totals and ratios."""
+        return rollups.vendor_rollup(self.brands, self.within)
 
     @cached_property
     def vendors(self) -> DataFrame:
-        """One row per vendor with totals, ratios and portfolio shares."""
-        rollup = materialize(rollups.vendor_rollup(self.brands, self.within))
-        return rollups.with_portfolio_shares(rollup, self.within)
+        """`rollup` with portfolio shares."""
+        return rollups.with_portfolio_shares(materialize(self.rollup), self.within)
 
     @cached_property
     def ranks(self) -> DataFrame:
@@ -83,6 +93,6 @@ class Portfolio:
         return layout.conform(builders[layout]())
 
     def tables(self, layouts: Sequence[CuratedTable] = CURATED_TABLES) -> dict[CuratedTable, DataFrame]:
-        """Several curated tables, by default all six, built on a single copy of the brand fact."""
-        shared = Portfolio(materialize(self.brands), self.rules) if len(layouts) > 1 else self
+        """Several curated tables, by default all six, from a single pass over the feeds."""
+        shared = self.materialized() if len(layouts) > 1 else self
         return {layout: shared.table(layout) for layout in layouts}

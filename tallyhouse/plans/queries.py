@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import for_output
-from tallyhouse.plans import brands, cleaning, ledger, rollups, scenarios, scoring
+from tallyhouse.plans import brands, cleaning, ledger, scenarios, scoring
+from tallyhouse.plans.ledger import NAME_ONLY, NO_LABELS
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.rules import YEAR_END
 from tallyhouse.sources import curated
@@ -59,9 +60,9 @@ def inventory_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def vendor_brand_join(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases, sales, list prices, vendor freight and stock side by side per vendor, brand and class."""
     return for_output(
-        Portfolio.from_parquet(spark, folder).brands,
+        brands.join_totals(brands.reduce_feeds(Feeds.from_parquet(spark, folder))),
         *ledger.BRAND_KEY,
-        *ledger.LABELS,
+        *ledger.ALL_LABELS,
         *ledger.PURCHASE_MEASURES,
         *ledger.SALES_MEASURES,
         *ledger.PRICE_MEASURES,
@@ -84,12 +85,12 @@ def vendor_brand_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def vendor_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """One row of totals and ratios per vendor, before scoring."""
-    return rollups.vendor_rollup(Portfolio.from_parquet(spark, folder).brands)
+    return Portfolio.from_parquet(spark, folder, NAME_ONLY).rollup
 
 
 def percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """What a vendor's score is made of: its percentile on each scored metric."""
-    portfolio = Portfolio.from_parquet(spark, folder, labels=False)
+    portfolio = Portfolio.from_parquet(spark, folder, NO_LABELS)
     return portfolio.ranks.select("VendorNumber", *scoring.percentiles(portfolio.rules.metrics))
 
 
@@ -110,13 +111,13 @@ def category_performance_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The exact 75th and 90th percentiles of the vendors' inventory at risk, which drive the watchlist."""
-    thresholds = Portfolio.from_parquet(spark, folder, labels=False).thresholds
+    thresholds = Portfolio.from_parquet(spark, folder, NO_LABELS).thresholds
     return thresholds.withColumnsRenamed({"HighStock": "RiskP75", "HeavyStock": "RiskP90"})
 
 
 def risk_score(spark: SparkSession, folder: str) -> DataFrame:
     """Every vendor's risk score and reason, with the stock thresholds behind them."""
-    portfolio = Portfolio.from_parquet(spark, folder, labels=False)
+    portfolio = Portfolio.from_parquet(spark, folder, NO_LABELS)
     return portfolio.assess(portfolio.scored).select(
         "VendorNumber",
         "InventoryAtRisk",
@@ -139,12 +140,12 @@ def vendor_tier_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Score, rank and tier of every brand row within its product class."""
-    return scoring.brand_scorecard(Portfolio.from_parquet(spark, folder, labels=False).brands)
+    return scoring.brand_scorecard(Portfolio.from_parquet(spark, folder, NO_LABELS).brands)
 
 
 def score_weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How far each vendor's score, rank and tier depend on any single metric."""
-    return scenarios.weight_sensitivity(Portfolio.from_parquet(spark, folder, labels=False).ranks)
+    return scenarios.weight_sensitivity(Portfolio.from_parquet(spark, folder, NO_LABELS).ranks)
 
 
 def resolved_description_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,5 +159,4 @@ def monthly_watchlist(spark: SparkSession, folder: str, year: int = YEAR_END.yea
 
 
 def _curated_table(spark: SparkSession, folder: str, layout: CuratedTable) -> DataFrame:
-    portfolio = Portfolio.from_parquet(spark, folder, labels="VendorName" in layout.columns)
-    return layout.arrange(portfolio.table(layout))
+    return layout.arrange(Portfolio.from_parquet(spark, folder, layout.labels).table(layout))

@@ -21,19 +21,26 @@ LEAD_TOTALS = ("AvgLeadDaysWeightedSum", "AvgLeadDaysWeight")
 
 
 def vendor_rollup(brands: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One row per vendor with its totals and the ratios of those totals."""
-    summed = brands.groupBy(*within, "VendorNumber").agg(
+    """One row per vendor with its totals and the ratios of those totals.
+
+    The name and the counts of brands, classes and invoices only describe a vendor and are the costly
+    part. They are left out for a fact without vendor names.
+    """
+    description = [
         _leading_name(),
         F.count_distinct("Brand").alias("BrandCount"),
         F.count_distinct("Classification").alias("CategoryCount"),
+        F.max("InvoiceCount").alias("InvoiceCount"),
+    ]
+    summed = brands.groupBy(*within, "VendorNumber").agg(
+        *(description if "VendorName" in brands.columns else []),
         *measures.totals(
             "PurchaseQuantity", "SalesQuantity", "PurchaseCost", "Revenue", "ExciseTax", "InventoryAtRisk",
             "UnsoldQuantity", "BeginningInventoryUnits", "EndingInventoryUnits", "EndingInventoryRetailValue",
         ),
         F.sum("PurchaseLineCount").alias("PurchaseLineCount"),
         *_lead_totals(),
-        # These two are vendor totals already, repeated on every brand row.
-        F.max("InvoiceCount").alias("InvoiceCount"),
+        # Like InvoiceCount, this is a vendor total already, repeated on every brand row.
         F.max("FreightCost").cast(TOTAL).alias("FreightCost"),
     )
     # The brands' shares add up to the whole freight bill, which is taken as it is to keep profit exact.
@@ -48,7 +55,7 @@ def vendor_rollup(brands: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     }
     ratios = measures.margins() | measures.turnover_ratios() | measures.sell_through()
     vendors = summed.withColumns(differences).withColumns(ratios | measures.weighted_lead_time(*LEAD_TOTALS))
-    return for_output(vendors, *within, *VENDOR_ROLLUP_COLUMNS)
+    return for_output(vendors, *within, *[name for name in VENDOR_ROLLUP_COLUMNS if name in vendors.columns])
 
 
 def with_portfolio_shares(vendors: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallyhouse.operators.ordering import with_month_streak
 from tallyhouse.operators.ranking import with_dense_rank
 from tallyhouse.operators.totals import combine_totals, stack
 from tallyhouse.plans import brands, ledger, risk, scoring
-from tallyhouse.plans.ledger import BRAND_KEY
+from tallyhouse.plans.ledger import BRAND_KEY, NO_LABELS
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.rules import STANDARD_RULES, Metric, Rules
 from tallyhouse.sources.feeds import BOOKING_DATES, Feeds
@@ -48,13 +49,12 @@ def stock_match_comparison(feeds: Feeds, rules: Rules = STANDARD_RULES) -> DataF
 
     The second match, in the columns prefixed `Resolved`, needs no price-list entry.
     """
-    totals = brands.reduce_feeds(feeds)
+    usual = materialize(brands.join_totals(brands.reduce_feeds(feeds, ["Description"])))
+    stock = ledger.inventory_snapshots(feeds.begin_inventory, feeds.end_inventory)
+    resolved = brands.with_stock(usual.drop(*ledger.STOCK_MEASURES), stock)
+    joined = stack([usual.withColumn("Resolved", F.lit(False)), resolved.withColumn("Resolved", F.lit(True))])
+    both = Portfolio(brands.brand_performance(joined, ["Resolved"]), rules, ["Resolved"])
 
-    def matched_on(description: str) -> DataFrame:
-        fact = brands.brand_performance(totals, stock_description=description)
-        return fact.withColumn("Resolved", F.lit(description == "Description"))
-
-    both = stack([matched_on("ListDescription"), matched_on("Description")])
     compared = ("EndingInventoryUnits", "InventoryAtRisk", "PerformanceScore", "PerformanceTier")
     sides = {"": ~F.col("Resolved"), "Resolved": F.col("Resolved")}
     columns = [
@@ -62,7 +62,7 @@ def stock_match_comparison(feeds: Feeds, rules: Rules = STANDARD_RULES) -> DataF
         for prefix, side in sides.items()
         for name in compared
     ]
-    return Portfolio(both, rules, within=["Resolved"]).scored.groupBy("VendorNumber").agg(*columns)
+    return both.scored.groupBy("VendorNumber").agg(*columns)
 
 
 def monthly_portfolios(feeds: Feeds, months: Sequence[dt.date], rules: Rules = STANDARD_RULES) -> Portfolio:
@@ -73,25 +73,19 @@ def monthly_portfolios(feeds: Feeds, months: Sequence[dt.date], rules: Rules = S
     summed by month, and only those sums are carried into each later review.
     """
     within = ["ReviewMonth"]
-    reviews = F.explode(F.lit(list(months)))
-
-    def dated(feed: str) -> DataFrame:
-        return ledger.without_labels(getattr(feeds, feed)).withColumn("Since", to_month(BOOKING_DATES[feed]))
 
-    def carried(entries: DataFrame) -> DataFrame:
-        return entries.withColumn("ReviewMonth", reviews).where("Since <= ReviewMonth").drop("Since")
-
-    entries = [
-        carried(ledger.purchase_entries(dated("purchases"), ["Since"])),
-        carried(ledger.sales_entries(dated("retail_sales"), ["Since"])),
-        ledger.price_entries(feeds.purchase_prices).withColumn("ReviewMonth", reviews),
-    ]
-    traded = brands.traded_brands(combine_totals(entries, [*within, *BRAND_KEY]))
-    bills = ledger.freight_entries(dated("vendor_invoice"), ["Since"])
-    freight = carried(combine_totals([bills], ["Since", "VendorNumber"]))
-    stock = ledger.inventory_snapshots(feeds.begin_inventory, feeds.begin_inventory.limit(0))
-    fact = brands.brand_performance(brands.FeedTotals(traded, freight, stock), within)
-    return Portfolio(fact, rules, within)
+    def to_date(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # With a key's months in one partition, their copies are added up without a further shuffle.
+        copies = monthly.repartition(*keys).withColumn("ReviewMonth", F.explode(F.lit(list(months))))
+        return combine_totals([copies.where("Month <= ReviewMonth").drop("Month")], [*within, *keys])
+
+    dated = {feed: getattr(feeds, feed).withColumn("Month", to_month(date)) for feed, date in BOOKING_DATES.items()}
+    uncounted = replace(feeds, **dated, end_inventory=feeds.begin_inventory.where(F.lit(False)))
+    traded, listed, freight = brands.reduce_feeds(uncounted, NO_LABELS, ["Month"])
+    # Distinct counts do not add up across months.
+    freight = to_date(freight.drop("InvoiceCount"), ["VendorNumber"])
+    joined = brands.join_totals(brands.FeedTotals(to_date(traded, BRAND_KEY), listed, freight), within)
+    return Portfolio(brands.brand_performance(joined, within), rules, within)
 
 
 def monthly_watchlist(feeds: Feeds, year: int, rules: Rules = STANDARD_RULES) -> DataFrame:

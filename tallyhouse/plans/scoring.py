@@ -45,7 +45,7 @@ def percentiles(metrics: Sequence[Metric]) -> list[Column]:
 def performance_score(metrics: Sequence[Metric]) -> Column:
     """From `metric_ranks`: the weighted mean percentile, out of 100.
 
-    Ranks are whole or half numbers and weights are whole, so only the final division rounds. Equal
+    Ranks are whole or half numbers and weights are whole, so only the final division is inexact. Equal
     scores therefore tie, and a score on a tier's edge stays on it.
     """
     points = sum(F.col(rank_column(metric)) * metric.weight for metric in metrics)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import to_amount
 from tallyhouse.operators.totals import combine_totals, stack
 from tallyhouse.plans.cleaning import with_vendor_number
+from tallyhouse.plans.ledger import NAME_ONLY, NO_LABELS
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.reports import figures, management, packs, views
 from tallyhouse.sources.curated import BRAND_PERFORMANCE, CATEGORY_SUMMARY, VENDOR_SUMMARY, CuratedTable
@@ -20,43 +21,43 @@ from tallyhouse.workspace import materialize, scratch_folder
 
 def sql_executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue, procurement cost, adjusted profit, margin and vendor count."""
-    return management.EXECUTIVE_KPIS.run(Portfolio.from_parquet(spark, folder, labels=False).vendors)
+    return management.EXECUTIVE_KPIS.run(Portfolio.from_parquet(spark, folder, NO_LABELS).rollup)
 
 
 def sql_vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """All vendors with their results, rank and tier, most profitable first."""
-    return management.VENDOR_SCORECARD.run(Portfolio.from_parquet(spark, folder).ranked)
+    return management.VENDOR_SCORECARD.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).ranked)
 
 
 def sql_top_performers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-ranked vendors with their commercial results."""
-    return management.TOP_PERFORMERS.run(Portfolio.from_parquet(spark, folder).ranked)
+    return management.TOP_PERFORMERS.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).ranked)
 
 
 def sql_commercial_review(spark: SparkSession, folder: str) -> DataFrame:
     """The ten selling vendors with the lowest adjusted profit."""
-    return management.COMMERCIAL_REVIEW.run(Portfolio.from_parquet(spark, folder).vendors)
+    return management.COMMERCIAL_REVIEW.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).rollup)
 
 
 def sql_cost_heavy(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vendors that take the most spend, with their revenue share and margin."""
-    return management.COST_HEAVY.run(Portfolio.from_parquet(spark, folder).vendors)
+    return management.COST_HEAVY.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).vendors)
 
 
 def sql_purchase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vendors with the highest value of unsold stock."""
-    return management.PURCHASE_IMBALANCE.run(Portfolio.from_parquet(spark, folder).vendors)
+    return management.PURCHASE_IMBALANCE.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).rollup)
 
 
 def sql_category_contribution(spark: SparkSession, folder: str) -> DataFrame:
     """What each product class contributes in revenue, cost, profit and margin."""
-    categories = Portfolio.from_parquet(spark, folder, labels=False).table(CATEGORY_SUMMARY)
+    categories = Portfolio.from_parquet(spark, folder, NO_LABELS).table(CATEGORY_SUMMARY)
     return management.CATEGORY_CONTRIBUTION.run(categories)
 
 
 def sql_vendor_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen most profitable vendors with their ranks by profit, revenue and margin."""
-    return management.VENDOR_RANKINGS.run(Portfolio.from_parquet(spark, folder).vendors)
+    return management.VENDOR_RANKINGS.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).vendors)
 
 
 def sql_report_pack(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,12 +118,12 @@ def ranking_deep_dive(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Six portfolio figures as metric and value rows."""
-    return figures.kpi_snapshot(Portfolio.from_parquet(spark, folder, labels=False).vendors)
+    return figures.kpi_snapshot(Portfolio.from_parquet(spark, folder, NO_LABELS).rollup)
 
 
 def portfolio_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Stock exposure, loss-making vendors, and the cash freed by a tenth less inventory at risk."""
-    return figures.portfolio_exposure(Portfolio.from_parquet(spark, folder, labels=False).vendors)
+    return figures.portfolio_exposure(Portfolio.from_parquet(spark, folder, NO_LABELS).rollup)
 
 
 def vendor_concentration(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,62 +139,63 @@ def vendor_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How the score and its main ingredients are distributed across vendors."""
-    return figures.metric_profile(Portfolio.from_parquet(spark, folder, labels=False).scored)
+    return figures.metric_profile(Portfolio.from_parquet(spark, folder, NO_LABELS).scored)
 
 
 def top_spend_vendors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vendors with the largest procurement spend."""
-    return views.top_spend_vendors(Portfolio.from_parquet(spark, folder).scored)
+    return views.top_spend_vendors(Portfolio.from_parquet(spark, folder, NAME_ONLY).scored)
 
 
 def top_inventory_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve vendors that tie up the most cash in unsold stock."""
-    return views.top_inventory_exposure(Portfolio.from_parquet(spark, folder).scored)
+    return views.top_inventory_exposure(Portfolio.from_parquet(spark, folder, NAME_ONLY).scored)
 
 
 def top_ranked_vendors(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen vendors with the best score, with the measures behind it."""
-    return views.top_ranked_vendors(Portfolio.from_parquet(spark, folder).ranked)
+    return views.top_ranked_vendors(Portfolio.from_parquet(spark, folder, NAME_ONLY).ranked)
 
 
 def purchase_sales_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen vendors where buying has outrun selling the most."""
-    return views.purchase_sales_mismatch(Portfolio.from_parquet(spark, folder).scored)
+    return views.purchase_sales_mismatch(Portfolio.from_parquet(spark, folder, NAME_ONLY).scored)
 
 
 def lead_time_vs_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Every vendor's lead time against its margin, with revenue and tier."""
-    return views.lead_time_vs_margin(Portfolio.from_parquet(spark, folder, labels=False).scored)
+    return views.lead_time_vs_margin(Portfolio.from_parquet(spark, folder, NO_LABELS).scored)
 
 
 def category_profit_pools(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and adjusted profit of each product class, most profitable first."""
-    categories = Portfolio.from_parquet(spark, folder, labels=False).table(CATEGORY_SUMMARY)
+    categories = Portfolio.from_parquet(spark, folder, NO_LABELS).table(CATEGORY_SUMMARY)
     return views.category_profit_pools(categories)
 
 
 def cost_efficiency_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Every vendor's share of spend and margin against the portfolio's medians."""
-    return views.cost_efficiency_matrix(Portfolio.from_parquet(spark, folder, labels=False).scored)
+    return views.cost_efficiency_matrix(Portfolio.from_parquet(spark, folder, NO_LABELS).scored)
 
 
 def vendor_action_playbook(spark: SparkSession, folder: str) -> DataFrame:
     """Which vendors to protect, to renegotiate with, or to reduce exposure to."""
-    return views.action_playbook(Portfolio.from_parquet(spark, folder).scored)
+    return views.action_playbook(Portfolio.from_parquet(spark, folder, NAME_ONLY).scored)
 
 
 def weak_vendor_brands(spark: SparkSession, folder: str) -> DataFrame:
     """Every brand row of the five least profitable vendors, for a full assortment review."""
-    portfolio = Portfolio.from_parquet(spark, folder)
+    portfolio = Portfolio.from_parquet(spark, folder, NAME_ONLY).materialized()
     return views.weak_vendor_brands(portfolio.brands, portfolio.scored)
 
 
 def weak_brand_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """The first twenty brand rows behind the five least profitable vendors."""
-    portfolio = Portfolio.from_parquet(spark, folder)
+    portfolio = Portfolio.from_parquet(spark, folder, NAME_ONLY).materialized()
     return views.weak_brand_drilldown(portfolio.brands, portfolio.scored)
 
 
 def _publish(spark: SparkSession, folder: str, *layouts: CuratedTable) -> Publication:
-    tables = Portfolio.from_parquet(spark, folder).tables(layouts)
+    labels = max((layout.labels for layout in layouts), key=len)
+    tables = Portfolio.from_parquet(spark, folder, labels).tables(layouts)
     return publish(tables, scratch_folder(spark, "published"), csv=False)

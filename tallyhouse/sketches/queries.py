@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import for_output
 from tallyhouse.operators.totals import stack
+from tallyhouse.plans.ledger import NO_LABELS
 from tallyhouse.plans.measures import totals
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.sketches import estimates
@@ -14,7 +15,7 @@ from tallyhouse.workspace import materialize, scratch_folder
 
 def approx_risk_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated 75th and 90th percentiles of inventory at risk, over vendors and over brand rows."""
-    fact = Portfolio.from_parquet(spark, folder, labels=False).brands
+    fact = Portfolio.from_parquet(spark, folder, NO_LABELS).brands
     brands = materialize(fact.select("VendorNumber", "InventoryAtRisk"))
     grains = {"vendor": brands.groupBy("VendorNumber").agg(*totals("InventoryAtRisk")), "brand": brands}
     thresholds = [

@@ -16,10 +16,13 @@ from tallyhouse.workspace import scratch_folder
 def register_table(spark: SparkSession, namespace: str, name: str, path: str, schema: StructType) -> None:
     """Point the SQL table `<namespace>.<name>` at a Parquet folder.
 
-    An earlier table of that name is replaced; the namespace's other tables are left alone.
+    An earlier table of that name is replaced; the namespace's other tables are left alone. So is a
+    managed table of that name, whose files dropping it would delete.
     """
     table = f"{namespace}.`{name}`"
     spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)", {"namespace": namespace})
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise FileExistsError(f"Not replacing the managed table {table}: drop it first")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
     spark.catalog.createTable(table, Location(spark, path).qualified(), "parquet", schema)
 

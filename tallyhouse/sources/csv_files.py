@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.filesystem import replacing
+
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
@@ -16,7 +18,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Parts in name order follow the order of `rows`. Padding around values is kept.
     """
     options = {**DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.mode("overwrite").options(**options).csv(path)
+    replacing(rows, path).options(**options).save(format="csv")
 
 
 def read_csv(

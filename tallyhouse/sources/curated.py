@@ -33,6 +33,11 @@ class CuratedTable:
         """The declared schema."""
         return StructType([StructField(name, _column_type(name)) for name in self.columns])
 
+    @property
+    def labels(self) -> tuple[str, ...]:
+        """The labels of the feeds that this table shows."""
+        return tuple(name for name in ("VendorName", "Description") if name in self.columns)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just this table's columns, with their declared types."""
         return rows.selectExpr(

@@ -1,6 +1,11 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# How the names begin of the parts, markers, checksums and work folders that a Spark write leaves.
+OUTPUT_FILE = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|_started_|_committed_)")
 
 
 class Location:
@@ -43,3 +48,11 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self.qualified()} was created by another writer")
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at `path`, and refuses a path that holds anything else."""
+    foreign = [name for name in Location(rows.sparkSession, path).names(hidden="") if not OUTPUT_FILE.match(name)]
+    if foreign:
+        raise FileExistsError(f"Not replacing {path}: {foreign[0]} is not the output of a Spark job")
+    return rows.write.mode("overwrite").option("path", path)

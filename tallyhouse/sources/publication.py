@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import JOBS_AT_ONCE, in_parallel
 from tallyhouse.sources.catalog import register_table
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.curated import CuratedTable
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.filesystem import Location, replacing
 
 Progress = Callable[[str, str], None]
 
@@ -56,8 +57,10 @@ def publish(
     tables: Mapping[CuratedTable, DataFrame],
     folder: str,
     namespace: str | None = None,
+    *,
     csv: bool = True,
     on_written: Progress | None = None,
+    tables_at_once: int = JOBS_AT_ONCE,
 ) -> Publication:
     """Publish tables as the folder's next version, and as SQL tables if a `namespace` is given.
 
@@ -67,12 +70,13 @@ def publish(
     names = tuple(layout.name for layout in tables)
     draft = Publication(spark, folder, _latest_version(spark, folder) + 1, names)
 
-    for layout, rows in tables.items():
-        layout.conform(rows).write.mode("overwrite").parquet(draft.path(layout))
+    def write(layout: CuratedTable) -> None:
+        replacing(layout.conform(tables[layout]), draft.path(layout)).save(format="parquet")
         path = export_table(draft.read(layout), layout, folder) if csv else draft.path(layout)
         if on_written:
             on_written(layout.name, path)
 
+    in_parallel(spark, write, tables, tables_at_once)
     _manifest(spark, folder, draft.version).create(json.dumps({"tables": names}))
     if namespace:
         for layout in tables:

@@ -3,7 +3,7 @@
     <path>/_version=<n>/                        the rows that one delivery wrote
     <path>/_commits/<n>.<full|part>.<delivery>  written after them; readers see only such versions
 
-A delivery writes only its own rows, so its cost does not grow with the table. A job that dies before
+A delivery writes only the rows it changes, and readers take the newest of each key. A job that dies before
 the commit leaves nothing visible, and one that repeats a committed delivery changes nothing. Only one
 job at a time may write to a table.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import combine_totals
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.filesystem import Location, replacing
 
 
 class Commit(NamedTuple):
@@ -90,7 +90,7 @@ class StoredTable:
         if any(commit.delivery == delivery for commit in commits):
             return
         commit = Commit(len(commits), full, delivery)
-        rows.write.mode("overwrite").parquet(self._folder(commit))
+        replacing(rows, self._folder(commit)).save(format="parquet")
         marker = f"{commit.version}.{'full' if full else 'part'}.{quote(delivery, safe='')}"
         Location(self.spark, f"{self.path}/_commits/{marker}").create()
 

@@ -10,16 +10,16 @@ from tallyhouse.functions.parsing import to_amount
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import combine_totals
 from tallyhouse.plans.cleaning import clean_labels, coerce_numbers
-from tallyhouse.plans.ledger import BRAND_KEY, list_costs
+from tallyhouse.plans.ledger import BRAND_KEY, NO_LABELS, price_totals
 from tallyhouse.workspace import materialize
 
 
-def with_list_cost(purchases: DataFrame, costs: DataFrame) -> DataFrame:
-    """Clean purchase lines and add their `list_costs` and ListCost: what the line would cost at list price.
+def with_list_cost(purchases: DataFrame, listed: DataFrame) -> DataFrame:
+    """Clean purchase lines and add their `price_totals` and ListCost: what the line would cost at list price.
 
     ListCost is null unless both the quantity and the list price are positive.
     """
-    priced = lookup(coerce_numbers(clean_labels(purchases)), costs, BRAND_KEY)
+    priced = lookup(coerce_numbers(clean_labels(purchases)), listed, BRAND_KEY)
     comparable = (F.col("Quantity") > 0) & (F.col("ListCostSum") > 0)
     return priced.withColumn("ListCost", F.when(comparable, prorated("ListCostSum", "Quantity", "ListEntries")))
 
@@ -30,7 +30,7 @@ def price_variance(purchases: DataFrame, prices: DataFrame, tolerance: Decimal =
     Credits, free goods and lines without a list price are skipped. OverpaidDollars adds up only the
     lines that exceed their list cost by more than the tolerance, so discounts do not hide them.
     """
-    lines = with_list_cost(purchases, list_costs(prices))
+    lines = with_list_cost(purchases, price_totals(prices, NO_LABELS))
     compared = lines.withColumn("ListCost", F.when(F.col("Dollars") > 0, F.col("ListCost")))
     excess = F.col("Dollars") - F.col("ListCost")
     vendors = compared.groupBy("VendorNumber").agg(

@@ -10,7 +10,7 @@ from tallyhouse.functions.parsing import to_day
 from tallyhouse.operators.ordering import with_running_totals
 from tallyhouse.operators.totals import stack
 from tallyhouse.plans.cleaning import coerce_numbers
-from tallyhouse.plans.ledger import list_costs
+from tallyhouse.plans.ledger import BRAND_KEY, NO_LABELS, ORDER_KEY, price_totals
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sourcing.prices import with_list_cost
 from tallyhouse.streaming.sinks import start_appending, start_batches
@@ -23,7 +23,6 @@ ALERT_SCHEMA = (
 MATCH_SCHEMA = (
     "PurchaseLineSeq bigint, InvoiceLineSeq bigint, VendorNumber bigint, PONumber bigint, DaysToInvoice bigint"
 )
-ORDER_KEY = ["VendorNumber", "PONumber"]
 BILL_KEY = [*ORDER_KEY, "Dollars"]
 
 
@@ -31,7 +30,8 @@ def start_overprice_alerts(
     purchases: DataFrame, prices: DataFrame, folder: str, tolerance_pct: int = 10, interval: str | None = None
 ) -> StreamingQuery:
     """Raise an alert for each line whose unit cost exceeds the static price list by more than a percentage."""
-    lines = with_list_cost(purchases, materialize(list_costs(prices)))
+    listed = materialize(price_totals(prices, NO_LABELS).select(*BRAND_KEY, "ListCostSum", "ListEntries"))
+    lines = with_list_cost(purchases, listed)
     # Both unit prices are fractions; cross-multiplying compares them exactly.
     paid = ticks("Dollars") * F.col("ListEntries") * 100
     allowed = ticks("Quantity") * F.col("ListCostSum") * (100 + tolerance_pct)

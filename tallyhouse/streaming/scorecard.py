@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.totals import combine_totals
 from tallyhouse.plans import ledger
-from tallyhouse.plans.brands import FeedTotals, brand_performance, traded_brands
-from tallyhouse.plans.ledger import BRAND_KEY
+from tallyhouse.plans.brands import FeedTotals, brand_performance, join_totals, listed_brands, vendor_freight
+from tallyhouse.plans.ledger import BRAND_KEY, NAME_ONLY
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.rules import STANDARD_RULES, Rules
 from tallyhouse.sources.feeds import Feeds
@@ -29,24 +29,25 @@ def start_vendor_scorecard(
     so after each batch all vendors are rescored from the stored totals.
     """
     spark = feeds.purchases.sparkSession
-    prices = materialize(ledger.price_entries(feeds.purchase_prices))
-    stock = materialize(ledger.inventory_snapshots(feeds.begin_inventory, feeds.end_inventory))
+    listed = materialize(listed_brands(feeds))
     totals_table = StoredTable(spark, f"{folder}/totals", BRAND_KEY)
 
     def store(changes: DataFrame, batch: int) -> None:
         totals_table.write(changes, batch)
         totals = totals_table.read()
-        # Invoices have no class, and cleaned trade lines always have one.
-        freight = totals.where("Classification IS NULL").select("VendorNumber", "FreightCost", "InvoiceCount")
-        traded = traded_brands(combine_totals([totals.drop("FreightCost", "InvoiceCount"), prices], BRAND_KEY))
-        portfolio = Portfolio(brand_performance(FeedTotals(traded, freight, stock)), rules)
+        # Invoices have no class, while cleaned trade lines always have one.
+        traded = totals.where("Classification IS NOT NULL").drop("FreightCost")
+        # The scorecard does not show invoice counts, which saves keeping state for every order.
+        invoiced = totals.where("Classification IS NULL").selectExpr("VendorNumber", "FreightCost", "0 AS InvoiceCount")
+        joined = join_totals(FeedTotals(traded, listed, vendor_freight(traded, invoiced)))
+        portfolio = Portfolio(brand_performance(joined), rules)
         scorecard = portfolio.assess(portfolio.ranked).select(*SCORECARD_COLUMNS)
         _scorecard_table(spark, folder).replace(scorecard, batch)
 
     entries = [
-        ledger.purchase_entries(feeds.purchases),
-        ledger.sales_entries(feeds.retail_sales),
-        ledger.freight_entries(feeds.vendor_invoice),
+        ledger.purchase_entries(feeds.purchases, NAME_ONLY),
+        ledger.sales_entries(feeds.retail_sales, NAME_ONLY),
+        ledger.invoice_entries(feeds.vendor_invoice).select("VendorNumber", "FreightCost"),
     ]
     return start_batches(combine_totals(entries, BRAND_KEY), folder, store, interval)
 

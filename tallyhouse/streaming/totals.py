@@ -15,12 +15,11 @@ from tallyhouse.functions.parsing import to_amount, to_day
 from tallyhouse.operators.totals import combine_totals, stack
 from tallyhouse.plans import ledger
 from tallyhouse.plans.cleaning import with_lead_days
-from tallyhouse.plans.ledger import BRAND_KEY
+from tallyhouse.plans.ledger import BRAND_KEY, SHELF_KEY
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.streaming.sinks import start_batches
 
 WEEK_KEY = ["VendorNumber", "WeekStart"]
-SHELF_KEY = ["Store", "Brand"]
 
 
 def start_sales_totals(sales: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -31,8 +30,7 @@ def start_sales_totals(sales: DataFrame, folder: str, interval: str | None = Non
 
 def read_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The sales totals so far, labelled by each key's earliest line, with its number of lines."""
-    totals = ledger.with_labels(_sales_table(spark, folder).read(), "SalesLabels")
-    return totals.select(*BRAND_KEY, *ledger.LABELS, *ledger.SALES_MEASURES, "LineCount")
+    return ledger.resolve_labels(_sales_table(spark, folder).read()).withColumnRenamed("SalesLineCount", "LineCount")
 
 
 def start_weekly_lead_time(purchases: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

@@ -117,7 +117,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         labels = {
             "VendorName": chance.choice([f"Vendor {vendor}", f"\xa0VENDOR  {vendor}", f"Vendor {vendor // 3 * 3}"]),
             "Description": f"Brand {brand}",
-            "Classification": chance.choice([1 + brand % 2] * 8 + ["1.0", " 2　"]),
+            "Classification": chance.choice([1 + brand % 2] * 8 + ["1.0", " 2\N{IDEOGRAPHIC SPACE}"]),
         }
         numbers = {name: chance.choice([1, 1, 2, 3, 10, 0, -1]) for name in ["Quantity", "SalesQuantity", "onHand"]}
         money = ["Dollars", "SalesDollars", "ExciseTax", "Freight", "Price", "PurchasePrice", "Volume"]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import arithmetic, parsing
 from tests.feeds import frame, settings
 
+# Made-up field values, clean and dirty, and what they should be read as.
 LABELS = {
-    " Gin\t": "Gin", "\xa0Gin　": "Gin", "\r\nDry  gin \x85": "Dry  gin", "​Gin": "​Gin",
+    " Gin\t": "Gin", "\xa0Gin\N{IDEOGRAPHIC SPACE}": "Gin", "\r\nDry  gin\N{LINE SEPARATOR}\x85": "Dry  gin",
+    "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}", " N/A": "N/A", "none": "none",
     "": "Unknown", " \t": "Unknown", None: "Unknown", "N/A": "Unknown", "#N/A N/A": "Unknown",
-    " N/A": "N/A", "none": "none",
 }
 NUMBERS = {
     "12": "12", "+3": "3", ".5": "0.5", "5.": "5", "-1.25": "-1.25", "1.2E+01": "12", "\t7\r\n": "7",

@@ -72,7 +72,8 @@ def test_an_interrupted_publication_is_invisible_until_it_is_restarted(spark, pu
     publish({layout: rows.limit(1) for layout, rows in whole.items()}, str(tmp_path), namespace)
     spark.range(2).write.saveAsTable(f"{namespace}.unrelated")
     with pytest.raises(InterruptedError):
-        publish(whole, str(tmp_path), namespace, on_written=die)
+        publish(whole, str(tmp_path), namespace, on_written=die, tables_at_once=1)
+    assert len(written) == tables_written
     assert sizes() == [1] * 6
     assert Publication.latest(spark, str(tmp_path)).read(BRAND_PERFORMANCE).count() == 1
 
@@ -149,7 +150,7 @@ def test_batches_merge_once_each_and_the_lowest_names_the_key(spark, tmp_path):
     assert set(merged) == {(1, "Unknown", 20, 2), (None, "only second", 1, 1)}
 
 
-def test_deliveries_merged_into_the_fact_equal_a_rebuild_despite_a_crash(spark, awkward, expected_tables, tmp_path, monkeypatch):
+def test_merged_deliveries_equal_a_rebuild_despite_a_crash(spark, awkward, expected_tables, tmp_path, monkeypatch):
     feeds = Feeds.from_parquet(spark, awkward)
 
     def stretch(first, last):

@@ -92,8 +92,8 @@ def test_demand_baseline_and_actuals(spark):
 def test_segments_are_settled_ordered_and_tighter_than_the_tiers(spark, request, feeds):
     portfolio = Portfolio.from_parquet(spark, request.getfixturevalue(feeds))
     metrics = portfolio.rules.metrics
-    known = portfolio.ranks.orderBy("VendorNumber").select(scoring.performance_score(metrics), *scoring.percentiles(metrics))
-    table = np.array(known.collect())
+    columns = [scoring.performance_score(metrics), *scoring.percentiles(metrics)]
+    table = np.array(portfolio.ranks.orderBy("VendorNumber").select(*columns).collect())
     scores, points = table[:, 0], table[:, 1:]
     found = segments.segment_vendors(portfolio.ranks).orderBy("VendorNumber").collect()
     numbers, tiers = np.array([row.Segment for row in found]), np.array([row.PerformanceTier for row in found])
@@ -106,7 +106,8 @@ def test_segments_are_settled_ordered_and_tighter_than_the_tiers(spark, request,
     assert [row.Distance for row in found] == pytest.approx(own)
     assert [row.SegmentSize for row in found] == [(numbers == number).sum() for number in numbers]
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.99
-    assert (own**2).sum() <= sum(points[tiers == tier].var(axis=0).sum() * (tiers == tier).sum() for tier in set(tiers)) + 1e-12
+    tier_spread = sum(points[tiers == tier].var(axis=0).sum() * (tiers == tier).sum() for tier in set(tiers))
+    assert (own**2).sum() <= tier_spread + 1e-12
     assert np.all(np.diff([scores[numbers == number].mean() for number in used]) <= 0)
     assert found == segments.segment_vendors(portfolio.ranks.repartition(5)).orderBy("VendorNumber").collect()
 
@@ -114,4 +115,5 @@ def test_segments_are_settled_ordered_and_tighter_than_the_tiers(spark, request,
 @pytest.mark.parametrize("revenues, sizes", [([5, 5, 5], [3, 3, 3]), ([1, 2, 3, 4, 4], [1, 1, 1, 2, 2])])
 def test_equal_vendors_share_a_segment_and_empty_tiers_are_filled(spark, tmp_path, revenues, sizes):
     folder = write_feeds(tmp_path, retail_sales=records("VendorNo SalesDollars", *enumerate(revenues)))
-    assert [row.SegmentSize for row in queries.vendor_segments(spark, folder).orderBy("VendorNumber").collect()] == sizes
+    found = queries.vendor_segments(spark, folder).orderBy("VendorNumber").collect()
+    assert [row.SegmentSize for row in found] == sizes

@@ -79,7 +79,8 @@ def test_a_value_held_by_a_third_of_the_rows_is_spread_over_many_cells(rows):
 
 def test_running_totals(rows, values):
     totals = {"place": F.lit(1), "ids": F.col("id")}
-    found = {row.id: (row.place, row.ids) for row in with_running_totals(rows, ["-value", "id"], totals, ["group"]).collect()}
+    running = with_running_totals(rows, ["-value", "id"], totals, ["group"])
+    found = {row.id: (row.place, row.ids) for row in running.collect()}
     for group in {group for _, group, _ in values}:
         ids = [key for _, key in sorted((-value, key) for key, own, value in values if own == group)]
         assert [found[key] for key in ids] == list(enumerate(accumulate(ids), start=1))

@@ -51,7 +51,8 @@ def test_no_sale_is_lost_when_the_year_is_replayed(spark, plans):
         releasing = [row for row in rows if row.ReleasedUnits]
         assert releasing and len({row.Brand for row in releasing}) == len(releasing)
         assert all(row.StockUnits - row.ReleasedUnits >= row.SafeStock for row in releasing)
-        assert not any(runs_out(demand[row.Brand], row.SafeStock, row.ProposedCycleWeeks, row.LeadWeeks) for row in rows)
+        for row in rows:
+            assert not runs_out(demand[row.Brand], row.SafeStock, row.ProposedCycleWeeks, row.LeadWeeks)
 
 
 @pytest.mark.parametrize(

@@ -23,7 +23,9 @@ def arranged(portfolio, layout, columns):
 
 
 def test_brand_fact(portfolio):
-    columns = "VendorNumber Brand AllocatedFreight AdjustedProfit AvgLeadDays UnsoldQuantity InventoryAtRisk SellThroughRate"
+    columns = (
+        "VendorNumber Brand AllocatedFreight AdjustedProfit AvgLeadDays UnsoldQuantity InventoryAtRisk SellThroughRate"
+    )
     assert arranged(portfolio, curated.BRAND_PERFORMANCE, columns) == [
         # The receipt dated before its order has no lead time.
         (1, 10, 30, 270, 4, 6, 90, 0.6),
@@ -107,7 +109,8 @@ def test_a_lone_unknown_vendor(spark, tmp_path):
     )
     columns = "VendorNumber BrandCount AllocatedFreight PerformanceScore PerformanceRank RiskScore"
     # Breaking even and selling through exactly 0.9 earn no points; its stock is its own threshold.
-    assert arranged(Portfolio.from_parquet(spark, folder), curated.VENDOR_WATCHLIST, columns) == [(None, 0, 0, 100, 1, 2)]
+    listed = arranged(Portfolio.from_parquet(spark, folder), curated.VENDOR_WATCHLIST, columns)
+    assert listed == [(None, 0, 0, 100, 1, 2)]
 
 
 def test_mathematically_equal_vendors_tie(spark, tmp_path):
@@ -122,7 +125,8 @@ def test_mathematically_equal_vendors_tie(spark, tmp_path):
         vendor_invoice=records("VendorNumber Freight", (1, 1), (2, 0.7), (2, 0.3)),
     )
     columns = "AdjustedProfit InventoryAtRisk PerformanceScore PerformanceRank RiskScore"
-    assert arranged(Portfolio.from_parquet(spark, folder), curated.VENDOR_WATCHLIST, columns) == [(0, 0.1, 75, 1, 3)] * 2
+    listed = arranged(Portfolio.from_parquet(spark, folder), curated.VENDOR_WATCHLIST, columns)
+    assert listed == [(0, 0.1, 75, 1, 3)] * 2
 
 
 def test_vendor_name_comes_from_the_leading_brand_row(spark, tmp_path):

@@ -1,9 +1,11 @@
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.catalog import register_table
 from tallyhouse.sources.csv_files import read_csv, with_line_numbers, write_csv
 from tallyhouse.sources.feeds import FeedError, read_csv_feed
 from tallyhouse.sources.filesystem import Location
@@ -26,7 +28,8 @@ def test_csv_keeps_every_value(spark, tmp_path):
 
 def test_a_feed_is_read_by_header_name(spark, tmp_path):
     path = tmp_path / "end_inventory.csv"
-    path.write_bytes('﻿Price,Extra,onHand,Description,Brand\r\n 4.5 ,x,N/A,"Gin, ""dry""",7.0\r\n,,,,x\r\n'.encode())
+    text = 'Price,Extra,onHand,Description,Brand\r\n 4.5 ,x,N/A,"Gin, ""dry""",7.0\r\n,,,,x\r\n'
+    path.write_bytes(text.encode("utf-8-sig"))
     feed = read_csv_feed(spark, str(path), "end_inventory")
     assert feed.dtypes == [("Brand", "bigint"), ("Description", "string"), ("onHand", "string"), ("Price", "string")]
     assert feed.collect() == [(7, 'Gin, "dry"', None, " 4.5 "), (None, None, None, None)]
@@ -61,7 +64,7 @@ def test_upserts_replace_rows_across_compactions(spark, tmp_path):
     for delivery, keys in enumerate([[1, None], [2], [1, 3], [None, 2], [4]]):
         table.write(frame(spark, key=keys, value=[delivery] * len(keys)), delivery)
         expected |= dict.fromkeys(keys, delivery)
-        assert sorted(table.read().collect(), key=str) == sorted(frame(spark, key=expected, value=expected.values()).collect(), key=str)
+        assert Counter(table.read().collect()) == Counter(expected.items())
     assert len(table.superseded_folders()) == 4
 
 
@@ -98,3 +101,18 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(FileExistsError, match="notes.csv"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.csv").read_text() == "keep me"
+
+
+def test_a_managed_table_is_not_dropped(spark, tmp_path):
+    spark.range(3).write.saveAsTable("default.kept")
+    with pytest.raises(FileExistsError, match="managed"):
+        register_table(spark, "default", "kept", str(tmp_path), spark.range(3).schema)
+    assert spark.table("default.kept").count() == 3

@@ -62,7 +62,8 @@ def test_sales_totals_equal_the_batch_job_despite_a_crash(spark, inbox, awkward,
     run()
     streamed = totals.read_sales_totals(spark, inbox.job).collect()
     assert sum(row.LineCount for row in streamed) == len(lines)
-    assert {row[:-1] for row in streamed} == set(ledger.sales_totals(read_feed(spark, awkward, "retail_sales")).collect())
+    in_one_go = ledger.sales_totals(read_feed(spark, awkward, "retail_sales")).collect()
+    assert {row[:-1] for row in streamed} == set(in_one_go)
 
 
 def test_scorecard_equals_the_batch_job_when_invoices_come_first(spark, inbox, awkward):
@@ -119,8 +120,9 @@ def test_only_lines_more_than_a_tenth_above_the_list_raise_an_alert(spark, inbox
     for lines in arrivals:
         inbox.deliver("purchases", records("LineSeq Brand Quantity Dollars", *lines))
         controls.start_overprice_alerts(inbox.stream("purchases"), prices, inbox.job).awaitTermination()
-    alerts = controls.read_overprice_alerts(spark, inbox.job).select("LineSeq", "ReferencePurchasePrice", "ExcessDollars")
-    assert sorted(alerts.collect()) == [(2, 1 / 3, 1.0001), (5, 1 / 3, 1.0001)]
+    alerts = controls.read_overprice_alerts(spark, inbox.job)
+    found = alerts.select("LineSeq", "ReferencePurchasePrice", "ExcessDollars").collect()
+    assert sorted(found) == [(2, 1 / 3, 1.0001), (5, 1 / 3, 1.0001)]
 
 
 def test_invoices_match_lines_whichever_comes_first(spark, inbox):
