@@ -8,11 +8,10 @@ written `{name: argument; argument}`.
 import re
 from pathlib import Path
 
+from tallyhouse.functions.parsing import MISSING_MARKERS
+
 SHORTHANDS = {
-    "present": (
-        "CASE WHEN {0} NOT IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', "
-        "'<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN {0} END"
-    ),
+    "present": f"CASE WHEN {{0}} NOT IN {MISSING_MARKERS} THEN {{0}} END",
     "trimmed": r"nullif(regexp_replace({{present: {0}}}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '')",
     "label": "coalesce({{trimmed: {0}}}, 'Unknown')",
     "class": "coalesce({{trimmed: {0}}}, 'Unclassified')",

@@ -12,7 +12,7 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 
 # A sum of amounts.
 TOTAL = "decimal(28,4)"
-# A prorated amount, carried to more decimals than a double resolves.
+# A prorated amount, carried to more decimals than a double resolves. It must stay below 1e19.
 PRORATED = "decimal(37,18)"
 
 TICKS_PER_UNIT = 10_000
@@ -39,6 +39,11 @@ def quotient(dividend: ColumnOrName, divisor: ColumnOrName, factor: int = 1) ->
     )
 
 
+def exact_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean of the non-null values from their exact sum, null without any."""
+    return quotient(exact_sum(value), F.count(value))
+
+
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName, factor: int = 1) -> Column:
     """The scorecard's guarded quotient: 0 unless the divisor is positive."""
     divisor = as_column(divisor)

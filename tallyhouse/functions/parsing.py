@@ -70,8 +70,8 @@ def to_amount(text: ColumnOrName) -> Column:
 
 def to_id(text: ColumnOrName) -> Column:
     """The text as an integer id, null if unreadable. Spreadsheets write id 12 as `12.0`."""
-    digits = F.regexp_extract(as_column(text), r"\A\s*+([+-]?\d++)(?:\.0*+)?\s*+\z", 1)
-    return F.nullif(digits, F.lit("")).try_cast("bigint")
+    text = as_column(text)
+    return F.when(text.contains("."), F.regexp_replace(text, r"\.0*\s*\z", "")).otherwise(text).try_cast("bigint")
 
 
 def to_moment(text: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import for_output
-from tallyhouse.inventory import deliveries, replenishment, stock
+from tallyhouse.inventory import deliveries, replenishment, stock, transfers
 from tallyhouse.plans.ledger import NO_LABELS
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.rules import YEAR_END
@@ -22,6 +22,11 @@ def slow_stock_ageing(spark: SparkSession, folder: str, counted_on: dt.date = YE
     return for_output(stock.stock_ageing(*read_feeds(spark, folder, "purchases", "end_inventory"), counted_on))
 
 
+def store_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers that move each brand's closing stock to the stores that sell it, instead of buying more."""
+    return transfers.transfer_plan(*read_feeds(spark, folder, "retail_sales", "end_inventory"))
+
+
 def vendor_replenishment_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's order frequency and lead-time reliability."""
     return deliveries.replenishment_profile(read_feed(spark, folder, "purchases"))

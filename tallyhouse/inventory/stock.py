@@ -30,11 +30,13 @@ def monthly_buildup(purchases: DataFrame, sales: DataFrame) -> DataFrame:
         to_amount("SalesQuantity").alias("SoldUnits"),
         to_amount("SalesDollars").alias("Revenue"),
     )
-    months = combine_totals([bought, sold], ["VendorNumber", "TradeMonth"]).where("TradeMonth IS NOT NULL")
+    months = combine_totals([bought, sold], ["VendorNumber", "TradeMonth"])
     net_units = F.col("PurchasedUnits") - F.col("SoldUnits")
-    so_far = Window.partitionBy("VendorNumber").orderBy("TradeMonth")
+    so_far = Window.partitionBy("VendorNumber").orderBy(F.asc_nulls_last("TradeMonth"))
     running = months.withColumn("CumulativeNetUnits", F.sum(net_units).over(so_far))
-    return with_month_streak(running, "BuildupStreak", ["VendorNumber"], "TradeMonth", net_units > 0)
+    streaks = with_month_streak(running, "BuildupStreak", ["VendorNumber"], "TradeMonth", net_units > 0)
+    # Any earlier, this filter would be pushed down to the scans and parse every date a second time.
+    return streaks.where("TradeMonth IS NOT NULL")
 
 
 def stock_ageing(

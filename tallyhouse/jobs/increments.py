@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import in_parallel
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import combine_totals
 from tallyhouse.plans import ledger
@@ -43,6 +44,7 @@ class BrandFactStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.traded = StoredTable(spark, f"{folder}/trade_totals", BRAND_KEY)
         self.orders = StoredTable(spark, f"{folder}/invoiced_orders", ORDER_KEY)
         self.listed = StoredTable(spark, f"{folder}/listed_brands", BRAND_KEY)
@@ -50,9 +52,12 @@ class BrandFactStore:
 
     def load(self, delivery: str, feeds: Feeds) -> None:
         """Start afresh from whole feeds. New price lists and stock counts come in this way only."""
-        self.traded.replace(ledger.trade_totals(feeds.purchases, feeds.retail_sales), delivery)
-        self.orders.replace(_order_totals(feeds.vendor_invoice), delivery)
-        self.listed.replace(listed_brands(feeds), delivery)
+        totals = {
+            self.traded: ledger.trade_totals(feeds.purchases, feeds.retail_sales),
+            self.orders: _order_totals(feeds.vendor_invoice),
+            self.listed: listed_brands(feeds),
+        }
+        in_parallel(self.spark, lambda table: table.replace(totals[table], delivery), totals)
         stamp = {"ChangeKind": F.lit("inserted"), "Delivery": F.lit(delivery)}
         self.fact.replace(self._rebuilt(vendors=None).withColumns(stamp), delivery)
 

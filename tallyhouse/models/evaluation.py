@@ -1,21 +1,17 @@
 """One-row reports of how well a model does on data it was not trained on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import exact_sum, quotient
+from tallyhouse.functions.arithmetic import exact_mean
 
 
 def error_report(rows: DataFrame, actual: str, predicted: str, baseline: str) -> DataFrame:
     """Mean absolute error of the model and of its baseline, over the rows whose outcome is known."""
-
-    def mean_error(estimate: str) -> Column:
-        return quotient(exact_sum(F.abs(F.col(estimate) - F.col(actual))), F.count(actual))
-
     errors = rows.agg(
         F.count(actual).alias("TestedRows"),
-        mean_error(predicted).alias("ModelError"),
-        mean_error(baseline).alias("BaselineError"),
+        exact_mean(F.abs(F.col(predicted) - F.col(actual))).alias("ModelError"),
+        exact_mean(F.abs(F.col(baseline) - F.col(actual))).alias("BaselineError"),
     )
     return errors.withColumn("ErrorRatio", F.try_divide("ModelError", "BaselineError"))
 

@@ -74,7 +74,7 @@ def with_month_streak(
     `rows` has one row per key and month, so a window is no longer than the calendar. A month without
     a row breaks the streak.
     """
-    by_month = Window.partitionBy(*keys).orderBy(month)
+    by_month = Window.partitionBy(*keys).orderBy(*sort_order(month))
     number = F.year(month) * 12 + F.month(month)
     continues = F.lag(F.when(holds, number)).over(by_month).eqNullSafe(number - 1)
     started = F.max("_start").over(by_month)

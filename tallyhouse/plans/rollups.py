@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import TOTAL, exact_sum, percent, quotient
+from tallyhouse.functions.arithmetic import TOTAL, exact_mean, exact_sum, percent
 from tallyhouse.functions.columns import for_output
 from tallyhouse.operators.joins import with_figures
 from tallyhouse.operators.totals import every_value, stack
@@ -98,7 +98,7 @@ def tier_summary(scored: DataFrame) -> DataFrame:
     return stack([scored, every_tier]).groupBy("PerformanceTier").agg(
         F.count("VendorNumber").alias("VendorCount"),
         *measures.totals("Revenue", "AdjustedProfit", "InventoryAtRisk", "EndingInventoryUnits"),
-        quotient(exact_sum("PerformanceScore"), F.count("PerformanceScore")).alias("AveragePerformanceScore"),
+        exact_mean("PerformanceScore").alias("AveragePerformanceScore"),
     )
 
 

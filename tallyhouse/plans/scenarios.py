@@ -1,17 +1,18 @@
-"""The scorecard under other assumptions: other weights, another stock match, earlier cut-off dates."""
+"""The scorecard under other assumptions: other weights, stock matches, costing or cut-off dates."""
 
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import PRORATED, exact_sum, percent
 from tallyhouse.functions.parsing import to_month
 from tallyhouse.operators.ordering import with_month_streak
 from tallyhouse.operators.ranking import with_dense_rank
 from tallyhouse.operators.totals import combine_totals, stack
-from tallyhouse.plans import brands, ledger, risk, scoring
+from tallyhouse.plans import brands, ledger, measures, risk, scoring
 from tallyhouse.plans.ledger import BRAND_KEY, NO_LABELS
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.rules import STANDARD_RULES, Metric, Rules
@@ -65,34 +66,65 @@ def stock_match_comparison(feeds: Feeds, rules: Rules = STANDARD_RULES) -> DataF
     return both.scored.groupBy("VendorNumber").agg(*columns)
 
 
-def monthly_portfolios(feeds: Feeds, months: Sequence[dt.date], rules: Rules = STANDARD_RULES) -> Portfolio:
-    """The portfolio as of the end of each ReviewMonth, given by its first day, without vendor names.
+def profit_on_goods_sold(fact: DataFrame) -> DataFrame:
+    """Each vendor's profit when only the units it sold are costed, after freight and excise tax.
+
+    The scorecard charges all purchases, so building stock looks like a loss and running it down like a
+    gain. UncostedRevenue comes from brands with neither a cost nor a list price, and flatters the result.
+    """
+    unit_cost = F.when(F.col("AvgUnitCost") > 0, F.col("AvgUnitCost")).otherwise(F.col("ReferencePurchasePrice"))
+    vendors = fact.groupBy("VendorNumber").agg(
+        *measures.totals("Revenue", "AllocatedFreight", "ExciseTax", "AdjustedProfit"),
+        exact_sum(F.col("SalesQuantity") * unit_cost).alias("CostOfGoodsSold"),
+        exact_sum(F.when(unit_cost <= 0, F.col("Revenue"))).alias("UncostedRevenue"),
+    )
+    after_tax = (F.col("Revenue") - F.col("ExciseTax")).cast(PRORATED)
+    profit = after_tax - F.col("CostOfGoodsSold") - F.col("AllocatedFreight")
+    return vendors.withColumns({"TradingProfit": profit, "TradingMarginPct": percent(profit, "Revenue")})
+
+
+def monthly_portfolios(feeds: Feeds, year: int, rules: Rules = STANDARD_RULES) -> Portfolio:
+    """The portfolio as of the end of each ReviewMonth of a year, without vendor names.
 
     Lines count by their date however late they came, and undated ones never do. There is no closing
-    count in mid-year, so unsold units are purchases less sales. The feeds are read once: lines are
-    summed by month, and only those sums are carried into each later review.
+    count in mid-year, so unsold units are purchases less sales. Lines are summed by month once, and
+    only those sums are carried into each later review.
     """
-    within = ["ReviewMonth"]
+    within, months = ["ReviewMonth"], [dt.date(year, month, 1) for month in range(1, 13)]
 
-    def to_date(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def cumulative(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
         # With a key's months in one partition, their copies are added up without a further shuffle.
-        copies = monthly.repartition(*keys).withColumn("ReviewMonth", F.explode(F.lit(list(months))))
+        copies = monthly.repartition(*keys).withColumn("ReviewMonth", F.explode(F.lit(months)))
         return combine_totals([copies.where("Month <= ReviewMonth").drop("Month")], [*within, *keys])
 
-    dated = {feed: getattr(feeds, feed).withColumn("Month", to_month(date)) for feed, date in BOOKING_DATES.items()}
+    dated = {
+        feed: getattr(feeds, feed).withColumn("Month", F.coalesce(to_month(date), F.lit(dt.date.max)))
+        for feed, date in BOOKING_DATES.items()
+    }
     uncounted = replace(feeds, **dated, end_inventory=feeds.begin_inventory.where(F.lit(False)))
     traded, listed, freight = brands.reduce_feeds(uncounted, NO_LABELS, ["Month"])
     # Distinct counts do not add up across months.
-    freight = to_date(freight.drop("InvoiceCount"), ["VendorNumber"])
-    joined = brands.join_totals(brands.FeedTotals(to_date(traded, BRAND_KEY), listed, freight), within)
+    freight = cumulative(freight.drop("InvoiceCount"), ["VendorNumber"])
+    joined = brands.join_totals(brands.FeedTotals(cumulative(traded, BRAND_KEY), listed, freight), within)
     return Portfolio(brands.brand_performance(joined, within), rules, within)
 
 
-def monthly_watchlist(feeds: Feeds, year: int, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The watchlist as of each month's end, with the consecutive months each vendor has been on it."""
-    portfolios = monthly_portfolios(feeds, [dt.date(year, month, 1) for month in range(1, 13)], rules)
-    listed = risk.watchlist(portfolios.assess(portfolios.scored), rules, portfolios.within)
+def monthly_watchlist(portfolios: Portfolio) -> DataFrame:
+    """The watchlist of each of the `monthly_portfolios`, with the consecutive months a vendor has been on it."""
+    listed = risk.watchlist(portfolios.assess(portfolios.scored), portfolios.rules, portfolios.within)
     return with_month_streak(listed, "MonthsListed", ["VendorNumber"], "ReviewMonth", F.lit(True)).select(
         "ReviewMonth", "VendorNumber", "RowOrder", "PerformanceTier", "AdjustedProfit", "InventoryAtRisk",
         "RiskScore", "WatchlistReason", "MonthsListed",
     )
+
+
+def tier_migration(portfolios: Portfolio) -> DataFrame:
+    """How many vendors, with how much revenue, went from each tier to each in the `monthly_portfolios`.
+
+    FromTier is null for vendors in their first month. The unknown vendor counts as one.
+    """
+    before = F.lag("PerformanceTier").over(Window.partitionBy("VendorNumber").orderBy("ReviewMonth"))
+    moves = portfolios.scored.withColumns({"FromTier": before, "ToTier": F.col("PerformanceTier")})
+    return moves.groupBy("ReviewMonth", "FromTier", "ToTier").agg(
+        F.count("*").alias("Vendors"), *measures.totals("Revenue")
+    )

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import TOTAL, exact_sum, quotient
+from tallyhouse.functions.arithmetic import TOTAL, exact_mean, quotient
 from tallyhouse.functions.columns import for_output
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.ranking import exact_quantiles
@@ -90,7 +90,7 @@ def metric_profile(vendors: DataFrame, metrics: Sequence[str] = PROFILED_METRICS
     values = vendors.unpivot("VendorNumber", list(metrics), "Metric", "Value")
     moments = stack([values, every_value(vendors.sparkSession, "Metric", metrics)]).groupBy("Metric").agg(
         F.count("Value").alias("ValueCount"),
-        quotient(exact_sum("Value"), F.count("Value")).alias("Mean"),
+        exact_mean("Value").alias("Mean"),
         F.stddev_samp("Value").alias("StdDev"),
         F.min("Value").alias("Minimum"),
         F.max("Value").alias("Maximum"),

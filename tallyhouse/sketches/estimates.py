@@ -26,20 +26,19 @@ def risk_thresholds(rows: DataFrame, percentiles: Sequence[int] = (75, 90)) -> D
 
 
 def reach_summaries(sales: DataFrame) -> DataFrame:
-    """Per class and month, the number of dated sales lines and sketches of their vendors and brands."""
+    """Per class and month (null if undated), the number of sales lines and sketches of their vendors and brands."""
     keys = [to_class("Classification").alias("Classification"), to_month("SalesDate").alias("SalesMonth")]
-    summaries = sales.groupBy(*keys).agg(
+    return sales.groupBy(*keys).agg(
         F.count("*").alias("LineCount"),
         F.hll_sketch_agg("VendorNo", REGISTER_BITS).alias("Vendors"),
         F.hll_sketch_agg("Brand", REGISTER_BITS).alias("Brands"),
     )
-    return summaries.where("SalesMonth IS NOT NULL")
 
 
 def category_reach(summaries: DataFrame) -> DataFrame:
     """Active vendors and brands per class, in each month and up to it, from `reach_summaries` alone."""
     so_far = Window.partitionBy("Classification").orderBy("SalesMonth")
-    return summaries.select(
+    return summaries.where("SalesMonth IS NOT NULL").select(
         "Classification",
         "SalesMonth",
         "LineCount",

@@ -1,12 +1,12 @@
-"""What was paid, against the price list and against other vendors of the same brand."""
+"""What was paid, against the price list, earlier months and other vendors of the same brand."""
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import PRORATED, exact_sum, prorated, quotient
-from tallyhouse.functions.parsing import to_amount
+from tallyhouse.functions.parsing import to_amount, to_month
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import combine_totals
 from tallyhouse.plans.cleaning import clean_labels, coerce_numbers
@@ -43,6 +43,30 @@ def price_variance(purchases: DataFrame, prices: DataFrame, tolerance: Decimal =
     return vendors.withColumn("PriceIndex", quotient("PaidDollars", "ListDollars"))
 
 
+def price_drift(purchases: DataFrame) -> DataFrame:
+    """Per vendor and month, what repeat purchases cost against the same units at each brand's first cost.
+
+    Comparing a brand only with itself keeps changes in the mix out of PriceIndex. A brand counts in the
+    months in which its quantity and its cost are both positive, and the earliest of those sets its first cost.
+    """
+    lines = purchases.where("Brand IS NOT NULL").select(
+        "VendorNumber", "Brand", to_month("ReceivingDate").alias("TradeMonth"), "Quantity", "Dollars"
+    )
+    months = combine_totals([coerce_numbers(lines)], ["VendorNumber", "Brand", "TradeMonth"])
+    by_month = Window.partitionBy("VendorNumber", "Brand").orderBy("TradeMonth")
+    repeats = (
+        months.where("TradeMonth IS NOT NULL AND Quantity > 0 AND Dollars > 0")
+        .withColumn("Base", F.first(F.struct("TradeMonth", "Quantity", "Dollars")).over(by_month))
+        .where("TradeMonth > Base.TradeMonth")
+    )
+    vendors = repeats.groupBy("VendorNumber", "TradeMonth").agg(
+        F.count("*").alias("ComparedBrands"),
+        F.sum("Dollars").alias("PaidDollars"),
+        F.sum(prorated("Base.Dollars", "Quantity", "Base.Quantity")).alias("DollarsAtFirstCost"),
+    )
+    return vendors.withColumn("PriceIndex", quotient("PaidDollars", "DollarsAtFirstCost"))
+
+
 def cheaper_sources(purchases: DataFrame) -> DataFrame:
     """For each vendor of a brand that has several, what buying at the best unit cost would have saved."""
     lines = purchases.dropna(subset=["Brand", "VendorNumber"]).select(

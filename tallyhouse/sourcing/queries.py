@@ -13,6 +13,11 @@ def purchase_price_variance(spark: SparkSession, folder: str) -> DataFrame:
     return for_output(prices.price_variance(*read_feeds(spark, folder, "purchases", "purchase_prices")))
 
 
+def purchase_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor and month, a like-for-like index of the prices paid, to catch creeping increases."""
+    return for_output(prices.price_drift(read_feed(spark, folder, "purchases")))
+
+
 def cheaper_source_savings(spark: SparkSession, folder: str) -> DataFrame:
     """For brands bought from several vendors, what the cheapest vendor's unit cost would have saved."""
     return for_output(prices.cheaper_sources(read_feed(spark, folder, "purchases")))
@@ -23,6 +28,12 @@ def vendor_spend_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return for_output(spend.spend_pareto(read_feed(spark, folder, "purchases")))
 
 
+def sole_source_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor, the brands and revenue that no other vendor could supply."""
+    supply = read_feeds(spark, folder, "purchases", "purchase_prices")
+    return for_output(spend.sole_source_exposure(read_feed(spark, folder, "retail_sales"), supply))
+
+
 def loss_making_brands(spark: SparkSession, folder: str) -> DataFrame:
     """For every vendor, the five brands that drag its profit down most."""
     brands = brand_profit(*read_feeds(spark, folder, "purchases", "retail_sales", "vendor_invoice"))

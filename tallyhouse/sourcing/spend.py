@@ -1,12 +1,16 @@
-"""Where spend and losses concentrate."""
+"""Where spend, losses and dependence concentrate."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import percent, quotient
+from tallyhouse.functions.arithmetic import TOTAL, exact_sum, percent, quotient
 from tallyhouse.functions.parsing import to_amount
 from tallyhouse.operators.joins import lookup, with_figures
 from tallyhouse.operators.ordering import top_rows, with_running_totals
+from tallyhouse.operators.totals import stack
+from tallyhouse.plans.cleaning import with_vendor_number
 from tallyhouse.plans.ledger import BRAND_KEY
 from tallyhouse.workspace import materialize
 
@@ -35,3 +39,25 @@ def loss_making_brands(brands: DataFrame, per_vendor: int = 5) -> DataFrame:
     worst = top_rows(losses, order, per_vendor, ["VendorNumber"], name="LossOrder")
     share = quotient("AdjustedProfit", "AllLosses", factor=100).alias("LossSharePct")
     return lookup(worst, vendors, ["VendorNumber"]).select(*BRAND_KEY, "LossOrder", *money, "LossRows", share)
+
+
+def sole_source_exposure(sales: DataFrame, supply: Iterable[DataFrame]) -> DataFrame:
+    """Per vendor, the revenue that nobody else could supply if it failed.
+
+    A brand is safe if another vendor appears with it in any `supply` feed. Sales without a vendor are left
+    out, and those without a brand count as revenue but not as exposed.
+    """
+    # Some other vendor supplies a brand unless its lowest and highest supplier are both this one.
+    suppliers = stack(lines.select("Brand", "VendorNumber") for lines in supply).groupBy("Brand").agg(
+        F.min("VendorNumber").alias("Lowest"), F.max("VendorNumber").alias("Highest")
+    )
+    lines = with_vendor_number(sales).where("VendorNumber IS NOT NULL")
+    sold = lines.groupBy("VendorNumber", "Brand").agg(F.sum(to_amount("SalesDollars")).alias("Revenue"))
+    exposed = F.expr("Brand IS NOT NULL AND (Lowest != VendorNumber OR Highest != VendorNumber) IS NOT TRUE")
+    vendors = lookup(sold, suppliers, ["Brand"]).groupBy("VendorNumber").agg(
+        F.count("Brand").alias("SoldBrands"),
+        F.count_if(exposed).alias("SoleSourceBrands"),
+        F.sum("Revenue").alias("Revenue"),
+        exact_sum(F.when(exposed, F.col("Revenue")), TOTAL).alias("SoleSourceRevenue"),
+    )
+    return vendors.withColumn("SoleSourceSharePct", percent("SoleSourceRevenue", "Revenue"))
