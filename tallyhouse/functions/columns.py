@@ -1,5 +1,7 @@
 """Small helpers for naming, ordering and typing columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def array_literal(values: Iterable[object], element_type: str = "string") -> Column:
+    """A constant array of values without commas, sent to the JVM as one string instead of one by one."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+
+
 def every_column(rows: DataFrame) -> list[Column]:
     """The columns of a table whose names may hold any character, dots included."""
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]

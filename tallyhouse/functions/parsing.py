@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, array_literal, as_column
 
 # Spellings that spreadsheets and data tools use for a missing value.
 MISSING_MARKERS = (
@@ -34,7 +34,7 @@ AMOUNT = "decimal(18,4)"
 def without_markers(text: ColumnOrName) -> Column:
     """The text untouched, or null where it is exactly one of the missing markers."""
     text = as_column(text)
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~F.array_contains(array_literal(MISSING_MARKERS), text), text)
 
 
 def trimmed(text: ColumnOrName) -> Column:
@@ -54,7 +54,7 @@ def to_class(text: ColumnOrName) -> Column:
 
 def is_number(text: ColumnOrName) -> Column:
     """Whether the text is a plain number such as `12`, `+3`, `.5` or `1.2E+01`."""
-    return as_column(text).rlike(NUMBER_PATTERN)
+    return F.rlike(text, F.lit(NUMBER_PATTERN))
 
 
 def try_amount(text: ColumnOrName) -> Column:

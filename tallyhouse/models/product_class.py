@@ -1,8 +1,8 @@
 """Suggesting the product class of price-list entries, by naive Bayes.
 
-The model is nothing but counts of features per class. Subtracting a brand's own counts therefore gives
-exactly the model trained without that brand, and every entry is predicted by such a model: one pass
-yields a second opinion that cannot echo the brand's own labels, and an honest accuracy.
+Brands are dealt into folds. The model is nothing but counts of features per class, so subtracting a fold's
+own counts gives exactly the model trained without it, and that is the model which predicts the fold. One
+pass thus yields second opinions that cannot echo a brand's own labels, and an honest accuracy.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,33 +18,36 @@ from tallyhouse.workspace import materialize
 FIRST_CLASS, SECOND_CLASS = CLASSES = ("1", "2")
 # A feature that every entry has, so that its counts give the prior.
 PRIOR = "#all"
+FOLDS = 10
 
 
 def predict_classes(prices: DataFrame) -> DataFrame:
     """Every entry's cleaned Classification, its PredictedClass and the probability of the second class."""
     entries = coerce_numbers(prices).withColumn("Classification", to_class("Classification"))
     entry = ["LineSeq", "Brand", "Classification"]
-    features = materialize(entries.select(*entry, F.explode(_features()).alias("Feature")))
+    fold = F.pmod(F.xxhash64("Brand"), F.lit(FOLDS))
+    features = entries.select(*entry, fold.alias("Fold"), F.explode(_features()).alias("Feature"))
 
-    def class_counts(prefix: str) -> list[Column]:
-        return [F.count_if(F.col("Classification") == name).alias(prefix + name) for name in CLASSES]
-
-    own = features.groupBy("Brand", "Feature").agg(*class_counts("Own"))
-    counts = lookup(own, features.groupBy("Feature").agg(*class_counts("All")), ["Feature"])
-    first, second = (F.col(f"All{name}") - F.col(f"Own{name}") for name in CLASSES)
-    log_odds = F.when(first + second > 0, F.log((second + 1) / (first + 1)))
-    evidence = counts.select("Brand", "Feature", log_odds.alias("LogOdds"))
-
-    # Each feature that other brands share moves the odds by how far its own odds are from the prior's.
+    # Each feature that other folds share moves the odds by how far its own odds are from the prior's.
     prior = F.coalesce(F.max(F.when(F.col("Feature") == PRIOR, F.col("LogOdds"))), F.lit(0.0))
     logit = exact_sum("LogOdds").cast("double") - (F.count("LogOdds") - 1) * prior
-    scored = lookup(features, evidence, ["Brand", "Feature"]).groupBy(*entry).agg(
+    scored = lookup(features, _held_out_odds(features), ["Fold", "Feature"]).groupBy(*entry).agg(
         (1 / (1 + F.exp(-logit))).alias("Class2Probability")
     )
     predicted = F.when(F.col("Class2Probability") >= 0.5, SECOND_CLASS).otherwise(FIRST_CLASS)
     return scored.select(*entry, predicted.alias("PredictedClass"), "Class2Probability")
 
 
+def _held_out_odds(features: DataFrame) -> DataFrame:
+    """Per fold and feature, the smoothed LogOdds of the second class in the other folds; null if unseen there."""
+    counts = [F.count_if(F.col("Classification") == name).alias(f"Own{name}") for name in CLASSES]
+    own = materialize(features.groupBy("Fold", "Feature").agg(*counts))
+    overall = own.groupBy("Feature").agg(*[F.sum(f"Own{name}").alias(f"All{name}") for name in CLASSES])
+    first, second = (F.col(f"All{name}") - F.col(f"Own{name}") for name in CLASSES)
+    log_odds = F.when(first + second > 0, F.log((second + 1) / (first + 1)))
+    return lookup(own, overall, ["Feature"]).select("Fold", "Feature", log_odds.alias("LogOdds"))
+
+
 def _features() -> Column:
     """An entry's distinct description words, its volume, and coarse bands of its price and markup."""
     text = F.lower(F.upper(F.btrim("Description", F.lit(WHITE_SPACE))))

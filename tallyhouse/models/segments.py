@@ -1,7 +1,8 @@
 """Vendor segments by k-means over the scored percentiles: a data-driven view beside the fixed tiers.
 
 The search starts from the tiers instead of at random. It is therefore repeatable, and since no step
-makes the fit worse, its segments are at least as tight as the tiers. Each step is one aggregation.
+makes the fit worse, its segments are at least as tight as the tiers. Each step is one aggregation, of
+which only a row per segment leaves the cluster.
 """
 
 from collections.abc import Mapping, Sequence
@@ -41,34 +42,39 @@ def segment_vendors(ranks: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     points = materialize(
         ranks.select("VendorNumber", *scoring.percentiles(rules.metrics), score.alias("PerformanceScore"), tier)
     )
-    sums = [exact_sum(name) for name in ["PerformanceScore", *axes]]
+    membership, segments = _settle(points, axes, F.array_position(F.lit(list(TIERS)), F.col("PerformanceTier")))
+
+    facts = F.lit(None).cast("struct<Segment: bigint, SegmentSize: bigint, Distance: double>")
+    best_first = sorted(segments.items(), key=lambda item: (-item[1].mean_score, item[0]))
+    for place, (number, segment) in enumerate(best_first, start=1):
+        distance = f"sqrt({_squared_distance(axes, segment.centre)})"
+        own = F.expr(f"struct({place}L AS Segment, {segment.size}L AS SegmentSize, {distance} AS Distance)")
+        facts = F.when(F.col("Number") == number, own).otherwise(facts)
+    assigned = points.withColumn("Number", membership).withColumn("Facts", facts)
+    return assigned.select("VendorNumber", "PerformanceTier", "Facts.*")
 
-    def summarise(membership: Column, before: Column) -> dict[int, Segment]:
-        rows = points.groupBy(membership).agg(F.count("*"), F.count_if(membership != before), *sums).collect()
-        return {
-            number: Segment(size, joined, float(scores / size), [float(total / size) for total in totals])
-            for number, size, joined, scores, *totals in rows
-        }
 
-    membership = F.array_position(F.lit(list(TIERS)), F.col("PerformanceTier"))
-    segments = summarise(membership, membership)
+def _settle(points: DataFrame, axes: Sequence[str], membership: Column) -> tuple[Column, dict[int, Segment]]:
+    """Move vendors to the nearest centre until hardly any would move. Returns the membership and its segments."""
+    segments = _summarise(points, axes, membership, membership)
+    tolerated_moves = SETTLED_SHARE * sum(segment.size for segment in segments.values())
     for _ in range(MAX_STEPS if segments else 0):
-        centres = _with_spare_centres(points, axes, {number: found.centre for number, found in segments.items()})
+        centres = _with_spare_centres(points, axes, {number: segment.centre for number, segment in segments.items()})
         nearest = _nearest(axes, centres)["number"]
-        moved_to = summarise(nearest, membership)
-        moves = sum(found.joined for found in moved_to.values())
-        if len(centres) == len(segments) and moves <= SETTLED_SHARE * sum(found.size for found in segments.values()):
+        moved = _summarise(points, axes, nearest, membership)
+        if len(centres) == len(segments) and sum(segment.joined for segment in moved.values()) <= tolerated_moves:
             break
-        membership, segments = nearest, moved_to
-
-    described = F.lit(None).cast("struct<Segment: bigint, SegmentSize: bigint, Distance: double>")
-    best_first = sorted(segments, key=lambda number: (-segments[number].mean_score, number))
-    for place, number in enumerate(best_first, start=1):
-        distance = f"sqrt({_squared_distance(axes, segments[number].centre)})"
-        facts = f"struct({place}L AS Segment, {segments[number].size}L AS SegmentSize, {distance} AS Distance)"
-        described = F.when(F.col("Number") == number, F.expr(facts)).otherwise(described)
-    assigned = points.withColumn("Number", membership).withColumn("Facts", described)
-    return assigned.select("VendorNumber", "PerformanceTier", "Facts.*")
+        membership, segments = nearest, moved
+    return membership, segments
+
+
+def _summarise(points: DataFrame, axes: Sequence[str], membership: Column, before: Column) -> dict[int, Segment]:
+    sums = [exact_sum(name) for name in ["PerformanceScore", *axes]]
+    per_segment = points.groupBy(membership).agg(F.count("*"), F.count_if(membership != before), *sums)
+    return {
+        number: Segment(size, joined, float(scores / size), [float(total / size) for total in totals])
+        for number, size, joined, scores, *totals in per_segment.collect()
+    }
 
 
 def _with_spare_centres(points: DataFrame, axes: Sequence[str], centres: dict[int, Point]) -> dict[int, Point]:

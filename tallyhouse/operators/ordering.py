@@ -50,9 +50,10 @@ def with_running_totals(
     sliced = materialize(
         rows.withColumns(dict(totals))
         .repartitionByRange(*within, *keys)
-        .withColumn("_cell", F.struct(*within, F.spark_partition_id().alias("_slice")))
+        .withColumn("_cell", F.struct(F.struct(*within).alias("_group"), F.spark_partition_id().alias("_slice")))
     )
-    by_slice = Window.partitionBy(*[f"_cell.{column}" for column in within]).orderBy("_cell._slice")
+    # A group has at most one cell per partition, which bounds this window.
+    by_slice = Window.partitionBy("_cell._group").orderBy("_cell._slice")
     starts = (
         sliced.groupBy("_cell")
         .agg(*[F.sum(name).alias(name) for name in totals])

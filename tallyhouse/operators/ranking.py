@@ -12,12 +12,14 @@ must be a double without nulls.
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import array_literal
+
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 8_192
 
@@ -29,7 +31,8 @@ def with_rank_span(rows: DataFrame, value: str, keys: Sequence[str], within: Seq
     `keys` tell rows apart and serve to spread equal values over tasks.
     """
     placed = _with_cell(rows, value, keys, within)
-    group, by_range = _cell_windows(within)
+    by_range = _cells_by_range()
+    group = by_range.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cell_rows = F.col("count")
     through_range = F.sum(cell_rows).over(by_range)
     in_range = F.sum(cell_rows).over(by_range.rangeBetween(Window.currentRow, Window.currentRow))
@@ -58,7 +61,7 @@ def with_dense_rank(
 ) -> DataFrame:
     """Add column `name`: the dense rank of `value` in its `within` group, highest value first."""
     placed = _with_cell(rows.withColumn("_negated", -F.col(value)), "_negated", keys, within)
-    _, by_range = _cell_windows(within)
+    by_range = _cells_by_range()
     # The lanes of one range all hold the same value, which must count once.
     further_lane = F.lag("_cell._range").over(by_range) == F.col("_cell._range")
     earlier_ranges = by_range.rangeBetween(Window.unboundedPreceding, -1)
@@ -112,31 +115,25 @@ def _with_cell(rows: DataFrame, value: str, keys: Sequence[str], within: Sequenc
         starts += [cut, math.nextafter(cut, math.inf)]
         lanes += [repeats, 1]
 
-    lane = F.pmod(F.xxhash64(*keys), F.get(_array_literal(lanes, "int"), "_range"))
+    lane = F.pmod(F.xxhash64(*keys), F.get(array_literal(lanes, "int"), "_range"))
     return (
         rows.withColumn("_range", _count_at_most(starts, F.col(value)))
-        .withColumn("_cell", F.struct(*within, "_range", lane.alias("_lane")))
+        .withColumn("_cell", F.struct(F.struct(*within).alias("_group"), "_range", lane.alias("_lane")))
         .drop("_range")
     )
 
 
-def _cell_windows(within: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
-    """Windows over one group's cells, of which there are at most twice `MAX_RANGES`."""
-    group = Window.partitionBy(*[f"_cell.{name}" for name in within])
-    return group, group.orderBy("_cell._range")
+def _cells_by_range() -> WindowSpec:
+    """A window over one group's cells, of which there are at most twice `MAX_RANGES`."""
+    return Window.partitionBy("_cell._group").orderBy("_cell._range")
 
 
 def _count_at_most(ascending: Sequence[float], value: Column) -> Column:
     """How many of the sorted numbers are at most `value`, by binary search."""
-    numbers = _array_literal(ascending, "double")
-    strides = _array_literal((1 << bit for bit in reversed(range(len(ascending).bit_length()))), "int")
+    numbers = array_literal(ascending, "double")
+    strides = array_literal((1 << bit for bit in reversed(range(len(ascending).bit_length()))), "int")
 
     def advance(count: Column, stride: Column) -> Column:
         return F.when(F.get(numbers, count + stride - 1) <= value, count + stride).otherwise(count)
 
     return F.aggregate(strides, F.lit(0), advance)
-
-
-def _array_literal(numbers: Iterable[float], element_type: str) -> Column:
-    """A constant array, sent to the JVM as one string instead of element by element."""
-    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{element_type}>")

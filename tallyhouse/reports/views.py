@@ -5,7 +5,7 @@ Top lists break ties in the vendor summary's own order: score, then profit, then
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import for_output, sort_order
@@ -31,10 +31,8 @@ def leading_vendors(summary: DataFrame, order: Sequence[str], count: int) -> Dat
 
 def overview_panel(summary: DataFrame, measure: str, count: int = 10) -> DataFrame:
     """Bars of the vendors with most of a measure, in millions, smallest bar first."""
-    from_smallest = F.row_number().over(Window.orderBy(F.desc("RowOrder"))).cast("bigint")
-    return leading_vendors(summary, [f"-{measure}"], count).select(
-        from_smallest.alias("RowOrder"), "VendorName", (F.col(measure) / 1e6).alias("ValueMillions")
-    )
+    bars = top_rows(leading_vendors(summary, [f"-{measure}"], count), ["-RowOrder"], count)
+    return bars.select("RowOrder", "VendorName", (F.col(measure) / 1e6).alias("ValueMillions"))
 
 
 def top_spend_vendors(summary: DataFrame, count: int = 10) -> DataFrame:

@@ -30,15 +30,20 @@ def price_variance(purchases: DataFrame, prices: DataFrame, tolerance: Decimal =
     Credits, free goods and lines without a list price are skipped. OverpaidDollars adds up only the
     lines that exceed their list cost by more than the tolerance, so discounts do not hide them.
     """
-    lines = with_list_cost(purchases, price_totals(prices, NO_LABELS))
-    compared = lines.withColumn("ListCost", F.when(F.col("Dollars") > 0, F.col("ListCost")))
-    excess = F.col("Dollars") - F.col("ListCost")
+    # Equal lines are judged once, so that a best-seller ordered in the same lot all year is a single row.
+    lots = purchases.groupBy(*BRAND_KEY, "Quantity", "Dollars").agg(F.count("*").alias("Lines"))
+    priced = with_list_cost(lots, price_totals(prices, NO_LABELS))
+    comparable = F.col("ListCost").isNotNull() & (F.col("Dollars") > 0)
+    compared = priced.withColumn("Compared", F.when(comparable, F.col("Lines")).otherwise(0))
+    paid = F.col("Dollars") * F.col("Compared")
+    listed = prorated("ListCostSum", F.col("Quantity") * F.col("Compared"), "ListEntries")
+    overpaid = F.col("Dollars") - F.col("ListCost") > tolerance
     vendors = compared.groupBy("VendorNumber").agg(
-        F.count("ListCost").alias("ComparedLines"),
-        F.count_if(F.col("ListCost").isNull()).alias("SkippedLines"),
-        exact_sum(F.when(F.col("ListCost").isNotNull(), F.col("Dollars"))).alias("PaidDollars"),
-        exact_sum("ListCost").alias("ListDollars"),
-        exact_sum(F.when(excess > tolerance, excess)).alias("OverpaidDollars"),
+        F.sum("Compared").alias("ComparedLines"),
+        (F.sum("Lines") - F.sum("Compared")).alias("SkippedLines"),
+        F.sum(paid).alias("PaidDollars"),
+        F.sum(listed).alias("ListDollars"),
+        exact_sum(F.when(overpaid, paid.cast(PRORATED) - listed)).alias("OverpaidDollars"),
     )
     return vendors.withColumn("PriceIndex", quotient("PaidDollars", "ListDollars"))
 

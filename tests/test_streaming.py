@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import Feeds, Portfolio
+from tallyhouse import Feeds, Portfolio, cli
 from tallyhouse.plans import ledger
 from tallyhouse.sources.feeds import BOOKING_DATES, read_feed, read_feed_stream
 from tallyhouse.sources.stored_table import StoredTable
@@ -155,3 +155,9 @@ def test_repeated_bills_are_held_and_all_others_pass(spark, inbox):
     assert sorted(held.collect()) == [(line, Decimal("12.5"), 1, copy) for line, copy in [(2, 2), (6, 3), (9, 4)]]
     passed = controls.read_passed_invoices(spark, inbox.job).collect()
     assert sorted(row.LineSeq for row in passed) == [1, 3, 4, 5, 7, 8, 10]
+
+
+def test_command_line_catches_up_and_stops(spark, inbox):
+    inbox.deliver("retail_sales", records("VendorNo Brand SalesDollars", (1, 1, 2), (1, 1, 3)))
+    assert cli.main(["stream", "sales_totals", str(inbox.folder), inbox.job]) == 0
+    assert totals.read_sales_totals(spark, inbox.job).select("Revenue", "LineCount").collect() == [(5, 2)]
