@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.delivery import Delivery
+from tallyhouse.jobs.delivery import Delivery, checked_parquet_feeds
 from tallyhouse.jobs.ingest import ingest_folder
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.reports import figures, packs
@@ -75,7 +75,7 @@ def _validate(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild and publish the six curated tables."""
-    feeds = Feeds.from_parquet(build_session(), options.feeds) if options.parquet else _delivery(options).feeds()
+    feeds = checked_parquet_feeds(build_session(), options.feeds) if options.parquet else _delivery(options).feeds()
     refresh(feeds, options.output, options.namespace, on_written=lambda name, path: print(f"{name}: {path}"))
 
 

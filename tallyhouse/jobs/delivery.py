@@ -1,4 +1,4 @@
-"""A delivery: a folder with the six feeds as headered CSV, checked before anything is built from it."""
+"""A delivery: a folder with the six feeds, checked before anything is built from it."""
 
 from dataclasses import dataclass
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import in_parallel
 from tallyhouse.operators.totals import stack
 from tallyhouse.sources.csv_files import read_csv, with_line_numbers
-from tallyhouse.sources.feeds import FEED_COLUMNS, FeedError, Feeds, required_columns, typed_feed
+from tallyhouse.sources.feeds import FEED_COLUMNS, FeedError, Feeds, as_feed, missing_columns
 from tallyhouse.sources.filesystem import Location
 
 # File names under which a feed may come besides `<feed>.csv`.
@@ -25,9 +25,7 @@ class DeliveredFeed:
     @property
     def missing_columns(self) -> list[str]:
         """The required columns that the file's header lacks, in table order."""
-        if self.fields is None:
-            return []
-        return [column for column in required_columns(self.name) if column not in self.fields.columns]
+        return [] if self.fields is None else missing_columns(self.fields, self.name)
 
     @property
     def status(self) -> str:
@@ -36,14 +34,9 @@ class DeliveredFeed:
             return "missing_file"
         return "missing_column" if self.missing_columns else "ok"
 
-    def lines(self) -> DataFrame:
-        """The feed with its declared types: the required columns and the optional ones it has."""
-        declared = [column for column in FEED_COLUMNS[self.name] if column in self.fields.columns]
-        return typed_feed(self.fields, self.name, declared)
-
 
 class Delivery:
-    """Finds the feeds in a folder and reads their headers. Each feed is a file or a folder of parts.
+    """Finds the CSV feeds in a folder and reads their headers. Each feed is a file or a folder of parts.
 
     With `number_lines`, files without a LineSeq column get one from the order of their records.
     For `multiline`, see `read_csv`.
@@ -63,23 +56,14 @@ class Delivery:
         self.folder = folder
         self.delivered = in_parallel(spark, locate, FEED_COLUMNS)
 
-    def problems(self) -> list[str]:
-        """Every missing feed and column, in words. A delivery without problems is accepted."""
-        return [
-            f"{feed.name} lacks {', '.join(feed.missing_columns) or 'a file'}"
-            for feed in self.delivered
-            if feed.status != "ok"
-        ]
-
     def check(self) -> None:
-        """Raise `FeedError`, naming all problems, unless the delivery is accepted."""
-        if problems := self.problems():
-            raise FeedError(f"Incomplete delivery in {self.folder}: {'; '.join(problems)}")
+        """Raise `FeedError`, naming every missing feed and column, unless the delivery is complete."""
+        _check(self.folder, self.delivered)
 
     def feeds(self) -> Feeds:
         """The six feeds, after `check`."""
         self.check()
-        return Feeds(**{feed.name: feed.lines() for feed in self.delivered})
+        return Feeds(**{feed.name: as_feed(feed.fields, feed.name) for feed in self.delivered})
 
     def report(self) -> DataFrame:
         """One row per feed with its Status, MissingColumns and, if it is sound, its RowCount."""
@@ -96,4 +80,23 @@ class Delivery:
                 "RowCount",
             )
 
-        return stack(map(described, self.delivered)).withColumn("Accepted", F.lit(not self.problems()))
+        accepted = all(feed.status == "ok" for feed in self.delivered)
+        return stack(map(described, self.delivered)).withColumn("Accepted", F.lit(accepted))
+
+
+def checked_parquet_feeds(spark: SparkSession, folder: str) -> Feeds:
+    """The six Parquet feeds of a folder. Unchecked, a column that the files lack would be read as nulls."""
+
+    def locate(feed: str) -> DeliveredFeed:
+        path = f"{folder}/{feed}.parquet"
+        return DeliveredFeed(feed, spark.read.parquet(path) if Location(spark, path).names() else None)
+
+    _check(folder, in_parallel(spark, locate, FEED_COLUMNS))
+    return Feeds.from_parquet(spark, folder)
+
+
+def _check(folder: str, delivered: list[DeliveredFeed]) -> None:
+    faulty = [feed for feed in delivered if feed.status != "ok"]
+    if faulty:
+        problems = [f"{feed.name} lacks {', '.join(feed.missing_columns) or 'a file'}" for feed in faulty]
+        raise FeedError(f"Incomplete delivery in {folder}: {'; '.join(problems)}")

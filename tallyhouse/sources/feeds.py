@@ -4,10 +4,11 @@ In a feed, ids are integers and everything else is the text as it was typed. `Li
 place in its feed and says which of several labels came first.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyhouse.functions.parsing import to_id, without_markers
@@ -70,8 +71,8 @@ class Feeds:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Feeds":
-        """Read the SQL table `<namespace>.<feed>` for every feed."""
-        return cls(**{feed: spark.table(f"{namespace}.{feed}") for feed in FEED_COLUMNS})
+        """Read the SQL table `<namespace>.<feed>` for every feed. Its columns may be text or typed."""
+        return cls(**{feed: as_feed(spark.table(f"{namespace}.{feed}"), feed) for feed in FEED_COLUMNS})
 
     def items(self) -> Iterator[tuple[str, DataFrame]]:
         """Each feed's name and lines."""
@@ -90,8 +91,13 @@ def required_columns(feed: str) -> list[str]:
     return [name for name in FEED_COLUMNS[feed] if name not in OPTIONAL_COLUMNS]
 
 
+def missing_columns(table: DataFrame, feed: str) -> list[str]:
+    """The required columns of a feed that a table lacks, in table order."""
+    return [name for name in required_columns(feed) if name not in table.columns]
+
+
 def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Read `<folder>/<feed>.parquet`, a file or a folder of parts."""
+    """Read `<folder>/<feed>.parquet`, a file or a folder of parts, trusting it to have the declared schema."""
     return spark.read.schema(feed_schema(feed)).parquet(f"{folder}/{feed}.parquet")
 
 
@@ -110,22 +116,24 @@ def read_feed_stream(
     return reader.parquet(f"{inbox}/{feed}")
 
 
-def read_csv_feed(
-    spark: SparkSession, path: str, feed: str, columns: Sequence[str] | None = None, multiline: bool = True
-) -> DataFrame:
-    """Read a headered CSV feed: its required columns, or the given ones, picked by exact name.
+def read_csv_feed(spark: SparkSession, path: str, feed: str, multiline: bool = True) -> DataFrame:
+    """Read the required columns of a headered CSV feed.
 
     Empty fields and missing markers become null; all other text stays as it is.
     """
-    return typed_feed(read_csv(spark, path, multiline=multiline), feed, columns)
+    return as_feed(read_csv(spark, path, multiline=multiline), feed).select(*required_columns(feed))
 
 
-def typed_feed(fields: DataFrame, feed: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Give the text fields of a CSV file the feed's declared types, failing if a column is absent."""
-    columns = columns or required_columns(feed)
-    missing = [name for name in columns if name not in fields.columns]
-    if missing:
-        raise FeedError(f"Feed {feed} lacks the column(s) {', '.join(missing)}")
-    return fields.select(
-        *[(to_id(name) if name in ID_COLUMNS else without_markers(name)).alias(name) for name in columns]
-    )
+def as_feed(table: DataFrame, feed: str) -> DataFrame:
+    """Pick a feed's columns from a table by exact name and give them their declared types.
+
+    Optional columns are kept if they are there; a missing required one raises `FeedError`.
+    """
+    if missing := missing_columns(table, feed):
+        raise FeedError(f"{feed} lacks {', '.join(missing)}")
+
+    def declared(name: str) -> Column:
+        text = F.col(name).cast("string")
+        return (to_id(text) if name in ID_COLUMNS else without_markers(text)).alias(name)
+
+    return table.select(*[declared(name) for name in FEED_COLUMNS[feed] if name in table.columns])

@@ -5,8 +5,9 @@
     <folder>/_versions/<number>.json       which tables each finished version holds
 
 A new version is written to the slot that the current one does not use, and its manifest is written
-last. Readers therefore keep a consistent set of tables while a refresh runs or after it dies, and the
-next attempt overwrites whatever a dead one left. Only one job at a time may publish to a folder.
+last. SQL and report jobs therefore keep a consistent set of tables while a refresh runs or after it dies,
+and the next attempt overwrites whatever a dead one left. The CSV exports keep their paths and are replaced
+in place. Only one job at a time may publish to a folder.
 """
 
 import json

@@ -4,12 +4,13 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Feeds, Portfolio, cli
 from tallyhouse.jobs import sales_months
-from tallyhouse.jobs.delivery import Delivery
+from tallyhouse.jobs.delivery import Delivery, checked_parquet_feeds
 from tallyhouse.jobs.increments import BrandFactStore, PurchaseTotalsStore
 from tallyhouse.jobs.ingest import ingest_folder
 from tallyhouse.jobs.refresh import refresh_from_csv, table_totals
@@ -17,7 +18,7 @@ from tallyhouse.sources.curated import BRAND_PERFORMANCE, CURATED_TABLES, VENDOR
 from tallyhouse.sources.feeds import FEED_COLUMNS, FeedError
 from tallyhouse.sources.publication import Publication, publish, read_export
 from tests.comparison import assert_same_rows
-from tests.feeds import awkward_rows, feed_frame, feed_table, records, worked_example_rows
+from tests.feeds import awkward_rows, feed_frame, feed_table, records, worked_example_rows, write_feeds
 
 
 def write_delivery(folder: Path, feeds: dict, without=()) -> str:
@@ -95,6 +96,21 @@ def test_an_incomplete_delivery_is_reported_and_stops_the_refresh(spark, tmp_pat
     assert not (tmp_path / "out").exists()
 
 
+def test_parquet_feeds_are_checked_too(spark, tmp_path):
+    folder = write_feeds(tmp_path)
+    assert checked_parquet_feeds(spark, folder).purchases.count() == 0
+    pq.write_table(feed_table("purchases", []).drop_columns("Dollars"), tmp_path / "purchases.parquet")
+    with pytest.raises(FeedError, match="purchases lacks Dollars"):
+        checked_parquet_feeds(spark, folder)
+
+
+def test_feeds_can_be_sql_tables_with_typed_columns(spark, worked_example, tmp_path):
+    ingest_folder(spark, write_delivery(tmp_path / "in", worked_example_rows()), "typed", str(tmp_path / "out"))
+    assert dict(spark.table("typed.purchases").dtypes)["Classification"] == "bigint"
+    from_tables = Portfolio.from_feeds(Feeds.from_catalog(spark, "typed")).brands
+    assert set(from_tables.collect()) == set(Portfolio.from_parquet(spark, worked_example).brands.collect())
+
+
 def test_command_line_from_files_without_line_numbers_to_reports(spark, tmp_path, capsys):
     feeds = write_delivery(tmp_path / "in", worked_example_rows(), without=["LineSeq"])
     (tmp_path / "in/retail_sales.csv").rename(tmp_path / "in/sales.csv")

@@ -176,3 +176,13 @@ def test_no_bit_of_the_summary_depends_on_partitioning_or_join_strategy(spark, t
     }
     with settings(spark, scattered):
         assert summary(Feeds(**{feed: lines.repartition(5) for feed, lines in feeds.items()})) == usual
+
+
+def test_scores_survive_the_loss_of_all_executor_storage(spark, awkward):
+    ranked = curated.VENDOR_SUMMARY.arrange(Portfolio.from_parquet(spark, awkward).ranked)
+    before = ranked.collect()
+    context = spark.sparkContext._jsc.sc()
+    assert context.getPersistentRDDs().isEmpty()
+    # This is what Spark does with the shuffle files of an executor that is gone.
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    assert ranked.collect() == before
