@@ -76,14 +76,14 @@ def _validate(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild and publish the six curated tables."""
     feeds = checked_parquet_feeds(build_session(), options.feeds) if options.parquet else _delivery(options).feeds()
-    refresh(feeds, options.output, options.namespace, on_written=lambda name, path: print(f"{name}: {path}"))
+    refresh(feeds, options.output, options.namespace, on_written=_announce)
 
 
 def _report(options: argparse.Namespace) -> None:
     """Export a pack of reports or chart datasets from the published tables, as CSV."""
     published = Publication.latest(build_session(), options.published)
     for name in PACKS[options.pack](published, options.output):
-        print(f"{name}: {options.output}/{name}.csv")
+        _announce(name, f"{options.output}/{name}.csv")
 
 
 def _kpis(options: argparse.Namespace) -> None:
@@ -117,12 +117,16 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _list(_options: argparse.Namespace) -> None:
     """List the analyses that `query` can run."""
-    for name, function in named_queries().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+    sys.stdout.write("".join(f"{name}: {function.__doc__}\n" for name, function in named_queries().items()))
+
+
+def _announce(name: str, path: str) -> None:
+    # One write per line, because tables finish in parallel.
+    sys.stdout.write(f"{name}: {path}\n")
 
 
 def _delivery(options: argparse.Namespace) -> Delivery:
-    return Delivery(build_session(), options.feeds, not options.single_line, options.number_lines)
+    return Delivery(build_session(), options.feeds, options.number_lines)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -137,7 +141,6 @@ def _parser() -> argparse.ArgumentParser:
     delivered = argparse.ArgumentParser(add_help=False)
     delivered.add_argument("feeds", help="folder with the six feeds")
     delivered.add_argument("--number-lines", action="store_true", help="derive a missing LineSeq from record order")
-    delivered.add_argument("--single-line", action="store_true", help="no field has a line break: split large files")
     published = argparse.ArgumentParser(add_help=False)
     published.add_argument("published", help="output folder of a refresh")
 

@@ -39,14 +39,13 @@ class Delivery:
     """Finds the CSV feeds in a folder and reads their headers. Each feed is a file or a folder of parts.
 
     With `number_lines`, files without a LineSeq column get one from the order of their records.
-    For `multiline`, see `read_csv`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multiline: bool = True, number_lines: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, number_lines: bool = False):
         def locate(feed: str) -> DeliveredFeed:
             for name in [f"{feed}.csv", *OTHER_FILE_NAMES.get(feed, [])]:
                 if Location(spark, f"{folder}/{name}").names():
-                    fields = read_csv(spark, f"{folder}/{name}", multiline=multiline)
+                    fields = read_csv(spark, f"{folder}/{name}")
                     if number_lines and "LineSeq" in DeliveredFeed(feed, fields).missing_columns:
                         fields = with_line_numbers(fields, "LineSeq")
                     return DeliveredFeed(feed, fields)

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.filesystem import replacing
+from tallyhouse.sources.filesystem import Location, replacing
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
+# A line on which no quoted field is left open.
+FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?'
+WHOLE_RECORD_PATTERN = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z"
+# Files larger than this are worth a check of whether they can be split.
+LARGE_FILE_BYTES = 128 * 2**20
+
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 TASK_ROW_LIMIT = 2**33
 
@@ -15,23 +21,28 @@ TASK_ROW_LIMIT = 2**33
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` as a folder of CSV parts, replacing an earlier export.
 
-    Parts in name order follow the order of `rows`. Padding around values is kept.
+    Parts in name order follow the order of `rows`. Padding around values is kept, and so is every digit.
     """
+
+    def spelled_out(name: str) -> str:
+        # Spark would write twenty million as 2.0E7.
+        digits = f"regexp_replace(string(CAST({name} AS DECIMAL(28, 10))), '(?<=[0-9])0+$', '')"
+        return f"IF(abs({name}) BETWEEN 1e7 AND 1e17, {digits}, string({name})) AS {name}"
+
+    fields = [spelled_out(f"`{name}`") if kind == "double" else f"`{name}`" for name, kind in rows.dtypes]
     options = {**DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    replacing(rows, path).options(**options).save(format="csv")
+    replacing(rows.selectExpr(*fields), path).options(**options).save(format="csv")
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file or a folder of parts, as text under its header's names unless given a schema.
 
-    A part whose header differs fails the read instead of shifting columns silently. Files that may
-    have line breaks inside quotes are read by one task each; pass `multiline=False` for files known to
-    have none, and Spark splits them.
+    A part whose header differs fails the read instead of shifting columns silently. Spark cannot split a
+    file with line breaks inside quotes, so large files are first searched for those, and split if they have
+    none. A large feed that does have them should be delivered in parts.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.csv(path, schema=schema)
+    splittable = Location(spark, path).mean_file_size() > LARGE_FILE_BYTES and not _has_open_quotes(spark, path)
+    return spark.read.options(**DIALECT, multiLine=not splittable, enforceSchema=False).csv(path, schema=schema)
 
 
 def with_line_numbers(fields: DataFrame, name: str) -> DataFrame:
@@ -48,3 +59,8 @@ def with_line_numbers(fields: DataFrame, name: str) -> DataFrame:
     counted = placed.withColumn("_place", F.monotonically_increasing_id().bitwiseAND(TASK_ROW_LIMIT - 1))
     number = (F.col("_base") + F.col("_place")).cast("string")
     return counted.join(F.broadcast(splits), split).withColumn(name, number).drop(*split, "_base", "_place")
+
+
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & ~line.rlike(WHOLE_RECORD_PATTERN)).isEmpty()

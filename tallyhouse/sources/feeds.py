@@ -116,12 +116,12 @@ def read_feed_stream(
     return reader.parquet(f"{inbox}/{feed}")
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str, multiline: bool = True) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read the required columns of a headered CSV feed.
 
     Empty fields and missing markers become null; all other text stays as it is.
     """
-    return as_feed(read_csv(spark, path, multiline=multiline), feed).select(*required_columns(feed))
+    return as_feed(read_csv(spark, path), feed).select(*required_columns(feed))
 
 
 def as_feed(table: DataFrame, feed: str) -> DataFrame:

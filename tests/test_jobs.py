@@ -117,7 +117,7 @@ def test_command_line_from_files_without_line_numbers_to_reports(spark, tmp_path
     output = str(tmp_path / "out")
     assert cli.main(["validate", feeds]) == 1
     assert cli.main(["kpis", output]) == 1
-    assert cli.main(["refresh", feeds, output, "--number-lines", "--single-line"]) == 0
+    assert cli.main(["refresh", feeds, output, "--number-lines"]) == 0
     assert f"{VENDOR_SUMMARY.name}: {output}/{VENDOR_SUMMARY.name}.csv" in capsys.readouterr().out
 
     assert cli.main(["kpis", output]) == 0

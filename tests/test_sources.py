@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import csv_files
 from tallyhouse.sources.catalog import register_table
 from tallyhouse.sources.csv_files import read_csv, with_line_numbers, write_csv
 from tallyhouse.sources.feeds import FeedError, read_csv_feed
@@ -49,12 +50,37 @@ def test_parts_with_different_headers_fail_instead_of_shifting_columns(spark, tm
         read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_line_numbers_follow_files_and_records(spark, tmp_path, multiline):
-    for name, places in [("a.csv", range(50)), ("b.csv", range(50, 900)), ("c.csv", range(900, 1000))]:
-        (tmp_path / name).write_text("place\n" + "".join(f"{place}\n" for place in places))
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 700)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
-        rows = with_line_numbers(read_csv(spark, str(tmp_path), multiline=multiline), "LineSeq").collect()
+        yield
+
+
+@pytest.mark.parametrize(
+    "field, value, split",
+    [('"a, ""b"""', 'a, "b"', True), ('12" tin', '12" tin', True), ('"a ""\nb"', 'a "\nb', False)],
+)
+def test_a_large_file_is_split_unless_a_field_has_a_line_break(spark, tmp_path, small_splits, field, value, split):
+    (tmp_path / "feed.csv").write_text("text,end\n" + "plain,\n" * 500 + f"{field},\n")
+    rows = read_csv(spark, str(tmp_path / "feed.csv"))
+    assert Counter(row.text for row in rows.collect()) == {"plain": 500, value: 1}
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == split
+
+
+def test_large_amounts_are_written_without_an_exponent(spark, tmp_path):
+    rows = frame(spark, amount=[2e7, -123456789.5, 33333333.333333332, 0.1, 1e300])
+    write_csv(rows.coalesce(1), str(tmp_path))
+    (part,) = tmp_path.glob("part-*")
+    assert part.read_text().split()[1:5] == ["20000000.0", "-123456789.5", "33333333.333333332", "0.1"]
+    assert read_csv(spark, str(tmp_path), rows.schema).collect() == rows.collect()
+
+
+@pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
+def test_line_numbers_follow_files_and_records(spark, tmp_path, small_splits, note):
+    for name, places in [("a.csv", range(50)), ("b.csv", range(50, 900)), ("c.csv", range(900, 1000))]:
+        (tmp_path / name).write_text("place,note\n" + "".join(f"{place},{note}\n" for place in places))
+    rows = with_line_numbers(read_csv(spark, str(tmp_path)), "LineSeq").collect()
     assert len({row.LineSeq for row in rows}) == 1000
     assert [int(row.place) for row in sorted(rows, key=lambda row: int(row.LineSeq))] == list(range(1000))
 
