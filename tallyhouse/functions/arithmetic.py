@@ -34,8 +34,8 @@ def quotient(dividend: ColumnOrName, divisor: ColumnOrName, factor: int = 1) ->
     Scaling turns both amounts into integers, which doubles hold exactly up to 2**53.
     """
     return F.try_divide(
-        (as_column(dividend) * (TICKS_PER_UNIT * factor)).cast("double"),
-        (as_column(divisor) * TICKS_PER_UNIT).cast("double"),
+        F.try_multiply(dividend, F.lit(TICKS_PER_UNIT * factor)).cast("double"),
+        F.try_multiply(divisor, F.lit(TICKS_PER_UNIT)).cast("double"),
     )
 
 

@@ -110,7 +110,8 @@ def read_feed_stream(
     spark: SparkSession, inbox: str, feed: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that arrive in `<inbox>/<feed>` as a stream."""
-    reader = spark.readStream.schema(feed_schema(feed))
+    # By default Spark skips a file whose timestamp is a week older than the newest it has seen.
+    reader = spark.readStream.schema(feed_schema(feed)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{inbox}/{feed}")

@@ -1,5 +1,6 @@
 """Every analysis that plain SQL can state is compared with that statement, and its plan inspected."""
 
+import re
 from functools import cache
 
 import pytest
@@ -25,14 +26,44 @@ def shared_stages():
         yield
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def stage_plans(spark, monkeypatch):
+    """The plans of the intermediate results that are materialized during a test."""
+    plans, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    return plans
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("feeds", ["trading_year", "awkward"])
-def test_result_matches_statement(spark, request, feeds, name):
+def test_result_matches_statement(spark, request, stage_plans, feeds, name):
     folder = request.getfixturevalue(feeds)
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result, crosscheck.statement(name), folder, ordered=name in SORTED)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert not [operator for plan in [*stage_plans, plan_of(result)] for operator in UNSCALABLE if operator in plan]
+
+
+@pytest.mark.parametrize(
+    "name, unread",
+    [
+        ("allocate_freight", ["VendorName", "Description", "PODate", "SalesQuantity", "ExciseTax"]),
+        ("sql_executive_kpis", ["VendorName", "PODate", "Quantity", "ExciseTax", "onHand"]),
+        ("vendor_brand_performance", ["Store", "SalesDate", "InvoiceDate"]),
+    ],
+)
+def test_unused_feed_columns_are_not_read(spark, awkward, name, unread):
+    scans = " ".join(re.findall(r"FileScan parquet \[(.*?)\]", plan_of(QUERIES[name](spark, awkward))))
+    assert "SalesDollars" in scans and not [column for column in unread if column in scans]
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name not in NEED_ROWS])

@@ -1,6 +1,7 @@
 """Each job is started anew after every arrival, so every test also resumes from a checkpoint."""
 
 import datetime as dt
+import os
 import uuid
 from dataclasses import replace
 from decimal import Decimal
@@ -25,7 +26,9 @@ class Inbox:
             (folder / feed).mkdir()
 
     def deliver(self, feed, rows):
-        pq.write_table(feed_table(feed, rows), self.folder / feed / f"{uuid.uuid4().hex}.parquet")
+        path = self.folder / feed / f"{uuid.uuid4().hex}.parquet"
+        pq.write_table(feed_table(feed, rows), path)
+        return path
 
     def stream(self, feed):
         return read_feed_stream(self.spark, str(self.folder), feed)
@@ -66,6 +69,14 @@ def test_sales_totals_equal_the_batch_job_despite_a_crash(spark, inbox, awkward,
     assert {row[:-1] for row in streamed} == set(in_one_go)
 
 
+def test_a_file_moved_in_with_an_old_timestamp_counts(spark, inbox):
+    for days_old in (0, 200):
+        written = (dt.datetime.now() - dt.timedelta(days=days_old)).timestamp()
+        os.utime(inbox.deliver("retail_sales", [{"SalesDollars": 1}]), (written, written))
+        totals.start_sales_totals(inbox.stream("retail_sales"), inbox.job).awaitTermination()
+    assert totals.read_sales_totals(spark, inbox.job).first().LineCount == 2
+
+
 def test_scorecard_equals_the_batch_job_when_invoices_come_first(spark, inbox, awkward):
     feeds = Feeds.from_parquet(spark, awkward)
     for feed in ["vendor_invoice", "retail_sales", "purchases"]:
