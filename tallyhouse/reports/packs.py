@@ -30,7 +30,9 @@ def export_dashboard(published: Publication, folder: str) -> Datasets:
 
 def export_management_reports(published: Publication, folder: str) -> Datasets:
     """All eight SQL reports."""
-    return deliver({report.name: report.run(published.read(report.table)) for report in REPORTS}, folder)
+    with published.as_views():
+        reports = {report.name: report.run(published.spark) for report in REPORTS}
+    return deliver(reports, folder)
 
 
 def export_portfolio_review(published: Publication, folder: str) -> Datasets:

@@ -21,43 +21,43 @@ from tallyhouse.workspace import materialize, scratch_folder
 
 def sql_executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue, procurement cost, adjusted profit, margin and vendor count."""
-    return management.EXECUTIVE_KPIS.run(Portfolio.from_parquet(spark, folder, NO_LABELS).rollup)
+    return management.EXECUTIVE_KPIS.run_on(Portfolio.from_parquet(spark, folder, NO_LABELS).rollup)
 
 
 def sql_vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """All vendors with their results, rank and tier, most profitable first."""
-    return management.VENDOR_SCORECARD.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).ranked)
+    return management.VENDOR_SCORECARD.run_on(Portfolio.from_parquet(spark, folder, NAME_ONLY).ranked)
 
 
 def sql_top_performers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-ranked vendors with their commercial results."""
-    return management.TOP_PERFORMERS.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).ranked)
+    return management.TOP_PERFORMERS.run_on(Portfolio.from_parquet(spark, folder, NAME_ONLY).ranked)
 
 
 def sql_commercial_review(spark: SparkSession, folder: str) -> DataFrame:
     """The ten selling vendors with the lowest adjusted profit."""
-    return management.COMMERCIAL_REVIEW.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).rollup)
+    return management.COMMERCIAL_REVIEW.run_on(Portfolio.from_parquet(spark, folder, NAME_ONLY).rollup)
 
 
 def sql_cost_heavy(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vendors that take the most spend, with their revenue share and margin."""
-    return management.COST_HEAVY.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).vendors)
+    return management.COST_HEAVY.run_on(Portfolio.from_parquet(spark, folder, NAME_ONLY).vendors)
 
 
 def sql_purchase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vendors with the highest value of unsold stock."""
-    return management.PURCHASE_IMBALANCE.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).rollup)
+    return management.PURCHASE_IMBALANCE.run_on(Portfolio.from_parquet(spark, folder, NAME_ONLY).rollup)
 
 
 def sql_category_contribution(spark: SparkSession, folder: str) -> DataFrame:
     """What each product class contributes in revenue, cost, profit and margin."""
     categories = Portfolio.from_parquet(spark, folder, NO_LABELS).table(CATEGORY_SUMMARY)
-    return management.CATEGORY_CONTRIBUTION.run(categories)
+    return management.CATEGORY_CONTRIBUTION.run_on(categories)
 
 
 def sql_vendor_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen most profitable vendors with their ranks by profit, revenue and margin."""
-    return management.VENDOR_RANKINGS.run(Portfolio.from_parquet(spark, folder, NAME_ONLY).vendors)
+    return management.VENDOR_RANKINGS.run_on(Portfolio.from_parquet(spark, folder, NAME_ONLY).vendors)
 
 
 def sql_report_pack(spark: SparkSession, folder: str) -> DataFrame:

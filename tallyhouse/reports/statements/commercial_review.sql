@@ -1,9 +1,9 @@
 -- The selling vendors that earn least after freight.
 WITH weakest AS (
   SELECT *, struct(AdjustedProfit, -InventoryAtRisk, VendorNumber IS NULL, VendorNumber) AS place
-  FROM {vendor_performance_summary}
+  FROM vendor_performance_summary
   WHERE Revenue > 0
-  ORDER BY place LIMIT {length}
+  ORDER BY place LIMIT :length
 )
 SELECT VendorName,
        round(Revenue, 2) AS revenue,

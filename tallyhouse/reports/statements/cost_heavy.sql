@@ -1,8 +1,8 @@
 -- The vendors that take the most spend, and what they return for it. Shares are of the whole portfolio.
 WITH costliest AS (
   SELECT *, struct(-PurchaseCost, VendorNumber IS NULL, VendorNumber) AS place
-  FROM {vendor_performance_summary}
-  ORDER BY place LIMIT {length}
+  FROM vendor_performance_summary
+  ORDER BY place LIMIT :length
 )
 SELECT VendorName,
        round(PurchaseCost, 2) AS purchase_cost,

@@ -1,8 +1,8 @@
 -- The vendors whose purchases run furthest ahead of sales, by the value of what is unsold.
 WITH overbought AS (
   SELECT *, struct(-InventoryAtRisk, -UnsoldQuantity, VendorNumber IS NULL, VendorNumber) AS place
-  FROM {vendor_performance_summary}
-  ORDER BY place LIMIT {length}
+  FROM vendor_performance_summary
+  ORDER BY place LIMIT :length
 )
 SELECT VendorName,
        round(PurchaseQuantity) AS purchased_units,

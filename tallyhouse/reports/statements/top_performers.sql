@@ -1,8 +1,8 @@
 -- The best-ranked vendors with their commercial results.
 WITH best AS (
   SELECT *, struct(PerformanceRank, -AdjustedProfit, VendorNumber IS NULL, VendorNumber) AS place
-  FROM {vendor_performance_summary}
-  ORDER BY place LIMIT {length}
+  FROM vendor_performance_summary
+  ORDER BY place LIMIT :length
 )
 SELECT VendorName,
        round(Revenue, 2) AS revenue,

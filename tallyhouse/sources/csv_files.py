@@ -37,12 +37,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file or a folder of parts, as text under its header's names unless given a schema.
 
-    A part whose header differs fails the read instead of shifting columns silently. Spark cannot split a
-    file with line breaks inside quotes, so large files are first searched for those, and split if they have
-    none. A large feed that does have them should be delivered in parts.
+    A part whose header differs fails the read, and so does a value that does not fit a given schema.
+
+    Spark cannot split a file with line breaks inside quotes, so large files are first searched for those,
+    and split if they have none. A large feed that does have them should be delivered in parts.
     """
     splittable = Location(spark, path).mean_file_size() > LARGE_FILE_BYTES and not _has_open_quotes(spark, path)
-    return spark.read.options(**DIALECT, multiLine=not splittable, enforceSchema=False).csv(path, schema=schema)
+    reader = spark.read.options(**DIALECT, multiLine=not splittable, enforceSchema=False)
+    return reader.csv(path, schema=schema, mode="FAILFAST" if schema else "PERMISSIVE")
 
 
 def with_line_numbers(fields: DataFrame, name: str) -> DataFrame:

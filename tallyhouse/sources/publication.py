@@ -11,7 +11,8 @@ in place. Only one job at a time may publish to a folder.
 """
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.concurrency import JOBS_AT_ONCE, in_parallel
 from tallyhouse.sources.catalog import register_table
 from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.curated import CuratedTable
+from tallyhouse.sources.curated import CURATED_TABLES, CuratedTable
 from tallyhouse.sources.filesystem import Location, replacing
 
 Progress = Callable[[str, str], None]
@@ -53,6 +54,18 @@ class Publication:
         """A table of this version, with its declared schema."""
         return self.spark.read.schema(layout.schema).parquet(self.path(layout))
 
+    @contextmanager
+    def as_views(self) -> Iterator[None]:
+        """Let SQL query this version's tables by name for a while, even if the next version appears meanwhile."""
+        for layout in CURATED_TABLES:
+            if layout.name in self.tables:
+                self.read(layout).createOrReplaceTempView(layout.name)
+        try:
+            yield
+        finally:
+            for name in self.tables:
+                self.spark.catalog.dropTempView(name)
+
 
 def publish(
     tables: Mapping[CuratedTable, DataFrame],

@@ -6,7 +6,7 @@ batch changed are upserted.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,27 +73,37 @@ def start_stock_levels(
     opening: DataFrame, purchases: DataFrame, sales: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each store's book stock of each brand current, starting from the static opening count."""
-    opening_table, movement_table = _stock_tables(opening.sparkSession, folder)
-    counted = opening.dropna(subset=SHELF_KEY).select(*SHELF_KEY, to_amount("onHand").alias("BookUnits"))
-    opening_table.replace(combine_totals([counted], SHELF_KEY), "opening")
-
-    def movements(lines: DataFrame, quantity: str, sign: int, date: str, last_day: str) -> DataFrame:
-        units = F.col(quantity)
-        return lines.withColumn(quantity, to_amount(quantity)).select(
-            *SHELF_KEY, (units * sign).alias("BookUnits"), F.when(units > 0, to_day(date)).alias(last_day)
-        )
+    opening_table, level_table = _stock_tables(opening.sparkSession, folder)
+    opening_table.replace(_net_stock(_movements(opening, "onHand")), "opening")
+    level_table.replace(opening_table.read(), "opening")
+
+    def store(moved: DataFrame, batch: int) -> None:
+        level_table.write(_net_stock(stack([opening_table.read(moved.select(*SHELF_KEY)), moved])), batch)
 
-    received = movements(purchases, "Quantity", 1, "ReceivingDate", "LastReceiptDay")
-    sold = movements(sales, "SalesQuantity", -1, "SalesDate", "LastSaleDay")
-    moved = _net_stock(stack([received, sold]).dropna(subset=SHELF_KEY))
-    return start_batches(moved, folder, movement_table.write, interval)
+    received = _movements(purchases, "Quantity", received_on="ReceivingDate")
+    sold = _movements(sales, "SalesQuantity", sold_on="SalesDate")
+    return start_batches(_net_stock(stack([received, sold])), folder, store, interval)
 
 
 def read_stock_levels(spark: SparkSession, folder: str, today: dt.date, idle_days: int = 90) -> DataFrame:
     """Book stock per store and brand. Stock is Idle if none has been sold in the last `idle_days`."""
-    levels = _net_stock(stack(table.read() for table in _stock_tables(spark, folder)))
     sold_lately = F.coalesce(F.datediff(F.lit(today), "LastSaleDay") <= idle_days, F.lit(False))
-    return levels.withColumn("Idle", (F.col("BookUnits") > 0) & ~sold_lately)
+    return _stock_tables(spark, folder)[1].read().withColumn("Idle", (F.col("BookUnits") > 0) & ~sold_lately)
+
+
+def _movements(lines: DataFrame, quantity: str, received_on: str = "", sold_on: str = "") -> DataFrame:
+    """Lines as changes of book stock. Only a positive quantity dates a receipt or a sale."""
+    units = F.col(quantity)
+
+    def day(date: str) -> Column:
+        return F.when(units > 0, to_day(date)) if date else F.lit(None).cast("date")
+
+    return lines.dropna(subset=SHELF_KEY).withColumn(quantity, to_amount(quantity)).select(
+        *SHELF_KEY,
+        (-units if sold_on else units).alias("BookUnits"),
+        day(received_on).alias("LastReceiptDay"),
+        day(sold_on).alias("LastSaleDay"),
+    )
 
 
 def _net_stock(rows: DataFrame) -> DataFrame:
@@ -110,4 +120,4 @@ def _week_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredT
 
 
 def _stock_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredTable]:
-    return StoredTable(spark, f"{folder}/opening_stock"), StoredTable(spark, f"{folder}/movements", SHELF_KEY)
+    return StoredTable(spark, f"{folder}/opening", SHELF_KEY), StoredTable(spark, f"{folder}/stock_levels", SHELF_KEY)

@@ -14,6 +14,7 @@ from tallyhouse.jobs.delivery import Delivery, checked_parquet_feeds
 from tallyhouse.jobs.increments import BrandFactStore, PurchaseTotalsStore
 from tallyhouse.jobs.ingest import ingest_folder
 from tallyhouse.jobs.refresh import refresh_from_csv, table_totals
+from tallyhouse.reports import management, packs
 from tallyhouse.sources.curated import BRAND_PERFORMANCE, CURATED_TABLES, VENDOR_SUMMARY
 from tallyhouse.sources.feeds import FEED_COLUMNS, FeedError
 from tallyhouse.sources.publication import Publication, publish, read_export
@@ -51,6 +52,21 @@ def test_refresh_publishes_equal_csv_and_sql_copies(spark, published, expected_t
     assert_same_rows(spark.table(f"refreshed.{layout.name}").collect(), expected_tables[layout])
 
 
+def test_reports_run_on_the_sql_tables_of_a_namespace(spark, published):
+    spark.catalog.setCurrentDatabase("refreshed")
+    try:
+        by_name = management.COST_HEAVY.run(spark)
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+    assert by_name.collect() == management.COST_HEAVY.run_on(published.read(VENDOR_SUMMARY)).collect()
+
+
+def test_reports_are_delivered_in_their_order(published, tmp_path):
+    for rows in packs.export_management_reports(published, str(tmp_path)).values():
+        places = [row.asDict().get("RowOrder", 1) for row in rows.collect()]
+        assert places and places == list(range(1, len(places) + 1))
+
+
 def test_all_tables_but_the_watchlist_have_the_same_totals(published):
     totals = table_totals(published).where("TableName != 'vendor_watchlist'")
     money = totals.select("Revenue", "AdjustedProfit", "InventoryAtRisk").collect()

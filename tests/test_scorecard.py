@@ -148,12 +148,12 @@ def test_reports_take_halves_away_from_zero(spark, tmp_path):
         purchases=[{"VendorNumber": 1, "Quantity": 2, "Dollars": 10.01}],
         retail_sales=[{"VendorNo": 1, "SalesQuantity": 1, "SalesDollars": 1.005}],
     )
-    row = management.COMMERCIAL_REVIEW.run(Portfolio.from_parquet(spark, folder).vendors).first()
+    row = management.COMMERCIAL_REVIEW.run_on(Portfolio.from_parquet(spark, folder).vendors).first()
     assert (row.revenue, row.adjusted_profit, row.inventory_at_risk) == (1.01, -9.01, 5.01)
 
 
 def test_a_report_can_be_shortened(portfolio):
-    report = replace(management.VENDOR_RANKINGS, length=2).run(portfolio.vendors)
+    report = replace(management.VENDOR_RANKINGS, length=2).run_on(portfolio.vendors)
     assert report.select("VendorNumber", "profit_rank", "margin_rank").collect() == [(1, 1, 2), (3, 2, 1)]
 
 
