@@ -3,7 +3,7 @@
 Stock is topped up at a fixed cycle. What is on hand and on order must then last one cycle plus the lead
 time, so a brand's *safe stock* is the most it sold in any span of that length in the past year: replayed
 against that year, such a level never runs out. Stock above it can be released by pausing orders, as far
-as a year's sales would use it up.
+as a year's sales would use it up. A brand that holds less is left as it is.
 
 Stock that can go at the present cycle is released first, starting where it covers the most weeks of
 demand. Only if that falls short are cycles halved, which lowers safe stock at the price of more orders.

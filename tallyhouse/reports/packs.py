@@ -14,7 +14,7 @@ from tallyhouse.functions.columns import for_output
 from tallyhouse.operators.totals import stack
 from tallyhouse.reports import figures, views
 from tallyhouse.reports.management import REPORTS
-from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.csv_files import read_back, write_csv
 from tallyhouse.sources.curated import BRAND_PERFORMANCE, CATEGORY_SUMMARY, VENDOR_SUMMARY
 from tallyhouse.sources.publication import Publication
 
@@ -69,7 +69,7 @@ def deliver(datasets: Mapping[str, DataFrame], folder: str) -> Datasets:
     def written(name: str) -> DataFrame:
         rows, path = datasets[name], f"{folder}/{name}.csv"
         write_csv(rows, path)
-        return read_csv(spark, path, rows.schema)
+        return read_back(spark, path, rows.schema)
 
     return dict(zip(datasets, in_parallel(spark, written, datasets)))
 

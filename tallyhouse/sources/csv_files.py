@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.filesystem import Location, replacing
+from tallyhouse.sources.filesystem import replacing
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 # A line on which no quoted field is left open.
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?'
 WHOLE_RECORD_PATTERN = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z"
-# Files larger than this are worth a check of whether they can be split.
-LARGE_FILE_BYTES = 128 * 2**20
 
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 TASK_ROW_LIMIT = 2**33
@@ -34,17 +32,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
     replacing(rows.selectExpr(*fields), path).options(**options).save(format="csv")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file or a folder of parts, as text under its header's names unless given a schema.
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what `write_csv` wrote. A header or a value that does not fit the schema fails the read."""
+    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, schema)
 
-    A part whose header differs fails the read, and so does a value that does not fit a given schema.
 
-    Spark cannot split a file with line breaks inside quotes, so large files are first searched for those,
-    and split if they have none. A large feed that does have them should be delivered in parts.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read anyone's CSV file or folder of parts as text, under the names in its header.
+
+    A part whose header differs fails the read instead of shifting columns silently. The files are first
+    searched for line breaks inside quotes. Without any, Spark splits large files and takes any mix of line
+    endings. With some, each file is read by one task, and all must end their records in the same way.
     """
-    splittable = Location(spark, path).mean_file_size() > LARGE_FILE_BYTES and not _has_open_quotes(spark, path)
-    reader = spark.read.options(**DIALECT, multiLine=not splittable, enforceSchema=False)
-    return reader.csv(path, schema=schema, mode="FAILFAST" if schema else "PERMISSIVE")
+    reader = spark.read.options(**DIALECT, enforceSchema=False)
+    if _has_open_quotes(spark, path):
+        # Left to detect the ending itself, Spark would also rewrite it inside quotes.
+        reader = reader.options(multiLine=True, lineSep=_record_ending(spark, path))
+    return reader.csv(path)
 
 
 def with_line_numbers(fields: DataFrame, name: str) -> DataFrame:
@@ -66,3 +70,8 @@ def with_line_numbers(fields: DataFrame, name: str) -> DataFrame:
 def _has_open_quotes(spark: SparkSession, path: str) -> bool:
     line = F.col("value")
     return not spark.read.text(path).where(line.contains('"') & ~line.rlike(WHOLE_RECORD_PATTERN)).isEmpty()
+
+
+def _record_ending(spark: SparkSession, path: str) -> str:
+    header = spark.read.text(path, lineSep="\n").first().value
+    return "\r\n" if header.endswith("\r") else "\n"

@@ -30,11 +30,6 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name[0] not in hidden)
 
-    def mean_file_size(self) -> float:
-        """The size of this file, or the mean size of the files in this folder, in bytes."""
-        summary = self._system.getContentSummary(self._path)
-        return summary.getLength() / max(summary.getFileCount(), 1)
-
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import JOBS_AT_ONCE, in_parallel
 from tallyhouse.sources.catalog import register_table
-from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.csv_files import read_back, write_csv
 from tallyhouse.sources.curated import CURATED_TABLES, CuratedTable
 from tallyhouse.sources.filesystem import Location, replacing
 
@@ -107,7 +107,7 @@ def export_table(rows: DataFrame, layout: CuratedTable, folder: str) -> str:
 
 def read_export(spark: SparkSession, layout: CuratedTable, folder: str) -> DataFrame:
     """Read a curated table's CSV export back, with its declared schema."""
-    return read_csv(spark, _export_path(folder, layout), layout.schema)
+    return read_back(spark, _export_path(folder, layout), layout.schema)
 
 
 def _export_path(folder: str, layout: CuratedTable) -> str:

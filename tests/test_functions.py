@@ -1,6 +1,6 @@
 import datetime as dt
 import random
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from fractions import Fraction
 
 import pytest
@@ -59,6 +59,19 @@ def test_numbers(spark):
     assert parsed(spark, parsing.to_amount, expected) == expected
 
 
+def test_random_text_is_a_number_exactly_when_python_says_so(spark):
+    def plainly(text):
+        try:
+            value = Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        except InvalidOperation:
+            return 0
+        return value if abs(value) < 10**14 else 0
+
+    chance = random.Random(4)
+    texts = {"".join(chance.choices("00112345679..eE+- \t,", k=chance.randrange(1, 9))) for _ in range(20_000)}
+    assert parsed(spark, parsing.to_amount, texts) == {text: plainly(text) for text in texts}
+
+
 def test_ids(spark):
     ids = {"12": 12, " -3 ": -3, "12.0": 12, "9007199254740993": 2**53 + 1}
     ids |= dict.fromkeys(["12.5", "x", "", None, "9" * 20])

@@ -55,6 +55,26 @@ def test_no_sale_is_lost_when_the_year_is_replayed(spark, plans):
             assert not runs_out(demand[row.Brand], row.SafeStock, row.ProposedCycleWeeks, row.LeadWeeks)
 
 
+def test_safe_stock_and_releases_equal_a_plain_search(spark, plans, trading_year):
+    rows, demand = plans[trading_year], weekly_demand(spark, trading_year)
+
+    def peak(row, cycle):
+        return max(demand[row.Brand][week : week + cycle + row.LeadWeeks].sum() for week in range(WEEKS))
+
+    def spare(row):
+        return int(max(min(row.StockUnits - peak(row, row.CurrentCycleWeeks), round(row.WeeklyUnits * WEEKS)), 0))
+
+    assert [row.SafeStock for row in rows] == [peak(row, row.ProposedCycleWeeks) for row in rows]
+    known = [row for row in rows if row.Action != "unidentified"]
+    main = {row.Brand: row for row in sorted(known, key=lambda row: (row.InventoryAtRisk, row.VendorNumber))}
+    queue = sorted(
+        filter(spare, main.values()), key=lambda row: (-row.StockUnits / round(row.WeeklyUnits * WEEKS), *row[:2])
+    )
+    *emptied, last = taken = [row for row in queue if row.ReleasedUnits]
+    assert taken == queue[: len(taken)] and sum(row.ReleasedUnits > 0 for row in rows) == len(taken)
+    assert all(row.ReleasedUnits == spare(row) for row in emptied) and last.ReleasedUnits <= spare(last)
+
+
 @pytest.mark.parametrize(
     "rate, expected",
     [

@@ -1,3 +1,5 @@
+import csv
+import random
 from collections import Counter
 from types import SimpleNamespace
 
@@ -5,9 +7,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import csv_files
 from tallyhouse.sources.catalog import register_table
-from tallyhouse.sources.csv_files import read_csv, with_line_numbers, write_csv
+from tallyhouse.sources.csv_files import read_back, read_csv, with_line_numbers, write_csv
 from tallyhouse.sources.feeds import FeedError, read_csv_feed
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.stored_table import StoredTable
@@ -24,7 +25,31 @@ AWKWARD_TEXT = [
 def test_csv_keeps_every_value(spark, tmp_path):
     rows = frame(spark, first=AWKWARD_TEXT, place=range(len(AWKWARD_TEXT)), last=AWKWARD_TEXT)
     write_csv(rows.repartition(len(AWKWARD_TEXT)), str(tmp_path / "text.csv"))
-    assert read_csv(spark, str(tmp_path / "text.csv"), rows.schema).orderBy("place").collect() == rows.collect()
+    assert read_back(spark, str(tmp_path / "text.csv"), rows.schema).orderBy("place").collect() == rows.collect()
+
+
+@pytest.mark.parametrize("breaks", ["", "\n\r"])
+def test_csv_keeps_random_punctuation_and_other_tools_read_the_same(spark, tmp_path, breaks):
+    chance = random.Random(6)
+    texts = ["".join(chance.choices('ab""\\, \t#\'' + breaks, k=chance.randrange(1, 7))) for _ in range(15_000)]
+    rows = frame(spark, first=texts[0::3], second=texts[1::3], third=texts[2::3]).coalesce(1)
+    write_csv(rows, str(tmp_path))
+    assert read_csv(spark, str(tmp_path)).collect() == rows.collect()
+    assert read_back(spark, str(tmp_path), rows.schema).collect() == rows.collect()
+    with open(next(tmp_path.glob("part-*")), newline="") as part:
+        assert list(map(tuple, csv.reader(part)))[1:] == rows.collect()
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_line_breaks_inside_quotes_are_kept_whatever_ends_the_records(spark, tmp_path, ending):
+    values = ["a\r\nb", "a\nb", "a\rb"]
+    (tmp_path / "feed.csv").write_bytes(ending.join(["text", *(f'"{value}"' for value in values)]).encode())
+    assert [row.text for row in read_csv(spark, str(tmp_path / "feed.csv")).collect()] == values
+
+
+def test_mixed_line_endings_lose_no_record(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes(b"a,b\r\n1,2\n3,4\r\n")
+    assert read_csv(spark, str(tmp_path / "feed.csv")).collect() == [("1", "2"), ("3", "4")]
 
 
 def test_a_feed_is_read_by_header_name(spark, tmp_path):
@@ -51,8 +76,7 @@ def test_parts_with_different_headers_fail_instead_of_shifting_columns(spark, tm
 
 
 @pytest.fixture
-def small_splits(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 700)
+def small_splits(spark):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
         yield
 
@@ -73,7 +97,7 @@ def test_large_amounts_are_written_without_an_exponent(spark, tmp_path):
     write_csv(rows.coalesce(1), str(tmp_path))
     (part,) = tmp_path.glob("part-*")
     assert part.read_text().split()[1:5] == ["20000000.0", "-123456789.5", "33333333.333333332", "0.1"]
-    assert read_csv(spark, str(tmp_path), rows.schema).collect() == rows.collect()
+    assert read_back(spark, str(tmp_path), rows.schema).collect() == rows.collect()
 
 
 @pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
