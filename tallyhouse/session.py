@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     # Split the join partitions of dominant vendors and brands even where that costs a shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -2,8 +2,7 @@
 
 import datetime as dt
 import random
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,11 +31,6 @@ def feed_frame(spark: SparkSession, feed: str, rows: Rows) -> DataFrame:
     return spark.createDataFrame(feed_table(feed, rows))
 
 
-def frame(spark: SparkSession, **columns: Iterable) -> DataFrame:
-    """A DataFrame from its columns."""
-    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
-
-
 def write_feeds(folder: Path, **rows: Rows) -> str:
     """Write all six feeds as Parquet, those not given without rows."""
     for feed in FEED_COLUMNS:
@@ -48,19 +42,6 @@ def records(header: str, *rows: tuple) -> list[dict]:
     return [dict(zip(header.split(), row, strict=True)) for row in rows]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def worked_example_rows() -> dict[str, list[dict]]:
     return {
         "purchases": records(

@@ -9,6 +9,7 @@ from tallyhouse import Portfolio, crosscheck
 from tallyhouse.cli import named_queries
 from tallyhouse.sources.curated import CURATED_TABLES
 from tests.comparison import assert_matches_sql
+from tests.helpers import plan_of
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in crosscheck.statement_files()]
@@ -26,10 +27,6 @@ def shared_stages():
         yield
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def stage_plans(spark, monkeypatch):
     """The plans of the intermediate results that are materialized during a test."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import arithmetic, parsing
-from tests.feeds import frame, settings
+from tests.helpers import frame, settings
 
 # Made-up field values, clean and dirty, and what they should be read as.
 LABELS = {
@@ -67,6 +67,7 @@ def test_random_text_is_a_number_exactly_when_python_says_so(spark):
             return 0
         return value if abs(value) < 10**14 else 0
 
+    # Made-up strings, most of them deliberately malformed.
     chance = random.Random(4)
     texts = {"".join(chance.choices("00112345679..eE+- \t,", k=chance.randrange(1, 9))) for _ in range(20_000)}
     assert parsed(spark, parsing.to_amount, texts) == {text: plainly(text) for text in texts}

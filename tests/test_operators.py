@@ -11,7 +11,7 @@ from tallyhouse.operators.components import with_component
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_sorted_rows, top_rows, with_running_totals
 from tallyhouse.operators.totals import combine_totals
-from tests.feeds import frame, settings
+from tests.helpers import frame, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -95,7 +95,7 @@ def test_sorted_rows_are_numbered_in_order(rows, values):
 def test_top_rows_of_a_group_are_cut_before_the_shuffle(rows, peers):
     best = top_rows(rows.repartition(4), ["-value", "id"], 3, ["group"])
     assert Counter(row.group for row in best.collect()) == {group: min(3, len(peers[group])) for group in peers}
-    assert "Partial" in best._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan_of(best)
 
 
 def test_combined_totals_act_as_a_full_join_with_matching_null_keys(spark):
@@ -117,7 +117,7 @@ def test_lookup_of_a_table_too_large_to_broadcast_splits_the_hot_key(spark):
     with settings(spark, small_limits):
         joined = lookup(lines, lines.groupBy("key").count(), ["key"])
         assert Counter(row["count"] for row in joined.collect()) == {20_000: 20_000, 8: 40_000}
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
 
 
 def test_components_of_long_chains_hubs_and_lone_nodes(spark):

@@ -10,7 +10,8 @@ from tallyhouse.plans import rollups, scoring
 from tallyhouse.reports import management
 from tallyhouse.sources import curated
 from tests.comparison import assert_same_rows
-from tests.feeds import frame, records, settings, write_feeds
+from tests.feeds import records, write_feeds
+from tests.helpers import frame, settings
 
 
 @pytest.fixture(scope="module")

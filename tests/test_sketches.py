@@ -7,7 +7,7 @@ from tallyhouse import Portfolio
 from tallyhouse.functions.parsing import to_class, to_month
 from tallyhouse.sketches import estimates, queries
 from tallyhouse.sources.feeds import read_feed
-from tests.feeds import frame, settings
+from tests.helpers import frame, settings
 
 
 def assert_near_percentile(row, values):

@@ -13,7 +13,7 @@ from tallyhouse.sources.feeds import FeedError, read_csv_feed
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.workspace import materialize, shared_folder
-from tests.feeds import frame, settings
+from tests.helpers import frame, settings
 
 # Made-up text chosen to trip CSV parsers.
 AWKWARD_TEXT = [
@@ -30,6 +30,7 @@ def test_csv_keeps_every_value(spark, tmp_path):
 
 @pytest.mark.parametrize("breaks", ["", "\n\r"])
 def test_csv_keeps_random_punctuation_and_other_tools_read_the_same(spark, tmp_path, breaks):
+    # Made-up strings of the characters that mean something in CSV.
     chance = random.Random(6)
     texts = ["".join(chance.choices('ab""\\, \t#\'' + breaks, k=chance.randrange(1, 7))) for _ in range(15_000)]
     rows = frame(spark, first=texts[0::3], second=texts[1::3], third=texts[2::3]).coalesce(1)
