@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import written_table
 
 
 def with_component(nodes: DataFrame, key: str, links: DataFrame, name: str) -> DataFrame:
@@ -23,7 +23,7 @@ def with_component(nodes: DataFrame, key: str, links: DataFrame, name: str) -> D
         F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
     )
     while True:
-        edges = materialize(edges.distinct())
+        edges = written_table(edges.distinct(), "edges")
         neighbours = _neighbours(edges)
         if neighbours.where("lowest < node AND degree > 1").isEmpty():
             break

@@ -10,7 +10,7 @@ from tallyhouse.plans.measures import totals
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.sketches import estimates
 from tallyhouse.sources.feeds import read_feed
-from tallyhouse.workspace import materialize, scratch_folder
+from tallyhouse.workspace import materialize, written_table
 
 
 def approx_risk_thresholds(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +28,7 @@ def approx_risk_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 def approx_category_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Store a summary per class and month, and estimate active vendors and brands from the stored ones."""
     summaries = estimates.reach_summaries(read_feed(spark, folder, "retail_sales"))
-    path = scratch_folder(spark, "reach")
-    summaries.write.parquet(path)
-    return estimates.category_reach(spark.read.schema(summaries.schema).parquet(path))
+    return estimates.category_reach(written_table(summaries, "reach"))
 
 
 def approx_top_brands(spark: SparkSession, folder: str) -> DataFrame:

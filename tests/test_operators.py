@@ -130,3 +130,9 @@ def test_components_of_long_chains_hubs_and_lone_nodes(spark):
     one, other = zip(*links)
     found = with_component(frame(spark, node=expected), "node", frame(spark, one=one, other=other), "root")
     assert sorted(found.collect()) == sorted(expected.items())
+
+
+def test_a_chain_that_takes_many_passes_ends_as_one_component(spark):
+    nodes = spark.range(30_000)
+    found = with_component(nodes, "id", nodes.selectExpr("id", "id + 1 AS next"), "root")
+    assert found.groupBy("root").count().collect() == [(0, 30_000)]
