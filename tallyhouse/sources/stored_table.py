@@ -45,6 +45,10 @@ class StoredTable:
         """The deliveries taken so far, oldest first."""
         return [commit.delivery for commit in self._commits()]
 
+    def is_empty(self) -> bool:
+        """Whether the table has yet to take its first delivery."""
+        return not self._commits()
+
     def has(self, delivery: object) -> bool:
         """Whether the table has taken this delivery."""
         return str(delivery) in self.deliveries()
