@@ -6,8 +6,6 @@ keyword lists, menus and stuck generators in the second.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +13,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.frames import Carried, join_side, with_settled, words_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import top_rows
+from tallyhouse.workspace import written_table
 
 REPEAT_WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]"
-WHITE_SPACE = r" \t-\r"
-# Lower-case and caseless letters, with their accents. Most of a text is these.
-PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+# Lower-case and caseless letters, with their accents.
+PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # Capitals, digits, and the punctuation of ordinary sentences. Anything else falls into a last class.
 RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}¿。、，""")
 CHARACTER_BINS = len(RARER_CLASSES) + 3
@@ -42,35 +40,41 @@ class DivergenceRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.22
+    max_char_distance: float = 0.3
     max_word_distance: float = 0.3
     min_chars: int = 100
-    min_histogram_words: int = 50
-    chance_allowance: float = 0.5
+    min_histogram_words: int = 30
+    chance_allowance: float = 0.2
 
 
-def language_profiles(docs: DataFrame, common_words: int = 20, min_words: int = 20, min_docs: int = 10) -> DataFrame:
+def language_profiles(
+    docs: DataFrame, common_words: int = 20, common_word_chars: int = 5, min_chars: int = 100, min_docs: int = 10
+) -> DataFrame:
     """One row per `lang`, null included: its `char_shares`, its `common_words` and their `word_shares`.
 
-    Learned from all documents of at least `min_words` words; a language with fewer than `min_docs` of those gets
-    no profile. Character shares are medians over documents, so a minority of junk does not shift them.
+    Learned from all documents of at least `min_chars` characters; a language with fewer than `min_docs` of those
+    gets no profile. Character shares are medians over documents, so a minority of junk does not shift them. The
+    common words are the most frequent of up to `common_word_chars` characters: function words, not a topic's.
     """
-    samples = with_settled(docs.select("lang", "text"), words=words_of()).where(F.size("words") >= min_words)
+    samples = docs.select("lang", "text").where(F.length("text") >= max(min_chars, 1))
     # Shares are rounded so that a median needs a histogram of bounded size.
     shares = [F.floor(F.col("char_counts")[at] / F.col("n_chars") * 10_000 + 0.5) for at in range(CHARACTER_BINS)]
     characters = (
-        _with_character_counts(samples.select("lang", "text", F.size("words").alias("n_words")))
+        _with_character_counts(samples)
         .groupBy("lang")
-        .agg(F.array(*map(F.median, shares)).alias("medians"), F.sum("n_words").alias("n_words"), F.count("*").alias("n"))
-        .where(F.col("n") >= min_docs)
+        .agg(F.array(*map(F.median, shares)).alias("medians"), F.count("*").alias("n_docs"))
+        .where(F.col("n_docs") >= min_docs)
     )
-    frequencies = samples.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    short_word = F.when(F.length("word") <= common_word_chars, F.col("word")).alias("word")
+    words = samples.select("lang", F.explode(words_of()).alias("word"))
+    frequencies = written_table(words.groupBy("lang", short_word).count(), "word-counts")
     commonest = (
-        top_rows(frequencies, ["-count", "word"], common_words, within=["lang"], name="rank")
+        top_rows(frequencies.where("word IS NOT NULL"), ["-count", "word"], common_words, within=["lang"], name="rank")
         .groupBy("lang")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     )
-    return lookup(characters, commonest, ["lang"], "inner").select(
+    sizes = frequencies.groupBy("lang").agg(F.sum("count").alias("n_words"))
+    return lookup(lookup(characters, commonest, ["lang"]), sizes, ["lang"]).select(
         "lang",
         _normalised(F.col("medians")).alias("char_shares"),
         F.col("top.word").alias("common_words"),
@@ -117,16 +121,24 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 def _judged(docs: DataFrame, profiles: DataFrame | None, rules: DivergenceRules) -> DataFrame:
     profiles = join_side(language_profiles(docs) if profiles is None else profiles, "language-profiles")
-    rows = with_settled(_with_character_counts(lookup(docs, profiles, ["lang"])), words=words_of())
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
-    rows = with_settled(rows, n_words=F.size("words").cast("long"), lines=lines)
+    most_words = profiles.agg(F.max(F.array_size("common_words"))).first()[0] or 0
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    rows = with_settled(
+        _with_character_counts(lookup(docs, profiles, ["lang"])),
+        words=F.transform(words_of(), lambda word: F.xxhash64(word)),
+        lines=F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != ""),
+    )
+    rows = _with_window_hashes(rows)
+    common = [F.xxhash64(F.get("common_words", at)) for at in range(most_words)]
+    uses = F.array(*[F.size("words") - F.size(F.array_remove("words", word)) for word in common]).cast("array<int>")
     rows = with_settled(
         rows,
+        n_words=F.size("words").cast("long"),
         word_chars=F.col("n_chars") - F.col("char_counts")[0],
-        n_symbols=F.regexp_count("rarer", F.lit(SYMBOLS)).cast("long"),
+        n_symbols=F.regexp_count("rest", F.lit(SYMBOLS)).cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        n_repeat_words=_repeated_words(F.col("words")),
-        word_counts=F.transform("common_words", lambda word: F.col("n_words") - F.size(F.array_remove("words", word))),
+        n_repeat_words=_repeated_words(F.col("windows")),
+        word_counts=F.slice(uses, 1, F.array_size("common_words")),
     )
     n_words, n_chars = F.col("n_words"), F.col("n_chars")
     char_distance = jensen_shannon_distance(_normalised(F.col("char_counts")), F.col("char_shares"))
@@ -148,31 +160,48 @@ def _judged(docs: DataFrame, profiles: DataFrame | None, rules: DivergenceRules)
 
 
 def _with_character_counts(docs: DataFrame) -> DataFrame:
-    """Add `n_chars`, the `rarer` characters, and `char_counts`: white space, plain letters, rarer classes, the rest.
+    """Add `n_chars` and `char_counts`: white space, plain letters, the rarer classes, and all others.
 
-    Each class is counted in what the commoner ones leave, so only one pattern has to read the whole text.
+    Classes are counted in the `rest` of the text without spaces and a-z, so only one pattern reads all of it.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = with_settled(docs, n_chars=F.length(text).cast("long"), rest=F.regexp_replace(text, f"[{PLAIN_LETTERS}]+", ""))
-    rows = with_settled(rows, rarer=F.regexp_replace("rest", f"[{WHITE_SPACE}]+", ""))
+    rows = with_settled(
+        docs,
+        n_chars=F.length(text).cast("long"),
+        n_spaces=F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
+        rest=F.regexp_replace(text, "[a-z ]+", ""),
+    )
+
+    def in_rest(members: str) -> Column:
+        return F.length(F.regexp_replace("rest", f"[^{members}]+", ""))
+
     counts = [
-        F.length("rest") - F.length("rarer"),
-        F.col("n_chars") - F.length("rest"),
-        *[F.length(F.regexp_replace("rarer", f"[^{members}]+", "")) for members in RARER_CLASSES],
+        F.col("n_spaces") + in_rest(r"\t-\r"),
+        F.col("n_chars") - F.col("n_spaces") - F.length("rest") + in_rest(PLAIN_LETTERS),
+        *map(in_rest, RARER_CLASSES),
     ]
-    return with_settled(rows, char_counts=F.array(*counts, F.col("n_chars") - reduce(add, counts))).drop("rest")
+    classed = with_settled(rows, classed=F.array(*counts))
+    return classed.withColumn("char_counts", _with_rest(F.col("classed"), F.col("n_chars")).cast("array<long>"))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorted, equal windows are neighbours."""
-    count = F.size(words) - REPEAT_WINDOW + 1
+def _with_window_hashes(rows: DataFrame) -> DataFrame:
+    """Add `windows`: a 64-bit hash of every `REPEAT_WINDOW` consecutive hashes in `words`, by doubling the width."""
+    rows, width = rows.withColumn("windows", F.col("words")), 1
+    while width < REPEAT_WINDOW:
+        count = F.greatest(F.size("windows") - width, F.lit(0))
+        halves = F.slice("windows", 1, count), F.slice("windows", 1 + width, count)
+        doubled = F.zip_with(*halves, lambda left, right: left.bitwiseXOR(F.shiftleft(right, width)))
+        rows = with_settled(rows, doubled=doubled).drop("windows").withColumnRenamed("doubled", "windows")
+        width *= 2
+    return rows
 
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
+
+def _repeated_words(windows: Column) -> Column:
+    """How many words lie in a window that occurs twice. Sorted, equal windows are neighbours."""
 
     def repeated_starts(ascending: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["words"].isin(F.get(ascending, at - 1)["words"], F.get(ascending, at + 1)["words"])
+            return entry["hash"].isin(F.get(ascending, at - 1)["hash"], F.get(ascending, at + 1)["hash"])
 
         return F.sort_array(F.filter(ascending, has_twin)["start"])
 
@@ -180,10 +209,11 @@ def _repeated_words(words: Column) -> Column:
         added = F.least(start - so_far["start"], F.lit(REPEAT_WINDOW))
         return F.struct((so_far["words"] + added).alias("words"), start.alias("start"))
 
-    # A lambda over a one-element array names the sorted windows without putting them into a row.
-    starts = F.transform(F.array(F.sort_array(F.transform(F.sequence(F.lit(1), count), window))), repeated_starts)[0]
-    nothing = F.struct(F.lit(0).alias("words"), F.lit(-REPEAT_WINDOW).alias("start"))
-    return F.when(count > 1, F.aggregate(starts, nothing, cover)["words"]).otherwise(0).cast("long")
+    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
+    # A lambda over a one-element array names the sorted windows, which would otherwise be sorted for every use.
+    starts = F.transform(F.array(F.sort_array(numbered)), repeated_starts)[0]
+    covered = F.aggregate(starts, F.struct(F.lit(0).alias("words"), F.lit(-REPEAT_WINDOW).alias("start")), cover)
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered["words"]).otherwise(0).cast("long")
 
 
 def _total(numbers: Column) -> Column:

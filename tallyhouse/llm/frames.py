@@ -30,7 +30,8 @@ class Carried:
 
 def words_of(text: str = "text") -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]"), "")
+    # Java splits at one plain character much faster than at a pattern.
+    return F.array_remove(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\t-\r]", " "), " "), "")
 
 
 def text_key(text: str = "text") -> Column:
@@ -42,8 +43,10 @@ def with_settled(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row.
 
     Catalyst copies a plain alias into every filter and lambda that uses it, but never the output of a generator.
+    The values are computed in a projection below the generator, where they are compiled rather than interpreted.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    computed = rows.select("*", F.struct(*[value.alias(name) for name, value in columns.items()]).alias("_settled"))
+    return computed.select("*", F.inline(F.array("_settled"))).drop("_settled")
 
 
 def join_side(rows: DataFrame, purpose: str) -> DataFrame:
