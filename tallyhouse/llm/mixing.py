@@ -1,9 +1,9 @@
 """Mixing a corpus to target domain weights when documents belong to domains only by degrees. Spark SQL only.
 
 A document with n tokens, posterior p and sampling rate r is expected to give n x p x r tokens to a domain. The rates
-minimise the squared gap between these totals and the targets, subject to r >= 0, by projected gradient descent.
-The gradient for a document is its posteriors times one short vector, so a step is one aggregation over all
-documents, and the fitted rates are a formula that any table with posteriors can evaluate.
+minimise the squared gaps between these totals and the targets, each relative to its domain's size, subject to
+r >= 0, by projected gradient descent. The gradient for a document is its posteriors times one short vector, so a
+step takes only sums over the documents, and the fitted rates are a formula that any row can evaluate.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,8 +18,9 @@ from tallyhouse.llm.domains import DomainClassifier
 from tallyhouse.llm.frames import Carried, with_settled
 from tallyhouse.workspace import written_table
 
-# Every pass tries these step sizes. The first never raises the loss; the others speed past rates stuck at 0.
-STEP_SIZES = (1, 3, 10, 30, 100, 1000)
+# Every pass tries the gradient at these sizes, of which the first never raises the loss, and takes the best.
+PLAIN_STEPS = (1, 10, 100)
+PRECONDITIONED_STEPS = (0.1, 0.3, 1, 3)
 STEPS_PER_TABLE = 8
 LEAST_PROGRESS = 0.01
 RIDGE = 1e-4
@@ -57,19 +58,20 @@ def fit_mixture(
     tokens = available if tokens is None else tokens
     start, targets = tokens / max(available, 1), np.array(weights, float) / (sum(weights) or 1) * tokens
 
-    overlap = _domain_totals(table, F.col("posteriors"), len(weights), len(weights))
-    masses = overlap.sum(axis=0)
-    # Gaps are weighed by the inverse overlap of the domains, so that rare or similar domains converge as fast as any.
-    metric = np.linalg.pinv(overlap + RIDGE * np.diag(masses), hermitian=True)
+    masses = _domain_totals(table, F.array(F.lit(1.0)), 1, len(weights))[0]
+    scaling = np.linalg.pinv(np.diag(masses))
 
     def loss(totals: np.ndarray) -> float:
-        return (totals - targets) @ metric @ (totals - targets)
+        return (totals - targets) @ scaling @ (totals - targets)
 
     table, expected, steps, stored = table.withColumn("rate", F.lit(start)), masses * start, [], 0
-    while np.any(np.abs(expected - targets) > tolerance * tokens):
+    while np.any(np.abs(gaps := expected - targets) > tolerance * tokens):
         current = with_settled(table, current=_descended(F.col("rate"), steps[stored:]))
-        trials = [tuple((size * metric @ (expected - targets)).tolist()) for size in STEP_SIZES]
-        rates = F.array(*[_descended(F.col("current"), [trial]) for trial in trials])
+        # Undoing the overlap of domains, among the documents that can still give way, saves hundreds of plain steps.
+        overlap = _domain_totals(current.where("current > 0"), F.col("posteriors"), len(weights), len(weights))
+        preconditioned = np.linalg.pinv(overlap + RIDGE * np.diag(masses)) @ gaps
+        trials = [*np.outer(PLAIN_STEPS, scaling @ gaps), *np.outer(PRECONDITIONED_STEPS, preconditioned)]
+        rates = F.transform(_vectors(trials), lambda trial: _projected(F.col("current"), trial))
         outcomes = _domain_totals(current, rates, len(trials), len(weights))
         best = int(np.argmin([loss(totals) for totals in outcomes]))
         if loss(outcomes[best]) >= (1 - LEAST_PROGRESS) * loss(expected):
@@ -78,7 +80,7 @@ def fit_mixture(
             table = written_table(current.selectExpr("n_tokens", "posteriors", "current AS rate"), "rates")
             stored = len(steps)
         expected = outcomes[best]
-        steps.append(trials[best])
+        steps.append(tuple(trials[best].tolist()))
     return Mixture(start, tuple(steps), tuple(targets.tolist()), tuple(expected.tolist()))
 
 
@@ -120,14 +122,18 @@ def mix_documents(
     return carried.restore(drawn.withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))))
 
 
+def _projected(rate: Column, step: Column) -> Column:
+    """The rate lowered by the step's product with the posteriors, but not below 0."""
+    parts = F.zip_with("posteriors", step, lambda posterior, pull: posterior * pull)
+    return F.greatest(F.lit(0.0), F.aggregate(parts, rate, lambda left, part: left - part))
+
+
 def _descended(rate: Column, steps: Sequence[Sequence[float]]) -> Column:
-    """The rate after these steps: each lowers it by the step's product with the posteriors, but not below 0."""
+    return F.aggregate(_vectors(steps), rate, _projected) if steps else rate
 
-    def projected(before: Column, step: Column) -> Column:
-        parts = F.zip_with("posteriors", step, lambda posterior, pull: posterior * pull)
-        return F.greatest(F.lit(0.0), F.aggregate(parts, before, lambda left, part: left - part))
 
-    return F.aggregate(F.array(*[array_literal(step, "double") for step in steps]), rate, projected) if steps else rate
+def _vectors(steps: Sequence[Sequence[float]]) -> Column:
+    return F.array(*[array_literal(step, "double") for step in steps])
 
 
 def _domain_totals(table: DataFrame, rates: Column, count: int, domains: int) -> np.ndarray:

@@ -61,7 +61,8 @@ def test_projection_reaches_targets_that_need_many_rates_at_zero(spark):
     mixture = fit_mixture(members, [0.15, 0.25, 0.6])
     rates = np.array(members.select(mixture.rate()).collect()).ravel()
     assert rates.min() == 0 and np.mean(rates == 0) > 0.5
-    assert (rates * tokens) @ posteriors == pytest.approx(mixture.targets, rel=1e-3)
+    assert (rates * tokens) @ posteriors == pytest.approx(mixture.targets, rel=1e-5)
+    assert len(mixture.steps) < 30
 
 
 def test_targets_out_of_reach_give_the_nearest_totals(spark):
