@@ -5,6 +5,8 @@ Amounts are therefore added as decimals, and a measure becomes a double in a sin
 mathematically equal measures end as the same double.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,13 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 TOTAL = "decimal(28,4)"
 # A prorated amount, carried to more decimals than a double resolves. It must stay below 1e19.
 PRORATED = "decimal(37,18)"
+# The value of stock is a product of amounts, and needs more digits than one decimal has. It is carried as the
+# sum of these two parts: whole ten-thousandths, and what is left of one.
+PARTS = "struct<coarse: decimal(38,4), fine: decimal(19,18)>"
 
 TICKS_PER_UNIT = 10_000
+# Long multiplication takes this many ticks as one digit.
+LIMB = 10**12
 
 
 def ticks(amount: ColumnOrName) -> Column:
@@ -56,12 +63,57 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def prorated(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """`amount * part / whole` as a decimal that can be summed further; 0 unless `whole` is positive.
+    """`prorated_parts` as one decimal that can be summed further."""
+    return _let(prorated_parts(amount, part, whole), lambda parts: _fine_total(parts).cast(PRORATED))
+
+
+def prorated_parts(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """`amount * part / whole` as `PARTS`, right to 18 decimals at every size; 0 unless `whole` is positive.
 
-    Spark divides to 18 decimals only if the dividend has at most 20 integer digits. Products too
-    large for that (from 1e16) are prorated at double precision instead.
+    This is long division of integer ticks. The product is formed in two digits of `part`, so that no step outgrows
+    a decimal while the operands are below 1e20, and only the last remainder is ever rounded.
     """
-    amount, part, whole = as_column(amount), as_column(part), as_column(whole)
-    exact = F.try_multiply(amount, ticks(part)).try_cast("decimal(24,4)") / ticks(whole)
-    rounded = amount.cast("double") * (part.cast("double") / whole.cast("double"))
-    return F.when(whole > 0, F.coalesce(exact.cast(PRORATED), rounded.cast(PRORATED))).otherwise(0)
+
+    def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+        return ((dividend - dividend % divisor) / divisor).cast("decimal(34,0)")
+
+    def divided(given: Column) -> Column:
+        high = given["amount"] * whole_quotient(given["part"], LIMB)
+        low = high % given["whole"] * LIMB + given["amount"] * (given["part"] % LIMB)
+
+        def parts(digits: Column) -> Column:
+            coarse = whole_quotient(digits[0], given["whole"]) * LIMB + whole_quotient(digits[1], given["whole"])
+            tick = F.expr(f"{1 / TICKS_PER_UNIT}BD")
+            fine = (digits[1] % given["whole"] * tick).cast("decimal(24,4)") / given["whole"]
+            return F.struct(coarse * tick, fine).cast(PARTS)
+
+        return _let(F.array(high, low), parts)
+
+    operands = {"amount": amount, "part": part, "whole": whole}
+    given = F.struct(*[ticks(value).cast("decimal(24,0)").alias(name) for name, value in operands.items()])
+    return F.when(as_column(whole) > 0, _let(given, divided)).otherwise(F.expr("struct(0, 0)").cast(PARTS))
+
+
+def in_parts(value: ColumnOrName) -> Column:
+    """A decimal or a double as `PARTS`."""
+    coarse = as_column(value).cast("decimal(38,4)")
+    return F.struct(coarse, F.zeroifnull(as_column(value).try_cast(PRORATED) - coarse.try_cast(PRORATED))).cast(PARTS)
+
+
+def nearest_double(parts: Column) -> Column:
+    """The double nearest to the sum of `PARTS`. From 1e19 on, doubles lie too far apart for the fine part to count."""
+    return F.when(F.abs(parts["coarse"]) < 9e18, _fine_total(parts).cast("double")).otherwise(parts["coarse"])
+
+
+def sum_of_parts(parts: Column) -> Column:
+    """Aggregate: the `nearest_double` to the exact sum of `PARTS`, and 0 without rows."""
+    return nearest_double(F.struct(*[F.zeroifnull(F.sum(parts[name])).alias(name) for name in ("coarse", "fine")]))
+
+
+def _fine_total(parts: Column) -> Column:
+    return parts["coarse"].cast(PRORATED) + parts["fine"]
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

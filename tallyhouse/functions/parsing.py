@@ -74,6 +74,14 @@ def to_id(text: ColumnOrName) -> Column:
     return F.when(text.contains("."), F.regexp_replace(text, r"\.0*\s*\z", "")).otherwise(text).try_cast("bigint")
 
 
+def to_standard_date(text: ColumnOrName, pattern: str) -> Column:
+    """Text in a Spark datetime pattern, such as `M/d/yyyy[ HH:mm:ss]`, rewritten for `to_moment`; null if unreadable."""
+    # Read as UTC, no time falls into an hour that the session's zone skips.
+    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit("|Z")), F.lit(f"{pattern}|X"))
+    seconds = F.make_dt_interval(secs=F.unix_seconds(instant))
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds).cast("string")
+
+
 def to_moment(text: ColumnOrName) -> Column:
     """`yyyy-MM-dd` with an optional `HH:mm:ss` as a timestamp without zone, otherwise null."""
     text = as_column(text)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import PRORATED, prorated, ratio
+from tallyhouse.functions.arithmetic import PRORATED, nearest_double, prorated, prorated_parts, ratio
 from tallyhouse.operators.joins import lookup_totals
 from tallyhouse.operators.totals import combine_totals
 from tallyhouse.plans import ledger, measures
@@ -102,20 +102,21 @@ def inventory_position() -> dict[str, Column]:
     }
 
 
-def inventory_at_risk() -> dict[str, Column]:
-    """Unsold units at their average cost, or at the list price where no positive cost is known."""
+def inventory_at_risk() -> Column:
+    """Unsold units at their average cost, or at the list price where no positive cost is known, in exact parts."""
     paid_for = (F.col("PurchaseCost") > 0) & (F.col("PurchaseQuantity") > 0)
     cost = F.when(paid_for, F.col("PurchaseCost")).otherwise(F.col("ListCostSum"))
     units = F.when(paid_for, F.col("PurchaseQuantity")).otherwise(F.col("ListEntries"))
-    return {"InventoryAtRisk": prorated(cost, "UnsoldQuantity", units)}
+    return prorated_parts(cost, "UnsoldQuantity", units)
 
 
 def brand_performance(joined: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The brand fact from `join_totals`: all its measures, and whichever labels were carried."""
+    """The brand fact from `join_totals`: all its measures, whichever labels were carried, and the unrounded ExactRisk."""
     ratios = measures.turnover_ratios() | measures.sell_through() | measures.weighted_lead_time()
     measured = with_profit(joined).withColumns(ratios | unit_economics() | inventory_position())
-    fact = measured.withColumns(inventory_at_risk())
-    return fact.drop(*set(fact.columns).difference(within, BRAND_PERFORMANCE.columns))
+    fact = measured.withColumn("ExactRisk", inventory_at_risk())
+    fact = fact.withColumn("InventoryAtRisk", nearest_double(F.col("ExactRisk")))
+    return fact.drop(*set(fact.columns).difference(within, BRAND_PERFORMANCE.columns, ["ExactRisk"]))
 
 
 def brand_profit(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:

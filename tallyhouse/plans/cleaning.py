@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import to_amount, to_class, to_label, to_moment, whole_days
+from tallyhouse.functions.parsing import to_amount, to_class, to_label, to_moment, to_standard_date, whole_days
 from tallyhouse.sources.feeds import DATE_COLUMNS, NUMBER_COLUMNS
 
 
@@ -25,8 +25,10 @@ def coerce_numbers(lines: DataFrame) -> DataFrame:
     return _convert(lines, NUMBER_COLUMNS, to_amount)
 
 
-def coerce_dates(lines: DataFrame) -> DataFrame:
-    """Turn dates into timestamps without zone; unreadable ones become null."""
+def coerce_dates(lines: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Turn dates, standard or in a Spark datetime pattern, into timestamps without zone; unreadable ones become null."""
+    if date_format:
+        lines = _convert(lines, DATE_COLUMNS, lambda name: to_standard_date(name, date_format))
     return _convert(lines, DATE_COLUMNS, to_moment)
 
 

@@ -7,15 +7,21 @@ divisor is positive.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import PRORATED, TOTAL, exact_sum, percent, ratio
+from tallyhouse.functions.arithmetic import PRORATED, TOTAL, exact_sum, in_parts, percent, ratio, sum_of_parts
 
 # Measures with more than the four decimals of an amount.
-FINE_MEASURES = ("AllocatedFreight", "AdjustedProfit", "InventoryAtRisk", "EndingInventoryRetailValue")
+FINE_MEASURES = ("AllocatedFreight", "AdjustedProfit")
 
 
 def totals(*names: str) -> list[Column]:
-    """Aggregates: the exact sum of each measure under its own name, from decimals or doubles."""
-    return [exact_sum(name, PRORATED if name in FINE_MEASURES else TOTAL).alias(name) for name in names]
+    """Aggregates: the exact sum of each measure under its own name, as a decimal but for InventoryAtRisk."""
+
+    def total(name: str) -> Column:
+        if name == "InventoryAtRisk":
+            return sum_of_parts(in_parts(name))
+        return exact_sum(name, PRORATED if name in FINE_MEASURES else TOTAL)
+
+    return [total(name).alias(name) for name in names]
 
 
 def margins() -> dict[str, Column]:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import TOTAL, exact_mean, exact_sum, percent
+from tallyhouse.functions.arithmetic import TOTAL, exact_mean, exact_sum, in_parts, percent, sum_of_parts
 from tallyhouse.functions.columns import for_output
 from tallyhouse.operators.joins import with_figures
 from tallyhouse.operators.totals import every_value, stack
@@ -29,15 +29,19 @@ def vendor_rollup(brands: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     description = [
         _leading_name(),
         F.count_distinct("Brand").alias("BrandCount"),
-        F.count_distinct("Classification").alias("CategoryCount"),
+        # Classes are a short list of codes. A second distinct count would triple the rows of the fact.
+        F.size(F.collect_set("Classification")).alias("CategoryCount"),
         F.max("InvoiceCount").alias("InvoiceCount"),
     ]
+    at_risk = F.col("ExactRisk") if "ExactRisk" in brands.columns else in_parts("InventoryAtRisk")
     summed = brands.groupBy(*within, "VendorNumber").agg(
         *(description if "VendorName" in brands.columns else []),
         *measures.totals(
-            "PurchaseQuantity", "SalesQuantity", "PurchaseCost", "Revenue", "ExciseTax", "InventoryAtRisk",
-            "UnsoldQuantity", "BeginningInventoryUnits", "EndingInventoryUnits", "EndingInventoryRetailValue",
+            "PurchaseQuantity", "SalesQuantity", "PurchaseCost", "Revenue", "ExciseTax", "UnsoldQuantity",
+            "BeginningInventoryUnits", "EndingInventoryUnits",
         ),
+        F.sum(F.col("EndingInventoryRetailValue").cast("decimal(38,8)")).alias("EndingInventoryRetailValue"),
+        sum_of_parts(at_risk).alias("InventoryAtRisk"),
         F.sum("PurchaseLineCount").alias("PurchaseLineCount"),
         *_lead_totals(),
         # Like InvoiceCount, this is a vendor total already, repeated on every brand row.

@@ -114,6 +114,26 @@ def test_quotients_and_shares_are_the_nearest_doubles_to_the_true_values(spark):
         assert abs(Fraction(share) - (a * b / c if c > 0 else 0)) < Fraction(1, 10**18)
 
 
+def test_prorating_is_exact_at_every_size(spark):
+    chance = random.Random(3)
+
+    def amount(digits: int) -> Decimal:
+        return Decimal(chance.randint(-(10**digits), 10**digits)).scaleb(-4)
+
+    cases = [(amount(chance.randint(1, 22)), amount(size), abs(amount(size)) + 1) for size in [*range(1, 23)] * 20]
+    cases = [(a, b, c) for a, b, c in cases if abs(a * b / c) < 10**18]
+    rows = spark.createDataFrame(cases, "a decimal(38,4), b decimal(38,4), c decimal(38,4)")
+    for *operands, share in rows.select("*", arithmetic.prorated("a", "b", "c")).collect():
+        a, b, c = map(Fraction, operands)
+        assert abs(Fraction(share) - a * b / c) <= Fraction(1, 2 * 10**18)
+
+
+def test_dates_in_another_format(spark):
+    dates = {"1/5/2025": "2025-01-05 00:00:00", " 3/9/2025 02:30:00": "2025-03-09 02:30:00"}
+    dates |= dict.fromkeys(["2/30/2025", "2025-01-05", "1/5/25", "", None])
+    assert parsed(spark, lambda text: parsing.to_standard_date(text, "M/d/yyyy[ HH:mm:ss]"), dates) == dates
+
+
 def test_prorating_huge_amounts_does_not_overflow(spark):
     huge = F.lit(Decimal(9 * 10**17)).cast("decimal(38,4)")
     assert spark.range(1).select(arithmetic.prorated(huge, huge, huge * 2)).first()[0] == 45 * 10**16
