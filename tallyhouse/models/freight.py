@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import TICKS_PER_UNIT, ticks
+from tallyhouse.functions.arithmetic import exact_mean, quotient
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.cleaning import coerce_numbers
 
@@ -18,29 +18,25 @@ def expected_freight(invoices: DataFrame, min_invoices: int = 5, overcharge_fact
         .select("LineSeq", "VendorNumber", "Dollars", "Freight")
         .where("VendorNumber IS NOT NULL AND Dollars > 0 AND Freight > 0")
     )
-    value, freight = ticks("Dollars"), ticks("Freight")
-    moments = charged.groupBy("VendorNumber").agg(
-        F.count("*").alias("n"),
-        F.sum(value).alias("x"),
-        F.sum(freight).alias("y"),
-        F.try_sum(value * value).alias("xx"),
-        F.try_sum(value * freight).alias("xy"),
-        F.regr_slope("Freight", "Dollars").alias("RoundedSlope"),
-        (F.max("Dollars") > F.min("Dollars")).alias("Varies"),
+    extremes = charged.groupBy("VendorNumber").agg(
+        F.min("Dollars").alias("Lowest"),
+        (F.max("Dollars") - F.min("Dollars")).alias("Spread"),
+        F.max("Freight").alias("Dearest"),
     )
-    # Integer moments make the slope independent of row order. Spark's own steps in if they overflow.
-    covariance = F.expr("double(try_multiply(n, xy) - try_multiply(x, y))")
-    variance = F.expr("double(try_multiply(n, xx) - try_multiply(x, x))")
-    slope = F.coalesce(F.try_divide(covariance, variance), "RoundedSlope")
-    in_dollars = F.col("n") * float(TICKS_PER_UNIT)
-    lines = moments.select(
-        "VendorNumber",
-        F.col("n").alias("VendorInvoices"),
-        F.when(F.col("Varies") & (F.col("n") >= min_invoices), slope).alias("Slope"),
-        (F.col("x") / in_dollars).alias("MeanDollars"),
-        (F.col("y") / in_dollars).alias("MeanFreight"),
+    # Scaled to lie between 0 and 1, any number of terms of any size add up as decimals, the same in every order.
+    scaled = lookup(charged, extremes, ["VendorNumber"]).withColumns(
+        {"x": quotient(F.col("Dollars") - F.col("Lowest"), "Spread"), "y": quotient("Freight", "Dearest")}
     )
-    expected = F.expr("MeanFreight + Slope * (Dollars - MeanDollars)")
+    terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
+    moments = scaled.groupBy("VendorNumber", "Lowest", "Spread", "Dearest").agg(
+        F.count("*").alias("VendorInvoices"),
+        quotient(F.sum("Freight"), F.count("*")).alias("MeanFreight"),
+        *[exact_mean(F.expr(term)).alias(f"Mean_{name}") for name, term in terms.items()],
+    )
+    slope = F.expr("try_divide(Mean_xy - Mean_x * Mean_y, Mean_xx - Mean_x * Mean_x)")
+    lines = moments.withColumn("Slope", F.when(F.col("VendorInvoices") >= min_invoices, slope))
+    offset = quotient(F.col("Dollars") - F.col("Lowest"), "Spread") - F.col("Mean_x")
+    expected = F.col("MeanFreight") + F.col("Slope") * offset * F.col("Dearest")
     overcharged = (expected > 0) & (F.col("Freight") > expected * overcharge_factor)
     return lookup(charged, lines, ["VendorNumber"]).select(
         *charged.columns,

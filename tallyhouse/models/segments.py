@@ -18,7 +18,6 @@ from tallyhouse.workspace import materialize
 
 # The search ends when at most this share of vendors is nearer to another segment than to its own.
 SETTLED_SHARE = 0.01
-MAX_STEPS = 200
 # Squared distances below this are the rounding noise of a mean of equal points.
 NOISE = 1e-24
 
@@ -58,7 +57,8 @@ def _settle(points: DataFrame, axes: Sequence[str], membership: Column) -> tuple
     """Move vendors to the nearest centre until hardly any would move. Returns the membership and its segments."""
     segments = _summarise(points, axes, membership, membership)
     tolerated_moves = SETTLED_SHARE * sum(segment.size for segment in segments.values())
-    for _ in range(MAX_STEPS if segments else 0):
+    # Every step that moves a vendor tightens the fit, so no membership comes twice and the search ends.
+    while segments:
         centres = _with_spare_centres(points, axes, {number: segment.centre for number, segment in segments.items()})
         nearest = _nearest(axes, centres)["number"]
         moved = _summarise(points, axes, nearest, membership)

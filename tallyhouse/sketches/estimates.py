@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import to_class, to_month
@@ -37,15 +37,20 @@ def reach_summaries(sales: DataFrame) -> DataFrame:
 
 def category_reach(summaries: DataFrame) -> DataFrame:
     """Active vendors and brands per class, in each month and up to it, from `reach_summaries` alone."""
+
+    def estimate(sketch: Column) -> Column:
+        # A sketch that was never merged estimates from its history, which repeats and partitioning change.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
     so_far = Window.partitionBy("Classification").orderBy("SalesMonth")
     return summaries.where("SalesMonth IS NOT NULL").select(
         "Classification",
         "SalesMonth",
         "LineCount",
-        F.hll_sketch_estimate("Vendors").alias("VendorCount"),
-        F.hll_sketch_estimate("Brands").alias("BrandCount"),
-        F.hll_sketch_estimate(F.hll_union_agg("Vendors").over(so_far)).alias("VendorsToDate"),
-        F.hll_sketch_estimate(F.hll_union_agg("Brands").over(so_far)).alias("BrandsToDate"),
+        estimate(F.col("Vendors")).alias("VendorCount"),
+        estimate(F.col("Brands")).alias("BrandCount"),
+        estimate(F.hll_union_agg("Vendors").over(so_far)).alias("VendorsToDate"),
+        estimate(F.hll_union_agg("Brands").over(so_far)).alias("BrandsToDate"),
     )
 
 

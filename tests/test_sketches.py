@@ -47,6 +47,16 @@ def test_reach_is_close_to_exact_counts(spark, request, feeds):
         assert list(row[3:]) == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_reach_is_the_same_however_lines_are_repeated_or_partitioned(spark):
+    lines = spark.range(9_000, numPartitions=1).selectExpr(
+        "id AS Brand", "id % 2500 AS VendorNo", "'1' AS Classification", "IF(id < 6000, '2025-01-01', '2025-02-01') AS SalesDate"
+    )
+    inputs = [lines, lines.union(lines), lines.repartition(7)]
+    reaches = [estimates.category_reach(estimates.reach_summaries(rows)).drop("LineCount") for rows in inputs]
+    first, *others = [sorted(reach.collect()) for reach in reaches]
+    assert others == [first, first]
+
+
 def test_busiest_brands_among_more_than_the_sketch_tracks(spark):
     brands = [*np.random.default_rng(2).zipf(1.1, 300_000).tolist(), None]
     counts = Counter(brands[:-1])
