@@ -1,119 +1,128 @@
-"""An ordering plan that frees a set share of inventory at risk without losing sales.
+"""An ordering plan for the coming year that frees a set share of inventory at risk without losing sales.
 
-Stock is topped up at a fixed cycle. What is on hand and on order must then last one cycle plus the lead
-time, so a brand's *safe stock* is the most it sold in any span of that length in the past year: replayed
-against that year, such a level never runs out. Stock above it can be released by pausing orders, as far
-as a year's sales would use it up. A brand that holds less is left as it is.
+Demand is taken to repeat the past 52 weeks. Each vendor's brand gets one schedule: rest for PauseWeeks, then order
+OrderQuantity every ProposedCycleWeeks until YearOrderUnits have been ordered. The quantity is the least that keeps
+up with every week's demand, and the year's total falls short of demand by exactly the units released, so the
+schedule itself leads to the planned closing stock. Only ShortUnits, the demand that today's stock cannot cover
+before a first order could arrive, is beyond any schedule; it is reported for expediting.
 
-Stock that can go at the present cycle is released first, starting where it covers the most weeks of
-demand. Only if that falls short are cycles halved, which lowers safe stock at the price of more orders.
-If even that is not enough, the plan releases what is safe and misses the target.
+Stock is released down to a *safe stock*, the most ever sold in one cycle plus the lead time, starting where it
+covers the most weeks of demand. Only if that falls short are cycles halved, which lowers safe stock at the price
+of more orders. Whatever of the target is still out of reach is reported as TargetShortfall.
 """
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import PRORATED, exact_sum, ratio
+from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.columns import for_output
 from tallyhouse.functions.parsing import to_amount, to_day
 from tallyhouse.operators.joins import lookup, with_figures
 from tallyhouse.operators.ordering import with_running_totals
+from tallyhouse.plans.cleaning import with_vendor_number
 from tallyhouse.plans.measures import totals
 from tallyhouse.workspace import materialize
 
 SUPPLY_KEY = ["VendorNumber", "Brand"]
-# Seven-day periods needed to cover a year.
-WEEKS = 53
+WEEKS = 52
 # Assumed where no purchase line tells a lead time.
 DEFAULT_LEAD_WEEKS = 4
+RELEASED_VALUE = "decimal(38,8)"
 
 
 def replenishment_plan(
     brands: DataFrame, purchases: DataFrame, sales: DataFrame, as_of: dt.date, reduction_rate: float = 0.10
 ) -> DataFrame:
-    """Per vendor and brand of the brand fact: how often and how much to order, and the stock to release.
+    """Per vendor and brand of the brand fact: when, how often and how much to order, and the stock that leaves.
 
-    Ordering rests for PauseWeeks, and then takes OrderQuantity units every ProposedCycleWeeks on average.
+    An order placed at the start of a week arrives LeadWeeks later. Units still on order at the year's end count
+    as stock. TargetShortfall is the whole portfolio's, and the same on every row.
     """
     positions = materialize(_positions(brands, purchases, sales, as_of))
-    planned = lookup(positions, _releases(positions, reduction_rate), SUPPLY_KEY)
-    planned = planned.fillna({"ReleasedUnits": 0, "Halved": False})
-
-    halved, released, weekly = F.col("Halved"), F.col("ReleasedUnits"), F.col("YearUnits") / WEEKS
-    cycle = F.when(halved, F.col("HalfCycleWeeks")).otherwise(F.col("CycleWeeks"))
+    target = positions.agg(*totals("InventoryAtRisk")).first()[0] * reduction_rate
+    releases = materialize(_releases(positions, target))
+    missed = releases.agg(F.greatest(target - F.zeroifnull(F.sum("Value")), F.lit(0.0)).alias("TargetShortfall"))
+
+    halved, released = F.col("Halved"), F.col("ReleasedUnits")
+    chosen = lookup(positions, releases, SUPPLY_KEY).fillna({"ReleasedUnits": 0, "Halved": False}).withColumns(
+        {
+            "ProposedCycleWeeks": F.when(halved, F.col("HalfCycleWeeks")).otherwise(F.col("CycleWeeks")),
+            "SafeStock": F.when(halved, F.col("HalfSafeStock")).otherwise(F.col("SafeStock")),
+        }
+    )
     action = (
         F.when(F.col("VendorNumber").isNull() | F.col("Brand").isNull(), "unidentified")
-        .when(weekly == 0, "stop_ordering")
+        .when(F.col("ShortUnits") > 0, "expedite")
+        .when(F.col("YearOrderUnits") == 0, "stop_ordering")
         .when(halved, "order_more_often")
         .when(released > 0, "pause_orders")
         .otherwise("keep")
     )
-    return planned.select(
+    return with_figures(_with_schedule(chosen), missed).select(
         *SUPPLY_KEY,
         action.alias("Action"),
-        weekly.alias("WeeklyUnits"),
+        (F.col("YearUnits") / WEEKS).alias("WeeklyUnits"),
         "LeadWeeks",
         F.col("CycleWeeks").alias("CurrentCycleWeeks"),
-        cycle.alias("ProposedCycleWeeks"),
-        F.ceil(F.col("YearUnits") * cycle / WEEKS).alias("OrderQuantity"),
-        F.when(halved, F.col("HalfSafeStock")).otherwise(F.col("SafeStock")).alias("SafeStock"),
+        "ProposedCycleWeeks",
+        "PauseWeeks",
+        "OrderQuantity",
+        "YearOrderUnits",
+        "SafeStock",
         "StockUnits",
         "ReleasedUnits",
-        F.floor(ratio(released, weekly)).alias("PauseWeeks"),
+        "ShortUnits",
+        "UnitValue",
         "InventoryAtRisk",
         (F.col("InventoryAtRisk") - released * F.col("UnitValue")).alias("PlannedInventoryAtRisk"),
+        "TargetShortfall",
     )
 
 
 def _positions(brands: DataFrame, purchases: DataFrame, sales: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per vendor and brand: stock, demand, lead time, and safe stock at the present and the halved cycle."""
-    supplies = materialize(_supplies(brands))
+    """Per vendor and brand: stock, demand, lead time, and safe stock at the present and the halved cycle.
+
+    Element n of SoldBy is the units sold in the first n weeks.
+    """
     receipts = _in_past_year(purchases, "ReceivingDate", "Quantity", as_of)
-    weeks_with_receipts = F.expr("bit_count(bit_or(shiftleft(1L, Week)))")
-    rhythm = receipts.groupBy(*SUPPLY_KEY).agg(weeks_with_receipts.alias("OrderWeeks"))
-    shelves = _shelves(supplies, _in_past_year(sales, "SalesDate", "SalesQuantity", as_of))
+    rhythm = receipts.groupBy(*SUPPLY_KEY).agg(F.expr("bit_count(bit_or(shiftleft(1L, Week))) AS OrderWeeks"))
+    sold = _in_past_year(with_vendor_number(sales), "SalesDate", "SalesQuantity", as_of)
+    weeks = for_output(sold.groupBy(*SUPPLY_KEY, "Week").agg(F.sum("Units").alias("Units")))
+    so_far = ", ".join(f"coalesce(sum(IF(Week < {count}, Units, NULL)), 0)" for count in range(WEEKS + 1))
+    demand = weeks.groupBy(*SUPPLY_KEY).agg(F.expr(f"array({so_far})").alias("SoldBy"))
 
     cycle = F.ceil(WEEKS / F.coalesce("OrderWeeks", F.lit(1)))
     return (
-        lookup(lookup(supplies, rhythm, SUPPLY_KEY), shelves, ["Brand"])
-        .withColumns({"CycleWeeks": cycle, "HalfCycleWeeks": F.ceil(cycle / 2)})
+        lookup(lookup(_supplies(brands), rhythm, SUPPLY_KEY), demand, SUPPLY_KEY)
+        .withColumn("SoldBy", F.coalesce("SoldBy", F.array_repeat(F.lit(0.0), WEEKS + 1)))
+        .withColumns({"YearUnits": F.col("SoldBy")[WEEKS], "CycleWeeks": cycle, "HalfCycleWeeks": F.ceil(cycle / 2)})
         .withColumns({"SafeStock": _peak_demand("CycleWeeks"), "HalfSafeStock": _peak_demand("HalfCycleWeeks")})
-        .drop("SoldSince")
     )
 
 
 def _supplies(brands: DataFrame) -> DataFrame:
-    """The brand fact without its classes."""
+    """The brand fact without its classes.
+
+    The scorecard may credit one shelf to several classes and vendors. Here only the largest claim has StockUnits.
+    """
     lead_weeks = F.ceil(F.try_divide(F.sum("LeadDaySum"), F.sum("LeadDayCount") * 7))
-    # Rows of several classes may each be credited with the same stock, so only the largest counts.
     largest = F.max(F.struct("InventoryAtRisk", "UnsoldQuantity"))
-    supplies = brands.groupBy(*SUPPLY_KEY).agg(
+    summed = brands.groupBy(*SUPPLY_KEY).agg(
         *totals("InventoryAtRisk"),
-        F.greatest(F.sum("SalesQuantity"), F.lit(0)).alias("YearUnits"),
         F.coalesce(lead_weeks, F.lit(DEFAULT_LEAD_WEEKS)).alias("LeadWeeks"),
         largest["UnsoldQuantity"].alias("StockUnits"),
         ratio(largest["InventoryAtRisk"], largest["UnsoldQuantity"]).alias("UnitValue"),
     )
-    return for_output(supplies)
-
-
-def _shelves(supplies: DataFrame, sold: DataFrame) -> DataFrame:
-    """Vendors of a brand draw on one shelf, so demand is the brand's and only its MainVendor releases stock.
-
-    Element n of SoldSince is the units sold in the last n weeks.
-    """
-    weeks = for_output(sold.groupBy("Brand", "Week").agg(F.sum("Units").alias("Units")))
-    since = ", ".join(f"coalesce(sum(IF(Week < {count}, Units, NULL)), 0)" for count in range(WEEKS + 1))
-    demand = weeks.groupBy("Brand").agg(F.expr(f"array({since})").alias("SoldSince"))
-    claim = F.when(F.col("VendorNumber").isNotNull(), F.struct("InventoryAtRisk", "VendorNumber"))
-    return lookup(supplies.groupBy("Brand").agg(F.max(claim)["VendorNumber"].alias("MainVendor")), demand, ["Brand"])
+    supplies = materialize(for_output(summed))
+    claim = F.struct(F.col("VendorNumber").isNotNull(), "InventoryAtRisk", "VendorNumber")
+    holders = supplies.groupBy("Brand").agg(F.max(claim)["VendorNumber"].alias("Holder"))
+    return lookup(supplies, holders, ["Brand"]).withColumn("StockUnits", F.expr("IF(VendorNumber <=> Holder, StockUnits, 0)"))
 
 
-def _releases(positions: DataFrame, reduction_rate: float) -> DataFrame:
-    """The whole units that each position gives up, taken in order until their value meets the target."""
+def _releases(positions: DataFrame, target: float) -> DataFrame:
+    """The whole units that each position gives up and their Value, taken in order until they meet the target."""
 
     def spare(safe_stock: str) -> Column:
         return F.floor(F.greatest(F.least(F.col("StockUnits") - F.col(safe_stock), "YearUnits"), F.lit(0)))
@@ -122,28 +131,56 @@ def _releases(positions: DataFrame, reduction_rate: float) -> DataFrame:
         F.struct(F.lit(False).alias("Halved"), spare("SafeStock").alias("Units")),
         F.struct(F.lit(True).alias("Halved"), (spare("HalfSafeStock") - spare("SafeStock")).alias("Units")),
     )
+    value = (F.col("Units") * F.col("UnitValue")).cast(RELEASED_VALUE)
     offers = (
-        positions.where("VendorNumber = MainVendor AND Brand IS NOT NULL AND UnitValue > 0 AND YearUnits > 0")
+        positions.where("VendorNumber IS NOT NULL AND Brand IS NOT NULL AND UnitValue > 0 AND YearUnits > 0")
         .select(*SUPPLY_KEY, "UnitValue", F.expr("StockUnits / YearUnits AS Cover"), F.inline(steps))
         .where("Units > 0")
-        .withColumn("Value", (F.col("Units") * F.col("UnitValue")).cast(PRORATED))
     )
-    queued = with_running_totals(offers, ["Halved", "-Cover", *SUPPLY_KEY], {"Through": F.col("Value")})
-    target = positions.agg((exact_sum("InventoryAtRisk") * Decimal(str(reduction_rate))).alias("Target"))
-    wanted = F.ceil(F.expr("(Target - (Through - Value)) / UnitValue"))
-    taken = with_figures(queued, target).withColumn("Units", F.least("Units", wanted)).where("Units > 0")
-    return taken.groupBy(*SUPPLY_KEY).agg(F.sum("Units").alias("ReleasedUnits"), F.max("Halved").alias("Halved"))
+    queued = with_running_totals(offers, ["Halved", "-Cover", *SUPPLY_KEY], {"Through": value})
+    wanted = F.ceil((target - (F.col("Through") - value)) / F.col("UnitValue"))
+    taken = queued.withColumn("Units", F.least("Units", wanted)).where("Units > 0")
+    return taken.groupBy(*SUPPLY_KEY).agg(
+        F.sum("Units").alias("ReleasedUnits"), F.sum(value).alias("Value"), F.max("Halved").alias("Halved")
+    )
+
+
+def _with_schedule(positions: DataFrame) -> DataFrame:
+    """Add ShortUnits, YearOrderUnits, PauseWeeks (for as long as the released units last) and OrderQuantity."""
+    short = F.expr(f"greatest(SoldBy[int(least(LeadWeeks, {WEEKS}))] - StockUnits, 0)")
+    weeks_covered = F.expr("bigint(size(filter(SoldBy, sold -> sold <= ReleasedUnits)) - 1)")
+    timed = positions.withColumns(
+        {
+            "ShortUnits": short,
+            "YearOrderUnits": F.col("YearUnits") - F.col("ReleasedUnits") - short,
+            "PauseWeeks": F.when(F.col("ReleasedUnits") > 0, weeks_covered).otherwise(0),
+        }
+    )
+
+    def per_order(units: Column, weeks: Column | int) -> Column:
+        """The units spread over the orders placed in the year's first weeks; null if there are none."""
+        orders = F.ceil((weeks - F.col("PauseWeeks")) / F.col("ProposedCycleWeeks"))
+        return F.when(orders > 0, F.ceil(units / orders))
+
+    def keeping_up(sold: Column, weeks: Column) -> Column:
+        return per_order(sold - F.col("StockUnits") - F.col("ShortUnits"), weeks - F.col("LeadWeeks"))
+
+    even_pace = per_order(F.col("YearOrderUnits"), WEEKS)
+    return timed.withColumn("OrderQuantity", F.greatest(F.array_max(F.transform("SoldBy", keeping_up)), even_pace, F.lit(0)))
 
 
 def _in_past_year(lines: DataFrame, date: str, quantity: str, as_of: dt.date) -> DataFrame:
-    """Add a line's Units and, if it moved goods in the past year, how many whole weeks ago."""
+    """Add a line's Units and, if it moved goods in the past 52 weeks, its Week among them, from 0."""
     aged = lines.withColumns({"Days": F.datediff(F.lit(as_of), to_day(date)), "Units": to_amount(quantity)})
     counts = F.col("Days").between(0, 7 * WEEKS - 1) & (F.col("Units") > 0)
-    return aged.withColumn("Week", F.when(counts, F.floor(F.col("Days") / 7).cast("int")))
+    return aged.withColumn("Week", F.when(counts, WEEKS - 1 - F.floor(F.col("Days") / 7).cast("int")))
 
 
 def _peak_demand(cycle: str) -> Column:
-    """The most units sold in any span of a cycle plus the lead time."""
-    span = F.least(F.col(cycle) + F.col("LeadWeeks"), F.lit(WEEKS)).cast("int")
-    in_span = F.zip_with(F.slice("SoldSince", span + 1, WEEKS), "SoldSince", lambda longer, shorter: longer - shorter)
-    return F.coalesce(F.array_max(in_span), F.lit(0.0))
+    """The most units sold in any span of a cycle plus the lead time, the year repeating as often as that takes."""
+    span = F.col(cycle) + F.col("LeadWeeks")
+
+    def sold_by(weeks: Column) -> Column:
+        return F.floor(weeks / WEEKS) * F.col("YearUnits") + F.get("SoldBy", (weeks % WEEKS).cast("int"))
+
+    return F.array_max(F.transform("SoldBy", lambda sold, week: sold_by(week + span) - sold))

@@ -1,3 +1,5 @@
+"""The replenishment plan, replayed week by week from today's stock with nothing but its published columns."""
+
 import datetime as dt
 from collections import defaultdict
 
@@ -10,28 +12,30 @@ from tallyhouse.inventory import queries
 from tallyhouse.inventory.replenishment import WEEKS, replenishment_plan
 from tallyhouse.rules import YEAR_END
 from tallyhouse.sources.feeds import read_feed
-from tests.feeds import records, write_feeds
+from tallyhouse.workspace import materialize
+from tests.feeds import feed_frame, records, write_feeds
 
 
 def weekly_demand(spark, folder):
     demand = defaultdict(lambda: np.zeros(WEEKS))
-    sales = read_feed(spark, folder, "retail_sales").select("Brand", to_day("SalesDate"), to_amount("SalesQuantity"))
-    for brand, day, units in sales.collect():
+    columns = "VendorNo", "Brand", to_day("SalesDate"), to_amount("SalesQuantity")
+    for vendor, brand, day, units in read_feed(spark, folder, "retail_sales").select(*columns).collect():
         if day and units > 0 and 0 <= (YEAR_END - day).days < 7 * WEEKS:
-            demand[brand][WEEKS - 1 - (YEAR_END - day).days // 7] += float(units)
+            demand[vendor, brand][WEEKS - 1 - (YEAR_END - day).days // 7] += float(units)
     return demand
 
 
-def runs_out(demand, level, cycle, lead):
-    """Replay a year in which stock on hand and on order is topped up to `level` every `cycle` weeks."""
-    on_hand, arriving = level, {}
+def replay(row, demand):
+    """The units lost in each week, and the stock on hand or on order at the end."""
+    on_hand, to_order, arriving, lost = row.StockUnits, row.YearOrderUnits, {}, []
     for week, units in enumerate(demand):
-        if week % cycle == 0:
-            arriving[week + lead] = level - on_hand - sum(arriving.values())
-        on_hand += arriving.pop(week, 0) - units
-        if on_hand < 0:
-            return True
-    return False
+        if week in range(row.PauseWeeks, WEEKS, row.ProposedCycleWeeks):
+            arriving[week + row.LeadWeeks] = min(row.OrderQuantity, to_order)
+            to_order -= arriving[week + row.LeadWeeks]
+        on_hand += arriving.pop(week, 0)
+        lost.append(max(units - on_hand, 0))
+        on_hand = max(on_hand - units, 0)
+    return lost, on_hand + sum(arriving.values())
 
 
 @pytest.fixture(scope="module")
@@ -39,64 +43,76 @@ def plans(spark, trading_year, awkward):
     return {folder: queries.replenishment_plan(spark, folder).collect() for folder in (trading_year, awkward)}
 
 
-def test_the_plan_cuts_inventory_at_risk_by_a_tenth(plans, trading_year):
-    rows = plans[trading_year]
-    cut = 1 - sum(row.PlannedInventoryAtRisk for row in rows) / sum(row.InventoryAtRisk for row in rows)
-    assert 0.1 <= cut < 0.101
-
-
-def test_no_sale_is_lost_when_the_year_is_replayed(spark, plans):
+def test_one_replay_shows_the_cut_and_no_sale_lost_once_an_order_could_have_arrived(spark, plans, trading_year):
     for folder, rows in plans.items():
-        demand = weekly_demand(spark, folder)
-        releasing = [row for row in rows if row.ReleasedUnits]
-        assert releasing and len({row.Brand for row in releasing}) == len(releasing)
-        assert all(row.StockUnits - row.ReleasedUnits >= row.SafeStock for row in releasing)
+        demand, cut = weekly_demand(spark, folder), 0
         for row in rows:
-            assert not runs_out(demand[row.Brand], row.SafeStock, row.ProposedCycleWeeks, row.LeadWeeks)
+            lost, closing = replay(row, demand[row[:2]])
+            assert sum(lost[row.LeadWeeks :]) == 0 and sum(lost) == row.ShortUnits
+            assert not (row.ReleasedUnits and row.ShortUnits)
+            freed = (row.StockUnits - closing) * row.UnitValue
+            assert row.InventoryAtRisk - freed == pytest.approx(row.PlannedInventoryAtRisk)
+            cut += freed
+        target = sum(row.InventoryAtRisk for row in rows) / 10
+        assert rows[0].TargetShortfall == pytest.approx(max(target - cut, 0), abs=1e-6)
+        if folder == trading_year:
+            assert target <= cut < 1.01 * target
 
 
 def test_safe_stock_and_releases_equal_a_plain_search(spark, plans, trading_year):
     rows, demand = plans[trading_year], weekly_demand(spark, trading_year)
 
     def peak(row, cycle):
-        return max(demand[row.Brand][week : week + cycle + row.LeadWeeks].sum() for week in range(WEEKS))
+        return max(np.tile(demand[row[:2]], 3)[week : week + cycle + row.LeadWeeks].sum() for week in range(WEEKS))
 
     def spare(row):
-        return int(max(min(row.StockUnits - peak(row, row.CurrentCycleWeeks), round(row.WeeklyUnits * WEEKS)), 0))
+        return int(max(min(row.StockUnits - peak(row, row.CurrentCycleWeeks), demand[row[:2]].sum()), 0))
 
     assert [row.SafeStock for row in rows] == [peak(row, row.ProposedCycleWeeks) for row in rows]
-    known = [row for row in rows if row.Action != "unidentified"]
-    main = {row.Brand: row for row in sorted(known, key=lambda row: (row.InventoryAtRisk, row.VendorNumber))}
-    queue = sorted(
-        filter(spare, main.values()), key=lambda row: (-row.StockUnits / round(row.WeeklyUnits * WEEKS), *row[:2])
-    )
+    stocked = [row for row in rows if row.StockUnits]
+    assert len({row.Brand for row in stocked}) == len(stocked)
+    offering = [row for row in stocked if row.Action != "unidentified" and row.UnitValue > 0 and spare(row)]
+    queue = sorted(offering, key=lambda row: (-row.StockUnits / demand[row[:2]].sum(), *row[:2]))
     *emptied, last = taken = [row for row in queue if row.ReleasedUnits]
     assert taken == queue[: len(taken)] and sum(row.ReleasedUnits > 0 for row in rows) == len(taken)
     assert all(row.ReleasedUnits == spare(row) for row in emptied) and last.ReleasedUnits <= spare(last)
 
 
+def weekly_sales(weeks):
+    lines = [(1, 1, YEAR_END - dt.timedelta(weeks=week), 1) for week in range(weeks)]
+    return records("VendorNo Brand SalesDate SalesQuantity", *lines)
+
+
+@pytest.fixture(scope="module")
+def steady(spark, tmp_path_factory):
+    """A brand that sells one unit a week, is received twice a year after a week's lead, and has 40 units left."""
+    purchases = records(
+        "VendorNumber Brand PODate ReceivingDate Quantity Dollars",
+        (1, 1, "2025-01-01", "2025-01-05", 50, 100),
+        (1, 1, "2025-07-01", "2025-07-05", 42, 84),
+    )
+    folder = write_feeds(tmp_path_factory.mktemp("steady"), purchases=purchases, retail_sales=weekly_sales(WEEKS))
+    feeds = Feeds.from_parquet(spark, folder)
+    return materialize(Portfolio.from_feeds(feeds).brands), feeds.purchases, feeds.retail_sales
+
+
 @pytest.mark.parametrize(
     "rate, expected",
     [
-        (0.0, ("keep", 27, 27, 28, 0, 0, 80)),
-        (0.1, ("pause_orders", 27, 27, 28, 4, 4, 72)),
-        (0.5, ("order_more_often", 14, 14, 15, 20, 20, 40)),
-        # No more than 25 of the 40 units can safely go.
-        (0.9, ("order_more_often", 14, 14, 15, 25, 25, 30)),
+        (0.0, ("keep", 26, 0, 26, 52, 27, 80, 0)),
+        (0.1, ("pause_orders", 26, 4, 24, 48, 27, 72, 0)),
+        (0.5, ("order_more_often", 13, 20, 11, 32, 14, 40, 0)),
+        # No more than 26 of the 40 units can safely go.
+        (0.9, ("order_more_often", 13, 26, 13, 26, 14, 28, 20)),
     ],
 )
-def test_cycles_are_halved_only_when_pausing_is_not_enough(spark, tmp_path, rate, expected):
-    weekly_sale = [(1, 1, YEAR_END - dt.timedelta(weeks=week), 1) for week in range(WEEKS)]
-    folder = write_feeds(
-        tmp_path,
-        purchases=records(
-            "VendorNumber Brand PODate ReceivingDate Quantity Dollars",
-            (1, 1, "2025-01-01", "2025-01-05", 50, 100),
-            (1, 1, "2025-07-01", "2025-07-05", 43, 86),
-        ),
-        retail_sales=records("VendorNo Brand SalesDate SalesQuantity", *weekly_sale),
-    )
-    feeds = Feeds.from_parquet(spark, folder)
-    plan = replenishment_plan(Portfolio.from_feeds(feeds).brands, feeds.purchases, feeds.retail_sales, YEAR_END, rate)
-    columns = "Action ProposedCycleWeeks OrderQuantity SafeStock ReleasedUnits PauseWeeks PlannedInventoryAtRisk"
-    assert plan.select(*columns.split()).collect() == [expected]
+def test_cycles_are_halved_only_when_pausing_is_not_enough(steady, rate, expected):
+    columns = "Action ProposedCycleWeeks PauseWeeks OrderQuantity YearOrderUnits SafeStock PlannedInventoryAtRisk"
+    assert replenishment_plan(*steady, YEAR_END, rate).select(*columns.split(), "TargetShortfall").collect() == [expected]
+
+
+def test_older_sales_are_no_demand_and_a_yearly_order_still_covers_its_lead_time(spark, steady):
+    brands, purchases, _ = steady
+    two_years = feed_frame(spark, "retail_sales", weekly_sales(2 * WEEKS))
+    plan = replenishment_plan(brands, purchases.where("LineSeq = 1"), two_years, YEAR_END, 0)
+    assert plan.select("ProposedCycleWeeks", "OrderQuantity", "SafeStock").collect() == [(52, 52, 53)]
