@@ -95,7 +95,7 @@ class BrandFactStore:
 
     def read(self) -> DataFrame:
         """The brand fact. ChangeKind tells what the latest delivery did to each row."""
-        latest = F.col("Delivery") == self.fact.deliveries()[-1]
+        latest = F.col("Delivery") == self.fact.latest_delivery()
         change = F.when(latest, F.col("ChangeKind")).otherwise("unchanged")
         return self.fact.read().withColumn("ChangeKind", change).drop("Delivery")
 

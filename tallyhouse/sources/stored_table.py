@@ -1,19 +1,22 @@
 """A Parquet table that takes each named delivery exactly once, for incremental and streaming jobs.
 
-    <path>/_version=<n>/                        the rows that one delivery wrote
-    <path>/_commits/<n>.<full|part>.<delivery>  written after them; readers see only such versions
+    <path>/_version=<n>/                the rows that one delivery wrote
+    <path>/_attempts/<delivery>/<n>     the versions that a delivery has tried to become
+    <path>/_commits/<n>                 written last: the delivery, the schema, and the versions to read
 
 A delivery writes only the rows it changes, and readers take the newest of each key. A job that dies before
-the commit leaves nothing visible, and one that repeats a committed delivery changes nothing. Only one
-job at a time may write to a table.
+the commit leaves nothing visible, and one that repeats a committed delivery changes nothing. Neither reading
+nor writing lists the table's history. Only one job at a time may write to a table.
 """
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import combine_totals
@@ -21,90 +24,140 @@ from tallyhouse.sources.filesystem import Location, replacing
 
 
 class Commit(NamedTuple):
-    """A finished write. A `full` one holds the whole table and supersedes all before it."""
+    """A finished write, after which the table consists of the `live` versions."""
 
     version: int
-    full: bool
     delivery: str
+    live: list[int]
+    schema: dict
 
 
 class StoredTable:
     """With `keys`, a delivered row replaces the stored row of its key; without, rows accumulate.
 
-    Every `compact_after` deliveries a keyed table is rewritten whole, which bounds the versions of a
-    key that a reader has to pass over.
+    Every `compact_after` deliveries a keyed table is rewritten whole. One without keys instead merges that many
+    versions into one, that many of those into one, and so on, so a row is rewritten only logarithmically often.
+    Readers that filter on the `partition_by` columns open only the matching folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_after: int = 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        compact_after: int = 20,
+        partition_by: Sequence[str] = (),
+    ):
+        if compact_after < 2:
+            raise ValueError("Compaction takes at least two versions")
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.compact_after = compact_after
-
-    def deliveries(self) -> list[str]:
-        """The deliveries taken so far, oldest first."""
-        return [commit.delivery for commit in self._commits()]
+        self.partition_by = list(partition_by)
 
     def is_empty(self) -> bool:
         """Whether the table has yet to take its first delivery."""
-        return not self._commits()
+        return not self._marker(0).exists()
+
+    def latest_delivery(self) -> str:
+        """The delivery taken last."""
+        return self._latest().delivery
+
+    def deliveries(self) -> list[str]:
+        """All deliveries taken so far, oldest first. This alone reads the whole history."""
+        return [self._commit(version).delivery for version in range(self._next_version())]
 
     def has(self, delivery: object) -> bool:
         """Whether the table has taken this delivery."""
-        return str(delivery) in self.deliveries()
+        tried = map(int, Location(self.spark, self._attempts(delivery)).names())
+        return any(self._marker(n).exists() and self._commit(n).delivery == str(delivery) for n in tried)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of `matching`, which has some key columns."""
-        live = self._live(self._commits())
-        if not live:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        # Sums widen as they are added to, so the newest version's types hold all older values.
-        schema = self.spark.read.parquet(self._folder(live[-1])).schema
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, live))
+        latest = self._latest()
+        rows = self._rows(latest.live, latest.schema)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
-        if self.keys and len(live) > 1:
+        if self.keys and len(latest.live) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop("_version", "_age")
 
     def write(self, rows: DataFrame, delivery: object) -> None:
         """Upsert `rows`, which have each key at most once, or append them if the table has no keys."""
-        commits = self._commits()
-        compact = bool(self.keys) and len(self._live(commits)) >= self.compact_after
-        if compact:
+        if self.is_empty():
+            return self.replace(rows, delivery)
+        latest = self._latest()
+        absorbed = self._due_for_compaction(latest)
+        if absorbed and self.keys:
             rows = lookup(self.read(), rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        self._commit(rows, str(delivery), compact, commits)
+        elif absorbed:
+            rows = rows.unionByName(self._rows(absorbed, latest.schema).drop("_version"))
+        return self._store(rows, delivery, [version for version in latest.live if version not in absorbed])
 
     def add_totals(self, totals: DataFrame, delivery: object) -> None:
         """Add `totals` to the stored ones of the same keys, by the rules of `combine_totals`."""
-        stored = [self.read(totals.select(*self.keys))] if self._commits() else []
+        stored = [] if self.is_empty() else [self.read(totals.select(*self.keys))]
         self.write(combine_totals([*stored, totals], self.keys), delivery)
 
     def replace(self, rows: DataFrame, delivery: object) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, str(delivery), True, self._commits())
+        self._store(rows, delivery, [])
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to remove."""
-        commits = self._commits()
-        return [self._folder(commit) for commit in commits[: len(commits) - len(self._live(commits))]]
-
-    def _commit(self, rows: DataFrame, delivery: str, full: bool, commits: list[Commit]) -> None:
-        if any(commit.delivery == delivery for commit in commits):
+        live = [] if self.is_empty() else self._latest().live
+        return [self._folder(version) for version in range(self._next_version()) if version not in live]
+
+    def _due_for_compaction(self, latest: Commit) -> list[int]:
+        """The live versions that the next one takes in."""
+        if self.keys:
+            return latest.live if len(latest.live) >= self.compact_after else []
+        deliveries, span = latest.version + 2, 1
+        while deliveries % (span * self.compact_after) == 0:
+            span *= self.compact_after
+        return [version for version in latest.live if version >= deliveries - span]
+
+    def _store(self, rows: DataFrame, delivery: object, kept: list[int]) -> None:
+        if self.has(delivery):
             return
-        commit = Commit(len(commits), full, delivery)
-        replacing(rows, self._folder(commit)).save(format="parquet")
-        marker = f"{commit.version}.{'full' if full else 'part'}.{quote(delivery, safe='')}"
-        Location(self.spark, f"{self.path}/_commits/{marker}").create()
+        version = self._next_version()
+        replacing(rows, self._folder(version)).partitionBy(*self.partition_by).save(format="parquet")
+        attempt = Location(self.spark, f"{self._attempts(delivery)}/{version}")
+        if not attempt.exists():
+            attempt.create()
+        commit = Commit(version, str(delivery), [*kept, version], rows.schema.jsonValue())
+        self._marker(version).create(json.dumps(commit._asdict()))
+
+    def _rows(self, versions: Sequence[int], schema: dict) -> DataFrame:
+        # Sums widen as they are added to, so the newest version's types hold all older values.
+        reader = self.spark.read.schema(StructType.fromJson(schema).add("_version", "long"))
+        return reader.option("basePath", self.path).parquet(*map(self._folder, versions))
+
+    def _next_version(self) -> int:
+        """Versions have no gaps, so the first free one is found by doubling and halving."""
+        taken, free = -1, 0
+        while self._marker(free).exists():
+            taken, free = free, 2 * free + 1
+        while free - taken > 1:
+            middle = (taken + free) // 2
+            taken, free = (middle, free) if self._marker(middle).exists() else (taken, middle)
+        return free
+
+    def _latest(self) -> Commit:
+        if self.is_empty():
+            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
+        return self._commit(self._next_version() - 1)
+
+    def _commit(self, version: int) -> Commit:
+        return Commit(**json.loads(self._marker(version).read_text()))
 
-    def _commits(self) -> list[Commit]:
-        markers = (name.split(".", 2) for name in Location(self.spark, f"{self.path}/_commits").names())
-        return sorted(Commit(int(number), kind == "full", unquote(name)) for number, kind, name in markers)
+    def _marker(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{version}")
 
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/_version={commit.version}"
+    def _attempts(self, delivery: object) -> str:
+        return f"{self.path}/_attempts/of-{quote(str(delivery), safe='')}"
 
-    @staticmethod
-    def _live(commits: list[Commit]) -> list[Commit]:
-        return commits[max((commit.version for commit in commits if commit.full), default=0) :]
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/_version={version}"

@@ -20,9 +20,6 @@ ALERT_SCHEMA = (
     "LineSeq bigint, VendorNumber bigint, Brand bigint, PONumber bigint, "
     "UnitCost double, ReferencePurchasePrice double, ExcessDollars double"
 )
-MATCH_SCHEMA = (
-    "PurchaseLineSeq bigint, InvoiceLineSeq bigint, VendorNumber bigint, PONumber bigint, DaysToInvoice bigint"
-)
 BILL_KEY = [*ORDER_KEY, "Dollars"]
 
 
@@ -53,45 +50,56 @@ def read_overprice_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_invoice_match(
-    purchases: DataFrame,
-    invoices: DataFrame,
-    folder: str,
-    max_days: int = 60,
-    lanes: int = 8,
-    interval: str | None = None,
+    purchases: DataFrame, invoices: DataFrame, folder: str, max_days: int = 60, interval: str | None = None
 ) -> StreamingQuery:
     """Pair purchase lines with the invoices of their order dated within `max_days` of the receipt.
 
-    Either side may come first, by any margin. The lines of an order are spread over `lanes`, and its
-    invoices copied to each, so that a huge blanket order does not fall to one task. `lanes` must stay the
-    same for as long as the folder is used.
+    Either side may come first, by any margin, so both are stored by month rather than kept as stream state. A batch
+    reads only the months within reach of its own rows, and adaptive execution splits a huge blanket order.
     """
-    lines = purchases.select(
-        F.col("LineSeq").alias("PurchaseLineSeq"),
-        *ORDER_KEY,
-        to_day("ReceivingDate").alias("Received"),
-        F.pmod(F.hash("LineSeq"), F.lit(lanes)).alias("Lane"),
-    )
-    bills = invoices.select(
-        F.col("LineSeq").alias("InvoiceLineSeq"), *ORDER_KEY, to_day("InvoiceDate").alias("Billed")
-    )
-    copies = bills.dropna().withColumn("Lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    pairs = (
-        lines.dropna()
-        .join(copies, [*ORDER_KEY, "Lane"])
-        .withColumn("DaysToInvoice", F.datediff("Billed", "Received").cast("bigint"))
-        .where(F.abs("DaysToInvoice") <= max_days)
-    )
-    # Every line is also stored on its own, which is how readers know of those still unbilled.
-    rows = stack([pairs, lines]).drop("Lane", "Received", "Billed")
-    return start_appending(rows, folder, "matches", interval)
+    line_table, bill_table, pair_table = _match_tables(purchases.sparkSession, folder)
+
+    def side(rows: DataFrame, date: str, is_bill: bool) -> DataFrame:
+        dated = rows.select("LineSeq", *ORDER_KEY, to_day(date).alias("Day"), F.lit(is_bill).alias("IsBill"))
+        return dated.withColumn("Month", F.trunc("Day", "month"))
+
+    def paired(lines: DataFrame, bills: DataFrame) -> DataFrame:
+        pairs = lines.alias("line").join(bills.alias("bill"), list(ORDER_KEY)).selectExpr(
+            "line.LineSeq AS PurchaseLineSeq",
+            "bill.LineSeq AS InvoiceLineSeq",
+            *ORDER_KEY,
+            "bigint(datediff(bill.Day, line.Day)) AS DaysToInvoice",
+        )
+        return pairs.where(F.abs("DaysToInvoice") <= max_days)
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        stamped = arrived.withColumn("Batch", F.lit(batch).cast("bigint"))
+        lines, bills = stamped.where("NOT IsBill").drop("IsBill"), stamped.where("IsBill").drop("IsBill").dropna()
+        line_table.write(lines, batch)
+        bill_table.write(bills, batch)
+        earlier_lines = months_within(line_table.read(), bills, max_days).where(F.col("Batch") < batch)
+        all_bills = months_within(bill_table.read(), lines, max_days)
+        pair_table.write(stack([paired(lines, all_bills), paired(earlier_lines, bills)]), batch)
+
+    sides = [side(purchases, "ReceivingDate", False), side(invoices, "InvoiceDate", True)]
+    return start_batches(stack(sides), folder, store, interval)
+
+
+def months_within(stored: DataFrame, arrived: DataFrame, days: int) -> DataFrame:
+    """The stored rows of each Month that comes within `days` of an arrived Day. The calendar bounds their list."""
+    reach = F.sequence(F.trunc(F.date_sub("Day", days), "month"), F.date_add("Day", days), F.expr("INTERVAL 1 MONTH"))
+    months = arrived.select("Day").distinct().select(F.explode(reach).alias("Month")).select(F.unix_date("Month"))
+    return stored.where(F.unix_date("Month").isin([month for (month,) in months.distinct().collect()]))
 
 
 def read_invoice_matches(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs so far, and once each, with a null invoice, the purchase lines without any."""
-    rows = spark.read.schema(MATCH_SCHEMA).parquet(f"{folder}/matches")
-    pairs, lines = rows.where("InvoiceLineSeq IS NOT NULL"), rows.where("InvoiceLineSeq IS NULL")
-    return pairs.unionByName(lines.join(pairs.select("PurchaseLineSeq").distinct(), "PurchaseLineSeq", "left_anti"))
+    line_table, _, pair_table = _match_tables(spark, folder)
+    # Pairs are stored last, so lines of a later batch have not been matched yet.
+    lines = line_table.read().where(F.col("Batch") <= int(pair_table.latest_delivery()))
+    pairs = pair_table.read()
+    unbilled = lines.selectExpr("LineSeq AS PurchaseLineSeq", *ORDER_KEY).join(pairs, "PurchaseLineSeq", "left_anti")
+    return stack([pairs, unbilled])
 
 
 def start_invoice_screening(invoices: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -135,3 +143,8 @@ def read_passed_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 def _screening_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredTable]:
     return StoredTable(spark, f"{folder}/held"), StoredTable(spark, f"{folder}/passed")
+
+
+def _match_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredTable, StoredTable]:
+    lines, bills = (StoredTable(spark, f"{folder}/{name}", partition_by=["Month"]) for name in ("lines", "invoices"))
+    return lines, bills, StoredTable(spark, f"{folder}/matches")

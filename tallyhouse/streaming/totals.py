@@ -16,6 +16,7 @@ from tallyhouse.operators.totals import combine_totals, stack
 from tallyhouse.plans import ledger
 from tallyhouse.plans.cleaning import with_lead_days
 from tallyhouse.plans.ledger import BRAND_KEY, SHELF_KEY
+from tallyhouse.sources.filesystem import Location, replacing
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.streaming.sinks import start_batches
 
@@ -72,23 +73,27 @@ def read_undated_purchases(spark: SparkSession, folder: str) -> DataFrame:
 def start_stock_levels(
     opening: DataFrame, purchases: DataFrame, sales: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each store's book stock of each brand current, starting from the static opening count."""
-    opening_table, level_table = _stock_tables(opening.sparkSession, folder)
-    opening_table.replace(_net_stock(_movements(opening, "onHand")), "opening")
-    level_table.replace(opening_table.read(), "opening")
-
-    def store(moved: DataFrame, batch: int) -> None:
-        level_table.write(_net_stock(stack([opening_table.read(moved.select(*SHELF_KEY)), moved])), batch)
-
-    received = _movements(purchases, "Quantity", received_on="ReceivingDate")
-    sold = _movements(sales, "SalesQuantity", sold_on="SalesDate")
-    return start_batches(_net_stock(stack([received, sold])), folder, store, interval)
+    """Keep each store's book stock of each brand current, starting from the static opening count.
+
+    The count is stored once and enters the running totals as a third stream, so no later batch reads it again.
+    """
+    spark, counted, path = opening.sparkSession, _net_stock(_movements(opening, "onHand")), f"{folder}/opening"
+    stored = Location(spark, f"{folder}/opening.stored")
+    if not stored.exists():
+        replacing(counted, path).save(format="parquet")
+        stored.create()
+    moves = [
+        spark.readStream.schema(counted.schema).parquet(path),
+        _movements(purchases, "Quantity", received_on="ReceivingDate"),
+        _movements(sales, "SalesQuantity", sold_on="SalesDate"),
+    ]
+    return start_batches(_net_stock(stack(moves)), folder, _stock_table(spark, folder).write, interval)
 
 
 def read_stock_levels(spark: SparkSession, folder: str, today: dt.date, idle_days: int = 90) -> DataFrame:
     """Book stock per store and brand. Stock is Idle if none has been sold in the last `idle_days`."""
     sold_lately = F.coalesce(F.datediff(F.lit(today), "LastSaleDay") <= idle_days, F.lit(False))
-    return _stock_tables(spark, folder)[1].read().withColumn("Idle", (F.col("BookUnits") > 0) & ~sold_lately)
+    return _stock_table(spark, folder).read().withColumn("Idle", (F.col("BookUnits") > 0) & ~sold_lately)
 
 
 def _movements(lines: DataFrame, quantity: str, received_on: str = "", sold_on: str = "") -> DataFrame:
@@ -119,5 +124,5 @@ def _week_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredT
     return StoredTable(spark, f"{folder}/weeks", WEEK_KEY), StoredTable(spark, f"{folder}/undated_lines")
 
 
-def _stock_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredTable]:
-    return StoredTable(spark, f"{folder}/opening", SHELF_KEY), StoredTable(spark, f"{folder}/stock_levels", SHELF_KEY)
+def _stock_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/stock_levels", SHELF_KEY)
