@@ -3,6 +3,6 @@
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.rules import Metric, Rules
 from tallyhouse.session import build_session
-from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.feeds import FeedFormat, Feeds
 
-__all__ = ["Feeds", "Metric", "Portfolio", "Rules", "build_session"]
+__all__ = ["FeedFormat", "Feeds", "Metric", "Portfolio", "Rules", "build_session"]

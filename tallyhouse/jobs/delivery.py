@@ -1,5 +1,6 @@
 """A delivery: a folder with the six feeds, checked before anything is built from it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import in_parallel
 from tallyhouse.operators.totals import stack
-from tallyhouse.sources.csv_files import read_csv, with_line_numbers
-from tallyhouse.sources.feeds import FEED_COLUMNS, FeedError, Feeds, as_feed, missing_columns
+from tallyhouse.sources.feeds import (
+    FEED_COLUMNS,
+    STANDARD_FORMAT,
+    FeedError,
+    FeedFormat,
+    Feeds,
+    as_feed,
+    check_ids,
+    missing_columns,
+    read_csv_fields,
+)
 from tallyhouse.sources.filesystem import Location
 
 # File names under which a feed may come besides `<feed>.csv`.
@@ -36,33 +46,38 @@ class DeliveredFeed:
 
 
 class Delivery:
-    """Finds the CSV feeds in a folder and reads their headers. Each feed is a file or a folder of parts.
+    """Finds the CSV feeds and parses each once. A broken record raises `CsvError`, naming its file.
 
-    With `number_lines`, files without a LineSeq column get one from the order of their records.
+    `source` is a folder with the feeds under their usual names, or each feed's own path. A feed is a file or a
+    folder of parts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, number_lines: bool = False):
+    def __init__(self, spark: SparkSession, source: str | Mapping[str, str], feed_format: FeedFormat = STANDARD_FORMAT):
+        def paths(feed: str) -> list[str]:
+            if isinstance(source, str):
+                return [f"{source}/{name}" for name in [f"{feed}.csv", *OTHER_FILE_NAMES.get(feed, [])]]
+            return [source[feed]] if feed in source else []
+
         def locate(feed: str) -> DeliveredFeed:
-            for name in [f"{feed}.csv", *OTHER_FILE_NAMES.get(feed, [])]:
-                if Location(spark, f"{folder}/{name}").names():
-                    fields = read_csv(spark, f"{folder}/{name}")
-                    if number_lines and "LineSeq" in DeliveredFeed(feed, fields).missing_columns:
-                        fields = with_line_numbers(fields, "LineSeq")
-                    return DeliveredFeed(feed, fields)
+            for path in paths(feed):
+                if Location(spark, path).names():
+                    return DeliveredFeed(feed, read_csv_fields(spark, path, feed, feed_format))
             return DeliveredFeed(feed, None)
 
         self.spark = spark
-        self.folder = folder
+        self.source = source
+        self.feed_format = feed_format
         self.delivered = in_parallel(spark, locate, FEED_COLUMNS)
 
     def check(self) -> None:
-        """Raise `FeedError`, naming every missing feed and column, unless the delivery is complete."""
-        _check(self.folder, self.delivered)
+        """Raise `FeedError` unless the delivery is complete, naming all that is missing, and its ids fit the format."""
+        _check(str(self.source), self.delivered)
+        in_parallel(self.spark, lambda feed: check_ids(feed.fields, feed.name, self.feed_format), self.delivered)
 
     def feeds(self) -> Feeds:
         """The six feeds, after `check`."""
         self.check()
-        return Feeds(**{feed.name: as_feed(feed.fields, feed.name) for feed in self.delivered})
+        return Feeds(**{feed.name: as_feed(feed.fields, feed.name, self.feed_format) for feed in self.delivered})
 
     def report(self) -> DataFrame:
         """One row per feed with its Status, MissingColumns and, if it is sound, its RowCount."""

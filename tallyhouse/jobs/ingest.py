@@ -1,6 +1,7 @@
 """Loading a folder of CSV files of unknown layout into SQL tables."""
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.concurrency import in_parallel
 from tallyhouse.functions.columns import every_column
 from tallyhouse.functions.parsing import is_number, without_markers
-from tallyhouse.sources.catalog import register_table
+from tallyhouse.sources.catalog import check_replaceable, register_table
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.filesystem import Location, replacing
+from tallyhouse.sources.filesystem import Location
+from tallyhouse.workspace import scratch_folder
 
 # The types a column can be given, narrowest first.
 INFERRED_TYPES = ("bigint", "double", "string")
@@ -20,17 +22,20 @@ INFERRED_TYPES = ("bigint", "double", "string")
 def ingest_folder(spark: SparkSession, folder: str, namespace: str, storage: str) -> list[str]:
     """Store every visible CSV in `folder` as a table of `namespace`, its files under `storage`.
 
-    `Sales Totals.csv` becomes `sales_totals`, replacing an earlier table. Returns the tables' names.
+    A table is named by its entry's lower-cased stem, with an underscore for each character that catalogs forbid:
+    `Sales Totals-2025.csv` becomes `sales_totals_2025`. Every run writes new folders, and earlier tables are
+    replaced only when all entries have loaded. Returns the tables' names.
     """
-    entries = csv_entries(spark, folder)
+    entries, run = csv_entries(spark, folder), uuid.uuid4().hex
+    check_replaceable(spark, namespace, entries)
 
     def load(table: str) -> StructType:
-        rows = with_inferred_types(read_csv(spark, f"{folder}/{entries[table]}"))
-        replacing(rows, f"{storage}/{table}").save(format="parquet")
+        rows = with_inferred_types(read_csv(spark, _readable_path(spark, folder, entries[table])))
+        rows.write.parquet(f"{storage}/{table}/{run}")
         return rows.schema
 
     for table, schema in zip(entries, in_parallel(spark, load, entries)):
-        register_table(spark, namespace, table, f"{storage}/{table}", schema)
+        register_table(spark, namespace, table, f"{storage}/{table}/{run}", schema)
     return list(entries)
 
 
@@ -39,9 +44,7 @@ def csv_entries(spark: SparkSession, folder: str) -> dict[str, str]:
     entries: dict[str, str] = {}
     for name in Location(spark, folder).names(hidden="."):
         if name.endswith(".csv"):
-            table = name.removesuffix(".csv").lower().replace(" ", "_")
-            if not re.fullmatch(r"\w+", table, re.ASCII):
-                raise ValueError(f"{name} does not give a valid table name")
+            table = re.sub(r"[^a-z0-9]", "_", name.removesuffix(".csv").lower())
             if entries.setdefault(table, name) != name:
                 raise ValueError(f"{entries[table]} and {name} would both become table {table}")
     return entries
@@ -61,3 +64,12 @@ def with_inferred_types(fields: DataFrame) -> DataFrame:
     needed = fields.agg(*map(narrowest, values)).first()
     typed = [value.try_cast(INFERRED_TYPES[width or 0]) for value, width in zip(values, needed)]
     return fields.select(*typed).toDF(*fields.columns)
+
+
+def _readable_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The entry's path, or that of a copy if Spark's readers would skip its name or take it for a pattern."""
+    if not re.search(r"^_|[][{}*?,\\]", name):
+        return f"{folder}/{name}"
+    copy = f"{scratch_folder(spark, 'entry')}/copy.csv"
+    Location(spark, f"{folder}/{name}").copy_to(Location(spark, copy))
+    return copy

@@ -1,6 +1,7 @@
 """The main job: rebuild and publish the six curated tables, and check what was published."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.rules import STANDARD_RULES, Rules
 from tallyhouse.sources import curated
 from tallyhouse.sources.curated import CURATED_TABLES, CuratedTable
-from tallyhouse.sources.feeds import Feeds
+from tallyhouse.sources.feeds import STANDARD_FORMAT, FeedFormat, Feeds
 from tallyhouse.sources.publication import Progress, Publication, publish
 
 log = logging.getLogger(__name__)
@@ -45,10 +46,18 @@ def refresh(
 
 
 def refresh_from_csv(
-    spark: SparkSession, delivery: str, output: str, namespace: str | None = None, rules: Rules = STANDARD_RULES
+    spark: SparkSession,
+    delivery: str | Mapping[str, str],
+    output: str,
+    namespace: str | None = None,
+    rules: Rules = STANDARD_RULES,
+    feed_format: FeedFormat = STANDARD_FORMAT,
 ) -> Publication:
-    """`refresh` from a folder of CSV feeds. A missing feed or column stops it before anything is written."""
-    return refresh(Delivery(spark, delivery).feeds(), output, namespace, rules=rules)
+    """`refresh` from a folder of CSV feeds, or from each feed's own path.
+
+    A missing feed or column, or a broken record, stops it before anything is published.
+    """
+    return refresh(Delivery(spark, delivery, feed_format).feeds(), output, namespace, rules=rules)
 
 
 def table_totals(published: Publication) -> DataFrame:

@@ -1,5 +1,6 @@
 """Making stored Parquet queryable by name in Spark SQL."""
 
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -13,18 +14,27 @@ from tallyhouse.sources.filesystem import Location
 from tallyhouse.workspace import scratch_folder
 
 
+def check_replaceable(spark: SparkSession, namespace: str, names: Iterable[str]) -> None:
+    """Raise `FileExistsError` if any of these is a managed table, whose files dropping it would delete."""
+    for table in (f"{namespace}.`{name}`" for name in names):
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+            raise FileExistsError(f"Not replacing the managed table {table}: drop it first")
+
+
 def register_table(spark: SparkSession, namespace: str, name: str, path: str, schema: StructType) -> None:
-    """Point the SQL table `<namespace>.<name>` at a Parquet folder.
+    """Point the SQL table `<namespace>.<name>` at a Parquet folder, unless `check_replaceable` objects.
 
-    An earlier table of that name is replaced; the namespace's other tables are left alone. So is a
-    managed table of that name, whose files dropping it would delete.
+    An earlier Parquet table with the same columns is moved in one step, so that it is never absent. The
+    namespace's other tables are left alone.
     """
-    table = f"{namespace}.`{name}`"
+    table, location = f"{namespace}.`{name}`", Location(spark, path).qualified()
+    check_replaceable(spark, namespace, [name])
+    if spark.catalog.tableExists(table) and _is_parquet_with(spark, table, schema):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {{location}}", location=location)
+        return
     spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)", {"namespace": namespace})
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
-        raise FileExistsError(f"Not replacing the managed table {table}: drop it first")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
-    spark.catalog.createTable(table, Location(spark, path).qualified(), "parquet", schema)
+    spark.catalog.createTable(table, location, "parquet", schema)
 
 
 def scratch_namespace(spark: SparkSession) -> str:
@@ -52,3 +62,9 @@ def describe_tables(spark: SparkSession, namespace: str, names: Iterable[str]) -
         )
 
     return stack(map(described, names))
+
+
+def _is_parquet_with(spark: SparkSession, table: str, schema: StructType) -> bool:
+    description = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    plain_parquet = description.get("provider", "").lower() == "parquet" and "partition_columns" not in description
+    return plain_parquet and spark.table(table).schema.simpleString() == schema.simpleString()

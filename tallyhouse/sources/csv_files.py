@@ -1,19 +1,26 @@
 """The CSV dialect for all exchange: headered UTF-8, quoted where needed, inner quotes doubled."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.sources import csv_lines
 from tallyhouse.sources.filesystem import replacing
+from tallyhouse.workspace import written_table
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
-# A line on which no quoted field is left open.
-FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?'
-WHOLE_RECORD_PATTERN = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z"
+# What can be wrong with a record. After the last two, the rest of its file cannot be trusted either.
+TOO_MANY, TOO_FEW, OPEN_QUOTE, OTHER_HEADER = FAULTS = (
+    "too_many_fields", "too_few_fields", "unclosed_quote", "different_header",
+)
+
 
-# `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
-TASK_ROW_LIMIT = 2**33
+class CsvError(ValueError):
+    """A CSV file has a broken record or lacks a column."""
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -37,41 +44,91 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, schema)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read anyone's CSV file or folder of parts as text, under the names in its header.
-
-    A part whose header differs fails the read instead of shifting columns silently. The files are first
-    searched for line breaks inside quotes. Without any, Spark splits large files and takes any mix of line
-    endings. With some, each file is read by one task, and all must end their records in the same way.
-    """
-    reader = spark.read.options(**DIALECT, enforceSchema=False)
-    if _has_open_quotes(spark, path):
-        # Left to detect the ending itself, Spark would also rewrite it inside quotes.
-        reader = reader.options(multiLine=True, lineSep=_record_ending(spark, path))
-    return reader.csv(path)
+def read_csv(spark: SparkSession, path: str, number_as: str | None = None) -> DataFrame:
+    """The `CsvRecords.sound` of anyone's CSV file or folder of parts. A broken record raises `CsvError` at once."""
+    records = CsvRecords.load(spark, path)
+    records.check()
+    return records.sound(number_as)
 
 
-def with_line_numbers(fields: DataFrame, name: str) -> DataFrame:
-    """To the result of `read_csv`, add a number that ascends, with gaps, in file and record order.
+@dataclass(frozen=True)
+class CsvRecords:
+    """The records of a CSV file or folder of parts, parsed once and `stored` as Parquet in the shared folder.
 
-    A record's number is the rank of its file split followed by its place in the task that reads the
-    split. Only the list of splits is sorted and broadcast, which Spark holds in memory anyway to plan
-    the scan; the records are not shuffled.
+    Large files are split among tasks, with or without line breaks inside quotes, and records may end in LF or CRLF
+    in any mix. Blank lines are no records.
     """
-    split = ["_file", "_start"]
-    placed = fields.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _start")
-    rank = F.row_number().over(Window.orderBy(*split)).cast("bigint")
-    splits = placed.select(*split).distinct().withColumn("_base", rank * TASK_ROW_LIMIT)
-    counted = placed.withColumn("_place", F.monotonically_increasing_id().bitwiseAND(TASK_ROW_LIMIT - 1))
-    number = (F.col("_base") + F.col("_place")).cast("string")
-    return counted.join(F.broadcast(splits), split).withColumn(name, number).drop(*split, "_base", "_place")
-
-
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    line = F.col("value")
-    return not spark.read.text(path).where(line.contains('"') & ~line.rlike(WHOLE_RECORD_PATTERN)).isEmpty()
-
 
-def _record_ending(spark: SparkSession, path: str) -> str:
-    header = spark.read.text(path, lineSep="\n").first().value
-    return "\r\n" if header.endswith("\r") else "\n"
+    header: list[str]
+    stored: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CsvRecords":
+        """Parse every field of every record, so that no later pruning can hide a broken one."""
+        header = spark.read.options(**DIALECT, multiLine=True).csv(path).columns
+        parse = _parse_joined_lines if csv_lines.has_quoted_breaks(spark, path) else _parse_single_lines
+        unquoted = F.regexp_replace("Content", rf'(?<![^,])"{csv_lines.QUOTED_TEXT}"', "")
+        commas = F.regexp_count(unquoted, F.lit(","))
+        miscounted = F.when(commas >= len(header), TOO_MANY).when(commas < len(header), TOO_FEW)
+        parsed = parse(spark, path, header).withColumn("Fault", F.coalesce("Fault", miscounted))
+        return cls(header, written_table(parsed, "csv-records"))
+
+    def sound(self, number_as: str | None = None) -> DataFrame:
+        """The records that fit the header, as text under its names and in no order. Empty fields are null.
+
+        Unless the header has it, column `number_as` gets a number that ascends, with gaps, in file and record order.
+        """
+        rows, names = self.stored.where("Fault IS NULL"), dict(zip(_field_names(self.header), self.header))
+        if number_as and number_as not in self.header:
+            rows, names["Number"] = _numbered(rows), number_as
+        return rows.select(*names).toDF(*names.values())
+
+    def broken(self) -> DataFrame:
+        """The File, Fault and Content of all other records."""
+        return self.stored.where("Fault IS NOT NULL").select("File", "Fault", "Content")
+
+    def check(self, faults: Sequence[str] = FAULTS) -> None:
+        """Raise `CsvError`, naming the file, if any record has one of these faults."""
+        found = self.broken().where(F.col("Fault").isin(*faults)).withColumn("Content", F.left("Content", F.lit(80)))
+        for file, fault, content in found.orderBy("File", "Fault", "Content").take(1):
+            raise CsvError(f"{file} has a record with {fault.replace('_', ' ')}: {content!r}")
+
+
+def _field_names(header: Sequence[str]) -> list[str]:
+    return [f"Field{place}" for place in range(len(header))]
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in [*names, "_broken_record"]])
+
+
+def _parse_single_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """Spark's own reader, which itself fails on a part with another header. Only broken records have Content."""
+    reader = spark.read.options(**DIALECT, enforceSchema=False, columnNameOfCorruptRecord="_broken_record")
+    rows = reader.csv(path, _text_schema(header)).select(*csv_lines.position(), F.lit(None).cast("string"), "*")
+    return rows.toDF("File", "Split", "Place", "Fault", *_field_names(header), "Content")
+
+
+def _parse_joined_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The same columns for files whose records may span lines."""
+    names = _field_names(header)
+    options = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "_broken_record"}
+    parsed = F.from_csv("Content", _text_schema(names).simpleString(), options)
+    rows = csv_lines.whole_records(spark, path).select("*", F.inline(F.array(parsed)))
+    # Spark calls a column without a name _c0, _c1 and so on.
+    named = F.array(*[F.coalesce(name, F.lit(f"_c{place}")) for place, name in enumerate(names)])
+    other_header = F.col("IsHeader") & ((named != F.lit(list(header))) | F.col("_broken_record").isNotNull())
+    return (
+        rows.withColumn("Fault", F.when(F.col("OpenQuote"), OPEN_QUOTE).when(other_header, OTHER_HEADER))
+        .where("NOT IsHeader OR Fault IS NOT NULL")
+        .withColumn("Content", F.expr("IF(coalesce(Fault, _broken_record) IS NULL, NULL, Content)"))
+        .select("File", "Split", "Place", "Fault", *names, "Content")
+    )
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add Number, as text like the fields. Only one row per file split is sorted and broadcast."""
+    splits = records.groupBy(*csv_lines.SPLIT).agg(F.min("Place").alias("First"), F.max("Place").alias("Last"))
+    through = F.sum(F.expr("Last - First + 1")).over(Window.orderBy(*csv_lines.SPLIT))
+    shifts = F.broadcast(splits.select(*csv_lines.SPLIT, (through - F.col("Last")).alias("Shift")))
+    return records.join(shifts, csv_lines.SPLIT).withColumn("Number", F.expr("string(Place + Shift)"))

@@ -10,14 +10,22 @@ from tallyhouse.functions.columns import sort_order
 # Columns that are not doubles.
 TEXT_COLUMNS = ("VendorName", "Description", "Classification", "PerformanceTier", "WatchlistReason")
 INTEGER_COLUMNS = (
-    "VendorNumber", "Brand", "VendorCount", "BrandCount", "CategoryCount", "PurchaseLineCount",
-    "InvoiceCount", "LeadDaySum", "LeadDayCount", "AvgLeadDaysWeightedSum", "AvgLeadDaysWeight",
-    "PerformanceRank", "RiskScore",
+    "VendorCount", "BrandCount", "CategoryCount", "PurchaseLineCount", "InvoiceCount", "LeadDaySum",
+    "LeadDayCount", "AvgLeadDaysWeightedSum", "AvgLeadDaysWeight", "PerformanceRank", "RiskScore",
 )
+# Integers too, unless the feeds have text ids.
+KEY_COLUMNS = ("VendorNumber", "Brand")
 
 
-def _column_type(name: str) -> DataType:
-    return StringType() if name in TEXT_COLUMNS else LongType() if name in INTEGER_COLUMNS else DoubleType()
+def has_text_ids(rows: DataFrame) -> bool:
+    """Whether the table's vendors and brands are known by text."""
+    return any(name in KEY_COLUMNS and kind == "string" for name, kind in rows.dtypes)
+
+
+def _column_type(name: str, text_ids: bool) -> DataType:
+    if name in TEXT_COLUMNS or (text_ids and name in KEY_COLUMNS):
+        return StringType()
+    return LongType() if name in INTEGER_COLUMNS + KEY_COLUMNS else DoubleType()
 
 
 @dataclass(frozen=True)
@@ -28,10 +36,9 @@ class CuratedTable:
     columns: tuple[str, ...]
     order: tuple[str, ...]
 
-    @property
-    def schema(self) -> StructType:
+    def schema(self, text_ids: bool = False) -> StructType:
         """The declared schema."""
-        return StructType([StructField(name, _column_type(name)) for name in self.columns])
+        return StructType([StructField(name, _column_type(name, text_ids)) for name in self.columns])
 
     @property
     def labels(self) -> tuple[str, ...]:
@@ -40,9 +47,8 @@ class CuratedTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just this table's columns, with their declared types."""
-        return rows.selectExpr(
-            *[f"CAST({name} AS {_column_type(name).simpleString()}) AS {name}" for name in self.columns]
-        )
+        fields = self.schema(has_text_ids(rows))
+        return rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The conformed rows in this table's order."""

@@ -4,14 +4,14 @@ In a feed, ids are integers and everything else is the text as it was typed. `Li
 place in its feed and says which of several labels came first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallyhouse.functions.parsing import to_id, without_markers
+from tallyhouse.functions.parsing import to_id, to_standard_date, without_markers
 from tallyhouse.sources.csv_files import read_csv
 
 ID_COLUMNS = ("LineSeq", "Store", "VendorNumber", "VendorNo", "Brand", "PONumber")
@@ -50,7 +50,28 @@ BOOKING_DATES = {"purchases": "ReceivingDate", "retail_sales": "SalesDate", "ven
 
 
 class FeedError(ValueError):
-    """A feed is missing or lacks a required column."""
+    """A feed is missing, lacks a required column, or is not in the format that it was said to be."""
+
+
+@dataclass(frozen=True)
+class FeedFormat:
+    """How another system's feeds differ from the standard ones.
+
+    With `number_lines`, a CSV feed without LineSeq takes it from the order of its files and records. With `text_ids`,
+    stores, vendors, brands and orders stay text. `date_format` is a Spark pattern such as `M/d/yyyy[ HH:mm:ss]`.
+    """
+
+    number_lines: bool = False
+    text_ids: bool = False
+    date_format: str | None = None
+
+    @property
+    def integer_columns(self) -> tuple[str, ...]:
+        """The ids that are whole numbers."""
+        return ("LineSeq",) if self.text_ids else ID_COLUMNS
+
+
+STANDARD_FORMAT = FeedFormat()
 
 
 @dataclass(frozen=True)
@@ -65,9 +86,13 @@ class Feeds:
     end_inventory: DataFrame
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> "Feeds":
-        """Read `<folder>/<feed>.parquet` for every feed."""
-        return cls(**{feed: read_feed(spark, folder, feed) for feed in FEED_COLUMNS})
+    def from_parquet(cls, spark: SparkSession, folder: str, without: Sequence[str] = ()) -> "Feeds":
+        """Read `<folder>/<feed>.parquet` for every feed. Those in `without` are not opened and have no lines."""
+
+        def empty(feed: str) -> DataFrame:
+            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in feed_schema(feed)])
+
+        return cls(*[empty(feed) if feed in without else read_feed(spark, folder, feed) for feed in FEED_COLUMNS])
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Feeds":
@@ -96,9 +121,9 @@ def missing_columns(table: DataFrame, feed: str) -> list[str]:
     return [name for name in required_columns(feed) if name not in table.columns]
 
 
-def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Read `<folder>/<feed>.parquet`, a file or a folder of parts, trusting it to have the declared schema."""
-    return spark.read.schema(feed_schema(feed)).parquet(f"{folder}/{feed}.parquet")
+def read_feed(spark: SparkSession, folder: str, feed: str, stem: str | None = None) -> DataFrame:
+    """Read `<folder>/<stem or feed>.parquet`, a file or a folder of parts, trusting it to have the feed's schema."""
+    return spark.read.schema(feed_schema(feed)).parquet(f"{folder}/{stem or feed}.parquet")
 
 
 def read_feeds(spark: SparkSession, folder: str, *feeds: str) -> list[DataFrame]:
@@ -117,16 +142,34 @@ def read_feed_stream(
     return reader.parquet(f"{inbox}/{feed}")
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, feed: str, feed_format: FeedFormat = STANDARD_FORMAT) -> DataFrame:
     """Read the required columns of a headered CSV feed.
 
     Empty fields and missing markers become null; all other text stays as it is.
     """
-    return as_feed(read_csv(spark, path), feed).select(*required_columns(feed))
+    fields = read_csv_fields(spark, path, feed, feed_format)
+    check_ids(fields, feed, feed_format)
+    return as_feed(fields, feed, feed_format).select(*required_columns(feed))
+
+
+def read_csv_fields(spark: SparkSession, path: str, feed: str, feed_format: FeedFormat) -> DataFrame:
+    """A CSV feed as text under its header's names, with the LineSeq that the format may ask for."""
+    return read_csv(spark, path, "LineSeq" if feed_format.number_lines and "LineSeq" in FEED_COLUMNS[feed] else None)
+
+
+def check_ids(fields: DataFrame, feed: str, feed_format: FeedFormat) -> None:
+    """Raise `FeedError` if most values of an id column are not the integers they should be.
+
+    A stray bad id is read as null, but text ids read that way would all merge into one.
+    """
+    names = [name for name in required_columns(feed) if name in feed_format.integer_columns and name in fields.columns]
+    mostly_text = [F.when(F.count(without_markers(name)) > 2 * F.count(to_id(name)), name) for name in names]
+    if names and (found := fields.agg(F.concat_ws(", ", *mostly_text)).first()[0]):
+        raise FeedError(f"{feed} has text instead of integers in {found}; read it with text ids")
 
 
-def as_feed(table: DataFrame, feed: str) -> DataFrame:
-    """Pick a feed's columns from a table by exact name and give them their declared types.
+def as_feed(table: DataFrame, feed: str, feed_format: FeedFormat = STANDARD_FORMAT) -> DataFrame:
+    """Pick a feed's columns from a table by exact name, type its ids and put its dates in the standard form.
 
     Optional columns are kept if they are there; a missing required one raises `FeedError`.
     """
@@ -135,6 +178,8 @@ def as_feed(table: DataFrame, feed: str) -> DataFrame:
 
     def declared(name: str) -> Column:
         text = F.col(name).cast("string")
-        return (to_id(text) if name in ID_COLUMNS else without_markers(text)).alias(name)
+        if name in DATE_COLUMNS and feed_format.date_format:
+            return to_standard_date(text, feed_format.date_format)
+        return to_id(text) if name in feed_format.integer_columns else without_markers(text)
 
-    return table.select(*[declared(name) for name in FEED_COLUMNS[feed] if name in table.columns])
+    return table.select(*[declared(name).alias(name) for name in FEED_COLUMNS[feed] if name in table.columns])

@@ -13,6 +13,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = spark._jvm.org.apache.hadoop.fs.FileUtil
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -38,6 +39,10 @@ class Location:
         finally:
             stream.close()
 
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file or folder to a place that does not exist yet."""
+        self._files.copy(self._system, self._path, target._system, target._path, False, False, self._system.getConf())
+
     def create(self, text: str = "") -> None:
         """Create a small file that readers see either whole or not at all. It must not exist yet."""
         draft = self._new_path(self._path.getParent(), f".{self._path.getName()}.draft")

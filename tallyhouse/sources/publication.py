@@ -1,26 +1,29 @@
 """A folder of published curated tables, replaced one whole version at a time.
 
     <folder>/<table>.csv/                  sorted, headered CSV for other tools
-    <folder>/parquet/slot-<0|1>/<table>/   the copy that SQL tables and report jobs read
-    <folder>/_versions/<number>.json       which tables each finished version holds
-
-A new version is written to the slot that the current one does not use, and its manifest is written
-last. SQL and report jobs therefore keep a consistent set of tables while a refresh runs or after it dies,
-and the next attempt overwrites whatever a dead one left. The CSV exports keep their paths and are replaced
-in place. Only one job at a time may publish to a folder.
+    <folder>/parquet/<version>/<table>/    the copy that SQL tables and report jobs read
+    <folder>/_versions/<version>.json      which tables each finished version holds
+
+Each version has its own Parquet folder, and its manifest is written last. Report jobs therefore see a consistent
+set of tables while a refresh runs or after it dies, and earlier versions stay readable. SQL tables only ever point
+at finished versions. They are switched one after another, and a switch that was interrupted is completed by the next
+run before it writes anything. The CSV exports keep their paths and are replaced in place. Only one job at a time
+may publish to a folder.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import JOBS_AT_ONCE, in_parallel
-from tallyhouse.sources.catalog import register_table
-from tallyhouse.sources.csv_files import read_back, write_csv
-from tallyhouse.sources.curated import CURATED_TABLES, CuratedTable
+from tallyhouse.functions.parsing import to_id, without_markers
+from tallyhouse.sources.catalog import check_replaceable, register_table
+from tallyhouse.sources.csv_files import CsvError, read_back, read_csv, write_csv
+from tallyhouse.sources.curated import CURATED_TABLES, KEY_COLUMNS, TEXT_COLUMNS, CuratedTable, has_text_ids
 from tallyhouse.sources.filesystem import Location, replacing
 
 Progress = Callable[[str, str], None]
@@ -34,6 +37,7 @@ class Publication:
     folder: str
     version: int
     tables: tuple[str, ...]
+    text_ids: bool = False
 
     @classmethod
     def latest(cls, spark: SparkSession, folder: str) -> "Publication":
@@ -41,25 +45,39 @@ class Publication:
         version = _latest_version(spark, folder)
         if not version:
             raise FileNotFoundError(f"Nothing has been published in {folder}")
+        return cls.at(spark, folder, version)
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str, version: int) -> "Publication":
+        """Any finished version in a folder; the first is 1."""
         manifest = json.loads(_manifest(spark, folder, version).read_text())
-        return cls(spark, folder, version, tuple(manifest["tables"]))
+        return cls(spark, folder, version, tuple(manifest["tables"]), manifest["text_ids"])
+
+    @property
+    def layouts(self) -> list[CuratedTable]:
+        """The tables of this version."""
+        return [layout for layout in CURATED_TABLES if layout.name in self.tables]
 
     def path(self, layout: CuratedTable) -> str:
         """The folder of a table's Parquet copy."""
         if layout.name not in self.tables:
             raise FileNotFoundError(f"Version {self.version} in {self.folder} has no table {layout.name}")
-        return f"{self.folder}/parquet/slot-{self.version % 2}/{layout.name}"
+        return f"{self.folder}/parquet/{self.version}/{layout.name}"
 
     def read(self, layout: CuratedTable) -> DataFrame:
         """A table of this version, with its declared schema."""
-        return self.spark.read.schema(layout.schema).parquet(self.path(layout))
+        return self.spark.read.schema(layout.schema(self.text_ids)).parquet(self.path(layout))
+
+    def register(self, namespace: str) -> None:
+        """Point the SQL tables of a namespace at this version."""
+        for layout in self.layouts:
+            register_table(self.spark, namespace, layout.name, self.path(layout), layout.schema(self.text_ids))
 
     @contextmanager
     def as_views(self) -> Iterator[None]:
         """Let SQL query this version's tables by name for a while, even if the next version appears meanwhile."""
-        for layout in CURATED_TABLES:
-            if layout.name in self.tables:
-                self.read(layout).createOrReplaceTempView(layout.name)
+        for layout in self.layouts:
+            self.read(layout).createOrReplaceTempView(layout.name)
         try:
             yield
         finally:
@@ -81,8 +99,12 @@ def publish(
     `on_written` is told each table's name and path as soon as its files are complete.
     """
     spark = next(iter(tables.values())).sparkSession
-    names = tuple(layout.name for layout in tables)
-    draft = Publication(spark, folder, _latest_version(spark, folder) + 1, names)
+    names, text_ids = tuple(layout.name for layout in tables), any(map(has_text_ids, tables.values()))
+    draft = Publication(spark, folder, _latest_version(spark, folder) + 1, names, text_ids)
+    if namespace:
+        check_replaceable(spark, namespace, names)
+        if draft.version > 1:
+            Publication.latest(spark, folder).register(namespace)
 
     def write(layout: CuratedTable) -> None:
         replacing(layout.conform(tables[layout]), draft.path(layout)).save(format="parquet")
@@ -91,10 +113,9 @@ def publish(
             on_written(layout.name, path)
 
     in_parallel(spark, write, tables, tables_at_once)
-    _manifest(spark, folder, draft.version).create(json.dumps({"tables": names}))
+    _manifest(spark, folder, draft.version).create(json.dumps({"tables": names, "text_ids": text_ids}))
     if namespace:
-        for layout in tables:
-            register_table(spark, namespace, layout.name, draft.path(layout), layout.schema)
+        draft.register(namespace)
     return draft
 
 
@@ -105,9 +126,27 @@ def export_table(rows: DataFrame, layout: CuratedTable, folder: str) -> str:
     return path
 
 
-def read_export(spark: SparkSession, layout: CuratedTable, folder: str) -> DataFrame:
+def read_export(spark: SparkSession, layout: CuratedTable, folder: str, text_ids: bool = False) -> DataFrame:
     """Read a curated table's CSV export back, with its declared schema."""
-    return read_back(spark, _export_path(folder, layout), layout.schema)
+    return read_back(spark, _export_path(folder, layout), layout.schema(text_ids))
+
+
+def read_curated_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Pick curated columns by name from any tool's CSV; a missing one raises `CsvError`.
+
+    Measures are doubles, and one that is no number fails the read. Ids are integers unless some are not.
+    """
+    fields = read_csv(spark, path)
+    if missing := [name for name in columns if name not in fields.columns]:
+        raise CsvError(f"{path} lacks {', '.join(missing)}")
+
+    def typed(name: str) -> Column:
+        if name in KEY_COLUMNS:
+            integers = fields.where(without_markers(name).isNotNull() & to_id(name).isNull()).isEmpty()
+            return to_id(name) if integers else without_markers(name)
+        return F.col(name) if name in TEXT_COLUMNS else without_markers(name).cast("double")
+
+    return fields.select(*[typed(name).alias(name) for name in columns])
 
 
 def _export_path(folder: str, layout: CuratedTable) -> str:

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -9,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
+    Only a local session may leave the setting unset; it then gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="tallyhouse-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

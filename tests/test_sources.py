@@ -8,12 +8,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.catalog import register_table
-from tallyhouse.sources.csv_files import read_back, read_csv, with_line_numbers, write_csv
-from tallyhouse.sources.feeds import FeedError, read_csv_feed
+from tallyhouse.sources.csv_files import CsvError, read_back, read_csv, write_csv
+from tallyhouse.sources.feeds import FeedError, FeedFormat, read_csv_feed
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.workspace import materialize, shared_folder
-from tests.helpers import frame, settings
+from tests.helpers import frame, plan_of, settings
 
 # Made-up text chosen to trip CSV parsers.
 AWKWARD_TEXT = [
@@ -22,6 +22,12 @@ AWKWARD_TEXT = [
 ]
 
 
+def in_file_order(spark, path) -> list[tuple]:
+    rows = read_csv(spark, str(path), number_as="Number").collect()
+    assert len({row.Number for row in rows}) == len(rows)
+    return [row[:-1] for row in sorted(rows, key=lambda row: int(row.Number))]
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     rows = frame(spark, first=AWKWARD_TEXT, place=range(len(AWKWARD_TEXT)), last=AWKWARD_TEXT)
     write_csv(rows.repartition(len(AWKWARD_TEXT)), str(tmp_path / "text.csv"))
@@ -35,7 +41,7 @@ def test_csv_keeps_random_punctuation_and_other_tools_read_the_same(spark, tmp_p
     texts = ["".join(chance.choices('ab""\\, \t#\'' + breaks, k=chance.randrange(1, 7))) for _ in range(15_000)]
     rows = frame(spark, first=texts[0::3], second=texts[1::3], third=texts[2::3]).coalesce(1)
     write_csv(rows, str(tmp_path))
-    assert read_csv(spark, str(tmp_path)).collect() == rows.collect()
+    assert in_file_order(spark, tmp_path) == rows.collect()
     assert read_back(spark, str(tmp_path), rows.schema).collect() == rows.collect()
     with open(next(tmp_path.glob("part-*")), newline="") as part:
         assert list(map(tuple, csv.reader(part)))[1:] == rows.collect()
@@ -45,7 +51,7 @@ def test_csv_keeps_random_punctuation_and_other_tools_read_the_same(spark, tmp_p
 def test_line_breaks_inside_quotes_are_kept_whatever_ends_the_records(spark, tmp_path, ending):
     values = ["a\r\nb", "a\nb", "a\rb"]
     (tmp_path / "feed.csv").write_bytes(ending.join(["text", *(f'"{value}"' for value in values)]).encode())
-    assert [row.text for row in read_csv(spark, str(tmp_path / "feed.csv")).collect()] == values
+    assert [text for (text,) in in_file_order(spark, tmp_path / "feed.csv")] == values
 
 
 def test_mixed_line_endings_lose_no_record(spark, tmp_path):
@@ -69,28 +75,68 @@ def test_missing_columns_are_named(spark, tmp_path):
         read_csv_feed(spark, str(path), "end_inventory")
 
 
-def test_parts_with_different_headers_fail_instead_of_shifting_columns(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+def test_text_ids_are_refused_unless_the_format_says_so(spark, tmp_path):
+    path = tmp_path / "end_inventory.csv"
+    path.write_text("Brand,Description,onHand,Price\nB-1,,,\nB-2,,,\n")
+    with pytest.raises(FeedError, match="text instead of integers in Brand"):
+        read_csv_feed(spark, str(path), "end_inventory")
+    feed = read_csv_feed(spark, str(path), "end_inventory", FeedFormat(text_ids=True))
+    assert [row.Brand for row in feed.collect()] == ["B-1", "B-2"]
+
+
+@pytest.mark.parametrize("value, error", [("1", "header does not conform"), ('"1\n"', "different header")])
+def test_parts_with_different_headers_fail_instead_of_shifting_columns(spark, tmp_path, value, error):
+    (tmp_path / "1.csv").write_text(f"a,b\n{value},2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(Exception, match=error):
         read_csv(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    "records, fault",
+    [
+        ("1,2\n3,4,5\n", "too many fields"),
+        ('"1,2"\n', "too few fields"),
+        ('"1\n",2\n3,4,\n', "too many fields"),
+        ('1,"2\n3,4\n5,6\n', "unclosed quote"),
+        ('1,"2\n3,"4"\n5,6\n', "unclosed quote"),
+    ],
+)
+def test_a_broken_record_fails_the_read_and_names_its_file(spark, tmp_path, records, fault):
+    (tmp_path / "damaged.csv").write_text(f"a,b\n{records}")
+    with pytest.raises(CsvError, match=f"damaged.csv has a record with {fault}"):
+        read_csv(spark, str(tmp_path))
+
+
 @pytest.fixture
 def small_splits(spark):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
         yield
 
 
-@pytest.mark.parametrize(
-    "field, value, split",
-    [('"a, ""b"""', 'a, "b"', True), ('12" tin', '12" tin', True), ('"a ""\nb"', 'a "\nb', False)],
-)
-def test_a_large_file_is_split_unless_a_field_has_a_line_break(spark, tmp_path, small_splits, field, value, split):
+@pytest.mark.parametrize("field, value", [('"a, ""b"""', 'a, "b"'), ('12" tin', '12" tin'), ('"a ""\nb"', 'a "\nb')])
+def test_a_large_file_is_split_whatever_its_fields_hold(spark, tmp_path, small_splits, field, value):
     (tmp_path / "feed.csv").write_text("text,end\n" + "plain,\n" * 500 + f"{field},\n")
-    rows = read_csv(spark, str(tmp_path / "feed.csv"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = read_csv(spark, str(tmp_path / "feed.csv"))
     assert Counter(row.text for row in rows.collect()) == {"plain": 500, value: 1}
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == split
+    assert rows.where("text = 'plain'").select(F.spark_partition_id()).distinct().count() > 2
+    assert "csv" not in plan_of(rows).partition("Location")[0]
+
+
+def test_records_are_whole_across_splits_with_mixed_endings_and_stray_quotes(spark, tmp_path, small_splits):
+    # Made-up fields full of quotes and line breaks, some longer than several splits.
+    chance = random.Random(2)
+    pieces = ['"', ",", "\n", "\r\n", "a", "1,2\n"]
+    values = ["".join(chance.choices(pieces, k=chance.choice([1, 3, 8] * 20 + [1500]))) for _ in range(600)]
+    rows = [(first, chance.choice([second, '12"', "plain"])) for first, second in zip(values[::2], values[1::2])]
+
+    def written(value: str) -> str:
+        return value if value in ('12"', "plain") else '"' + value.replace('"', '""') + '"'
+
+    lines = [",".join(map(written, row)) + chance.choice(["\n", "\r\n", "\r\n\r\n"]) for row in rows]
+    (tmp_path / "feed.csv").write_bytes("".join(["a,b\r\n", *lines]).encode("utf-8-sig"))
+    assert in_file_order(spark, tmp_path) == rows
 
 
 def test_large_amounts_are_written_without_an_exponent(spark, tmp_path):
@@ -105,9 +151,7 @@ def test_large_amounts_are_written_without_an_exponent(spark, tmp_path):
 def test_line_numbers_follow_files_and_records(spark, tmp_path, small_splits, note):
     for name, places in [("a.csv", range(50)), ("b.csv", range(50, 900)), ("c.csv", range(900, 1000))]:
         (tmp_path / name).write_text("place,note\n" + "".join(f"{place},{note}\n" for place in places))
-    rows = with_line_numbers(read_csv(spark, str(tmp_path)), "LineSeq").collect()
-    assert len({row.LineSeq for row in rows}) == 1000
-    assert [int(row.place) for row in sorted(rows, key=lambda row: int(row.LineSeq))] == list(range(1000))
+    assert [int(place) for place, _ in in_file_order(spark, tmp_path)] == list(range(1000))
 
 
 def test_upserts_replace_rows_across_compactions(spark, tmp_path):
@@ -119,6 +163,17 @@ def test_upserts_replace_rows_across_compactions(spark, tmp_path):
     assert len(table.superseded_folders()) == 4
 
 
+def test_a_table_without_keys_merges_its_versions_and_never_lists_its_history(spark, tmp_path, monkeypatch):
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda place, **how: listed.append(place.qualified()) or names(place, **how))
+    table = StoredTable(spark, str(tmp_path), compact_after=2)
+    for delivery in range(7):
+        table.write(spark.range(delivery, delivery + 1, numPartitions=1), delivery)
+    assert sorted(row.id for row in table.read().collect()) == list(range(7))
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"_version=3", "_version=5", "_version=6"}
+    assert not [place for place in listed if place.endswith(("_commits", "_attempts"))]
+
+
 def test_a_delivery_is_taken_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["key"])
     for delivery in ["2025/12 v1.0", "next", "2025/12 v1.0"]:
