@@ -31,7 +31,7 @@ def totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_attribution_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stock that the scorecard misses or counts more than once, with the cause."""
-    return for_output(reconciliation.stock_attribution(Feeds.from_parquet(spark, folder)))
+    return for_output(reconciliation.stock_attribution(Feeds.from_parquet(spark, folder, without=["vendor_invoice"])))
 
 
 def invoice_order_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,4 +42,5 @@ def invoice_order_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_flow_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Stock losses and count errors per store and brand."""
-    return for_output(reconciliation.unexplained_stock(Feeds.from_parquet(spark, folder)))
+    feeds = Feeds.from_parquet(spark, folder, without=["purchase_prices", "vendor_invoice"])
+    return for_output(reconciliation.unexplained_stock(feeds))

@@ -155,12 +155,12 @@ def resolved_description_scorecard(spark: SparkSession, folder: str) -> DataFram
 
 def monthly_watchlist(spark: SparkSession, folder: str, year: int = YEAR_END.year) -> DataFrame:
     """The watchlist as of each month's end, and how long each vendor has stayed on it."""
-    return scenarios.monthly_watchlist(scenarios.monthly_portfolios(Feeds.from_parquet(spark, folder), year))
+    return scenarios.monthly_watchlist(_monthly_portfolios(spark, folder, year))
 
 
 def monthly_tier_migration(spark: SparkSession, folder: str, year: int = YEAR_END.year) -> DataFrame:
     """How vendors and their revenue moved between tiers from each month's end to the next."""
-    return for_output(scenarios.tier_migration(scenarios.monthly_portfolios(Feeds.from_parquet(spark, folder), year)))
+    return for_output(scenarios.tier_migration(_monthly_portfolios(spark, folder, year)))
 
 
 def sold_goods_profit(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,5 +168,9 @@ def sold_goods_profit(spark: SparkSession, folder: str) -> DataFrame:
     return for_output(scenarios.profit_on_goods_sold(Portfolio.from_parquet(spark, folder, NO_LABELS).brands))
 
 
+def _monthly_portfolios(spark: SparkSession, folder: str, year: int) -> Portfolio:
+    return scenarios.monthly_portfolios(Feeds.from_parquet(spark, folder, without=["end_inventory"]), year)
+
+
 def _curated_table(spark: SparkSession, folder: str, layout: CuratedTable) -> DataFrame:
     return layout.arrange(Portfolio.from_parquet(spark, folder, layout.labels).table(layout))

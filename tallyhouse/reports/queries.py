@@ -12,6 +12,7 @@ from tallyhouse.operators.totals import combine_totals, stack
 from tallyhouse.plans.cleaning import with_vendor_number
 from tallyhouse.plans.ledger import NAME_ONLY, NO_LABELS
 from tallyhouse.plans.portfolio import Portfolio
+from tallyhouse.plans.rollups import with_portfolio_shares
 from tallyhouse.reports import figures, management, packs, views
 from tallyhouse.sources.curated import BRAND_PERFORMANCE, CATEGORY_SUMMARY, VENDOR_SUMMARY, CuratedTable
 from tallyhouse.sources.feeds import read_feed
@@ -41,7 +42,7 @@ def sql_commercial_review(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_cost_heavy(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vendors that take the most spend, with their revenue share and margin."""
-    return management.COST_HEAVY.run_on(Portfolio.from_parquet(spark, folder, NAME_ONLY).vendors)
+    return management.COST_HEAVY.run_on(with_portfolio_shares(_vendor_money(spark, folder)))
 
 
 def sql_purchase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +58,7 @@ def sql_category_contribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_vendor_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen most profitable vendors with their ranks by profit, revenue and margin."""
-    return management.VENDOR_RANKINGS.run_on(Portfolio.from_parquet(spark, folder, NAME_ONLY).vendors)
+    return management.VENDOR_RANKINGS.run_on(_vendor_money(spark, folder))
 
 
 def sql_report_pack(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,6 +196,13 @@ def weak_brand_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return views.weak_brand_drilldown(portfolio.brands, portfolio.scored)
 
 
+def _vendor_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Just the rollup's spend, revenue and profit, stored, so that stock, prices and lead times are never worked out."""
+    money = ["PurchaseCost", "Revenue", "AdjustedProfit", "AdjustedMarginPct"]
+    rollup = Portfolio.from_parquet(spark, folder, NAME_ONLY).rollup
+    return materialize(rollup.select("VendorNumber", "VendorName", *money))
+
+
 def _publish(spark: SparkSession, folder: str, *layouts: CuratedTable) -> Publication:
     labels = max((layout.labels for layout in layouts), key=len)
     tables = Portfolio.from_parquet(spark, folder, labels).tables(layouts)

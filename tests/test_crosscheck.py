@@ -63,6 +63,10 @@ def test_unused_feed_columns_are_not_read(spark, awkward, name, unread):
     assert "SalesDollars" in scans and not [column for column in unread if column in scans]
 
 
+def test_the_vendor_rollup_does_not_multiply_the_fact(spark, awkward):
+    assert "Expand" not in plan_of(QUERIES["vendor_rollup"](spark, awkward))
+
+
 @pytest.mark.parametrize("name", [name for name in STATED if name not in NEED_ROWS])
 def test_result_without_lines_matches_statement(spark, no_lines, name):
     assert_matches_sql(QUERIES[name](spark, no_lines), crosscheck.statement(name), no_lines)
