@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import for_output
-from tallyhouse.inventory import deliveries, replenishment, stock, transfers
+from tallyhouse.inventory import deliveries, replenishment, stock, stockouts, transfers
 from tallyhouse.plans.ledger import NO_LABELS
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.rules import YEAR_END
@@ -22,6 +22,12 @@ def slow_stock_ageing(spark: SparkSession, folder: str, counted_on: dt.date = YE
     return for_output(stock.stock_ageing(*read_feeds(spark, folder, "purchases", "end_inventory"), counted_on))
 
 
+def stockout_spells(spark: SparkSession, folder: str, year: int = YEAR_END.year) -> DataFrame:
+    """Every period in which a store ran out of a brand, and the vendor delivery it was waiting for."""
+    feeds = read_feeds(spark, folder, "begin_inventory", "purchases", "retail_sales")
+    return for_output(stockouts.stockout_spells(*feeds, dt.date(year - 1, 12, 31), dt.date(year, 12, 31)))
+
+
 def store_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers that move each brand's closing stock to the stores that sell it, instead of buying more."""
     return transfers.transfer_plan(*read_feeds(spark, folder, "retail_sales", "end_inventory"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.columns import for_output
 from tallyhouse.plans.brands import brand_profit
 from tallyhouse.sources.feeds import read_feed, read_feeds
-from tallyhouse.sourcing import networks, prices, spend
+from tallyhouse.sourcing import bridges, networks, prices, spend
 
 
 def purchase_price_variance(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +40,18 @@ def loss_making_brands(spark: SparkSession, folder: str) -> DataFrame:
     return for_output(spend.loss_making_brands(brands))
 
 
+def margin_leakage_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each vendor's margin leaks: from profit at list prices through prices, stock and freight."""
+    brands = brand_profit(*read_feeds(spark, folder, "purchases", "retail_sales", "vendor_invoice"))
+    return for_output(bridges.margin_bridge(brands, read_feed(spark, folder, "purchase_prices")))
+
+
+def vendor_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's change in revenue to `next_year_sales`, split into volume, price, new and dropped brands."""
+    years = [read_feed(spark, folder, "retail_sales", stem) for stem in ("retail_sales", "next_year_sales")]
+    return for_output(bridges.revenue_bridge(*years))
+
+
 def shared_brand_vendor_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vendors linked by supplying the same brands."""
     return networks.shared_brand_groups(read_feeds(spark, folder, "purchases", "purchase_prices"))

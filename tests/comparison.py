@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.feeds import FEED_COLUMNS
+from tests.feeds import NEXT_YEAR
 
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -14,7 +15,7 @@ SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 def assert_matches_sql(result: DataFrame, statement: str, folder: str, ordered: bool = False) -> None:
     """The result has the columns, types and rows of the statement over the Parquet feeds in `folder`."""
     with duckdb.connect() as connection:
-        for feed in FEED_COLUMNS:
+        for feed in [*FEED_COLUMNS, NEXT_YEAR]:
             connection.execute(f"CREATE VIEW {feed} AS FROM read_parquet('{folder}/{feed}.parquet')")
         described = connection.sql(f"DESCRIBE {statement}").fetchall()
         expected = connection.sql(statement).fetchall()

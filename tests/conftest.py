@@ -35,7 +35,8 @@ def trading_year() -> str:
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     """Small feeds full of ties, nulls, repeats and dirt."""
-    return write_feeds(tmp_path_factory.mktemp("awkward"), **awkward_rows())
+    later = awkward_rows(seed=8)["retail_sales"]
+    return write_feeds(tmp_path_factory.mktemp("awkward"), **awkward_rows(), next_year_sales=later)
 
 
 @pytest.fixture(scope="session")

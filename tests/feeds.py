@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.feeds import FEED_COLUMNS, ID_COLUMNS
 
+NEXT_YEAR = "next_year_sales"
+
 Rows = Iterable[Mapping[str, object]]
 
 
@@ -32,9 +34,11 @@ def feed_frame(spark: SparkSession, feed: str, rows: Rows) -> DataFrame:
 
 
 def write_feeds(folder: Path, **rows: Rows) -> str:
-    """Write all six feeds as Parquet, those not given without rows."""
+    """Write all six feeds and the next year's sales as Parquet, those not given without rows."""
     for feed in FEED_COLUMNS:
         pq.write_table(feed_table(feed, rows.get(feed, [])), folder / f"{feed}.parquet")
+    later = feed_table("retail_sales", rows.get(NEXT_YEAR, [])).drop_columns(["VendorName", "Description"])
+    pq.write_table(later, folder / f"{NEXT_YEAR}.parquet")
     return str(folder)
 
 
