@@ -12,11 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.delivery import Delivery, checked_parquet_feeds
 from tallyhouse.jobs.ingest import ingest_folder
+from tallyhouse.jobs.quarantine import load_with_quarantine
 from tallyhouse.jobs.refresh import refresh
+from tallyhouse.jobs.restatement import restate, vendor_changes
 from tallyhouse.reports import figures, packs
 from tallyhouse.session import build_session
+from tallyhouse.sources.csv_files import CsvError, read_csv
 from tallyhouse.sources.curated import VENDOR_SUMMARY
-from tallyhouse.sources.feeds import BOOKING_DATES, FEED_COLUMNS, FeedError, Feeds, read_feed, read_feed_stream
+from tallyhouse.sources.feeds import (
+    BOOKING_DATES,
+    FEED_COLUMNS,
+    FeedError,
+    FeedFormat,
+    Feeds,
+    read_feed,
+    read_feed_stream,
+)
 from tallyhouse.sources.publication import Publication
 from tallyhouse.streaming import controls, scorecard, totals
 
@@ -60,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (FeedError, FileExistsError, FileNotFoundError) as error:
+    except (CsvError, FeedError, FileExistsError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -75,15 +86,34 @@ def _validate(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild and publish the six curated tables."""
-    feeds = checked_parquet_feeds(build_session(), options.feeds) if options.parquet else _delivery(options).feeds()
-    refresh(feeds, options.output, options.namespace, on_written=_announce)
+    refresh(_feeds(options), options.output, options.namespace, on_written=_announce)
+
+
+def _restate(options: argparse.Namespace) -> None:
+    """Publish the curated tables again without some lines, and export how each vendor's figures changed."""
+    spark = build_session()
+    earlier, feeds = Publication.latest(spark, options.output), _feeds(options)
+    withdrawn = read_csv(spark, options.withdrawn).selectExpr("Feed", "bigint(LineSeq) AS LineSeq")
+    restated = restate(feeds, withdrawn, options.output, options.namespace)
+    changes = {f"restatement_{restated.version}": vendor_changes(earlier, restated, feeds, withdrawn)}
+    _announce_all(packs.deliver(changes, options.output), options.output)
+
+
+def _quarantine(options: argparse.Namespace) -> None:
+    """Store the sound records of a damaged CSV, and the broken ones apart."""
+    for name, rows in load_with_quarantine(build_session(), options.csv, options.output)._asdict().items():
+        _announce(f"{rows.count()} {name}", f"{options.output}/{name}")
+
+
+def _dashboard(options: argparse.Namespace) -> None:
+    """Export the headline figures and both overview panels from a vendor summary CSV alone."""
+    _announce_all(packs.export_dashboard_from_csv(build_session(), options.csv, options.output), options.output)
 
 
 def _report(options: argparse.Namespace) -> None:
     """Export a pack of reports or chart datasets from the published tables, as CSV."""
     published = Publication.latest(build_session(), options.published)
-    for name in PACKS[options.pack](published, options.output):
-        _announce(name, f"{options.output}/{name}.csv")
+    _announce_all(PACKS[options.pack](published, options.output), options.output)
 
 
 def _kpis(options: argparse.Namespace) -> None:
@@ -125,8 +155,18 @@ def _announce(name: str, path: str) -> None:
     sys.stdout.write(f"{name}: {path}\n")
 
 
+def _announce_all(datasets: packs.Datasets, folder: str) -> None:
+    for name in datasets:
+        _announce(name, f"{folder}/{name}.csv")
+
+
 def _delivery(options: argparse.Namespace) -> Delivery:
-    return Delivery(build_session(), options.feeds, options.number_lines)
+    feed_format = FeedFormat(options.number_lines, options.text_ids, options.date_format)
+    return Delivery(build_session(), options.feeds, feed_format)
+
+
+def _feeds(options: argparse.Namespace) -> Feeds:
+    return checked_parquet_feeds(build_session(), options.feeds) if options.parquet else _delivery(options).feeds()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,15 +181,23 @@ def _parser() -> argparse.ArgumentParser:
     delivered = argparse.ArgumentParser(add_help=False)
     delivered.add_argument("feeds", help="folder with the six feeds")
     delivered.add_argument("--number-lines", action="store_true", help="derive a missing LineSeq from record order")
+    delivered.add_argument("--text-ids", action="store_true", help="keep vendor, brand and order ids as text")
+    delivered.add_argument("--date-format", help="pattern of the CSV dates, e.g. 'M/d/yyyy[ HH:mm:ss]'")
+    publishing = argparse.ArgumentParser(add_help=False, parents=[delivered])
+    publishing.add_argument("output", help="folder to publish in")
+    publishing.add_argument("--namespace", help="also publish as SQL tables of this namespace")
+    publishing.add_argument("--parquet", action="store_true", help="the feeds are Parquet, not CSV")
     published = argparse.ArgumentParser(add_help=False)
     published.add_argument("published", help="output folder of a refresh")
+    from_csv = argparse.ArgumentParser(add_help=False)
+    from_csv.add_argument("csv", help="CSV file or folder of parts")
+    from_csv.add_argument("output", help="folder to deliver in")
 
     command("validate", _validate, delivered)
-
-    refreshing = command("refresh", _refresh, delivered)
-    refreshing.add_argument("output", help="folder to publish in")
-    refreshing.add_argument("--namespace", help="also publish as SQL tables of this namespace")
-    refreshing.add_argument("--parquet", action="store_true", help="the feeds are Parquet, not CSV")
+    command("refresh", _refresh, publishing)
+    command("restate", _restate, publishing).add_argument("withdrawn", help="CSV with the lines' Feed and LineSeq")
+    command("quarantine", _quarantine, from_csv)
+    command("dashboard", _dashboard, from_csv)
 
     reporting = command("report", _report, published)
     reporting.add_argument("pack", choices=PACKS)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs import restatement
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.plans.portfolio import Portfolio
 from tallyhouse.sources.catalog import describe_tables, scratch_namespace
 from tallyhouse.sources.curated import BRAND_PERFORMANCE, CURATED_TABLES
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.publication import export_table, publish, read_export
-from tallyhouse.workspace import materialize, scratch_folder
+from tallyhouse.workspace import materialize, scratch_folder, written_table
 
 
 def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +27,11 @@ def csv_export_reload(spark: SparkSession, folder: str) -> DataFrame:
     export_table(fact, BRAND_PERFORMANCE, output)
     export_table(fact, BRAND_PERFORMANCE, output)
     return read_export(spark, BRAND_PERFORMANCE, output)
+
+
+def scorecard_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, restate without repeated and vendorless lines, and show how each vendor's figures changed."""
+    feeds, output = Feeds.from_parquet(spark, folder), scratch_folder(spark, "published")
+    earlier = refresh(feeds, output, csv=False)
+    withdrawn = written_table(restatement.suspect_lines(feeds), "withdrawn")
+    return restatement.vendor_changes(earlier, restatement.restate(feeds, withdrawn, output), feeds, withdrawn)

@@ -52,6 +52,15 @@ def portfolio_kpis(vendors: DataFrame) -> DataFrame:
     )
 
 
+def as_labelled_rows(figures: DataFrame) -> DataFrame:
+    """One row of figures turned into a row for each: its RowOrder from 1, its name as Label, and its Value."""
+    rows = [
+        F.struct(F.lit(place).alias("RowOrder"), F.lit(name).alias("Label"), F.col(name).cast("double").alias("Value"))
+        for place, name in enumerate(figures.columns, start=1)
+    ]
+    return for_output(figures.select(F.inline(F.array(*rows))))
+
+
 def kpi_snapshot(vendors: DataFrame) -> DataFrame:
     """Six unrounded figures as Metric and Value rows. Without revenue the margin is null."""
     rows = [

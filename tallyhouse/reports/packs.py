@@ -5,7 +5,7 @@ Each returns its datasets as read back from the delivered files.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import in_parallel
@@ -16,16 +16,24 @@ from tallyhouse.reports import figures, views
 from tallyhouse.reports.management import REPORTS
 from tallyhouse.sources.csv_files import read_back, write_csv
 from tallyhouse.sources.curated import BRAND_PERFORMANCE, CATEGORY_SUMMARY, VENDOR_SUMMARY
-from tallyhouse.sources.publication import Publication
+from tallyhouse.sources.publication import Publication, read_curated_csv
 
 Datasets = dict[str, DataFrame]
 
+DASHBOARD_COLUMNS = (
+    "VendorNumber", "VendorName", "Revenue", "PurchaseCost", "AdjustedProfit", "InventoryAtRisk", "PerformanceScore",
+)
+
 
 def export_dashboard(published: Publication, folder: str) -> Datasets:
     """The two panels of the executive overview: most profitable vendors, and most inventory at risk."""
-    summary = published.read(VENDOR_SUMMARY)
-    panels = {"profit": "AdjustedProfit", "risk": "InventoryAtRisk"}
-    return deliver({name: views.overview_panel(summary, measure) for name, measure in panels.items()}, folder)
+    return deliver(_overview(published.read(VENDOR_SUMMARY)), folder)
+
+
+def export_dashboard_from_csv(spark: SparkSession, summary_csv: str, folder: str) -> Datasets:
+    """The six headline figures and both overview panels, from any tool's CSV of the vendor summary alone."""
+    summary = read_curated_csv(spark, summary_csv, DASHBOARD_COLUMNS)
+    return deliver({"kpi": figures.as_labelled_rows(figures.portfolio_kpis(summary)), **_overview(summary)}, folder)
 
 
 def export_management_reports(published: Publication, folder: str) -> Datasets:
@@ -83,3 +91,8 @@ def control_totals(datasets: Mapping[str, DataFrame], columns: Mapping[str, str]
         for name, column in columns.items()
     ]
     return for_output(stack(notes))
+
+
+def _overview(summary: DataFrame) -> Datasets:
+    panels = {"profit": "AdjustedProfit", "risk": "InventoryAtRisk"}
+    return {name: views.overview_panel(summary, measure) for name, measure in panels.items()}

@@ -8,13 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import Feeds, Portfolio, cli
-from tallyhouse.jobs import sales_months
+from tallyhouse import FeedFormat, Feeds, Portfolio, cli
+from tallyhouse.jobs import queries, sales_months
 from tallyhouse.jobs.delivery import Delivery, checked_parquet_feeds
 from tallyhouse.jobs.increments import BrandFactStore, PurchaseTotalsStore
 from tallyhouse.jobs.ingest import ingest_folder
+from tallyhouse.jobs.quarantine import load_with_quarantine
 from tallyhouse.jobs.refresh import refresh_from_csv, table_totals
+from tallyhouse.plans import ledger
 from tallyhouse.reports import management, packs
+from tallyhouse.sources import publication
+from tallyhouse.sources.catalog import register_table
+from tallyhouse.sources.csv_files import CsvError
 from tallyhouse.sources.curated import BRAND_PERFORMANCE, CURATED_TABLES, VENDOR_SUMMARY
 from tallyhouse.sources.feeds import FEED_COLUMNS, FeedError
 from tallyhouse.sources.publication import Publication, publish, read_export
@@ -100,6 +105,111 @@ def test_an_interrupted_publication_is_invisible_until_it_is_restarted(spark, pu
     assert spark.table(f"{namespace}.unrelated").count() == 2
 
 
+def test_sql_is_on_one_finished_version_after_two_crashes_in_a_row(spark, published, tmp_path, monkeypatch):
+    def version(rows):
+        return {layout: published.read(layout).limit(rows) for layout in (BRAND_PERFORMANCE, VENDOR_SUMMARY)}
+
+    def die(*_):
+        raise InterruptedError
+
+    def switch_one_table(*arguments):
+        register_table(*arguments)
+        if "/parquet/2/" in arguments[3]:
+            die()
+
+    publish(version(1), str(tmp_path), "crashed", csv=False)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(publication, "register_table", switch_one_table)
+        publish(version(2), str(tmp_path), "crashed", csv=False)
+    assert spark.table(f"crashed.{VENDOR_SUMMARY.name}").count() == 1
+    with pytest.raises(InterruptedError):
+        publish(version(3), str(tmp_path), "crashed", csv=False, on_written=die)
+    assert [spark.table(f"crashed.{layout.name}").count() for layout in version(0)] == [2, 2]
+
+
+def test_a_managed_table_stops_a_publication_before_anything_is_written(spark, published, tmp_path):
+    spark.sql("CREATE NAMESPACE managed")
+    spark.range(1).write.saveAsTable(f"managed.{VENDOR_SUMMARY.name}")
+    with pytest.raises(FileExistsError, match="managed"):
+        publish({VENDOR_SUMMARY: published.read(VENDOR_SUMMARY)}, str(tmp_path / "out"), "managed")
+    assert not (tmp_path / "out").exists()
+
+
+def test_mixed_endings_with_a_quoted_break_lose_no_sale_and_a_broken_record_stops_the_refresh(spark, tmp_path):
+    folder = write_delivery(tmp_path / "in", dict.fromkeys(FEED_COLUMNS, []))
+    text = ",".join(FEED_COLUMNS["retail_sales"]) + '\r\n0,1,1,"two\nlines",1,Gin,1,,1,10,0\r\n'
+    text += "".join(f"{line},1,1,Acme,1,Gin,1,,1,10,0\n" for line in range(1, 100))
+    (tmp_path / "in/retail_sales.csv").write_bytes(text.encode())
+    delivery = Delivery(spark, folder)
+    assert delivery.report().where("Feed = 'retail_sales'").first().RowCount == 100
+    assert ledger.sales_totals(delivery.feeds().retail_sales).select("VendorName", "Revenue").first() == ("two\nlines", 1000)
+
+    (tmp_path / "in/retail_sales.csv").write_bytes(f"{text}100,1,1,Acme, Inc.,1,Gin,1,,1,10,0\n".encode())
+    with pytest.raises(CsvError, match="retail_sales.csv has a record with too many fields"):
+        refresh_from_csv(spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_broken_records_are_quarantined_whole_and_an_unclosed_quote_fails(spark, tmp_path):
+    path, output = tmp_path / "damaged.csv", str(tmp_path / "out")
+    path.write_bytes(b'a,b\r\n1,N/A\n2,"x,\r\ny",\r\n"3,"\n4,"x\r"\r\n')
+    load = load_with_quarantine(spark, str(path), output)
+    assert sorted(load.loaded.collect()) == [("1", None), ("4", "x\r")]
+    assert sorted((Path(row.File).name, *row[1:]) for row in load.quarantined.collect()) == [
+        ("damaged.csv", "too_few_fields", '"3,"'),
+        ("damaged.csv", "too_many_fields", '2,"x,\r\ny",'),
+    ]
+    path.write_bytes(b'a,b\n1,"2\n3,4\n')
+    assert cli.main(["quarantine", str(path), output]) == 1
+    assert load.loaded.count() == 2
+
+
+def test_another_systems_delivery_keeps_its_text_ids_and_lead_times(spark, tmp_path):
+    folder = write_delivery(tmp_path / "in", dict.fromkeys(FEED_COLUMNS, []), without=["LineSeq"])
+    (tmp_path / "orders.csv").write_text(
+        "VendorNumber,VendorName,Brand,Description,Classification,PONumber,PODate,ReceivingDate,Quantity,Dollars\n"
+        "V-10,Zeta,B-1,Gin,1,PO-1,3/8/2025 03:00:00,3/9/2025 02:30:00,1,5\n"
+        "V-10,Acme,B-1,Gin,1,PO-2,1/2/2025,2/1/2025,1,5\n"
+        "V-9,Bolt,007,Rum,1,,2025-01-01,2/30/2025,1,10\n"
+    )
+    paths = {feed: f"{folder}/{feed}.csv" for feed in FEED_COLUMNS} | {"purchases": str(tmp_path / "orders.csv")}
+    foreign = FeedFormat(number_lines=True, text_ids=True, date_format="M/d/yyyy[ HH:mm:ss]")
+    refresh_from_csv(spark, paths, str(tmp_path / "out"), "outside", feed_format=foreign)
+    fact = read_export(spark, BRAND_PERFORMANCE, str(tmp_path / "out"), text_ids=True)
+    expected = [("V-10", "B-1", "Zeta", 15), ("V-9", "007", "Bolt", 0)]
+    assert fact.select("VendorNumber", "Brand", "VendorName", "AvgLeadDays").collect() == expected
+    assert {row.VendorNumber for row in spark.table("outside.vendor_watchlist").collect()} == {"V-10", "V-9"}
+
+
+def test_a_restatement_rescores_without_the_withdrawn_lines_and_keeps_the_earlier_version(spark, tmp_path):
+    rows = worked_example_rows()
+    rows["purchases"] += [rows["purchases"][3], {"Dollars": 7}, {"Dollars": 7}]
+    rows["vendor_invoice"] += [rows["vendor_invoice"][0]]
+    rows["retail_sales"] += [{"SalesDollars": 1}]
+    changes = queries.scorecard_restatement(spark, write_feeds(tmp_path, **rows)).orderBy("VendorNumber")
+    columns = "WithdrawnLines OldAdjustedProfit NewAdjustedProfit NewPerformanceScore OldOnWatchlist NewOnWatchlist"
+    assert changes.select("VendorNumber", *columns.split()).collect() == [
+        (None, 3, -13, None, None, True, None),
+        (1, 1, 200, 210, 265 / 3, True, True),
+        (2, 1, -168, -88, 107.5 / 3, True, True),
+        (3, 0, 40, 40, 227.5 / 3, True, True),
+    ]
+
+
+def test_a_dashboard_needs_only_a_summary_csv(spark, tmp_path):
+    path = tmp_path / "summary.csv"
+    path.write_text(
+        "Extra,PerformanceScore,InventoryAtRisk,AdjustedProfit,PurchaseCost,Revenue,VendorName,VendorNumber\n"
+        'x,50,0.005,2e6,1,4e6,"Ten,\n""Ltd""",10.0\nx,50,0,2e6,1,4e6,N/A,9\nx,50,3e6,2e6,1,1e6,Unknown,\n'
+    )
+    panels = packs.export_dashboard_from_csv(spark, str(path), str(tmp_path / "out"))
+    assert [row.Value for row in panels["kpi"].collect()] == [2, 9e6, 3, 6e6, 66.67, 3000000.01]
+    assert panels["profit"].collect() == [(1, "Unknown", 2), (2, 'Ten,\n"Ltd"', 2), (3, "N/A", 2)]
+    path.write_text("VendorNumber,VendorName,Revenue,PurchaseCost,AdjustedProfit,PerformanceScore\n")
+    with pytest.raises(CsvError, match="lacks InventoryAtRisk"):
+        packs.export_dashboard_from_csv(spark, str(path), str(tmp_path / "out"))
+
+
 def test_an_incomplete_delivery_is_reported_and_stops_the_refresh(spark, tmp_path):
     feeds = {feed: rows for feed, rows in awkward_rows().items() if feed != "vendor_invoice"}
     folder = write_delivery(tmp_path / "in", feeds, without=["Store", "SalesDate", "Quantity", "PODate"])
@@ -160,7 +270,21 @@ def test_ingest_names_tables_and_infers_types(spark, tmp_path):
         assert ingest_folder(spark, str(folder), "ingested", str(tmp_path / "out")) == ["my_table", "a"]
     table = spark.table("ingested.my_table")
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "string", "string", "bigint"]
-    assert table.collect() == [(1, None, "1d", "a,\nb", None), (2, 15, "7", " ", None)]
+    assert table.orderBy("id").collect() == [(1, None, "1d", "a,\nb", None), (2, 15, "7", " ", None)]
+
+
+def test_ingest_loads_any_visible_name_and_keeps_the_old_tables_if_an_entry_is_broken(spark, tmp_path):
+    folder, names = tmp_path / "in", ["_staging.csv", "q[1].csv", "sales-2025.csv"]
+    folder.mkdir()
+    for name in names:
+        (folder / name).write_text("x\n1\n")
+    tables = ingest_folder(spark, str(folder), "odd_names", str(tmp_path / "out"))
+    assert tables == ["_staging", "q_1_", "sales_2025"]
+    for name, records in zip(names, ["2", "2", "2,3"]):
+        (folder / name).write_text(f"x\n{records}\n")
+    with pytest.raises(CsvError, match="sales-2025.csv"):
+        ingest_folder(spark, str(folder), "odd_names", str(tmp_path / "out"))
+    assert [spark.table(f"odd_names.{table}").collect() for table in tables] == [[(1,)]] * 3
 
 
 def test_ingest_refuses_two_files_for_one_table(spark, tmp_path):
