@@ -1,7 +1,6 @@
 """Headline figures and distributions of the whole portfolio, from a table with one row per vendor."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +27,12 @@ SNAPSHOT_METRICS = {
 }
 
 
-def portfolio_totals(vendors: DataFrame) -> DataFrame:
-    """One row of exact totals. The unknown vendor adds to the sums but not to VendorCount."""
+def portfolio_totals(vendors: DataFrame, *further: str) -> DataFrame:
+    """One row of exact money totals and any `further` ones. The unknown vendor is summed but not counted."""
     summed = vendors.agg(
         F.count("VendorNumber").alias("VendorCount"),
         F.count_if(F.col("AdjustedProfit") < 0).alias("LossMakingVendors"),
-        *totals("Revenue", "PurchaseCost", "AdjustedProfit", "InventoryAtRisk", "EndingInventoryUnits"),
+        *totals("Revenue", "PurchaseCost", "AdjustedProfit", "InventoryAtRisk", *further),
     )
     return summed.withColumn("AdjustedMarginPct", quotient("AdjustedProfit", "Revenue", factor=100))
 
@@ -72,8 +71,8 @@ def kpi_snapshot(vendors: DataFrame) -> DataFrame:
 
 def portfolio_exposure(vendors: DataFrame, reduction_rate: float = 0.10) -> DataFrame:
     """Stock exposure, loss-making vendors, and the cash freed by cutting inventory at risk by a rate."""
-    release = F.col("InventoryAtRisk") * Decimal(str(reduction_rate))
-    exposure = portfolio_totals(vendors).withColumn("WorkingCapitalRelease", release)
+    release = F.col("InventoryAtRisk") * reduction_rate
+    exposure = portfolio_totals(vendors, "EndingInventoryUnits").withColumn("WorkingCapitalRelease", release)
     return for_output(
         exposure, "EndingInventoryUnits", "InventoryAtRisk", "LossMakingVendors", "WorkingCapitalRelease"
     )
