@@ -28,10 +28,10 @@ CHARACTER_CLASSES = {
     "line_breaks": "\n",
     "spaces": " \t",
 }
-FEATURES = (
-    *CHARACTER_CLASSES,
-    "short_words", "stuttered_words", "top_word", "repeated_words", "repeated_phrases", "repeated_lines", "log_words",
-)
+WORD_SHARES = ("short_words", "stuttered_words", "top_word", "repeated_words", "repeated_phrases")
+# A text is junk if any one of these is high, which a weighted sum can only tell from their maximum.
+JUNK_SIGNS = ("capitals", "symbols", "stuttered_words", "repeated_phrases")
+FEATURES = (*CHARACTER_CLASSES, *WORD_SHARES, "repeated_lines", "worst_sign", "log_words")
 
 
 def quality_features(docs: DataFrame) -> DataFrame:
@@ -68,8 +68,7 @@ def fit_weights(features: DataFrame, pairs: DataFrame, max_pairs: int = MAX_EXAM
     compared = pairs.select("winner", "loser").join(known.toDF("winner", "won"), "winner")
     compared = compared.join(known.toDF("loser", "lost"), "loser")
     differences = _sample(compared, difference, ["winner", "loser"], max_pairs).reshape(-1, len(FEATURES))
-    scale = np.sqrt((differences**2).sum(axis=0) / max(len(differences), 1)) + 1e-3
-    return (_minimise_logistic_loss(differences / scale) / scale).tolist()
+    return _minimise_logistic_loss(differences).tolist()
 
 
 def with_strength(features: DataFrame, weights: list[float]) -> DataFrame:
@@ -116,7 +115,7 @@ def _expected_poor_share(strengths: DataFrame, labels: DataFrame, max_labels: in
     sign = F.when(F.col("good"), 1.0).otherwise(-1.0)
     labelled = strengths.join(_agreed_labels(labels), "doc_id")
     margins = _sample(labelled, F.array(sign * F.col("strength"), sign), ["doc_id", "strength"], max_labels)
-    slope, intercept = _minimise_logistic_loss(margins.reshape(-1, 2), ridge=0.01).tolist()
+    slope, intercept = _minimise_logistic_loss(margins.reshape(-1, 2)).tolist()
     share = strengths.agg(F.avg(1 / (1 + F.exp(slope * F.col("strength") + intercept)))).first()[0]
     return round(share or 0.0, 9)
 
@@ -127,13 +126,15 @@ def _agreed_labels(labels: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, numbers: Column, keys: list[str], count: int) -> np.ndarray:
-    """The arrays `numbers` of the `count` rows whose keys hash lowest, end to end."""
-    chosen = rows.select(F.xxhash64(*keys).alias("draw"), numbers.alias("numbers")).orderBy("draw").limit(count)
-    # Through a table, the tasks' candidates are merged on an executor and only the sample itself is gathered.
-    return written_table(chosen, "sample").toArrow().sort_by("draw")["numbers"].combine_chunks().flatten().to_numpy()
+    """The arrays `numbers` of all rows, or of at most `count` whose keys hash lowest, end to end."""
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
+    drawn = written_table(rows.select(draw.alias("draw"), numbers.alias("numbers")), "examples")
+    # Without this cut, every task would send its own lowest rows to the one that merges them.
+    chosen = drawn.where(F.col("draw") * drawn.count() < 2 * count).orderBy("draw").limit(count)
+    return chosen.toArrow()["numbers"].combine_chunks().flatten().to_numpy()
 
 
-def _minimise_logistic_loss(examples: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def _minimise_logistic_loss(examples: np.ndarray, ridge: float = 0.01) -> np.ndarray:
     """The weights under which every example should have a positive sum, by Newton's method with step halving."""
 
     def loss(weights: np.ndarray) -> float:
@@ -153,7 +154,7 @@ def _minimise_logistic_loss(examples: np.ndarray, ridge: float = 1.0) -> np.ndar
 
 
 def _measure(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """`FEATURES` of each text. Shares enter by their square roots, which spreads the small ones."""
+    """`FEATURES` of each text, all roughly from 0 to 1. Shares enter as square roots, which spreads small ones."""
     members = np.array([[chr(byte) in chars for byte in range(256)] for chars in CHARACTER_CLASSES.values()], float)
     words = Words(texts, LOWER_CASE)
     hashes, lengths = words.hashes(), words.ends - words.starts
@@ -175,4 +176,5 @@ def _measure(texts: list[bytes]) -> Iterator[np.ndarray]:
             *np.divide(word_counts, max(count, 1)),
             (len(lines) - len(set(lines))) / max(len(lines), 1),
         ]
-        yield np.append(np.sqrt(shares), np.log1p(count))
+        worst = max(shares[FEATURES.index(sign)] for sign in JUNK_SIGNS)
+        yield np.append(np.sqrt([*shares, worst]), np.log1p(count) / 10)
