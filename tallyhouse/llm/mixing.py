@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import array_literal
 from tallyhouse.llm.domains import DomainClassifier
-from tallyhouse.llm.frames import Carried, with_settled
+from tallyhouse.llm.frames import Carried, join_side, text_key, with_settled
 from tallyhouse.workspace import written_table
 
 # Every pass tries the gradient at these sizes, of which the first never raises the loss, and takes the best.
@@ -46,14 +46,14 @@ class Mixture:
 def fit_mixture(
     memberships: DataFrame, weights: Sequence[float], tokens: float | None = None, tolerance: float = 1e-6
 ) -> Mixture:
-    """Fit rates to rows of `n_tokens` and `posteriors`, so that domains share `tokens` in proportion to `weights`.
+    """Fit rates to a stored table of `n_tokens` and `posteriors`, so that domains share `tokens` by `weights`.
 
     By default the mix is as large as the corpus. Descent ends when every domain is within `tolerance` of the mix's
     size, or when a step no longer helps, as happens with targets out of reach.
     """
     if len(weights) and (min(weights) < 0 or sum(weights) <= 0):
         raise ValueError("Weights must not be negative, and one must be positive")
-    table = written_table(memberships.select("n_tokens", "posteriors").where("n_tokens > 0"), "memberships")
+    table = memberships.select("n_tokens", "posteriors").where("n_tokens > 0")
     available = table.agg(F.sum("n_tokens")).first()[0] or 0
     tokens = available if tokens is None else tokens
     start, targets = tokens / max(available, 1), np.array(weights, float) / (sum(weights) or 1) * tokens
@@ -97,16 +97,9 @@ def with_mixing_rates(
     names are replaced. Whole texts are read; a null or empty one has rate 0. Repeated rows each count and draw the
     same copies, and ids may be null. Without domains all rates are equal, and an empty table gives an empty one.
     """
-    weights = dict.fromkeys(classifier.domains, 1.0) if weights is None else weights
-    if unknown := sorted(set(weights) - set(classifier.domains)):
-        raise ValueError(f"The classifier has no domain {unknown[0]}")
-    carried = Carried(docs, "doc_id", "text")
-    members = classifier.with_posteriors(carried.rows)
-    mixture = fit_mixture(members, [weights.get(name, 0.0) for name in classifier.domains], tokens)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 32) / 2**32
-    # Rounding hides the last bits of the fit, which depend on the order of its sums.
-    rated = with_settled(members, rate=F.round(mixture.rate(), 8)).withColumn("copies", F.floor(F.col("rate") + draw))
-    return carried.restore(rated, "n_tokens", "posteriors", "rate", "copies")
+    carried, added = Carried(docs, "doc_id", "text"), ["n_tokens", "posteriors", "rate"]
+    rates = _text_rates(docs, classifier, weights, tokens).select("key", *added)
+    return carried.restore(_with_copies(carried.rows, rates, seed), *added, "copies")
 
 
 def mix_documents(
@@ -118,8 +111,28 @@ def mix_documents(
 ) -> DataFrame:
     """Each row, with its own columns, as many times as `with_mixing_rates` gives it copies."""
     carried = Carried(docs, "doc_id", "text")
-    drawn = with_mixing_rates(carried.rows, classifier, weights, tokens, seed)
-    return carried.restore(drawn.withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))))
+    drawn = _with_copies(carried.rows, _text_rates(docs, classifier, weights, tokens).select("key", "rate"), seed)
+    return carried.restore(drawn.withColumn("copy", F.expr("explode(array_repeat(true, int(copies)))")))
+
+
+def _text_rates(
+    docs: DataFrame, classifier: DomainClassifier, weights: Mapping[str, float] | None, tokens: float | None
+) -> DataFrame:
+    """Per row, its text's `key`, `n_tokens`, `posteriors` and `rate`. Texts are classified only once."""
+    weights = dict.fromkeys(classifier.domains, 1.0) if weights is None else weights
+    if unknown := sorted(set(weights) - set(classifier.domains)):
+        raise ValueError(f"The classifier has no domain {unknown[0]}")
+    classified = classifier.with_posteriors(docs.select("text", text_key().alias("key")))
+    members = written_table(classified.drop("text"), "memberships")
+    mixture = fit_mixture(members, [weights.get(name, 0.0) for name in classifier.domains], tokens)
+    # Rounding hides the last bits of the fit, which depend on the order of its sums.
+    return members.withColumn("rate", F.round(mixture.rate(), 8))
+
+
+def _with_copies(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "key"), 32) / 2**32
+    rated = docs.withColumn("key", text_key()).join(join_side(rates.distinct(), "rates"), "key")
+    return rated.withColumn("copies", F.floor(F.col("rate") + draw))
 
 
 def _projected(rate: Column, step: Column) -> Column:
