@@ -142,7 +142,8 @@ def _judged(docs: DataFrame, profiles: DataFrame | None, rules: DivergenceRules)
     )
     n_words, n_chars = F.col("n_words"), F.col("n_chars")
     char_distance = jensen_shannon_distance(_normalised(F.col("char_counts")), F.col("char_shares"))
-    word_distance = jensen_shannon_distance(_normalised(_with_rest(F.col("word_counts"), n_words)), F.col("word_shares"))
+    word_shares = _normalised(_with_rest(F.col("word_counts"), n_words))
+    word_distance = jensen_shannon_distance(word_shares, F.col("word_shares"))
     rows = with_settled(
         rows,
         base_failed=(n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words),
@@ -225,4 +226,5 @@ def _with_rest(counts: Column, whole: Column) -> Column:
 
 
 def _normalised(counts: Column) -> Column:
-    return F.zip_with(counts, F.array_repeat(_total(counts), F.size(counts)), lambda part, whole: F.try_divide(part, whole))
+    totals = F.array_repeat(_total(counts), F.size(counts))
+    return F.zip_with(counts, totals, lambda part, whole: F.try_divide(part, whole))

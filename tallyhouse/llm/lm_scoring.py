@@ -31,6 +31,7 @@ END = 0
 SMOOTHING = 0.5
 SPELLING_CLASSES = 255
 COUNTED_AT_ONCE = 2_000_000
+LEARNED = "seen long, values array<float>"
 PARTIAL_SCORES = "struct<n_tokens: long, log_counts: double, log_model: double, unlisted: array<long>>"
 
 
@@ -129,7 +130,7 @@ def train_language_model(
     epochs: int = 1,
     averagings: int = 4,
 ) -> LanguageModel:
-    """Train on every token of every row of `docs`, repeated rows included; without rows, all symbols are equally likely.
+    """Train on every token of every row, repeated rows included. Without rows, all symbols are equally likely.
 
     An epoch deals the documents into `averagings` portions. For each, all tasks start from the same parameters and
     learn from their share, and the results are averaged by tokens seen. `listed_words` bounds the broadcast part
@@ -137,7 +138,8 @@ def train_language_model(
     """
     texts = docs.select("text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(averagings)).alias("portion"))
     counted = texts.select("text").mapInArrow(_count_tokens, "word long, class short, count long")
-    vocabulary = written_table(counted.groupBy("word").agg(F.min("class").alias("class"), F.sum("count").alias("count")), "vocabulary")
+    summed = counted.groupBy("word").agg(F.min("class").alias("class"), F.sum("count").alias("count"))
+    vocabulary = written_table(summed, "vocabulary")
     classes = vocabulary.groupBy("class").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
     lexicon = _lexicon(vocabulary, classes, frequent_words, max(listed_words, frequent_words))
     shared = broadcast_object(docs.sparkSession, lexicon)
@@ -145,7 +147,7 @@ def train_language_model(
     parameters = LogBilinear.untrained(network, lexicon.frequencies).parameters
     for step in range(epochs * averagings):
         portion = texts.where(F.col("portion") == step % averagings)
-        learned = portion.mapInArrow(partial(_learn, network, parameters, shared, step), "seen long, values array<float>")
+        learned = portion.mapInArrow(partial(_learn, network, parameters, shared, step), LEARNED)
         means = (
             learned.select("seen", F.posexplode("values").alias("at", "value"))
             .groupBy("at")
@@ -170,9 +172,8 @@ def _lexicon(vocabulary: DataFrame, classes: list, frequent: int, listed: int) -
     counts = top["count"].to_numpy()
     own_masses = counts[:frequent] + SMOOTHING
     np.subtract.at(masses, top["class"].to_numpy()[:frequent], own_masses)
-    return Lexicon(
-        np.append(END, top["word"].to_numpy()), np.append(tokens[END], counts), len(own_masses), np.append(masses, own_masses)
-    )
+    listed_words = np.append(END, top["word"].to_numpy())
+    return Lexicon(listed_words, np.append(tokens[END], counts), len(own_masses), np.append(masses, own_masses))
 
 
 def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:

@@ -1,4 +1,4 @@
-"""The log-bilinear language model (Mnih and Hinton, 2007), trained by noise-contrastive estimation (Mnih and Teh, 2012).
+"""The log-bilinear language model, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
 The vectors of the preceding symbols, each through a matrix of its own, add up to a predicted vector. A symbol's
 logit is that vector's product with the symbol's target vector, plus a bias.
@@ -103,7 +103,8 @@ class Learner:
         noise = self._random.choice(self.model.symbols, (len(starts), network.noise_samples), p=self._frequencies)
         for start, rivals in zip(starts, noise):
             batch = order[start : start + network.batch_size]
-            gradient = self.model.contrastive_gradient(contexts.take(batch, axis=0), following[batch], rivals, self._log_noise)
+            examples = contexts.take(batch, axis=0), following[batch]
+            gradient = self.model.contrastive_gradient(*examples, rivals, self._log_noise)
             self._squares += gradient * gradient
             self.model.parameters -= network.learning_rate * gradient / np.sqrt(self._squares)
         self.seen += len(order)

@@ -61,9 +61,8 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     signed = _signed(docs, similarity)
     grouped = signed.join(_groups(docs, signed, similarity), "key", "left")
     component_id = F.coalesce("component_id", "doc_id")
-    return grouped.select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    kept = component_id.eqNullSafe(F.col("doc_id"))
+    return grouped.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -122,7 +121,7 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
 
 
 def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """`key` and `hub` where a text is linked with its hub: of all texts in its buckets, that with the fullest buckets."""
+    """`key` and `hub` where a text is linked with its hub, the text in its buckets that has the fullest buckets."""
     weighted = lookup(members, members.groupBy("key").agg(F.sum("size").alias("pull")), ["key"])
     hubs = weighted.groupBy("bucket").agg(F.max(F.struct("pull", "key")).alias("hub"))
     pairs = lookup(members, hubs, ["bucket"]).groupBy("key").agg(F.max("hub")["key"].alias("hub")).where("key != hub")

@@ -25,7 +25,8 @@ GROUP BY doc_id
 EARLIER_STRINGS = """
 WITH digits AS (SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS pairs FROM documents),
 places AS (
-  SELECT *, string_agg(byte, '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS run
+  SELECT *, string_agg(byte, '')
+              OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS run
   FROM (SELECT doc_id, generate_subscripts(pairs, 1) AS place, unnest(pairs) AS byte FROM digits)
 ),
 judged AS (

@@ -91,7 +91,8 @@ def _choose_routes(sharding: Sharding, entries: Entries) -> Entries:
     firsts, askers = runs(keys)
     totals = np.add.reduceat(entries["count"][order], firsts, dtype=np.int64)
     pages = np.minimum.reduceat(entries["page"][order], firsts)
-    routes = np.select([totals > sharding.crowded, totals > sharding.common], [CROWDED, keys[firsts] & 0x7FFFFFFF], pages)
+    own = keys[firsts] & 0x7FFFFFFF
+    routes = np.select([totals > sharding.crowded, totals > sharding.common], [CROWDED, own], pages)
     told = np.repeat(totals > 1, askers)
     return {"peer": entries["peer"][order[told]], "key": keys[told], "route": np.repeat(routes, askers)[told]}
 
@@ -231,8 +232,9 @@ def _anchor_runs(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.
     lows = np.searchsorted(begins, firsts, "right") - 1
     counts = np.where(takes_part, np.searchsorted(begins, stops) - lows, 0)
     run, doc = ranges(lows, counts), np.repeat(np.arange(len(counts)), counts)
+    starts, ends = np.maximum(begins[run], firsts[doc]), np.minimum(begins[run + 1], stops[doc])
     # Least hashes are small numbers, which would all pick the first shards.
-    return arrays.scramble(anchors[run]), doc, np.maximum(begins[run], firsts[doc]), np.minimum(begins[run + 1], stops[doc])
+    return arrays.scramble(anchors[run]), doc, starts, ends
 
 
 def _string_anchors(data: bytes, length: int) -> np.ndarray:

@@ -38,7 +38,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     carried = Carried(docs, "text")
     found = _shared_spans(carried.rows, benchmark, window, gram).groupBy("key").agg(
-        F.collect_set(F.struct("first", "last")).alias("spans"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
+        F.collect_set(F.struct("first", "last")).alias("spans"),
+        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
     )
     covered = F.flatten(F.transform("spans", lambda span: F.sequence(span["first"], span["last"])))
     hits = found.select("key", F.array_sort(F.array_distinct(covered)).alias("hit_words"), "item_ids")
@@ -88,8 +89,8 @@ def _common_words(ours: str, theirs: str) -> Column:
 
 
 def _presence_filter(items: DataFrame) -> Broadcast:
-    """`FILTER_BITS` bits, whatever the benchmark's size, that keep most fingerprints without a partner from the join."""
-    cells = items.groupBy(F.expr("bit DIV 64").alias("cell")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("bits"))
+    """A fixed number of bits that keep most fingerprints without a partner away from the join."""
+    cells = items.groupBy(F.expr("bit DIV 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits"))
     found = cells.toArrow()
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[found["cell"].to_numpy()] = found["bits"].to_numpy()

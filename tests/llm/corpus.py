@@ -26,7 +26,8 @@ def prose(seed: object, words: int, lang: str = "north") -> str:
     draw, (common, syllables) = random.Random(f"{seed}{lang}"), LANGUAGES[lang]
 
     def word(place: int) -> str:
-        spelled = draw.choice(common) if draw.random() < 0.35 else "".join(draw.choices(syllables, k=draw.randint(2, 4)))
+        parts = [draw.choice(common)] if draw.random() < 0.35 else draw.choices(syllables, k=draw.randint(2, 4))
+        spelled = "".join(parts)
         return spelled.capitalize() if place % 12 == 0 else spelled + "." * (place % 12 == 11)
 
     return "".join(word(place) + ("\n" if place % 36 == 35 else " ") for place in range(words)).strip()
@@ -101,4 +102,5 @@ def lowered(text: str | None) -> str:
 
 def bag(rows: Iterable, *names: str) -> Counter:
     """The named fields of rows as a multiset, lists turned into tuples."""
-    return Counter(tuple(tuple(row[name]) if isinstance(row[name], list) else row[name] for name in names) for row in rows)
+    fields = ([row[name] for name in names] for row in rows)
+    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in values) for values in fields)

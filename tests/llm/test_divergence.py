@@ -14,9 +14,21 @@ from tallyhouse.llm.divergence import (
     with_quality_verdict,
 )
 from tests.helpers import plan_of
-from tests.llm.corpus import LANGUAGES, assert_carried, bag, documents, junk, odd_rows, prose, with_clashing_columns, words
+from tests.llm.corpus import (
+    LANGUAGES,
+    assert_carried,
+    bag,
+    documents,
+    junk,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words,
+)
 
-CLEAN = [(100 * at + n, prose(n, 40 + 9 * n, lang), lang, "web") for at, lang in enumerate(LANGUAGES) for n in range(40)]
+CLEAN = [
+    (100 * at + n, prose(n, 40 + 9 * n, lang), lang, "web") for at, lang in enumerate(LANGUAGES) for n in range(40)
+]
 JUNK = [(1000 + seed, junk(seed)) for seed in range(8)]
 FIFTEEN = " ".join(f"same{letter}" for letter in "abcdefghijklmno")
 EDGES = [

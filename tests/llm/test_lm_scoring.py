@@ -41,8 +41,12 @@ def scores(spark, model):
 def test_counts_and_base_scores_are_exact_for_broadcast_and_joined_words(model, scores):
     counts = Counter(token for row in TRAINING for token in tokens(row[1]))
     mass = counts.total() + 0.5 * (len(counts) + 1)
+
+    def log_share(token: str | None) -> float:
+        return math.log10((counts[token] + 0.5) / mass)
+
     expected = [
-        (doc_id, len(own), sum(token in counts for token in own), sum(math.log10((counts[token] + 0.5) / mass) for token in own))
+        (doc_id, len(own), sum(token in counts for token in own), sum(map(log_share, own)))
         for doc_id, own in ((row[0], tokens(row[1])) for row in SCORED)
     ]
     assert (model.train_tokens, model.distinct_tokens) == (counts.total(), len(counts))

@@ -9,7 +9,17 @@ import pytest
 from tallyhouse.llm import near_dedup
 from tallyhouse.llm.minmax_hashing import MinMaxHash
 from tallyhouse.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_components
-from tests.llm.corpus import assert_carried, bag, documents, edited, lowered, odd_rows, prose, with_clashing_columns, words
+from tests.llm.corpus import (
+    assert_carried,
+    bag,
+    documents,
+    edited,
+    lowered,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words,
+)
 
 
 def numbered(first: int, stop: int) -> str:

@@ -47,8 +47,8 @@ def test_quality_scores_do_not_depend_on_held_out_labels(spark, corpus, tmp_path
     flipped = [row | {"quality": 1 - row["quality"]} if row["doc_id"] in held_out else row for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{corpus}/documents.parquet"), tmp_path / "documents.parquet")
-    rows, misled = (sorted(queries.bradley_terry_quality(spark, folder).collect()) for folder in (corpus, str(tmp_path)))
-    assert rows == misled
+    rows = sorted(queries.bradley_terry_quality(spark, corpus).collect())
+    assert rows == sorted(queries.bradley_terry_quality(spark, str(tmp_path)).collect())
     right = [row.held_out and row.predicted == held_out[row.doc_id] for row in rows if row.doc_id in held_out]
     assert sum(right) >= 0.9 * len(held_out)
 

@@ -12,6 +12,7 @@ from tallyhouse.llm.induced_sorting import permuted_common_prefixes, suffix_arra
 from tallyhouse.llm.suffix_dedup import Sharding, remove_earlier_strings
 from tests.llm.corpus import assert_carried, bag, documents, edited, odd_rows, prose, with_clashing_columns
 
+REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"abaab" * 4])).map(b"".join)
 PASSAGE = prose("passage", 25, "south")
 ROWS = [
     *[(number, f"{prose(number, 15)} {PASSAGE * (number % 2)} {prose(-number, 9)}") for number in range(1, 60)],
@@ -44,7 +45,7 @@ def brute_force(rows: list[tuple], size: int) -> Counter:
     return results
 
 
-@given(st.binary(max_size=60) | st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"abaab" * 4])).map(b"".join))
+@given(st.binary(max_size=60) | REPETITIVE)
 @example(prose(1, 400).encode() * 3)
 def test_suffix_array_and_common_prefixes(data):
     suffixes = suffix_array(data)

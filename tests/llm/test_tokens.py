@@ -24,7 +24,7 @@ FILES = [str(Path(os.environ["TOKENIZER_DIR"], name)) for name in ("byte_bpe_50k
 BYTE_LEVEL, WORD_LEVEL = ENCODERS = [TextEncoder(file) for file in FILES]
 TOKENIZERS = dict(zip(ENCODERS, map(Tokenizer.from_file, FILES)))
 FRAGMENTS = [*"aZ9.'s <|\n\t\r\x1c\x85\xa0 　é×日🙂́", "  ", "'ll", "the", "\n\n", "<|endoftext|>"]
-ROWS = [(number * 37 % 101, prose(number, number * 5), "north", f"site{number % 3}") for number in range(60)] + odd_rows()
+ROWS = [(n * 37 % 101, prose(n, n * 5), "north", f"site{n % 3}") for n in range(60)] + odd_rows()
 
 
 def plain_ids(text: str | None, encoder: TextEncoder = BYTE_LEVEL) -> list[int]:
@@ -35,7 +35,8 @@ def plain_ids(text: str | None, encoder: TextEncoder = BYTE_LEVEL) -> list[int]:
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join) | st.text(), min_size=1))
 def test_encoder_gives_the_tokenizers_ids(encoder, texts):
     ids, lengths = encoder.encode([text.encode() for text in texts])
-    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [plain_ids(text, encoder) for text in texts]
+    by_text = np.split(ids, np.cumsum(lengths)[:-1])
+    assert [part.tolist() for part in by_text] == [plain_ids(text, encoder) for text in texts]
 
 
 def test_encoder_cuts_rightly_between_any_three_fragments():
@@ -62,10 +63,15 @@ def test_an_outlier_becomes_an_exception_instead_of_widening_its_block():
 
 def test_files_hold_every_row_in_id_order(spark, tmp_path):
     path = str(tmp_path / "tokens")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+    small_pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+    }
+    with settings(spark, small_pieces):
         write_token_files(with_clashing_columns(documents(spark, ROWS)), path, BYTE_LEVEL, end_id=2)
     expected, start = [], 0
-    for doc_id, text, *_ in sorted(ROWS, key=lambda row: (row[0] is None, row[0] or 0, zlib.crc32((row[1] or "").encode()))):
+    in_order = sorted(ROWS, key=lambda row: (row[0] is None, row[0] or 0, zlib.crc32((row[1] or "").encode())))
+    for doc_id, text, *_ in in_order:
         ids = np.array([*plain_ids(text), 2], "<u4")
         expected.append((doc_id, start, len(ids), ids.tobytes()))
         start += len(ids)
@@ -86,7 +92,8 @@ def test_files_of_an_empty_table(spark, tmp_path):
 def recount(rows: list[tuple], encoder: TextEncoder) -> set[tuple]:
     totals = Counter()
     for _, text, lang, source in rows:
-        totals[source, lang, encoder.version] += np.array([1, len(plain_ids(text, encoder)), len((text or "").encode())])
+        measures = [1, len(plain_ids(text, encoder)), len((text or "").encode())]
+        totals[source, lang, encoder.version] += np.array(measures)
     return {(*key, *sums) for key, sums in totals.items()}
 
 
