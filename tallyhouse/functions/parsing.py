@@ -75,7 +75,7 @@ def to_id(text: ColumnOrName) -> Column:
 
 
 def to_standard_date(text: ColumnOrName, pattern: str) -> Column:
-    """Text in a Spark datetime pattern, such as `M/d/yyyy[ HH:mm:ss]`, rewritten for `to_moment`; null if unreadable."""
+    """Text in a Spark pattern such as `M/d/yyyy[ HH:mm:ss]`, rewritten for `to_moment`; null if unreadable."""
     # Read as UTC, no time falls into an hour that the session's zone skips.
     instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit("|Z")), F.lit(f"{pattern}|X"))
     seconds = F.make_dt_interval(secs=F.unix_seconds(instant))

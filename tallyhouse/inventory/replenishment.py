@@ -118,7 +118,8 @@ def _supplies(brands: DataFrame) -> DataFrame:
     supplies = materialize(for_output(summed))
     claim = F.struct(F.col("VendorNumber").isNotNull(), "InventoryAtRisk", "VendorNumber")
     holders = supplies.groupBy("Brand").agg(F.max(claim)["VendorNumber"].alias("Holder"))
-    return lookup(supplies, holders, ["Brand"]).withColumn("StockUnits", F.expr("IF(VendorNumber <=> Holder, StockUnits, 0)"))
+    held = F.expr("IF(VendorNumber <=> Holder, StockUnits, 0)")
+    return lookup(supplies, holders, ["Brand"]).withColumn("StockUnits", held)
 
 
 def _releases(positions: DataFrame, target: float) -> DataFrame:
@@ -166,7 +167,8 @@ def _with_schedule(positions: DataFrame) -> DataFrame:
         return per_order(sold - F.col("StockUnits") - F.col("ShortUnits"), weeks - F.col("LeadWeeks"))
 
     even_pace = per_order(F.col("YearOrderUnits"), WEEKS)
-    return timed.withColumn("OrderQuantity", F.greatest(F.array_max(F.transform("SoldBy", keeping_up)), even_pace, F.lit(0)))
+    busiest_pace = F.array_max(F.transform("SoldBy", keeping_up))
+    return timed.withColumn("OrderQuantity", F.greatest(busiest_pace, even_pace, F.lit(0)))
 
 
 def _in_past_year(lines: DataFrame, date: str, quantity: str, as_of: dt.date) -> DataFrame:

@@ -43,8 +43,9 @@ def restate(
 
 
 def vendor_changes(earlier: Publication, restated: Publication, feeds: Feeds, withdrawn: DataFrame) -> DataFrame:
-    """Each vendor of the earlier version: its WithdrawnLines, and its Old and New figures, the latter null if it is gone."""
-    lines = stack(with_vendor_number(rows).select("VendorNumber") for rows in _matched(feeds, withdrawn, "semi").values())
+    """Per vendor of the earlier version: WithdrawnLines, and Old and New figures, the latter null if it is gone."""
+    matched = _matched(feeds, withdrawn, "semi").values()
+    lines = stack(with_vendor_number(rows).select("VendorNumber") for rows in matched)
     counts = lines.groupBy("VendorNumber").agg(F.count("*").alias("WithdrawnLines"))
     both = lookup(_figures(earlier, "Old"), _figures(restated, "New"), ["VendorNumber"])
     pairs = [prefix + name for name in COMPARED for prefix in ("Old", "New")]

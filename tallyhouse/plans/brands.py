@@ -111,7 +111,7 @@ def inventory_at_risk() -> Column:
 
 
 def brand_performance(joined: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The brand fact from `join_totals`: all its measures, whichever labels were carried, and the unrounded ExactRisk."""
+    """The brand fact from `join_totals`: its measures, the labels that were carried, and the unrounded ExactRisk."""
     ratios = measures.turnover_ratios() | measures.sell_through() | measures.weighted_lead_time()
     measured = with_profit(joined).withColumns(ratios | unit_economics() | inventory_position())
     fact = measured.withColumn("ExactRisk", inventory_at_risk())

@@ -26,7 +26,7 @@ def coerce_numbers(lines: DataFrame) -> DataFrame:
 
 
 def coerce_dates(lines: DataFrame, date_format: str | None = None) -> DataFrame:
-    """Turn dates, standard or in a Spark datetime pattern, into timestamps without zone; unreadable ones become null."""
+    """Turn dates, standard or in a Spark pattern, into timestamps without zone; unreadable ones become null."""
     if date_format:
         lines = _convert(lines, DATE_COLUMNS, lambda name: to_standard_date(name, date_format))
     return _convert(lines, DATE_COLUMNS, to_moment)

@@ -197,7 +197,7 @@ def weak_brand_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vendor_money(spark: SparkSession, folder: str) -> DataFrame:
-    """Just the rollup's spend, revenue and profit, stored, so that stock, prices and lead times are never worked out."""
+    """Just the rollup's spend, revenue and profit, stored, so that stock and lead times are never worked out."""
     money = ["PurchaseCost", "Revenue", "AdjustedProfit", "AdjustedMarginPct"]
     rollup = Portfolio.from_parquet(spark, folder, NAME_ONLY).rollup
     return materialize(rollup.select("VendorNumber", "VendorName", *money))

@@ -64,7 +64,7 @@ def _with_effect(lines: DataFrame) -> DataFrame:
 
 
 def _states_at_splits(lines: DataFrame) -> DataFrame:
-    """The state on Entering each split. A split sets what its last setting line does, and flips as the lines after it."""
+    """The state on Entering each split. A split acts as its last setting line and the flipping lines after that."""
     splits = lines.groupBy(*SPLIT).agg(
         F.expr("max_by(Sets, IF(Sets IS NULL, NULL, Place)) AS Sets"),
         F.expr("max(IF(Sets IS NULL, -1, Place)) AS SetAt"),

@@ -142,7 +142,8 @@ def test_mixed_endings_with_a_quoted_break_lose_no_sale_and_a_broken_record_stop
     (tmp_path / "in/retail_sales.csv").write_bytes(text.encode())
     delivery = Delivery(spark, folder)
     assert delivery.report().where("Feed = 'retail_sales'").first().RowCount == 100
-    assert ledger.sales_totals(delivery.feeds().retail_sales).select("VendorName", "Revenue").first() == ("two\nlines", 1000)
+    totals = ledger.sales_totals(delivery.feeds().retail_sales)
+    assert totals.select("VendorName", "Revenue").collect() == [("two\nlines", 1000)]
 
     (tmp_path / "in/retail_sales.csv").write_bytes(f"{text}100,1,1,Acme, Inc.,1,Gin,1,,1,10,0\n".encode())
     with pytest.raises(CsvError, match="retail_sales.csv has a record with too many fields"):

@@ -108,7 +108,8 @@ def steady(spark, tmp_path_factory):
 )
 def test_cycles_are_halved_only_when_pausing_is_not_enough(steady, rate, expected):
     columns = "Action ProposedCycleWeeks PauseWeeks OrderQuantity YearOrderUnits SafeStock PlannedInventoryAtRisk"
-    assert replenishment_plan(*steady, YEAR_END, rate).select(*columns.split(), "TargetShortfall").collect() == [expected]
+    plan = replenishment_plan(*steady, YEAR_END, rate)
+    assert plan.select(*columns.split(), "TargetShortfall").collect() == [expected]
 
 
 def test_older_sales_are_no_demand_and_a_yearly_order_still_covers_its_lead_time(spark, steady):

@@ -49,7 +49,10 @@ def test_reach_is_close_to_exact_counts(spark, request, feeds):
 
 def test_reach_is_the_same_however_lines_are_repeated_or_partitioned(spark):
     lines = spark.range(9_000, numPartitions=1).selectExpr(
-        "id AS Brand", "id % 2500 AS VendorNo", "'1' AS Classification", "IF(id < 6000, '2025-01-01', '2025-02-01') AS SalesDate"
+        "id AS Brand",
+        "id % 2500 AS VendorNo",
+        "'1' AS Classification",
+        "IF(id < 6000, '2025-01-01', '2025-02-01') AS SalesDate",
     )
     inputs = [lines, lines.union(lines), lines.repartition(7)]
     reaches = [estimates.category_reach(estimates.reach_summaries(rows)).drop("LineCount") for rows in inputs]

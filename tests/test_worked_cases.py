@@ -106,14 +106,16 @@ def test_a_line_is_overpaid_only_beyond_a_cent(run):
 
 def test_price_drift_compares_a_brand_only_with_itself(run):
     purchases = records(
-        "VendorNumber Brand ReceivingDate Quantity Dollars", (1, 1, day(1), 10, 20), (1, 1, day(3), 5, 11), (1, 2, day(3), 1, 99)
+        "VendorNumber Brand ReceivingDate Quantity Dollars",
+        (1, 1, day(1), 10, 20), (1, 1, day(3), 5, 11), (1, 2, day(3), 1, 99),
     )
     assert run("purchase_price_drift", purchases=purchases) == [(1, day(3), 1, 11, 10, 1.1)]
 
 
 def test_equal_unit_costs_tie_and_the_lower_vendor_is_best(run):
     purchases = records(
-        "Brand VendorNumber Quantity Dollars", (1, 7, 3, 0.3), (1, 5, 1, 0.1), (1, 9, 10, 3), (1, None, 9, 0.1), (2, 5, 1, 1)
+        "Brand VendorNumber Quantity Dollars",
+        (1, 7, 3, 0.3), (1, 5, 1, 0.1), (1, 9, 10, 3), (1, None, 9, 0.1), (2, 5, 1, 1),
     )
     found = run("cheaper_source_savings", "VendorNumber BestVendorNumber Saving", purchases=purchases)
     assert sorted(found) == [(5, 5, 0), (7, 5, 0), (9, 5, 2)]
@@ -163,12 +165,16 @@ def test_the_largest_valid_stock_rolls_up(spark, tmp_path):
 
 def test_vendors_are_grouped_along_a_chain_of_brands(run):
     purchases = records("VendorNumber Brand", (5, 1), (3, 1), (3, 2), (7, None), (8, None), (8, 4), (None, 4))
-    found = run("shared_brand_vendor_groups", purchases=purchases, purchase_prices=records("VendorNumber Brand", (9, 2)))
+    found = run(
+        "shared_brand_vendor_groups", purchases=purchases, purchase_prices=records("VendorNumber Brand", (9, 2))
+    )
     assert sorted(found) == [(3, 3, 3, 2, 2), (5, 3, 3, 2, 1), (8, 8, 1, 1, 0), (9, 3, 3, 2, 1)]
 
 
 def test_suppliers_are_linked_by_names_but_not_by_missing_ones(run):
-    purchases = records("VendorNumber VendorName Dollars", (2, "ÉTÉ  Co", 5), (2, "Other", 1), (4, "Ete Co", 9), (4, "", 0))
+    purchases = records(
+        "VendorNumber VendorName Dollars", (2, "ÉTÉ  Co", 5), (2, "Other", 1), (4, "Ete Co", 9), (4, "", 0)
+    )
     sales = records("VendorNo VendorName", (1, "été\xa0co "), (3, "other"), (3, "UNKNOWN"))
     found = run("vendor_identity_groups", purchases=purchases, retail_sales=sales)
     assert sorted(found) == [(1, 1, 3, 1, 6), (2, 1, 3, 2, 6), (3, 1, 3, 1, 6), (4, 4, 1, 1, 9)]
@@ -197,7 +203,9 @@ def test_revenue_growth_by_cause(run):
 def test_a_month_without_lines_breaks_a_build_up(run):
     purchases = records("ReceivingDate Quantity", (day(1), 5), (day(2, 28), 5), (day(4), 5), (day(5), 5), ("soon", 5))
     sales = records("SalesDate SalesQuantity", (day(5, 31), 5))
-    found = run("monthly_stock_buildup", "TradeMonth CumulativeNetUnits BuildupStreak", purchases=purchases, retail_sales=sales)
+    found = run(
+        "monthly_stock_buildup", "TradeMonth CumulativeNetUnits BuildupStreak", purchases=purchases, retail_sales=sales
+    )
     assert sorted(found) == [(day(1), 5, 1), (day(2), 10, 2), (day(4), 15, 1), (day(5), 15, 0)]
 
 
@@ -205,7 +213,9 @@ def test_stock_ages_on_both_sides_of_each_limit(run):
     receipts = {-1: 100, 90: 1, 91: 2, 180: 4, 181: 8}
     lines = [(store, 1, day(12, 31) - dt.timedelta(age), units) for store in (1, 2) for age, units in receipts.items()]
     counts = records("Store Brand onHand", (1, 1, 20), (2, 1, 2), (3, 1, 0), (None, 1, 5))
-    found = run("slow_stock_ageing", purchases=records("Store Brand ReceivingDate Quantity", *lines), end_inventory=counts)
+    found = run(
+        "slow_stock_ageing", purchases=records("Store Brand ReceivingDate Quantity", *lines), end_inventory=counts
+    )
     assert sorted(found) == [(1, 1, 20, 1, 6, 8, 5), (2, 1, 2, 1, 1, 0, 0)]
 
 
@@ -220,10 +230,14 @@ def test_stock_moves_to_where_it_sells(run):
 def test_a_stockout_follows_a_day_with_stock_and_waits_for_the_earliest_order(run):
     purchases = records(
         "Store Brand VendorNumber PODate ReceivingDate Quantity",
-        (1, 1, 7, day(2, 1), day(2, 10), 1), (1, 1, None, day(1, 20), day(2, 11), 2), (1, 1, 9, day(1, 1), day(2, 5), -1),
+        (1, 1, 7, day(2, 1), day(2, 10), 1),
+        (1, 1, None, day(1, 20), day(2, 11), 2),
+        (1, 1, 9, day(1, 1), day(2, 5), -1),
     )
     sales = records("Store Brand SalesDate SalesQuantity", (1, 1, day(2), 2), (1, 1, day(12, 30), 2), (2, 1, day(3), 1))
-    found = run("stockout_spells", begin_inventory=records("Store Brand onHand", (1, 1, 2)), purchases=purchases, retail_sales=sales)
+    found = run(
+        "stockout_spells", begin_inventory=records("Store Brand onHand", (1, 1, 2)), purchases=purchases, retail_sales=sales
+    )
     assert sorted(found) == [
         (1, 1, day(2), day(2, 10), 10, -1, True, 2, None),
         (1, 1, day(12, 30), day(12, 31), 2, 0, False, None, None),
@@ -242,11 +256,20 @@ def test_order_rhythm_and_lead_time_spread(run):
 def test_freight_is_fitted_by_least_squares_at_any_size(run):
     values, charges = [1, 2, 3, 4, 5, 3], [1, 2, 3, 4, 5, 15]
     sizes = {1: Fraction(1), 2: Fraction(6 * 10**12)}
-    lines = [(vendor, value * size, charge * size) for vendor, size in sizes.items() for value, charge in zip(values, charges)]
-    lines = lines[:6] + lines[6:] * 500 + [(3, 9, charge) for charge in charges] + [(4, value, 1) for value in values[:4]]
+    lines = [
+        (vendor, value * size, charge * size)
+        for vendor, size in sizes.items()
+        for value, charge in zip(values, charges)
+    ]
+    lines = lines[:6] + lines[6:] * 500
+    lines += [(3, 9, charge) for charge in charges] + [(4, value, 1) for value in values[:4]]
     invoices = records("VendorNumber Dollars Freight", *lines)
     found = set(run("freight_cost_model", "VendorNumber ExpectedFreight Overcharged", vendor_invoice=invoices))
-    fitted = [(vendor, float((value + 2) * size), at == 5) for vendor, size in sizes.items() for at, value in enumerate(values)]
+    fitted = [
+        (vendor, float((value + 2) * size), at == 5)
+        for vendor, size in sizes.items()
+        for at, value in enumerate(values)
+    ]
     assert_same_rows(found, [*fitted, (3, None, False), (4, None, False)])
 
 
@@ -275,7 +298,9 @@ def test_a_brand_without_a_price_entry_regains_its_stock(run):
 
 
 def test_only_sold_goods_are_costed(portfolio):
-    profit = for_output(scenarios.profit_on_goods_sold(portfolio.brands), "VendorNumber", "CostOfGoodsSold", "TradingProfit")
+    profit = for_output(
+        scenarios.profit_on_goods_sold(portfolio.brands), "VendorNumber", "CostOfGoodsSold", "TradingProfit"
+    )
     assert sorted(profit.collect()) == [(1, 265, 342), (2, 0, -8), (3, 14, 26)]
 
 
@@ -284,10 +309,14 @@ def test_monthly_reviews_count_lines_by_their_date(run):
         "purchases": records("VendorNumber ReceivingDate Quantity Dollars", (1, day(9, 30), 1, 5), (1, day(12), 1, 5)),
         "retail_sales": records("VendorNo SalesDate SalesQuantity SalesDollars", (1, day(11), 1, 9), (1, None, 9, 99)),
     }
-    listed = run("monthly_watchlist", "ReviewMonth AdjustedProfit RiskScore MonthsListed", absent="end_inventory", **feeds)
+    listed = run(
+        "monthly_watchlist", "ReviewMonth AdjustedProfit RiskScore MonthsListed", absent="end_inventory", **feeds
+    )
     assert sorted(listed) == [(day(9), -5, 6, 1), (day(10), -5, 6, 2), (day(11), 4, 2, 3), (day(12), -1, 6, 4)]
     moves = run("monthly_tier_migration", "ReviewMonth FromTier Revenue", absent="end_inventory", **feeds)
-    assert sorted(moves) == [(day(9), None, 0), (day(10), "High Impact", 0), *[(day(m), "High Impact", 9) for m in (11, 12)]]
+    assert sorted(moves) == [
+        (day(9), None, 0), (day(10), "High Impact", 0), *[(day(m), "High Impact", 9) for m in (11, 12)]
+    ]
 
 
 def test_headline_figures(portfolio):
@@ -325,5 +354,7 @@ def test_top_lists_break_ties_by_score_then_profit_then_vendor(spark):
 
 def test_the_drilldown_takes_the_first_twenty_rows_overall(run):
     lines = [(vendor, brand, 100 * vendor + brand) for vendor in range(1, 7) for brand in range(15)]
-    found = run("weak_brand_drilldown", "RowOrder PurchaseCost", purchases=records("VendorNumber Brand Dollars", *lines))
+    found = run(
+        "weak_brand_drilldown", "RowOrder PurchaseCost", purchases=records("VendorNumber Brand Dollars", *lines)
+    )
     assert sorted(found) == list(enumerate([*range(214, 199, -1), *range(314, 309, -1)], start=1))
