@@ -235,9 +235,8 @@ def test_a_stockout_follows_a_day_with_stock_and_waits_for_the_earliest_order(ru
         (1, 1, 9, day(1, 1), day(2, 5), -1),
     )
     sales = records("Store Brand SalesDate SalesQuantity", (1, 1, day(2), 2), (1, 1, day(12, 30), 2), (2, 1, day(3), 1))
-    found = run(
-        "stockout_spells", begin_inventory=records("Store Brand onHand", (1, 1, 2)), purchases=purchases, retail_sales=sales
-    )
+    opening = records("Store Brand onHand", (1, 1, 2))
+    found = run("stockout_spells", begin_inventory=opening, purchases=purchases, retail_sales=sales)
     assert sorted(found) == [
         (1, 1, day(2), day(2, 10), 10, -1, True, 2, None),
         (1, 1, day(12, 30), day(12, 31), 2, 0, False, None, None),
