@@ -74,20 +74,22 @@ def prorated_parts(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName
     a decimal while the operands are below 1e20, and only the last remainder is ever rounded.
     """
 
-    def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
-        return ((dividend - dividend % divisor) / divisor).cast("decimal(34,0)")
+    def divide(dividend: Column, divisor: Column | int) -> tuple[Column, Column]:
+        """A nearest whole quotient and the exact remainder, of either sign. Spark's own `%` is far slower."""
+        whole_times = (dividend / divisor).cast("decimal(34,0)")
+        return whole_times, dividend - whole_times * divisor
 
     def divided(given: Column) -> Column:
-        high = given["amount"] * whole_quotient(given["part"], LIMB)
-        low = high % given["whole"] * LIMB + given["amount"] * (given["part"] % LIMB)
+        upper_digit, lower_digit = divide(given["part"], LIMB)
+        upper, carry = divide(given["amount"] * upper_digit, given["whole"])
 
-        def parts(digits: Column) -> Column:
-            coarse = whole_quotient(digits[0], given["whole"]) * LIMB + whole_quotient(digits[1], given["whole"])
+        def parts(so_far: Column) -> Column:
+            lower, rest = divide(so_far[1], given["whole"])
             tick = F.expr(f"{1 / TICKS_PER_UNIT}BD")
-            fine = (digits[1] % given["whole"] * tick).cast("decimal(24,4)") / given["whole"]
-            return F.struct(coarse * tick, fine).cast(PARTS)
+            coarse = (so_far[0] * LIMB + lower) * tick
+            return F.struct(coarse, (rest * tick).cast("decimal(24,4)") / given["whole"]).cast(PARTS)
 
-        return _let(F.array(high, low), parts)
+        return _let(F.array(upper, carry * LIMB + given["amount"] * lower_digit), parts)
 
     operands = {"amount": amount, "part": part, "whole": whole}
     given = F.struct(*[ticks(value).cast("decimal(24,0)").alias(name) for name, value in operands.items()])

@@ -45,7 +45,6 @@ def whole_records(spark: SparkSession, path: str) -> DataFrame:
         "IsHeader", (F.col("Split") == 0) & (F.count_if(filled).over(in_split) == 1)
     )
     states = _with_states(placed, Window.partitionBy(*SPLIT).orderBy("Place"), F.col("Entering"))
-    states = states.withColumn("Begun", F.max(F.when(F.col("Before") == 0, F.col("Place"))).over(in_split))
 
     alone = F.expr("Before = 0 AND After = 0")
     single = _without_ending(states.where(alone & filled)).withColumn("OpenQuote", F.lit(False))
@@ -77,12 +76,12 @@ def _states_at_splits(lines: DataFrame) -> DataFrame:
 
 def _with_states(steps: DataFrame, order: WindowSpec, initial: Column) -> DataFrame:
     """Add the state Before and After each step, which first Sets it, or not, and then Flips it so many times."""
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    before_any_flip = F.last(F.expr("Sets + Flips - Flipped"), ignorenulls=True).over(so_far)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    before_any_flip = F.last(F.expr("Sets - Flipped"), ignorenulls=True).over(earlier)
     return (
-        steps.withColumn("Flipped", F.sum("Flips").over(so_far))
-        .withColumn("After", F.pmod(F.coalesce(before_any_flip, initial) + F.col("Flipped"), F.lit(2)))
-        .withColumn("Before", F.coalesce(F.lag("After").over(order), initial))
+        steps.withColumn("Flipped", F.zeroifnull(F.sum("Flips").over(earlier)))
+        .withColumn("Before", F.pmod(F.coalesce(before_any_flip, initial) + F.col("Flipped"), F.lit(2)))
+        .withColumn("After", F.expr("(coalesce(Sets, Before) + Flips) % 2"))
     )
 
 
@@ -92,7 +91,8 @@ def _joined(lines: DataFrame) -> DataFrame:
     def in_order(key: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(key, "Content")))["Content"], "\n").alias("Content")
 
-    pieces = lines.groupBy(*SPLIT, "Begun").agg(
+    begun = F.max(F.when(F.col("Before") == 0, F.col("Place"))).over(Window.partitionBy(*SPLIT).orderBy("Place"))
+    pieces = lines.withColumn("Begun", begun).groupBy(*SPLIT, "Begun").agg(
         in_order("Place"), F.max("IsHeader").alias("IsHeader"), F.max_by("After", "Place").alias("After")
     )
     start = F.when(F.col("Begun").isNotNull(), F.struct("Split", F.col("Begun").alias("Place")))
