@@ -116,6 +116,9 @@ def test_stock_levels(spark, inbox):
         inbox.deliver(feed, lines)
         streams = inbox.stream("purchases"), inbox.stream("retail_sales")
         totals.start_stock_levels(opening, *streams, inbox.job).awaitTermination()
+        # Deliberately corrupted: after the first batch the opening count must not be read again.
+        for part in Path(inbox.job).glob("opening/part-*"):
+            part.write_bytes(b"unreadable")
     assert totals.read_stock_levels(spark, inbox.job, dt.date(2025, 12, 31)).orderBy("Brand").collect() == [
         (1, 1, 5, None, dt.date(2025, 10, 2), False),
         (1, 2, 2, None, None, True),
@@ -154,6 +157,20 @@ def test_invoices_match_lines_whichever_comes_first(spark, inbox):
     ]
 
 
+def test_a_batch_opens_only_the_months_within_its_reach(spark, inbox):
+    def arrive(feed, date, *days):
+        inbox.deliver(feed, records(f"VendorNumber PONumber {date}", *[(1, 7, day) for day in days]))
+        streams = inbox.stream("purchases"), inbox.stream("vendor_invoice")
+        controls.start_invoice_match(*streams, inbox.job).awaitTermination()
+
+    arrive("vendor_invoice", "InvoiceDate", "2025-03-31", "2025-04-01")
+    # Deliberately corrupted, so that opening March would fail the batch.
+    (march,) = Path(inbox.job).glob("invoices/*/Month=2025-03-01/part-*")
+    march.write_bytes(b"unreadable")
+    arrive("purchases", "ReceivingDate", "2025-05-31")
+    assert controls.read_invoice_matches(spark, inbox.job).collect() == [(1, 2, 1, 7, -60)]
+
+
 def test_repeated_bills_are_held_and_all_others_pass(spark, inbox):
     arrivals = [
         [(1, 1, 7, "12.50"), (2, 1, 7, "+12.5000"), (3, 1, 7, "12.51"), (4, 1, 7, 0), (5, None, 7, 3)],
