@@ -91,7 +91,7 @@ def _groups(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataF
     """The `group` and `component_id` of each text `key` that is repeated or linked."""
     members = _bucket_members(signed)
     candidates = join_side(members.select("key").distinct(), "candidates")
-    texts = docs.select(text_key().alias("key"), "text").join(candidates, "key", "semi").dropDuplicates(["key"])
+    texts = docs.select(text_key().alias("key"), "text").dropDuplicates(["key"]).join(candidates, "key", "semi")
     shingles = per_text(partial(shingle_sets, similarity.shingle_words), "array<long>")
     sets = written_table(texts.select("key", shingles.alias("shingles")), "shingle-sets")
 
@@ -114,10 +114,11 @@ def _groups(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataF
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """`key`, `bucket` and the bucket's `size`, for the buckets that hold several distinct texts."""
-    members = signed.select("key", "buckets").distinct().select("key", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return written_table(members.join(join_side(sizes, "shared-buckets"), "bucket"), "bucket-members")
+    """`key`, `bucket` and the bucket's `size` in rows, for the buckets that hold several distinct texts."""
+    members = signed.select("key", F.explode("buckets").alias("bucket"))
+    varied = F.min(F.xxhash64("key")) != F.max(F.xxhash64("key"))
+    sizes = members.groupBy("bucket").agg(F.when(varied, F.count("*")).alias("size")).dropna()
+    return written_table(members.join(join_side(sizes, "shared-buckets"), "bucket").distinct(), "bucket-members")
 
 
 def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -125,7 +126,9 @@ def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     weighted = lookup(members, members.groupBy("key").agg(F.sum("size").alias("pull")), ["key"])
     hubs = weighted.groupBy("bucket").agg(F.max(F.struct("pull", "key")).alias("hub"))
     pairs = lookup(members, hubs, ["bucket"]).groupBy("key").agg(F.max("hub")["key"].alias("hub")).where("key != hub")
-    compared = pairs.join(sets, "key").join(sets.toDF("hub", "hub_shingles"), "hub")
+    pairs = join_side(pairs, "hub-pairs")
+    hub_sets = sets.toDF("hub", "hub_shingles").join(pairs, "hub", "semi")
+    compared = lookup(sets.join(pairs, "key"), hub_sets, ["hub"], "inner")
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     both_sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
     return compared.where(similarity.links(shared, both_sizes)).select("key", "hub")
@@ -150,7 +153,8 @@ def _open_groups(members: DataFrame, spokes: DataFrame) -> DataFrame:
 
 def _contenders(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of `groups`, with `n_shingles`, whose text shares enough shingles with all others to match one."""
-    open_sets = sets.join(groups, "key", "semi").select("key", F.xxhash64("key").alias("owner"), "shingles")
+    keys = join_side(groups.select("key").distinct(), "open-texts")
+    open_sets = sets.join(keys, "key", "semi").select("key", F.xxhash64("key").alias("owner"), "shingles")
     private = (
         open_sets.select("owner", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -184,9 +188,8 @@ def _tile_links(contenders: DataFrame, sets: DataFrame, similarity: Similarity)
         lambda other: F.struct(F.greatest(own, other).alias("upper"), F.least(own, other).alias("lower")),
     )
     return (
-        lookup(contenders, shapes.where("outer > 0"), ["core"], "inner")
+        sets.join(join_side(lookup(contenders, shapes.where("outer > 0"), ["core"], "inner"), "tiled"), "key")
         .withColumn("slice", F.when(in_core, -1 - F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer")))
-        .join(sets, "key")
         .select("core", F.inline(tiles), "slice", "star", "shingles")
         .groupBy("core", "upper", "lower")
         .applyInArrow(lambda tile: _span_tile(tile, similarity), "star binary, other binary")
