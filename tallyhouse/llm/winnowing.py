@@ -2,7 +2,8 @@
 
 Of all k-grams in a window of words, the one with the least hash is a fingerprint. Two texts that share the
 window pick the same k-gram, so joining fingerprints misses no shared window. Each fingerprint carries the words
-around it, and a joined pair is extended over those to tell a shared window from a merely shared k-gram.
+around it, and a hit is extended over those to the whole windows that hold its k-gram. Items are looked up by these
+windows, so a phrase that many documents and many items use never pairs them all.
 """
 
 from collections.abc import Sequence
@@ -10,18 +11,16 @@ from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import runs, sliding, window_hashes
-from tallyhouse.llm.frames import Carried, join_side, text_key, with_settled
+from tallyhouse.llm.frames import Carried, join_side, text_key
 from tallyhouse.llm.words import LETTERS_AND_DIGITS, Words, per_text
 from tallyhouse.workspace import written_table
 
 FILTER_BITS = 1 << 26
-FINGERPRINTS = (
-    "array<struct<window: int, bit: int, gram: binary, place: long, before: array<binary>, after: array<binary>>>"
-)
+FINGERPRINTS = "array<struct<window: int, bit: int, gram: binary, start: long, around: array<binary>>>"
 
 
 def with_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -36,8 +35,9 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     An item without an id marks words but is not listed. An empty benchmark marks nothing, and an empty table of
     documents gives an empty one.
     """
-    carried = Carried(docs, "text")
-    found = _shared_spans(carried.rows, benchmark, window, gram).groupBy("key").agg(
+    carried, items = Carried(docs, "text"), _winnowed_items(benchmark, window, gram)
+    owners = _extended(items).select("passage", "item_id").distinct()
+    found = _extended(_hits(carried.rows, items, gram)).join(owners, "passage").groupBy("key").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
     )
@@ -55,37 +55,35 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows that `with_contamination` finds clean, with their own columns."""
-    carried = Carried(docs, "text")
-    leaked = _shared_spans(carried.rows, benchmark, window, gram).select("key").distinct()
+    carried, items = Carried(docs, "text"), _winnowed_items(benchmark, window, gram)
+    passages = _extended(items).select("passage").distinct()
+    leaked = _extended(_hits(carried.rows, items, gram)).join(passages, "passage").select("key").distinct()
     return carried.restore(carried.rows.withColumn("key", text_key()).join(join_side(leaked, "leaks"), "key", "anti"))
 
 
-def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """Spans of words, `first` to `last`, that the text with `key` shares with an item. They cover all such windows."""
-    items = written_table(
-        benchmark.select("item_id", per_text(partial(_item_fingerprints, window, gram), FINGERPRINTS).alias("prints"))
-        .select("item_id", F.inline("prints"))
-        .selectExpr("item_id", "window", "bit", "gram", "before AS item_before", "after AS item_after")
-        .distinct(),
-        "benchmark-fingerprints",
-    )
+def _winnowed_items(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """A stored table of every `item_id` with each of its fingerprints."""
+    winnowed = per_text(partial(_item_fingerprints, window, gram), FINGERPRINTS)
+    prints = benchmark.select("item_id", winnowed.alias("prints")).select("item_id", F.inline("prints"))
+    return written_table(prints, "benchmark-fingerprints")
+
+
+def _hits(docs: DataFrame, items: DataFrame, gram: int) -> DataFrame:
+    """The fingerprints that a text shares with any item, under the text's `key` and once for all its copies."""
     windows = [row.window for row in items.select("window").distinct().collect()]
     winnowed = per_text(partial(_text_fingerprints, windows, gram, _presence_filter(items)), FINGERPRINTS)
     prints = docs.select(text_key().alias("key"), winnowed.alias("prints")).select("key", F.inline("prints"))
-
-    size = F.least("window", F.lit(gram))
-    extended = with_settled(
-        prints.join(items, ["window", "bit", "gram"]),
-        first=F.col("place") - _common_words("before", "item_before"),
-        last=F.col("place") + size - 1 + _common_words("after", "item_after"),
-    )
-    return extended.where("last - first + 1 >= window").select("key", "item_id", "first", "last")
+    known = items.select("window", "bit", "gram").distinct()
+    return prints.join(known, known.columns).distinct()
 
 
-def _common_words(ours: str, theirs: str) -> Column:
-    """How many words two lists share before they first differ."""
-    same = F.zip_with(ours, theirs, lambda our, their: our.eqNullSafe(their))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extended(prints: DataFrame) -> DataFrame:
+    """One row per window around a fingerprint, with its words as `passage` and their numbers `first` to `last`."""
+    shift, size = F.col("shift"), F.col("window")
+    first = F.col("start") + shift
+    shifted = prints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("around") - size)))
+    passage = F.slice("around", shift + 1, size)
+    return shifted.withColumns({"passage": passage, "first": first, "last": first + size - 1})
 
 
 def _presence_filter(items: DataFrame) -> Broadcast:
@@ -128,9 +126,8 @@ def _text_fingerprints(
         owners = np.searchsorted(words.offsets, places, "right") - 1
         firsts = np.maximum(places + size - window, words.offsets[owners])
         stops = np.minimum(places + window, words.offsets[owners + 1])
-        table = np.column_stack([owners, bits, places - words.offsets[owners], places - firsts, firsts, stops])
-        for text, bit, place, lead, first, stop in table.tolist():
+        table = np.column_stack([owners, bits, firsts - words.offsets[owners], places - firsts, firsts, stops])
+        for text, bit, start, lead, first, stop in table.tolist():
             around = words.spelled(first, stop)
-            spelling = b" ".join(around[lead : lead + size])
-            prints[text].append((window, bit, spelling, place, around[:lead][::-1], around[lead + size :]))
+            prints[text].append((window, bit, b" ".join(around[lead : lead + size]), start, around))
     return prints

@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.llm import frames
 from tallyhouse.llm.winnowing import drop_contaminated, with_contamination
+from tests.helpers import settings
 from tests.llm.corpus import assert_carried, bag, documents, lowered, odd_rows, prose, with_clashing_columns, words
 
 
@@ -73,6 +74,16 @@ def test_dropping_keeps_the_clean_rows_also_when_hits_are_too_many_to_broadcast(
     assert_carried(rows)
 
 
+def test_a_phrase_in_every_document_and_item_does_not_pair_them(spark):
+    # Pairing the two sides by the nine words they share would take 400 million comparisons.
+    phrase, count = " ".join(QUESTION[:9]), 20_000
+    items = benchmark(spark, [(number, f"{phrase} item{number}") for number in range(count)])
+    docs = documents(spark, [*((number, f"{phrase} text{number}") for number in range(count)), (-1, f"{phrase} item7")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        marked = with_contamination(docs, items).where("contaminated")
+        assert marked.select("doc_id", "hit_words", "item_ids").collect() == [(-1, list(range(10)), [7])]
+
+
 def test_empty_tables(spark):
     assert with_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert drop_contaminated(documents(spark, ROWS), benchmark(spark, [])).count() == len(ROWS)
