@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from tallyhouse.llm.frames import broadcast_object, text_key
 from tallyhouse.llm.log_bilinear import Learner, LogBilinear, Network
 from tallyhouse.llm.words import LOWER_CASE, Words, per_text, text_chunks
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import with_running_totals
 from tallyhouse.workspace import written_table
 
 END = 0
@@ -160,9 +162,21 @@ def train_language_model(
     return LanguageModel(network, parameters, shared, vocabulary.select("word", "count"), *totals)
 
 
+def commonest_words(vocabulary: DataFrame, wanted: int) -> DataFrame:
+    """The `wanted` rows of highest `count`, ties going by `word`, each with its `place` from 1.
+
+    A plain top list would send that many rows from every partition to one task. Instead, a histogram of the counts'
+    bit lengths, at most 64 rows, rules out the rare words, and the others are ranked in slices.
+    """
+    magnitude = F.length(F.bin("count"))
+    sizes = dict(sorted(vocabulary.groupBy(magnitude).count().collect(), reverse=True))
+    least = next((bits for bits, reached in zip(sizes, accumulate(sizes.values())) if reached >= wanted), 0)
+    ranked = with_running_totals(vocabulary.where(magnitude >= least), ["-count", "word"], {"place": F.lit(1)})
+    return ranked.where(F.col("place") <= wanted)
+
+
 def _lexicon(vocabulary: DataFrame, classes: list, frequent: int, listed: int) -> Lexicon:
-    commonest = vocabulary.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(listed)
-    top = written_table(commonest, "commonest").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    top = commonest_words(vocabulary.where(F.col("word") != END), listed).toArrow().sort_by("place")
     tokens, words = np.zeros(SPELLING_CLASSES + 1), np.zeros(SPELLING_CLASSES + 1)
     for row in classes:
         tokens[row["class"]], words[row["class"]] = row.tokens, row.words

@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyhouse.llm.lm_scoring import SPELLING_CLASSES, train_language_model
+from tallyhouse.llm.lm_scoring import SPELLING_CLASSES, commonest_words, train_language_model
 from tallyhouse.llm.log_bilinear import LogBilinear, Network
 from tests.comparison import assert_same_rows
+from tests.helpers import frame, plan_of
 from tests.llm.corpus import LANGUAGES, documents, lowered, odd_rows, prose, with_clashing_columns, words
 
 TRAINING = [(number, prose(number, 150, lang)) for number in range(150) for lang in LANGUAGES] + odd_rows()[:9]
@@ -61,6 +62,15 @@ def test_context_makes_held_out_prose_likelier_than_counts_do_and_than_its_shuff
     assert by_id[2000].score < by_id[2000].base_score
 
 
+@pytest.mark.parametrize("wanted", [4, 300, 2000])
+def test_commonest_words_are_exact_through_ties_and_meet_in_no_single_task(spark, wanted):
+    counts = {(-1) ** rank * rank: max(1, 64 // rank) for rank in range(1, 1001)}
+    top = commonest_words(frame(spark, word=counts, count=counts.values()).repartition(3), wanted)
+    expected = sorted(counts, key=lambda word: (-counts[word], word))[:wanted]
+    assert sorted((row.place, row.word) for row in top.collect()) == list(enumerate(expected, 1))
+    assert "TakeOrdered" not in plan_of(top) and "SinglePartition" not in plan_of(top)
+
+
 def test_probabilities_after_a_context_add_up_to_one():
     log_probabilities = random_model().log_probabilities(np.repeat([[2, 5], [0, 0]], 7, axis=0), np.tile(range(7), 2))
     assert np.exp(log_probabilities).reshape(2, 7).sum(axis=1) == pytest.approx([1, 1], abs=1e-5)
