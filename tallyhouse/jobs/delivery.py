@@ -1,13 +1,15 @@
 """A delivery: a folder with the six feeds, checked before anything is built from it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import in_parallel
 from tallyhouse.operators.totals import stack
+from tallyhouse.sources.csv_files import count_records, read_header
 from tallyhouse.sources.feeds import (
     FEED_COLUMNS,
     STANDARD_FORMAT,
@@ -16,8 +18,8 @@ from tallyhouse.sources.feeds import (
     Feeds,
     as_feed,
     check_ids,
-    missing_columns,
     read_csv_fields,
+    required_columns,
 )
 from tallyhouse.sources.filesystem import Location
 
@@ -27,26 +29,29 @@ OTHER_FILE_NAMES = {"retail_sales": ["sales.csv"]}
 
 @dataclass(frozen=True)
 class DeliveredFeed:
-    """One feed of a delivery. `fields` is its text under the header's names, or None without a file."""
+    """One feed of a delivery: its `path`, or None without a file, and the names in its `header`."""
 
     name: str
-    fields: DataFrame | None
+    path: str | None = None
+    header: Sequence[str] = ()
+    feed_format: FeedFormat = STANDARD_FORMAT
 
     @property
     def missing_columns(self) -> list[str]:
         """The required columns that the file's header lacks, in table order."""
-        return [] if self.fields is None else missing_columns(self.fields, self.name)
+        present = [*self.header, "LineSeq"] if self.feed_format.number_lines else self.header
+        return [] if self.path is None else [name for name in required_columns(self.name) if name not in present]
 
     @property
     def status(self) -> str:
         """`missing_file`, `missing_column` or `ok`. Bad values never fail a feed."""
-        if self.fields is None:
+        if self.path is None:
             return "missing_file"
         return "missing_column" if self.missing_columns else "ok"
 
 
 class Delivery:
-    """Finds the CSV feeds and parses each once. A broken record raises `CsvError`, naming its file.
+    """Finds the CSV feeds and their headers. Its methods raise `CsvError` on a broken record, naming its file.
 
     `source` is a folder with the feeds under their usual names, or each feed's own path. A feed is a file or a
     folder of parts.
@@ -61,8 +66,8 @@ class Delivery:
         def locate(feed: str) -> DeliveredFeed:
             for path in paths(feed):
                 if Location(spark, path).names():
-                    return DeliveredFeed(feed, read_csv_fields(spark, path, feed, feed_format))
-            return DeliveredFeed(feed, None)
+                    return DeliveredFeed(feed, path, read_header(spark, path), feed_format)
+            return DeliveredFeed(feed)
 
         self.spark = spark
         self.source = source
@@ -72,30 +77,37 @@ class Delivery:
     def check(self) -> None:
         """Raise `FeedError` unless the delivery is complete, naming all that is missing, and its ids fit the format."""
         _check(str(self.source), self.delivered)
-        in_parallel(self.spark, lambda feed: check_ids(feed.fields, feed.name, self.feed_format), self.delivered)
+        fields = self._fields
+        in_parallel(self.spark, lambda feed: check_ids(fields[feed], feed, self.feed_format), fields)
 
     def feeds(self) -> Feeds:
         """The six feeds, after `check`."""
         self.check()
-        return Feeds(**{feed.name: as_feed(feed.fields, feed.name, self.feed_format) for feed in self.delivered})
+        return Feeds(**{feed: as_feed(fields, feed, self.feed_format) for feed, fields in self._fields.items()})
 
     def report(self) -> DataFrame:
-        """One row per feed with its Status, MissingColumns and, if it is sound, its RowCount."""
+        """One row per feed with its Status, MissingColumns and, if it is sound, its RowCount. No feed is copied."""
 
         def described(feed: DeliveredFeed) -> DataFrame:
-            if feed.status == "ok":
-                counted = feed.fields.agg(F.count("*").alias("RowCount"))
-            else:
-                counted = self.spark.sql("SELECT CAST(NULL AS BIGINT) AS RowCount")
-            return counted.select(
+            records = count_records(self.spark, feed.path, list(feed.header)) if feed.path else None
+            return self.spark.range(1, numPartitions=1).select(
                 F.lit(feed.name).alias("Feed"),
                 F.lit(feed.status).alias("Status"),
                 F.lit(",".join(feed.missing_columns) or None).cast("string").alias("MissingColumns"),
-                "RowCount",
+                F.lit(records if feed.status == "ok" else None).cast("bigint").alias("RowCount"),
             )
 
         accepted = all(feed.status == "ok" for feed in self.delivered)
-        return stack(map(described, self.delivered)).withColumn("Accepted", F.lit(accepted))
+        return stack(in_parallel(self.spark, described, self.delivered)).withColumn("Accepted", F.lit(accepted))
+
+    @cached_property
+    def _fields(self) -> dict[str, DataFrame]:
+        """Each feed of a complete delivery as text under its header's names, parsed once."""
+
+        def parsed(feed: DeliveredFeed) -> tuple[str, DataFrame]:
+            return feed.name, read_csv_fields(self.spark, feed.path, feed.name, self.feed_format)
+
+        return dict(in_parallel(self.spark, parsed, self.delivered))
 
 
 def checked_parquet_feeds(spark: SparkSession, folder: str) -> Feeds:
@@ -103,7 +115,9 @@ def checked_parquet_feeds(spark: SparkSession, folder: str) -> Feeds:
 
     def locate(feed: str) -> DeliveredFeed:
         path = f"{folder}/{feed}.parquet"
-        return DeliveredFeed(feed, spark.read.parquet(path) if Location(spark, path).names() else None)
+        if Location(spark, path).names():
+            return DeliveredFeed(feed, path, spark.read.parquet(path).columns)
+        return DeliveredFeed(feed)
 
     _check(folder, in_parallel(spark, locate, FEED_COLUMNS))
     return Feeds.from_parquet(spark, folder)

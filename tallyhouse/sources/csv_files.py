@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,6 +12,7 @@ from tallyhouse.sources.filesystem import replacing
 from tallyhouse.workspace import written_table
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # What can be wrong with a record. After the last two, the rest of its file cannot be trusted either.
 TOO_MANY, TOO_FEW, OPEN_QUOTE, OTHER_HEADER = FAULTS = (
@@ -23,8 +24,8 @@ class CsvError(ValueError):
     """A CSV file has a broken record or lacks a column."""
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write `rows` as a folder of CSV parts, replacing an earlier export.
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write `rows` as a folder of CSV parts, plain or `compressed` with gzip, replacing an earlier export.
 
     Parts in name order follow the order of `rows`. Padding around values is kept, and so is every digit.
     """
@@ -36,7 +37,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     fields = [spelled_out(f"`{name}`") if kind == "double" else f"`{name}`" for name, kind in rows.dtypes]
     options = {**DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    replacing(rows.selectExpr(*fields), path).options(**options).save(format="csv")
+    replacing(rows.selectExpr(*fields), path).options(**options, **(FAST_GZIP if compressed else {})).save(format="csv")
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -51,6 +52,27 @@ def read_csv(spark: SparkSession, path: str, number_as: str | None = None) -> Da
     return records.sound(number_as)
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file or folder of parts."""
+    return spark.read.options(**DIALECT, multiLine=True).csv(path).columns
+
+
+def count_records(spark: SparkSession, path: str, header: list[str]) -> int:
+    """How many rows `read_csv` would give, without storing a copy of them. A broken record raises `CsvError`."""
+    if not csv_lines.has_quoted_breaks(spark, path):
+        # Spark notices a broken record only if all its fields are asked for.
+        counts = map(F.count, ["*", "Content", *_field_names(header)])
+        records, broken, *_ = _parse_single_lines(spark, path, header).agg(*counts).first()
+        return read_csv(spark, path).count() if broken else records
+    irregular = F.when(~csv_lines.is_regular(header), F.col("Content"))
+    outline = written_table(csv_lines.outline(csv_lines.scan(spark, path).withColumn("Content", irregular)), "outline")
+    is_record, others = _other_records(outline, path, header)
+    records = CsvRecords(header, others)
+    records.check()
+    lines = outline.where(is_record).select("Lines").union(records.sound().select(F.lit(1)))
+    return lines.agg(F.zeroifnull(F.sum("Lines"))).first()[0]
+
+
 @dataclass(frozen=True)
 class CsvRecords:
     """The records of a CSV file or folder of parts, parsed once and `stored` as Parquet in the shared folder.
@@ -65,13 +87,12 @@ class CsvRecords:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CsvRecords":
         """Parse every field of every record, so that no later pruning can hide a broken one."""
-        header = spark.read.options(**DIALECT, multiLine=True).csv(path).columns
-        parse = _parse_joined_lines if csv_lines.has_quoted_breaks(spark, path) else _parse_single_lines
-        unquoted = F.regexp_replace("Content", rf'(?<![^,])"{csv_lines.QUOTED_TEXT}"', "")
-        commas = F.regexp_count(unquoted, F.lit(","))
-        miscounted = F.when(commas >= len(header), TOO_MANY).when(commas < len(header), TOO_FEW)
-        parsed = parse(spark, path, header).withColumn("Fault", F.coalesce("Fault", miscounted))
-        return cls(header, written_table(parsed, "csv-records"))
+        header = read_header(spark, path)
+        if csv_lines.has_quoted_breaks(spark, path):
+            parsed = _parse_joined_lines(csv_lines.scan(spark, path), header)
+        else:
+            parsed = _parse_single_lines(spark, path, header)
+        return cls(header, _stored(parsed, header))
 
     def sound(self, number_as: str | None = None) -> DataFrame:
         """The records that fit the header, as text under its names and in no order. Empty fields are null.
@@ -102,6 +123,24 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in [*names, "_broken_record"]])
 
 
+def _stored(parsed: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Store parsed records, each broken one with its Fault."""
+    unquoted = F.regexp_replace("Content", rf'(?<![^,])"{csv_lines.QUOTED_TEXT}"', "")
+    commas = F.regexp_count(unquoted, F.lit(","))
+    miscounted = F.when(commas >= len(header), TOO_MANY).when(commas < len(header), TOO_FEW)
+    return written_table(parsed.withColumn("Fault", F.coalesce("Fault", miscounted)), "csv-records")
+
+
+def _other_records(outline: DataFrame, path: str, header: Sequence[str]) -> tuple[Column, DataFrame]:
+    """From a feed's outline: the test for regular lines that are records, and the stored records of all other lines."""
+    tangled = csv_lines.tangled_files(outline)
+    in_tangled, regular = F.col("File").isin(tangled), F.col("Content").isNull()
+    lines = outline.where(~regular & ~in_tangled).select(*csv_lines.SPLIT, "Place", "Content")
+    if tangled:
+        lines = lines.unionByName(csv_lines.scan(outline.sparkSession, path).where(in_tangled))
+    return regular & ~in_tangled, _stored(_parse_joined_lines(lines, header), header)
+
+
 def _parse_single_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     """Spark's own reader, which itself fails on a part with another header. Only broken records have Content."""
     reader = spark.read.options(**DIALECT, enforceSchema=False, columnNameOfCorruptRecord="_broken_record")
@@ -109,12 +148,12 @@ def _parse_single_lines(spark: SparkSession, path: str, header: Sequence[str]) -
     return rows.toDF("File", "Split", "Place", "Fault", *_field_names(header), "Content")
 
 
-def _parse_joined_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+def _parse_joined_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """The same columns for files whose records may span lines."""
     names = _field_names(header)
     options = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "_broken_record"}
     parsed = F.from_csv("Content", _text_schema(names).simpleString(), options)
-    rows = csv_lines.whole_records(spark, path).select("*", F.inline(F.array(parsed)))
+    rows = csv_lines.whole_records(lines).select("*", F.inline(F.array(parsed)))
     # Spark calls a column without a name _c0, _c1 and so on.
     named = F.array(*[F.coalesce(name, F.lit(f"_c{place}")) for place, name in enumerate(names)])
     other_header = F.col("IsHeader") & ((named != F.lit(list(header))) | F.col("_broken_record").isNotNull())

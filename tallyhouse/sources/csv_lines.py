@@ -4,8 +4,14 @@ Spark's own multi-line mode reads each file in one task and knows only one recor
 split as plain text instead. A line either sets whether a quote is open after it, flips that, or leaves it alone,
 and so does a whole split. The state at the start of each split therefore follows from one row per split, and the
 splits are then worked through side by side.
+
+That takes a shuffle, which most lines can do without: a regular line is a whole record by itself. An `outline` leaves
+those out, and shows whether that was right. In the files where it was not, all lines take part.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,6 +20,9 @@ FIELD = rf'(?:"{QUOTED_TEXT}"|[^,"][^,]*+)?'
 WHOLE_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 # A line that begins outside quotes and ends inside them.
 OPENING_LINE = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+# A field without a stray quote or carriage return.
+REGULAR_FIELD = rf'(?:"{QUOTED_TEXT}"|[^,"\r]*+)'
+WITHOUT_ENDING = "IF(endswith(Content, '\\r'), left(Content, length(Content) - 1), Content)"
 
 SPLIT = ["File", "Split"]
 
@@ -32,24 +41,72 @@ def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(OPENING_LINE)).isEmpty()
 
 
-def whole_records(spark: SparkSession, path: str) -> DataFrame:
+def scan(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's `position` and Content."""
+    return spark.read.text(path, lineSep="\n").select(*position(), F.col("value").alias("Content"))
+
+
+def is_regular(header: Sequence[str]) -> Column:
+    """Whether a line holds one well-formed field for each name of the header, and is neither that header nor blank."""
+    names = ",".join(f'"?+(?:{re.escape(name)})?+"?+' for name in header)
+    record = rf"{REGULAR_FIELD}(?:,{REGULAR_FIELD}){{{max(len(header) - 1, 0)}}}+"
+    return F.col("Content").rlike(rf"\A(?!{names}\r?\z)(?![ \t\r]*+\z){record}\r?\z")
+
+
+def regular_fields() -> Column:
+    """The fields of a regular line as an array, still in their quotes."""
+    text = F.expr(WITHOUT_ENDING)
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({REGULAR_FIELD}),"))
+    return F.when(F.col("Content").contains('"'), quoted).otherwise(F.split(text, ","))
+
+
+def outline(lines: DataFrame) -> DataFrame:
+    """Of lines whose Content is null if they are regular, the others, and one row for the regular ones of each split.
+
+    A row stands for so many Lines, the first at Place and the last at Last.
+    """
+    alone = F.when(F.col("Content").isNotNull(), F.col("Place")).alias("Alone")
+    extent = [F.min("Place").alias("Place"), F.max("Place").alias("Last"), F.count("*").alias("Lines")]
+    return lines.groupBy(*SPLIT, "Content", alone).agg(*extent).drop("Alone")
+
+
+def tangled_files(outlined: DataFrame) -> list[str]:
+    """The files of an `outline` in which a regular line is no record: it lies inside quotes, or is the first line.
+
+    Up to the first such line the states are exact, since regular lines that begin outside quotes end outside them.
+    """
+    split = Window.partitionBy(*SPLIT)
+    following = F.coalesce(F.lead("Place").over(split.orderBy("Place")), F.max("Last").over(split) + 1)
+    states = _line_states(outlined).withColumn("Following", following)
+    tangled = states.where("IF(Content IS NULL, Before = 1 OR IsHeader, After = 1 AND Following > Place + 1)")
+    return [file for (file,) in tangled.select("File").distinct().collect()]
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
     """Each record that is not blank: its `position`, its Content without the ending, IsHeader and OpenQuote.
 
-    Records end in LF or CRLF, in any mix. OpenQuote marks one whose quote is not properly closed.
+    `lines` is a `scan`, with or without the regular lines of files that are not tangled. Records end in LF or CRLF,
+    in any mix. OpenQuote marks one whose quote is not properly closed.
     """
-    lines = _with_effect(spark.read.text(path, lineSep="\n").select(*position(), F.col("value").alias("Content")))
+    states, alone = _line_states(lines), F.expr("Before = 0 AND After = 0")
+    single = _without_ending(states.where(alone & _is_filled())).withColumn("OpenQuote", F.lit(False))
+    joined = _without_ending(_joined(states.where(~alone)))
+    return single.unionByName(joined.withColumn("OpenQuote", ~F.col("Content").rlike(WHOLE_RECORD)))
+
+
+def _is_filled() -> Column:
+    return F.col("Content").isNull() | F.col("Content").rlike(r"[^ \t\r]")
+
+
+def _line_states(lines: DataFrame) -> DataFrame:
+    """Add IsHeader, and the state Before and After each line."""
+    lines = _with_effect(lines)
     in_split = Window.partitionBy(*SPLIT).orderBy("Place").rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.btrim("Content", F.lit(" \t\r")) != ""
     # One row per split, of which Spark holds a list anyway to plan the scan.
     placed = lines.join(F.broadcast(_states_at_splits(lines)), SPLIT).withColumn(
-        "IsHeader", (F.col("Split") == 0) & (F.count_if(filled).over(in_split) == 1)
+        "IsHeader", (F.col("Split") == 0) & (F.count_if(_is_filled()).over(in_split) == 1)
     )
-    states = _with_states(placed, Window.partitionBy(*SPLIT).orderBy("Place"), F.col("Entering"))
-
-    alone = F.expr("Before = 0 AND After = 0")
-    single = _without_ending(states.where(alone & filled)).withColumn("OpenQuote", F.lit(False))
-    joined = _without_ending(_joined(states.where(~alone)))
-    return single.unionByName(joined.withColumn("OpenQuote", ~F.col("Content").rlike(WHOLE_RECORD)))
+    return _with_states(placed, Window.partitionBy(*SPLIT).orderBy("Place"), F.col("Entering"))
 
 
 def _with_effect(lines: DataFrame) -> DataFrame:
@@ -106,5 +163,4 @@ def _joined(lines: DataFrame) -> DataFrame:
 
 
 def _without_ending(records: DataFrame) -> DataFrame:
-    content = "IF(endswith(Content, '\\r'), left(Content, length(Content) - 1), Content) AS Content"
-    return records.selectExpr(*SPLIT, "Place", content, "IsHeader")
+    return records.selectExpr(*SPLIT, "Place", f"{WITHOUT_ENDING} AS Content", "IsHeader")

@@ -1,5 +1,7 @@
 """Small conveniences for driving Spark in tests."""
 
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -28,3 +30,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: how many rows its jobs `shuffled` and `wrote`, and the `shuffled_bytes`."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, stages):
+        moved.update(
+            shuffled=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes(), wrote=stage.outputRecords()
+        )

@@ -25,6 +25,7 @@ from tallyhouse.sources.feeds import FEED_COLUMNS, FeedError
 from tallyhouse.sources.publication import Publication, publish, read_export
 from tests.comparison import assert_same_rows
 from tests.feeds import awkward_rows, feed_frame, feed_table, records, worked_example_rows, write_feeds
+from tests.helpers import rows_moved
 
 
 def write_delivery(folder: Path, feeds: dict, without=()) -> str:
@@ -223,6 +224,19 @@ def test_an_incomplete_delivery_is_reported_and_stops_the_refresh(spark, tmp_pat
     assert not (tmp_path / "out").exists()
 
 
+def many_sales() -> dict:
+    """Feeds with 3,000 sales, one of which spans two lines."""
+    sales = [{"VendorName": "two\nlines"}] + [{"VendorName": "Acme, Inc."}] * 2999
+    return dict.fromkeys(FEED_COLUMNS, []) | {"retail_sales": sales}
+
+
+def test_a_report_neither_shuffles_nor_copies_the_feeds(spark, tmp_path):
+    with rows_moved(spark) as moved:
+        report = Delivery(spark, write_delivery(tmp_path / "in", many_sales())).report().collect()
+    assert [row.RowCount for row in report] == [0, 3000, 0, 0, 0, 0]
+    assert 0 < moved["shuffled"] + moved["wrote"] < 300
+
+
 def test_parquet_feeds_are_checked_too(spark, tmp_path):
     folder = write_feeds(tmp_path)
     assert checked_parquet_feeds(spark, folder).purchases.count() == 0

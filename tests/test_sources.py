@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.catalog import register_table
-from tallyhouse.sources.csv_files import CsvError, read_back, read_csv, write_csv
+from tallyhouse.sources.csv_files import CsvError, count_records, read_back, read_csv, write_csv
 from tallyhouse.sources.feeds import FeedError, FeedFormat, read_csv_feed
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.stored_table import StoredTable
@@ -139,6 +139,38 @@ def test_records_are_whole_across_splits_with_mixed_endings_and_stray_quotes(spa
     assert in_file_order(spark, tmp_path) == rows
 
 
+def write_parts_with_quoted_records(folder) -> list[tuple]:
+    """Made-up parts. In the middle ones, lines inside quotes look like records, within a split and across several."""
+    notes = {"a": "two\nlines", "b": "one\n7,8\nmore", "c": "many\n" + "7,8\n" * 600, "d": "gap\n\nhere"}
+    rows = []
+    for name, note in notes.items():
+        part = [(f"{name}{place}", note if place == 90 else [None, 'x, "y"', "z"][place % 3]) for place in range(200)]
+        with open(folder / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([("place", "note"), *part, ("place", "note")])
+        rows += [*part, ("place", "note")]
+    return rows
+
+
+def test_quoted_lines_that_look_like_records_are_not_counted(spark, tmp_path, small_splits):
+    rows = write_parts_with_quoted_records(tmp_path)
+    assert count_records(spark, str(tmp_path), ["place", "note"]) == len(rows)
+
+
+@pytest.mark.parametrize(
+    "text, fault",
+    [
+        ("a,b\n3,4,5\n", "too many fields"),
+        ('a,b\n"1\n",2\n3\n', "too few fields"),
+        ('a,b\n1,"2\n3,4\n', "unclosed quote"),
+        ('b,a\n"1\n",2\n', "different header"),
+    ],
+)
+def test_a_broken_record_fails_the_count_and_names_its_file(spark, tmp_path, text, fault):
+    (tmp_path / "damaged.csv").write_text(text)
+    with pytest.raises(CsvError, match=f"damaged.csv has a record with {fault}"):
+        count_records(spark, str(tmp_path), ["a", "b"])
+
+
 def test_large_amounts_are_written_without_an_exponent(spark, tmp_path):
     rows = frame(spark, amount=[2e7, -123456789.5, 33333333.333333332, 0.1, 1e300])
     write_csv(rows.coalesce(1), str(tmp_path))
