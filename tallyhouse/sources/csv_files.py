@@ -88,11 +88,11 @@ class CsvRecords:
     def load(cls, spark: SparkSession, path: str) -> "CsvRecords":
         """Parse every field of every record, so that no later pruning can hide a broken one."""
         header = read_header(spark, path)
-        if csv_lines.has_quoted_breaks(spark, path):
-            parsed = _parse_joined_lines(csv_lines.scan(spark, path), header)
-        else:
-            parsed = _parse_single_lines(spark, path, header)
-        return cls(header, _stored(parsed, header))
+        if not csv_lines.has_quoted_breaks(spark, path):
+            return cls(header, _stored(_parse_single_lines(spark, path, header), header))
+        lines = written_table(_parse_regular_lines(csv_lines.scan(spark, path), header), "csv-lines")
+        is_record, others = _other_records(written_table(csv_lines.outline(lines), "outline"), path, header)
+        return cls(header, lines.where(is_record).unionByName(others, allowMissingColumns=True))
 
     def sound(self, number_as: str | None = None) -> DataFrame:
         """The records that fit the header, as text under its names and in no order. Empty fields are null.
@@ -148,8 +148,20 @@ def _parse_single_lines(spark: SparkSession, path: str, header: Sequence[str]) -
     return rows.toDF("File", "Split", "Place", "Fault", *_field_names(header), "Content")
 
 
+def _parse_regular_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The fields of regular lines, taken apart where they are read. Only the other lines have Content."""
+
+    def value(field: Column) -> Column:
+        unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+
+    rows = lines.withColumn("Fields", F.when(csv_lines.is_regular(header), csv_lines.regular_fields()))
+    values = [value(F.col("Fields")[place]).alias(name) for place, name in enumerate(_field_names(header))]
+    return rows.select(*csv_lines.SPLIT, "Place", *values, F.expr("IF(Fields IS NULL, Content, NULL) AS Content"))
+
+
 def _parse_joined_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """The same columns for files whose records may span lines."""
+    """The columns of `_parse_single_lines` for records that may span lines."""
     names = _field_names(header)
     options = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "_broken_record"}
     parsed = F.from_csv("Content", _text_schema(names).simpleString(), options)

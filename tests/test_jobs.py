@@ -237,6 +237,16 @@ def test_a_report_neither_shuffles_nor_copies_the_feeds(spark, tmp_path):
     assert 0 < moved["shuffled"] + moved["wrote"] < 300
 
 
+def test_a_load_shuffles_only_broken_records_and_those_that_span_lines(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes(b'a,b\n1,"x\ny"\n2\n' + b'3,"x, ""y"""\r\n4,""\n' * 1500)
+    with rows_moved(spark) as moved:
+        load = load_with_quarantine(spark, str(tmp_path / "feed.csv"), str(tmp_path / "out"))
+    expected = [("1", "x\ny", 1), ("3", 'x, "y"', 1500), ("4", None, 1500)]
+    assert sorted(load.loaded.groupBy("a", "b").count().collect()) == expected
+    assert load.quarantined.drop("File").collect() == [("too_few_fields", "2")]
+    assert 0 < moved["shuffled"] < 300
+
+
 def test_parquet_feeds_are_checked_too(spark, tmp_path):
     folder = write_feeds(tmp_path)
     assert checked_parquet_feeds(spark, folder).purchases.count() == 0

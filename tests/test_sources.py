@@ -151,6 +151,11 @@ def write_parts_with_quoted_records(folder) -> list[tuple]:
     return rows
 
 
+def test_quoted_lines_that_look_like_records_stay_in_their_field(spark, tmp_path, small_splits):
+    rows = write_parts_with_quoted_records(tmp_path)
+    assert in_file_order(spark, tmp_path) == rows
+
+
 def test_quoted_lines_that_look_like_records_are_not_counted(spark, tmp_path, small_splits):
     rows = write_parts_with_quoted_records(tmp_path)
     assert count_records(spark, str(tmp_path), ["place", "note"]) == len(rows)
