@@ -1,5 +1,6 @@
 import csv
 import datetime as dt
+import gzip
 import json
 from dataclasses import replace
 from pathlib import Path
@@ -247,6 +248,17 @@ def test_a_load_shuffles_only_broken_records_and_those_that_span_lines(spark, tm
     assert 0 < moved["shuffled"] < 300
 
 
+def test_a_compressed_delivery_is_read_without_shuffling_its_lines(spark, tmp_path):
+    folder = Path(write_delivery(tmp_path / "in", many_sales()))
+    paths = {feed: f"{folder}/{feed}.csv.gz" for feed in FEED_COLUMNS}
+    for feed, path in paths.items():
+        Path(path).write_bytes(gzip.compress((folder / f"{feed}.csv").read_bytes()))
+    with rows_moved(spark) as moved:
+        names = dict(Delivery(spark, paths).feeds().retail_sales.groupBy("VendorName").count().collect())
+    assert names == {"two\nlines": 1, "Acme, Inc.": 2999}
+    assert 0 < moved["shuffled"] < 300
+
+
 def test_parquet_feeds_are_checked_too(spark, tmp_path):
     folder = write_feeds(tmp_path)
     assert checked_parquet_feeds(spark, folder).purchases.count() == 0
