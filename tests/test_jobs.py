@@ -259,6 +259,16 @@ def test_a_compressed_delivery_is_read_without_shuffling_its_lines(spark, tmp_pa
     assert 0 < moved["shuffled"] < 300
 
 
+def test_lines_are_numbered_in_record_order_without_being_shuffled(spark, tmp_path):
+    names = [f"{place}\nLtd" if place % 1000 == 500 else str(place) for place in range(3000)]
+    feeds = many_sales() | {"retail_sales": [{"VendorName": name} for name in names]}
+    folder = write_delivery(tmp_path / "in", feeds, without=["LineSeq"])
+    with rows_moved(spark) as moved:
+        sales = Delivery(spark, folder, FeedFormat(number_lines=True)).feeds().retail_sales.collect()
+    assert [row.VendorName for row in sorted(sales, key=lambda row: row.LineSeq)] == names
+    assert 0 < moved["shuffled"] < 300
+
+
 def test_parquet_feeds_are_checked_too(spark, tmp_path):
     folder = write_feeds(tmp_path)
     assert checked_parquet_feeds(spark, folder).purchases.count() == 0
