@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.refresh import refresh
+from tallyhouse.operators.copies import later_copies
 from tallyhouse.operators.joins import lookup, lookup_totals
 from tallyhouse.operators.totals import stack
 from tallyhouse.plans.cleaning import with_vendor_number
@@ -24,8 +25,8 @@ def suspect_lines(feeds: Feeds) -> DataFrame:
     can be real, so they are not listed. A line with both faults is listed twice.
     """
     found = [
-        ("purchases", _later_copies(feeds.purchases)),
-        ("vendor_invoice", _later_copies(feeds.vendor_invoice)),
+        ("purchases", later_copies(feeds.purchases)),
+        ("vendor_invoice", later_copies(feeds.vendor_invoice)),
         ("purchases", feeds.purchases.where("VendorNumber IS NULL")),
         ("retail_sales", feeds.retail_sales.where("VendorNo IS NULL")),
     ]
@@ -52,12 +53,6 @@ def vendor_changes(earlier: Publication, restated: Publication, feeds: Feeds, wi
     return lookup_totals(both, counts, ["VendorNumber"]).select("VendorNumber", "WithdrawnLines", *pairs)
 
 
-def _later_copies(lines: DataFrame) -> DataFrame:
-    content = lines.drop("LineSeq").columns
-    sets = lines.groupBy(*content).agg(F.min("LineSeq").alias("First"), F.count("*").alias("Copies"))
-    return lookup(lines, sets.where("Copies > 1"), content, "inner").where("LineSeq > First")
-
-
 def _matched(feeds: Feeds, withdrawn: DataFrame, how: str) -> dict[str, DataFrame]:
     """Of each feed that numbers its lines, those that are (`semi`) or are not (`anti`) withdrawn."""
     return {
