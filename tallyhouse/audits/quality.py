@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import to_amount, to_day, trimmed, try_amount
+from tallyhouse.operators.copies import copy_sets
 from tallyhouse.operators.totals import stack
 from tallyhouse.plans.cleaning import with_vendor_number
 from tallyhouse.sources.feeds import DATE_COLUMNS, ID_COLUMNS, NUMBER_COLUMNS
@@ -22,13 +23,7 @@ def feed_quality(feeds: Iterable[tuple[str, DataFrame]]) -> DataFrame:
 
 def repeated_lines(feed: str, lines: DataFrame, dollars: str) -> DataFrame:
     """The sets of lines equal in all raw columns but LineSeq, and the money their extra copies add."""
-    lines = with_vendor_number(lines)
-    copies = lines.groupBy(*lines.drop("LineSeq").columns).agg(
-        F.min("LineSeq").alias("FirstLineSeq"),
-        F.max("LineSeq").alias("LastLineSeq"),
-        F.count("*").alias("Copies"),
-    )
-    return copies.where("Copies > 1").select(
+    return copy_sets(with_vendor_number(lines)).select(
         F.lit(feed).alias("Feed"),
         "FirstLineSeq",
         "LastLineSeq",

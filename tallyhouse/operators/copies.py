@@ -24,6 +24,22 @@ def later_copies(lines: DataFrame, lines_per_task: int = LINES_PER_TASK) -> Data
     return in_lanes.unionByName(across_lanes).where("LineSeq > _first").select(*lines.columns)
 
 
+def copy_sets(lines: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
+    """One row per set of two or more copies: their columns, FirstLineSeq, LastLineSeq and the number of Copies."""
+
+    def merged(sets: DataFrame, *lane: str) -> DataFrame:
+        return sets.groupBy(*lane, *_content(lines)).agg(
+            F.min("FirstLineSeq").alias("FirstLineSeq"),
+            F.max("LastLineSeq").alias("LastLineSeq"),
+            F.sum("Copies").alias("Copies"),
+        )
+
+    alone = {"FirstLineSeq": F.col("LineSeq"), "LastLineSeq": F.col("LineSeq"), "Copies": F.lit(1)}
+    in_lanes = merged(_dealt_out(lines, lines_per_task).withColumns(alone), "_lane", "_spread")
+    settled = in_lanes.where("NOT _spread").drop("_lane", "_spread")
+    return settled.unionByName(merged(in_lanes.where("_spread"))).where("Copies > 1")
+
+
 def _content(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name != "LineSeq"]
 

@@ -1,10 +1,11 @@
 import pytest
 
 from tallyhouse import Feeds
+from tallyhouse.audits.quality import repeated_lines
 from tallyhouse.jobs.restatement import suspect_lines
 from tallyhouse.operators import copies
 from tests.feeds import write_feeds
-from tests.helpers import frame, rows_moved, settings
+from tests.helpers import frame, plan_of, rows_moved, settings
 
 
 @pytest.fixture
@@ -26,3 +27,17 @@ def test_suspect_lines_are_found_in_one_shuffle(spark, tmp_path):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_moved(spark) as moved:
         assert suspect_lines(Feeds.from_parquet(spark, folder)).collect() == [("purchases", 1000)]
     assert moved["shuffled"] < 1100
+
+
+@pytest.mark.parametrize("lines_per_task", [100, 10_000])
+def test_sets_of_copies_are_whole_however_they_are_dealt_out(lines, lines_per_task):
+    sets = copies.copy_sets(lines, lines_per_task).orderBy("FirstLineSeq").collect()
+    assert sets == [("x", "x", 0, 599, 600), ("a", None, 600, 602, 2), (None, "a", 601, 603, 2)]
+
+
+def test_an_audit_deals_out_a_large_split_before_it_groups_anything(spark):
+    lines = spark.range(600_000, numPartitions=1).selectExpr("id AS LineSeq", "id % 599999 AS VendorNo", "'2' AS Paid")
+    found = repeated_lines("retail_sales", lines, "Paid")
+    assert "Aggregate" not in plan_of(found).rpartition("Exchange")[2]
+    assert found.collect() == [("retail_sales", 0, 599_999, 0, 2, 2)]
+    assert found.rdd.getNumPartitions() > 600_000 / copies.LINES_PER_TASK
