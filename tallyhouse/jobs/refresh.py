@@ -41,7 +41,7 @@ def refresh(
 
     A run that was interrupted needs no cleaning up: start it again.
     """
-    tables = Portfolio.from_feeds(feeds, rules=rules).tables()
+    tables = Portfolio.in_full(feeds, rules).tables()
     return publish(tables, output, namespace, csv=csv, on_written=on_written, tables_at_once=tables_at_once)
 
 

@@ -13,6 +13,8 @@ from tallyhouse.workspace import written_table
 
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# Parsed records are all text, which Spark's default codec leaves much larger.
+STORED_CODEC = "zstd"
 
 # What can be wrong with a record. After the last two, the rest of its file cannot be trusted either.
 TOO_MANY, TOO_FEW, OPEN_QUOTE, OTHER_HEADER = FAULTS = (
@@ -90,7 +92,7 @@ class CsvRecords:
         header = read_header(spark, path)
         if not csv_lines.has_quoted_breaks(spark, path):
             return cls(header, _stored(_parse_single_lines(spark, path, header), header))
-        lines = written_table(_parse_regular_lines(csv_lines.scan(spark, path), header), "csv-lines")
+        lines = written_table(_parse_regular_lines(csv_lines.scan(spark, path), header), "csv-lines", STORED_CODEC)
         is_record, others = _other_records(written_table(csv_lines.outline(lines), "outline"), path, header)
         return cls(header, lines.where(is_record).unionByName(others, allowMissingColumns=True))
 
@@ -128,7 +130,7 @@ def _stored(parsed: DataFrame, header: Sequence[str]) -> DataFrame:
     unquoted = F.regexp_replace("Content", rf'(?<![^,])"{csv_lines.QUOTED_TEXT}"', "")
     commas = F.regexp_count(unquoted, F.lit(","))
     miscounted = F.when(commas >= len(header), TOO_MANY).when(commas < len(header), TOO_FEW)
-    return written_table(parsed.withColumn("Fault", F.coalesce("Fault", miscounted)), "csv-records")
+    return written_table(parsed.withColumn("Fault", F.coalesce("Fault", miscounted)), "csv-records", STORED_CODEC)
 
 
 def _other_records(outline: DataFrame, path: str, header: Sequence[str]) -> tuple[Column, DataFrame]:

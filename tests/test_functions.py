@@ -73,6 +73,16 @@ def test_random_text_is_a_number_exactly_when_python_says_so(spark):
     assert parsed(spark, parsing.to_amount, texts) == {text: plainly(text) for text in texts}
 
 
+def test_ticks_are_the_amount_in_ten_thousandths(spark):
+    # Made-up strings, many of them deliberately malformed.
+    chance = random.Random(5)
+    letters = "0123456789" * 4 + "....eE+- \t,\x01５"
+    texts = {"".join(chance.choices(letters, k=chance.randrange(1, 17))) for _ in range(10_000)}
+    texts |= {*NUMBERS, *NOT_NUMBERS, "9" * 14, "9" * 15, "-999999999.9999", "1.00005", "1.2.3", "1.5 ", "1.-5"}
+    expected = {text: amount * 10_000 for text, amount in parsed(spark, parsing.to_amount, texts).items()}
+    assert parsed(spark, parsing.to_ticks, texts) == expected
+
+
 def test_ids(spark):
     ids = {"12": 12, " -3 ": -3, "12.0": 12, "9007199254740993": 2**53 + 1}
     ids |= dict.fromkeys(["12.5", "x", "", None, "9" * 20])
