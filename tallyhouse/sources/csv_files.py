@@ -34,7 +34,9 @@ def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
 
     def spelled_out(name: str) -> str:
         # Spark would write twenty million as 2.0E7.
-        digits = f"regexp_replace(string(CAST({name} AS DECIMAL(28, 10))), '(?<=[0-9])0+$', '')"
+        spell = "number -> regexp_replace(string(CAST(number AS DECIMAL(28, 10))), '(?<=[0-9])0+$', '')"
+        # Outside a lambda, this would go into one generated method for all columns, too long for the JVM to compile.
+        digits = f"transform(array({name}), {spell})[0]"
         return f"IF(abs({name}) BETWEEN 1e7 AND 1e17, {digits}, string({name})) AS {name}"
 
     fields = [spelled_out(f"`{name}`") if kind == "double" else f"`{name}`" for name, kind in rows.dtypes]

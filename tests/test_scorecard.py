@@ -11,7 +11,7 @@ from tallyhouse.reports import management
 from tallyhouse.sources import curated
 from tests.comparison import assert_same_rows
 from tests.feeds import records, write_feeds
-from tests.helpers import frame, settings
+from tests.helpers import frame, rows_moved, settings
 
 
 @pytest.fixture(scope="module")
@@ -187,3 +187,13 @@ def test_scores_survive_the_loss_of_all_executor_storage(spark, awkward):
     # This is what Spark does with the shuffle files of an executor that is gone.
     context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
     assert ranked.collect() == before
+
+
+def test_a_stored_fact_is_rolled_up_without_shuffling_its_amounts_brand_by_brand(spark, trading_year):
+    stored = Portfolio.from_parquet(spark, trading_year).materialized()
+    with rows_moved(spark) as together:
+        expected = rollups.vendor_rollup(stored.brands).collect()
+    with rows_moved(spark) as apart:
+        found = stored.rollup.collect()
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert 0 < apart["shuffled_bytes"] < together["shuffled_bytes"] / 2
