@@ -81,7 +81,7 @@ class Delivery:
         in_parallel(self.spark, lambda feed: check_ids(fields[feed], feed, self.feed_format), fields)
 
     def feeds(self) -> Feeds:
-        """The six feeds, after `check`."""
+        """The six feeds, after `check`. Their files must stay as they are while the feeds are in use."""
         self.check()
         return Feeds(**{feed: as_feed(fields, feed, self.feed_format) for feed, fields in self._fields.items()})
 
@@ -102,10 +102,15 @@ class Delivery:
 
     @cached_property
     def _fields(self) -> dict[str, DataFrame]:
-        """Each feed of a complete delivery as text under its header's names, parsed once."""
+        """Each feed of a complete delivery as text under its header's names.
+
+        Checking integer ids takes one more pass over all fields, so a feed that has some is parsed once into a copy.
+        Any other is read in place.
+        """
 
         def parsed(feed: DeliveredFeed) -> tuple[str, DataFrame]:
-            return feed.name, read_csv_fields(self.spark, feed.path, feed.name, self.feed_format)
+            in_place = set(feed.header).isdisjoint(self.feed_format.integer_columns)
+            return feed.name, read_csv_fields(self.spark, feed.path, feed.name, self.feed_format, in_place)
 
         return dict(in_parallel(self.spark, parsed, self.delivered))
 

@@ -56,6 +56,30 @@ def read_csv(spark: SparkSession, path: str, number_as: str | None = None) -> Da
     return records.sound(number_as)
 
 
+def read_csv_in_place(spark: SparkSession, path: str, number_as: str | None = None) -> DataFrame:
+    """`read_csv` for records that are read only once or twice, with `number_as` as a bigint.
+
+    Only the records that are no regular line are stored. The others are taken from the files whenever they are
+    read, so the files must stay as they are meanwhile.
+    """
+    header, lines = read_header(spark, path), csv_lines.repeatable_scan(spark, path)
+    outline = _stored_outline(lines, header)
+    is_record, others = _other_records(outline, path, header)
+    numbered = number_as and number_as not in header
+    if not CsvRecords(header, others).broken().isEmpty():
+        # Spark's own reader may still make sense of them, as of records that end in a lone CR.
+        rows = read_csv(spark, path, number_as)
+        return rows.withColumn(number_as, rows[number_as].cast("bigint")) if numbered else rows
+    extents = outline.where(is_record).selectExpr(*csv_lines.SPLIT, "Place", "Last", "true AS InPlace")
+    extents = extents.union(others.selectExpr(*csv_lines.SPLIT, "Place", "Place", "false"))
+    shifts = written_table(_shifts(extents, F.max("InPlace").alias("InPlace")), "csv-splits")
+    regular = lines.join(F.broadcast(shifts.where("InPlace")), csv_lines.SPLIT).where(csv_lines.is_regular(header))
+    number = F.expr("Place + Shift AS Number")
+    rows = regular.withColumn("Fields", csv_lines.regular_fields()).select(*_values(header), number)
+    rows = rows.union(others.join(F.broadcast(shifts), csv_lines.SPLIT).select(*_field_names(header), number))
+    return rows.toDF(*header, number_as) if numbered else rows.drop("Number").toDF(*header)
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file or folder of parts."""
     return spark.read.options(**DIALECT, multiLine=True).csv(path).columns
@@ -68,8 +92,7 @@ def count_records(spark: SparkSession, path: str, header: list[str]) -> int:
         counts = map(F.count, ["*", "Content", *_field_names(header)])
         records, broken, *_ = _parse_single_lines(spark, path, header).agg(*counts).first()
         return read_csv(spark, path).count() if broken else records
-    irregular = F.when(~csv_lines.is_regular(header), F.col("Content"))
-    outline = written_table(csv_lines.outline(csv_lines.scan(spark, path).withColumn("Content", irregular)), "outline")
+    outline = _stored_outline(csv_lines.scan(spark, path), header)
     is_record, others = _other_records(outline, path, header)
     records = CsvRecords(header, others)
     records.check()
@@ -135,6 +158,11 @@ def _stored(parsed: DataFrame, header: Sequence[str]) -> DataFrame:
     return written_table(parsed.withColumn("Fault", F.coalesce("Fault", miscounted)), "csv-records", STORED_CODEC)
 
 
+def _stored_outline(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    irregular = F.when(~csv_lines.is_regular(header), F.col("Content"))
+    return written_table(csv_lines.outline(lines.withColumn("Content", irregular)), "outline")
+
+
 def _other_records(outline: DataFrame, path: str, header: Sequence[str]) -> tuple[Column, DataFrame]:
     """From a feed's outline: the test for regular lines that are records, and the stored records of all other lines."""
     tangled = csv_lines.tangled_files(outline)
@@ -154,14 +182,19 @@ def _parse_single_lines(spark: SparkSession, path: str, header: Sequence[str]) -
 
 def _parse_regular_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """The fields of regular lines, taken apart where they are read. Only the other lines have Content."""
+    rows = lines.withColumn("Fields", F.when(csv_lines.is_regular(header), csv_lines.regular_fields()))
+    content = F.expr("IF(Fields IS NULL, Content, NULL) AS Content")
+    return rows.select(*csv_lines.SPLIT, "Place", *_values(header), content)
+
+
+def _values(header: Sequence[str]) -> list[Column]:
+    """The Fields of a regular line without their quotes, null where empty."""
 
     def value(field: Column) -> Column:
         unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
-    rows = lines.withColumn("Fields", F.when(csv_lines.is_regular(header), csv_lines.regular_fields()))
-    values = [value(F.col("Fields")[place]).alias(name) for place, name in enumerate(_field_names(header))]
-    return rows.select(*csv_lines.SPLIT, "Place", *values, F.expr("IF(Fields IS NULL, Content, NULL) AS Content"))
+    return [value(F.col("Fields")[place]).alias(name) for place, name in enumerate(_field_names(header))]
 
 
 def _parse_joined_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -183,7 +216,13 @@ def _parse_joined_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
 
 def _numbered(records: DataFrame) -> DataFrame:
     """Add Number, as text like the fields. Only one row per file split is sorted and broadcast."""
-    splits = records.groupBy(*csv_lines.SPLIT).agg(F.min("Place").alias("First"), F.max("Place").alias("Last"))
-    through = F.sum(F.expr("Last - First + 1")).over(Window.orderBy(*csv_lines.SPLIT))
-    shifts = F.broadcast(splits.select(*csv_lines.SPLIT, (through - F.col("Last")).alias("Shift")))
+    shifts = F.broadcast(_shifts(records.withColumn("Last", F.col("Place"))))
     return records.join(shifts, csv_lines.SPLIT).withColumn("Number", F.expr("string(Place + Shift)"))
+
+
+def _shifts(extents: DataFrame, *figures: Column) -> DataFrame:
+    """From stretches of records between Place and Last: per split, the Shift from places to numbers, and `figures`."""
+    ends = [F.min("Place").alias("First"), F.max("Last").alias("Last")]
+    through = F.sum(F.expr("Last - First + 1")).over(Window.orderBy(*csv_lines.SPLIT))
+    splits = extents.groupBy(*csv_lines.SPLIT).agg(*ends, *figures)
+    return splits.withColumn("Shift", through - F.col("Last")).drop("First", "Last")

@@ -46,6 +46,16 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(*position(), F.col("value").alias("Content"))
 
 
+def repeatable_scan(spark: SparkSession, path: str) -> DataFrame:
+    """A `scan` in which a line has the same `position` each time it is read.
+
+    Spark cuts files into tasks anew for every job, by the cores and settings of the moment. An RDD keeps its tasks.
+    """
+    lines = scan(spark, path)._jdf
+    # This is `createDataFrame(lines.rdd, lines.schema)` without sending the lines through Python.
+    return DataFrame(spark._jsparkSession.createDataFrame(lines.javaRDD(), lines.schema()), spark)
+
+
 def is_regular(header: Sequence[str]) -> Column:
     """Whether a line holds one well-formed field for each name of the header, and is neither that header nor blank."""
     names = ",".join(f'"?+(?:{re.escape(name)})?+"?+' for name in header)

@@ -43,6 +43,12 @@ class Location:
         """Copy this file or folder to a place that does not exist yet."""
         self._files.copy(self._system, self._path, target._system, target._path, False, False, self._system.getConf())
 
+    def rename(self, name: str) -> None:
+        """Give this file another name, which is not yet taken in its folder."""
+        target = self._new_path(self._path.getParent(), name)
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"{self.qualified()} could not be renamed to {name}")
+
     def create(self, text: str = "") -> None:
         """Create a small file that readers see either whole or not at all. It must not exist yet."""
         draft = self._new_path(self._path.getParent(), f".{self._path.getName()}.draft")
